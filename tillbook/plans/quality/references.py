@@ -1,0 +1,114 @@
+"""Ids that lead nowhere: orphans, holes in the sale numbers and mistyped barcodes."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.functions.money import or_zero
+from tillbook.functions.names import without_leading_zeros
+from tillbook.operators.joins import lookup, union_all, unmatched
+from tillbook.operators.pairing import product_lines
+from tillbook.operators.running import running
+from tillbook.operators.slips import SLIP_KEY, slip_keys
+from tillbook.session import materialize
+from tillbook.sources.schemas import CATEGORIES, LINES, LINES_ARCHIVE, PRODUCTS
+from tillbook.sources.shop import Shop
+
+
+def orphans(children: DataFrame, parents: DataFrame, key: str, relation: str) -> DataFrame:
+    """The children, each with a ``tabla`` and an ``id_hijo``, whose ``key`` no parent has."""
+    return unmatched(children, parents, key).select(
+        F.lit(relation).alias("relacion"), "tabla", "id_hijo", F.col(key).alias("clave")
+    )
+
+
+def find_orphans(spark: SparkSession, location: str) -> DataFrame:
+    """Lines without a sale or a product, and products without a category."""
+    shop = Shop(spark, location)
+    tier = F.when(F.col("archivada"), LINES_ARCHIVE.name).otherwise(LINES.name)
+    lines = shop.lines().dropna(subset="id_detalle")
+    lines = lines.withColumns({"tabla": tier, "id_hijo": F.col("id_detalle")})
+    products = shop.products().withColumns(
+        {"tabla": F.lit(PRODUCTS.name), "id_hijo": F.col("id_producto")}
+    )
+    return union_all(
+        [
+            orphans(lines, shop.sales(), "id_venta", "linea_sin_venta"),
+            orphans(lines, products, "id_producto", "linea_sin_producto"),
+            orphans(products, shop.parsed(CATEGORIES), "id_categoria", "producto_sin_categoria"),
+        ]
+    )
+
+
+def sale_id_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Runs of missing sale numbers, which point to lost sales, and the lines they left behind.
+
+    Only the numbers in use are ever listed, so a run may be billions long.
+    """
+    shop = Shop(spark, location)
+    number, is_sale, before = F.col("number"), F.col("is_sale"), F.col("sale_before")
+    numbers = (
+        union_all(
+            rows.select(_serial_number().alias("number"), F.lit(of_sales).alias("is_sale"))
+            for rows, of_sales in ((shop.sales(), True), (shop.lines(), False))
+        )
+        .groupBy(number)
+        .agg(F.bool_or(is_sale).alias("is_sale"), F.count("*").alias("rows"))
+        .dropna()
+    )
+    # A gap's rows are the orphaned numbers in it and the sale that ends it.
+    return (
+        running(numbers, [], ["number"], previous={"sale_before": F.when(is_sale, number)})
+        .filter(before.isNotNull() & (~is_sale | (number > before + 1)))
+        .groupBy((before + 1).alias("desde"))
+        .agg(
+            F.max(F.when(is_sale, number - 1)).alias("hasta"),
+            or_zero(F.sum(F.when(~is_sale, F.col("rows")))).alias("lineas_huerfanas"),
+        )
+        .filter(F.isnotnull("hasta"))
+        .selectExpr("desde", "hasta", "hasta - desde + 1 AS faltantes", "lineas_huerfanas")
+    )
+
+
+def barcode_repair(spark: SparkSession, location: str) -> DataFrame:
+    """The catalogue product meant by each unknown code: lost leading zeros, or else one slip.
+
+    A product is suggested only where exactly one fits.
+    """
+    shop = Shop(spark, location)
+    catalog = shop.products().select("id_producto").distinct()
+    scanned = product_lines(shop.lines()).groupBy("id_producto").agg(F.count("*").alias("lineas"))
+    unknown = materialize(scanned.join(catalog, "id_producto", "left_anti").toDF("codigo", "lineas"))
+
+    def verdict(rule: str) -> Column:
+        return F.struct(
+            F.lit(rule).alias("regla"),
+            F.count("*").alias("candidatos"),
+            F.when(F.count("*") == 1, F.min("id_producto")).alias("id_sugerido"),
+        ).alias(rule)
+
+    by_zeros = catalog.groupBy(without_leading_zeros("id_producto").alias("bare")).agg(verdict("ceros"))
+    by_slip = (
+        slip_keys(unknown, "codigo", keep="codigo")
+        .join(slip_keys(catalog, "id_producto", keep="id_producto"), SLIP_KEY)
+        .select("codigo", "id_producto")
+        .distinct()
+        .groupBy("codigo")
+        .agg(verdict("un_caracter"))
+    )
+    found = F.coalesce("ceros", "un_caracter")
+    return (
+        lookup(unknown.withColumn("bare", without_leading_zeros("codigo")), by_zeros, "bare")
+        .join(by_slip, "codigo", "left")
+        .select(
+            "codigo",
+            "lineas",
+            F.coalesce(found["regla"], F.lit("ninguna")).alias("regla"),
+            or_zero(found["candidatos"]).alias("candidatos"),
+            found["id_sugerido"].alias("id_sugerido"),
+        )
+    )
+
+
+def _serial_number() -> Column:
+    sale = F.col("id_venta")
+    return F.when(sale.rlike(r"\A[0-9]{1,18}\z"), sale.try_cast("bigint"))

@@ -36,7 +36,8 @@ def number(name: str) -> Column:
     # The cast alone would also take foreign digits, control characters and exponents that take
     # minutes to round. A short ASCII cell with a digit at both ends can hold none of those.
     plain = f"""octet_length({cell}) <= 7 AND length({cell}) = octet_length({cell})
-        AND {_within(cell, "0", ":")} AND {_within(f"substr({cell}, -1)", "0", ":")}"""
+        AND {_within(cell, "0", ":")} AND {_within(f"substr({cell}, -1)", "0", ":")}
+        AND NOT contains({cell}, ',')"""
     checked = rf"replace(regexp_extract({cell}, r'(?U)\A\s*+({_NUMBER})\s*+\z', 1), ',')"
     return F.expr(f"try_cast(CASE WHEN {plain} THEN {cell} ELSE {checked} END AS {NUMBER})")
 

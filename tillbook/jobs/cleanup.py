@@ -1,44 +1,50 @@
-"""Jobs that store cleaned or repaired sheets. Whatever they take out goes to a quarantine table."""
+"""Typed copies of the sheets, for people who query them directly."""
 
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.clock import DEFAULT_RUN_TIME
-from tillbook.functions import cells
-from tillbook.functions.money import as_doubles, or_zero, total
+from tillbook.functions.money import as_doubles, or_zero
 from tillbook.operators import cleaning
 from tillbook.operators.catalog import list_prices
-from tillbook.operators.cleaning import LINE_IDS, LINE_NUMBERS, find_ghost_rows, require_key
-from tillbook.operators.copies import mark_extra_copies
-from tillbook.operators.joins import lookup, union_all
-from tillbook.operators.pairing import line_amounts
-from tillbook.session import run_all
-from tillbook.sources.schemas import (
-    ARCHIVES,
-    CATEGORIES,
-    EXPENSES,
-    LINES,
-    LINES_ARCHIVE,
-    PRODUCTS,
-    SALES,
-    SNAPSHOTS,
-    Sheet,
+from tillbook.operators.cleaning import (
+    LINE_IDS,
+    LINE_NUMBERS,
+    PRODUCT_NUMBERS,
+    find_ghost_rows,
+    require_key,
 )
+from tillbook.operators.joins import lookup
+from tillbook.session import run_all
+from tillbook.sources.schemas import EXPENSES, LINES, PRODUCTS, SALES, Sheet
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
 
 CLEAN_SALES_TABLE = "ventas_limpias"
 CLEAN_LINES_TABLE = "detalle_ventas_limpio"
+CLEAN_PRODUCTS_TABLE = "productos_limpios"
+CLEAN_EXPENSES_TABLE = "gastos_limpios"
 STAMPED_LINES_TABLE = "detalle_ventas_sellado"
-SALES_QUARANTINE = "cuarentena_ventas"
-LINES_QUARANTINE = "cuarentena_detalle_ventas"
-GHOST_QUARANTINE = "cuarentena_filas_fantasma"
-REPEATS_QUARANTINE = "cuarentena_lineas_repetidas"
 
-HAND_EDITED = (CATEGORIES, PRODUCTS, *ARCHIVES, *ARCHIVES.values(), EXPENSES, SNAPSHOTS)
+
+def store_with_quarantine(
+    warehouse: Warehouse, name: str, rows: DataFrame, sheet: Sheet, rejected: DataFrame
+) -> DataFrame:
+    """Replace a table, and the quarantine of the sheet it came from; returns the table's rows."""
+    stored, _ = run_all(
+        warehouse.spark,
+        partial(warehouse.table(name).replace, rows),
+        partial(warehouse.table(quarantine_of(sheet)).replace, rejected),
+    )
+    return stored
+
+
+def quarantine_of(sheet: Sheet) -> str:
+    """The table that holds a sheet's rows without an id, verbatim."""
+    return f"cuarentena_{sheet.name}"
 
 
 def clean_sales(
@@ -48,7 +54,7 @@ def clean_sales(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Store the sales of both tiers as one typed table, with rows that lack an id set aside."""
-    raw, warehouse = Shop(spark, location).raw_tiers(SALES), Warehouse(spark, output)
+    raw = Shop(spark, location).raw_tiers(SALES)
     typed = cleaning.prepare_sales(raw, run_time).select(
         "id_venta",
         "fecha_hora",
@@ -59,30 +65,47 @@ def clean_sales(
         "archivada",
         "recibido",
     )
-    stored, _ = run_all(
-        spark,
-        partial(warehouse.table(CLEAN_SALES_TABLE).replace, typed),
-        partial(warehouse.table(SALES_QUARANTINE).replace, find_ghost_rows(raw, SALES.key)),
-    )
-    return stored
+    ghosts = find_ghost_rows(raw, SALES.key)
+    return store_with_quarantine(Warehouse(spark, output), CLEAN_SALES_TABLE, typed, SALES, ghosts)
 
 
 def clean_lines(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store the lines of both tiers as one typed table, counting the numbers replaced by 0."""
-    raw, warehouse = Shop(spark, location).raw_tiers(LINES), Warehouse(spark, output)
+    raw = Shop(spark, location).raw_tiers(LINES)
     typed = cleaning.parse_sheet(require_key(raw, *LINE_IDS), LINES).select(
         *LINE_IDS,
         *(or_zero(name).alias(name) for name in LINE_NUMBERS),
-        sum(F.isnull(name).cast("int") for name in LINE_NUMBERS).alias("celdas_ilegibles"),
+        _count_nulls(*LINE_NUMBERS).alias("celdas_ilegibles"),
         "archivada",
         "recibido",
     )
-    stored, _ = run_all(
-        spark,
-        partial(warehouse.table(CLEAN_LINES_TABLE).replace, typed),
-        partial(warehouse.table(LINES_QUARANTINE).replace, find_ghost_rows(raw, *LINE_IDS)),
+    ghosts = find_ghost_rows(raw, *LINE_IDS)
+    return store_with_quarantine(Warehouse(spark, output), CLEAN_LINES_TABLE, typed, LINES, ghosts)
+
+
+def clean_products(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Store the catalogue as a typed table, counting the numbers replaced by 0."""
+    raw = Shop(spark, location).raw(PRODUCTS)
+    typed = cleaning.parse_sheet(require_key(raw, PRODUCTS.key), PRODUCTS).withColumns(
+        {
+            **{name: or_zero(name) for name in PRODUCT_NUMBERS},
+            "celdas_ilegibles": _count_nulls(*PRODUCT_NUMBERS),
+        }
     )
-    return stored
+    warehouse, ghosts = Warehouse(spark, output), find_ghost_rows(raw, PRODUCTS.key)
+    return store_with_quarantine(warehouse, CLEAN_PRODUCTS_TABLE, typed, PRODUCTS, ghosts)
+
+
+def clean_expenses(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Store the expenses as a typed table. All stay, for a payment counts even without id or date."""
+    typed = Shop(spark, location).parsed(EXPENSES).withColumns(
+        {"monto": or_zero("monto"), "celdas_ilegibles": _count_nulls("fecha", "monto")}
+    )
+    return Warehouse(spark, output).table(CLEAN_EXPENSES_TABLE).replace(typed)
+
+
+def _count_nulls(*columns: str) -> Column:
+    return sum(F.isnull(name).cast("int") for name in columns)
 
 
 def stamp_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -107,65 +130,3 @@ def freeze_prices(spark: SparkSession, location: str, output: str | None = None)
     shop = Shop(spark, location)
     stamped = as_doubles(stamp_prices(shop.parsed(LINES), shop.parsed(PRODUCTS)))
     return Warehouse(spark, output).table(STAMPED_LINES_TABLE).replace(stamped)
-
-
-def describe_ghosts(rows: DataFrame, sheet: Sheet) -> DataFrame:
-    """A sheet's ghost rows in a form that all sheets share; ``celdas`` holds the cells verbatim."""
-    texts = [name for name in rows.columns if name not in sheet.stamps]
-    filled = [F.when(cells.text(name).isNotNull(), name) for name in texts]
-    received = F.col("recibido") if sheet.stamps else F.lit(None).cast("timestamp_ntz")
-    values = F.array(*(F.col(f"`{name}`").cast("string") for name in texts))
-    return find_ghost_rows(rows, sheet.key).select(
-        F.lit(sheet.name).alias("tabla"),
-        received.alias("recibido"),
-        F.array_compact(F.array(*filled)).alias("columnas_llenas"),
-        F.map_from_arrays(F.lit(texts), values).alias("celdas"),
-    )
-
-
-def purge_ghost_rows(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Delete the rows that were cleared by hand from every sheet, and list them.
-
-    Ghosts that still hold values are quarantined before any sheet is rewritten.
-    """
-    shop = Shop.writable(spark, location, output)
-    opened = run_all(spark, *(partial(shop.verbatim, sheet) for sheet in HAND_EDITED))
-    sheets = dict(zip(HAND_EDITED, opened))
-    ghosts = union_all(describe_ghosts(rows, sheet) for sheet, rows in sheets.items())
-    shop.warehouse.table(GHOST_QUARANTINE).append(ghosts.filter(F.size("columnas_llenas") > 0))
-    kept = {sheet: require_key(rows, sheet.key) for sheet, rows in sheets.items()}
-    run_all(spark, *(partial(shop.rewrite, sheet, rows) for sheet, rows in kept.items()))
-    return ghosts.drop("celdas")
-
-
-def repair_repeated_lines(
-    spark: SparkSession, location: str, output: str | None = None
-) -> DataFrame:
-    """Keep one row of each ``id_detalle`` across both tiers, and report what the others overstated.
-
-    The row received last stays; ties go to the greater quantity, the higher price and the archive.
-    """
-    shop = Shop.writable(spark, location, output)
-    current, archive = shop.verbatim(LINES), shop.verbatim(LINES_ARCHIVE)
-    lines = cleaning.union_tiers(current, archive).withColumn("_id", cells.text("id_detalle"))
-    quantity, price = (or_zero(cells.number(n)) for n in ("cantidad", "precio_venta_aplicado"))
-    single, repeated = mark_extra_copies(lines, "_id", ["recibido", quantity, price, "archivada"])
-
-    extra, archived = F.col("sobrante"), F.col("archivada")
-    shop.warehouse.table(REPEATS_QUARANTINE).append(repeated.filter(extra).drop("_id", "sobrante"))
-    kept = union_all([single, repeated.filter(~extra)])
-    run_all(
-        spark,
-        partial(shop.rewrite, LINES, kept.filter(~archived).to(current.schema)),
-        partial(shop.rewrite, LINES_ARCHIVE, kept.filter(archived).to(archive.schema)),
-    )
-    return as_doubles(
-        line_amounts(cleaning.prepare_lines(repeated))
-        .groupBy("id_detalle")
-        .agg(
-            F.count("*").alias("copias"),
-            (F.min(archived) != F.max(archived)).alias("en_ambos_niveles"),
-            total("cantidad", extra).alias("unidades_sobrantes"),
-            total("ingresos", extra).alias("importe_sobrante"),
-        )
-    )

@@ -1,17 +1,14 @@
 """Upserts by key: catalogue edits into the catalogue, and current sales into their archive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import as_doubles
-from tillbook.jobs.cleanup import SALES_QUARANTINE
+from tillbook.jobs.cleanup import store_with_quarantine
 from tillbook.operators.catalog import is_deletion
 from tillbook.operators.cleaning import find_ghost_rows, parse_sheet, require_key, trim_strings
 from tillbook.operators.copies import winning_row
 from tillbook.operators.joins import union_all, unmatched
-from tillbook.session import run_all
 from tillbook.sources.schemas import PRODUCT_EDITS, PRODUCTS, SALES
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
@@ -71,9 +68,5 @@ def merge_sales_by_key(spark: SparkSession, location: str, output: str | None =
     The archive itself is left alone, since the current rows would otherwise count in both tiers.
     """
     tiers, warehouse = Shop(spark, location).raw_tiers(SALES), Warehouse(spark, output)
-    stored, _ = run_all(
-        spark,
-        partial(warehouse.table(MERGED_SALES_TABLE).replace, latest_sales(tiers)),
-        partial(warehouse.table(SALES_QUARANTINE).replace, find_ghost_rows(tiers, SALES.key)),
-    )
-    return stored
+    merged, ghosts = latest_sales(tiers), find_ghost_rows(tiers, SALES.key)
+    return store_with_quarantine(warehouse, MERGED_SALES_TABLE, merged, SALES, ghosts)

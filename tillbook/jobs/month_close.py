@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.clock import DEFAULT_CLOSE_TIME, DEFAULT_RUN_TIME, month_name
+from tillbook.functions import cells, periods
 from tillbook.functions.money import as_doubles
-from tillbook.functions.periods import local_time
 from tillbook.jobs.nightly import refresh_dashboard
 from tillbook.operators.cleaning import prepare_lines
 from tillbook.operators.copies import count_copies
@@ -38,6 +38,11 @@ class Batch:
     later_rows: DataFrame
 
 
+def in_batch(cut_off: datetime) -> Column:
+    """Whether a close at ``cut_off`` takes a row: its arrival decides, not the date of its sale."""
+    return F.isnotnull("recibido") & (F.col("recibido") <= periods.local_time(cut_off))
+
+
 def snapshot_rows(levels: DataFrame, month: str) -> DataFrame:
     """Stock levels as new rows of the snapshot sheet, whose cells are text."""
     stock = F.regexp_replace(F.col("stock_actual").cast("string"), r"\.?0+$", "")
@@ -96,7 +101,7 @@ class MonthClose:
                 F.lit(sheet.name).alias("tabla"),
                 F.lit(self.run_time.isoformat(" ")).alias("corte"),
                 F.lit(shop.version(sheet)).cast("bigint").alias("version"),
-                F.count_if(F.col("recibido") <= local_time(self.run_time)).alias("filas"),
+                F.count_if(in_batch(self.run_time)).alias("filas"),
             )
             for sheet in ARCHIVES
         )
@@ -110,8 +115,7 @@ class MonthClose:
             entry, table = entries[sheet.name], self.warehouse.table(sheet.name)
             log.info("%s takes %d rows of %s", self.label, entry.filas, sheet.name)
             rows = table.read(parts=table.parts(entry.version))
-            cut_off = local_time(datetime.fromisoformat(entry.corte))
-            taken = F.col("recibido").isNotNull() & (F.col("recibido") <= cut_off)
+            taken = in_batch(datetime.fromisoformat(entry.corte))
             batches[sheet] = Batch(entry.version, rows.filter(taken), rows.filter(~taken))
         return batches
 
@@ -149,6 +153,23 @@ class MonthClose:
         return self.label in self.warehouse.table(table).labels()
 
 
+def close_preview(
+    spark: SparkSession, location: str, close_time: datetime = DEFAULT_CLOSE_TIME
+) -> DataFrame:
+    """Count the rows that a close would archive and leave, by month of arrival, changing nothing."""
+    shop, taken = Shop(spark, location), in_batch(close_time)
+    return union_all(
+        shop.raw(sheet)
+        .groupBy(F.lit(sheet.name).alias("tabla"), periods.month("recibido").alias("mes"))
+        .agg(
+            F.count_if(taken).alias("por_archivar"),
+            F.count_if(taken & cells.text(sheet.key).isNull()).alias("sin_id"),
+            F.count_if(~taken).alias("posteriores"),
+        )
+        for sheet in ARCHIVES
+    )
+
+
 def close_month(
     spark: SparkSession,
     location: str,

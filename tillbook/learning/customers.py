@@ -54,7 +54,7 @@ def customer_segments(
     stages = [
         VectorAssembler(inputCols=list(logs), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, tol=0.01, maxIter=40),
+        KMeans(k=segments, seed=seed, tol=0.01, maxIter=40, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(points)
     worth = [often + much - idle for idle, often, much in model.stages[-1].clusterCenters()]

@@ -16,6 +16,7 @@ CREDIT_METHOD = "fiado"
 
 LINE_IDS = ("id_detalle", "id_venta", "id_producto")
 LINE_NUMBERS = ("cantidad", "precio_compra_aplicado", "precio_venta_aplicado")
+PRODUCT_NUMBERS = ("precio_compra", "precio_venta", "stock_inicial", "stock_minimo")
 
 
 def trim_strings(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -117,10 +118,8 @@ def prepare_expenses(rows: DataFrame) -> DataFrame:
 
 def prepare_products(rows: DataFrame) -> DataFrame:
     """All catalogue rows, typed."""
-    return coerce_numeric(
-        trim_strings(rows, ["id_producto", "id_categoria", "nombre"]),
-        ["precio_compra", "precio_venta", "stock_inicial", "stock_minimo"],
-    )
+    trimmed = trim_strings(rows, ["id_producto", "id_categoria", "nombre"])
+    return coerce_numeric(trimmed, PRODUCT_NUMBERS)
 
 
 def paid_sales(sales: DataFrame) -> DataFrame:

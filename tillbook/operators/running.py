@@ -1,10 +1,11 @@
 """Running totals, row numbers and previous values over groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import union_all
 from tillbook.session import materialize
 
 
@@ -22,48 +23,51 @@ def running(
     ``by`` may be empty.
 
     A plain window would sort each group in one task. Here the rows are cut into blocks of similar
-    size by range, the window runs within each block, and a group that crosses into a block gets
-    what it had gathered before that block carried in.
+    size by range, and the window runs within each block. A group that crosses into a block starts
+    there with one extra row, which holds what the group had gathered before.
     """
-    sums, previous = sums or {}, previous or {}
+    totals = {f"_sum_{name}": value for name, value in (sums or {}).items()}
+    values = {f"_last_{name}": value for name, value in (previous or {}).items()}
     blocks = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    ).withColumn("_segment", F.struct("_block", *by))
+    ).withColumns({**totals, **values})
 
-    # Only its first group can cross into a block, so this has at most one row per block.
-    carried = F.broadcast(_carried_in(blocks, by, sums, previous))
-    segment = Window.partitionBy("_block", *by).orderBy("_place")
-    so_far = segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = segment.rowsBetween(Window.unboundedPreceding, -1)
-    totals = {
-        name: F.coalesce(F.sum(value).over(so_far), F.lit(0)) + F.coalesce(f"_carried_{name}", F.lit(0))
-        for name, value in sums.items()
-    }
-    latest = {
-        name: F.coalesce(F.last(value, ignorenulls=True).over(before), f"_carried_{name}")
-        for name, value in previous.items()
-    }
-    added = [column.alias(name) for name, column in {**totals, **latest}.items()]
-    return blocks.join(carried, "_segment", "left").select(*rows.columns, *added)
+    so_far, before = _frames(Window.partitionBy("_block", *by).orderBy(F.asc_nulls_first("_place")))
+    return (
+        union_all([blocks, _carried_in(blocks, by, totals, values)])
+        .select(
+            *rows.columns,
+            "_place",
+            *(F.sum(f"_sum_{name}").over(so_far).alias(name) for name in sums or ()),
+            *(F.last(f"_last_{name}", True).over(before).alias(name) for name in previous or ()),
+        )
+        .filter(F.isnotnull("_place"))
+        .drop("_place")
+    )
 
 
 def _carried_in(
-    blocks: DataFrame, by: Sequence[str], sums: Mapping[str, Column], previous: Mapping[str, Column]
+    blocks: DataFrame, by: Sequence[str], totals: Iterable[str], values: Iterable[str]
 ) -> DataFrame:
     """For each block's share of a group but the first, the sums and last values before it."""
-    segments = blocks.groupBy("_block", *by).agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias(name)
-            for name, value in previous.items()
-        ),
+    shares = blocks.groupBy("_block", *by).agg(
+        *(F.sum(name).alias(name) for name in totals),
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in values),
     )
-    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    return segments.select(
-        F.struct("_block", *by).alias("_segment"),
+    # This window sees at most one row per block.
+    _, earlier = _frames(Window.partitionBy(*by).orderBy("_block"))
+    return shares.select(
+        "_block",
+        *by,
         F.count("*").over(earlier).alias("_earlier_blocks"),
-        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums),
-        *(F.last(name, ignorenulls=True).over(earlier).alias(f"_carried_{name}") for name in previous),
+        *(F.sum(name).over(earlier).alias(name) for name in totals),
+        *(F.last(name, True).over(earlier).alias(name) for name in values),
     ).filter(F.col("_earlier_blocks") > 0)
+
+
+def _frames(window: WindowSpec) -> tuple[WindowSpec, WindowSpec]:
+    """All rows up to the current one, with it and without it."""
+    start = Window.unboundedPreceding
+    return window.rowsBetween(start, Window.currentRow), window.rowsBetween(start, -1)

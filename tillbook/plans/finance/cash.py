@@ -1,4 +1,4 @@
-"""Follow the money: the daily till audit, and the way from captured lines to published revenue."""
+"""Money in and out: by month, by day at the till, and from captured lines to published revenue."""
 
 from datetime import datetime
 
@@ -10,13 +10,26 @@ from tillbook.functions import periods
 from tillbook.functions.money import as_doubles, times, total
 from tillbook.operators.joins import union_all
 from tillbook.operators.pairing import line_amounts, line_totals
-from tillbook.plans.finance.model import expenses_by
+from tillbook.plans.finance.model import expenses_by, income_by
 from tillbook.sources.shop import Shop
 
 # The payment methods that the till audit lists one by one.
 TILL_METHODS = ("efectivo", "tarjeta", "qr", "fiado")
 
 
+def monthly_income(
+    spark: SparkSession, location: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Each month's unrounded revenue and gross profit from paid sales, for the books."""
+    shop = Shop(spark, location, run_time)
+    return as_doubles(income_by("mes", shop.sales(), shop.lines()))
+
+
+def monthly_expenses(spark: SparkSession, location: str) -> DataFrame:
+    """Each month's unrounded spending, for the books; undated payments form a null month."""
+    return as_doubles(expenses_by("mes", Shop(spark, location).expenses()))
+
+
 def daily_cash_close(
     spark: SparkSession, location: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

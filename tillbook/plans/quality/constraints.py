@@ -10,8 +10,8 @@ from tillbook.functions import cells
 from tillbook.functions.money import or_zero
 from tillbook.operators.cleaning import CREDIT_METHOD
 from tillbook.operators.copies import repeated_keys
-from tillbook.operators.joins import union_all
-from tillbook.sources.schemas import CATEGORIES, EXPENSES, LINES, PRODUCTS, SALES, Sheet
+from tillbook.operators.joins import lookup, union_all
+from tillbook.sources.schemas import ARCHIVES, CATEGORIES, EXPENSES, LINES, PRODUCTS, SALES, Sheet
 from tillbook.sources.shop import Shop
 
 
@@ -107,9 +107,7 @@ def check_constraints(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> D
         )
         for rule in rules
     ]
-    texts = [cells.text(name).alias(name) for name in sheet.cells]
-    values = [read(name).alias(f"{name}_value") for name, read in sheet.cells.items()]
-    parsed = rows.select(*texts, *values)
+    parsed = _texts_and_values(rows, sheet)
     by_cell = parsed.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
     by_column = [
         repeated_keys(parsed, rule.column).select(
@@ -141,6 +139,48 @@ def check_master_constraints(spark: SparkSession, location: str) -> DataFrame:
     return union_all(check_constraints(shop.raw(s), s, RULES[s]) for s in sheets)
 
 
+def list_violations(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
+    """One row per raw row and rule that it breaks, with the row's id and the offending cell."""
+
+    def finding(rule: Rule) -> Column:
+        return F.struct(
+            F.lit(rule.column).alias("columna"),
+            F.lit(rule.name).alias("regla"),
+            F.col(rule.column).alias("valor"),
+        )
+
+    def listed(offenders: DataFrame, *findings: Column) -> DataFrame:
+        return offenders.select(
+            F.lit(sheet.name).alias("tabla"),
+            F.col(sheet.key).alias("id_fila"),
+            F.inline(F.array(*findings)),
+        ).filter(F.isnotnull("regla"))
+
+    parsed = _texts_and_values(rows, sheet)
+    by_cell = listed(parsed, *(F.when(_breaks(rule), finding(rule)) for rule in rules))
+    by_column = [
+        listed(lookup(parsed, repeated_keys(parsed, rule.column), rule.column, "inner"), finding(rule))
+        for rule in rules
+        if not rule.broken
+    ]
+    return union_all([by_cell, *by_column])
+
+
+def cells_to_fix(spark: SparkSession, location: str) -> DataFrame:
+    """List every cell that breaks a declared rule, as a work list for whoever edits the sheets."""
+    shop = Shop(spark, location)
+    return union_all(
+        list_violations(shop.raw_tiers(sheet) if sheet in ARCHIVES else shop.raw(sheet), sheet, rules)
+        for sheet, rules in RULES.items()
+    )
+
+
+def _texts_and_values(rows: DataFrame, sheet: Sheet) -> DataFrame:
+    texts = [cells.text(name).alias(name) for name in sheet.cells]
+    values = [read(name).alias(f"{name}_value") for name, read in sheet.cells.items()]
+    return rows.select(*texts, *values)
+
+
 def _breaks(rule: Rule) -> Column:
     if not rule.broken:
         return F.lit(False)

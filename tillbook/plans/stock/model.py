@@ -35,12 +35,14 @@ def units_sold(lines: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Each product's ``stock_cierre`` in its latest month.
+    """Each product's latest ``mes`` and its ``stock_cierre`` in that month.
 
     Retried closes leave several values; the lowest readable one counts, null if none is readable.
     """
     newest = F.max(F.struct("mes", (-F.col("stock_cierre")).alias("negated")))
-    return snapshots.groupBy("id_producto").agg((-newest["negated"]).alias("stock_cierre"))
+    return snapshots.groupBy("id_producto").agg(
+        newest["mes"].alias("mes"), (-newest["negated"]).alias("stock_cierre")
+    )
 
 
 def opening_stock(products: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def opening_stock(products: DataFrame, snapshots: DataFrame) -> DataFrame:
     return (
         lookup(products, latest_snapshot(snapshots), "id_producto")
         .withColumn("stock_inicial", F.coalesce("stock_cierre", "stock_inicial"))
-        .drop("stock_cierre")
+        .drop("mes", "stock_cierre")
     )
 
 

@@ -1,4 +1,4 @@
-"""Past closes: check each against the one before, or rebuild them from the archive."""
+"""Stock from close to close: the last snapshots, a check of all of them, and their rebuilding."""
 
 from datetime import date, datetime
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.clock import DEFAULT_RUN_TIME, month_number, month_start
 from tillbook.functions import periods
 from tillbook.functions.money import as_doubles, or_zero, total_units
+from tillbook.plans.stock.model import latest_snapshot, units_sold
 from tillbook.sources.schemas import SNAPSHOTS
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
@@ -17,6 +18,17 @@ REBUILT_SNAPSHOTS_TABLE = "snapshots_reconstruidos"
 _PRODUCT_MONTH = ["id_producto", "month"]
 
 
+def last_closing_stock(spark: SparkSession, location: str) -> DataFrame:
+    """The snapshot that each product's current stock starts from, to spot old and unreadable ones."""
+    snapshots = Shop(spark, location).parsed(SNAPSHOTS).dropna(subset="id_producto")
+    return as_doubles(latest_snapshot(snapshots))
+
+
+def units_sold_since_close(spark: SparkSession, location: str) -> DataFrame:
+    """The units that the next close will deduct per code, also for codes the catalogue lacks."""
+    return as_doubles(units_sold(Shop(spark, location).current_lines()))
+
+
 def units_by_close(lines: DataFrame, first_month: int = 0) -> DataFrame:
     """``vendido`` per product and ``month`` whose close took its lines in, ``first_month`` at the
     earliest."""

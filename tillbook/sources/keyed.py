@@ -29,7 +29,7 @@ class KeyedTable:
         return label in self.table.labels()
 
     def read(self) -> DataFrame:
-        return self._values(self._newest(self.table.read(self._schema)))
+        return self._current(self.table.read(self._schema))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all its columns.
@@ -39,7 +39,7 @@ class KeyedTable:
         stored = self.table.read(self._schema)
         wanted = wanted.toDF(*(f"_{name}" for name in wanted.columns))
         same = [F.col(name[1:]).eqNullSafe(F.col(name)) for name in wanted.columns]
-        return self._values(self._newest(stored.join(wanted, same, "left_semi")))
+        return self._current(stored.join(wanted, same, "left_semi"))
 
     def upsert(self, rows: DataFrame, label: str, delete: Column | None = None) -> None:
         """Insert or update rows, one per key, and remove the keys of those that meet ``delete``.
@@ -61,10 +61,10 @@ class KeyedTable:
             self.table.replace(merged, label, through=version)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
-        if len(self.table.parts()) > 1:
-            newest = F.max_by(F.struct(*stored.columns), "_version").alias("row")
-            stored = stored.groupBy(self.keys).agg(newest).select("row.*")
-        return stored.filter(~F.col("_deleted"))
+        newest = F.max_by(F.struct(*stored.columns), "_version").alias("row")
+        return stored.groupBy(self.keys).agg(newest).select("row.*").filter(~F.col("_deleted"))
 
-    def _values(self, stored: DataFrame) -> DataFrame:
-        return stored.select([field.name for field in self._fields])
+    def _current(self, stored: DataFrame) -> DataFrame:
+        one_part = len(self.table.parts()) <= 1
+        rows = stored.filter(~F.col("_deleted")) if one_part else self._newest(stored)
+        return rows.select([field.name for field in self._fields])

@@ -137,6 +137,9 @@ class Table:
         """Write rows to a new folder that no reader sees yet."""
         path = f"{self.path}/{uuid4().hex}"
         rows.write.options(**self.options).save(path, self.format, partitionBy=list(partition_by))
+        if partition_by and not any("=" in name for name in Folder(self.spark, path).names()):
+            # Without rows a partitioned write makes no file, and the columns would be lost.
+            return self.stage(rows.limit(0))
         return path
 
     def commit(self, path: str, label: str = "", replaces: int = _NOTHING) -> None:

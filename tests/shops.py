@@ -85,7 +85,8 @@ def messy_shop(seed: int) -> dict[str, list[tuple]]:
     pick = dice.choice
     codes = ["007", "7", "0", "00", "GR-1", "GR-2", "GR-12", "0123456", *map(str, range(500, 512))]
     names = ["Té verde", "TE  VERDE", "Te\u0301 verde", "Sal", 'Pan, "rico"\n\\', "Ají 🌶", "Ajo"]
-    customers = ["Ana", "ana", "Sin Nombre", "José Pérez", "Jose Perez", "Josa Perez", "\uffff", "🙂"]
+    customers = ["Ana", "ana", "Sin Nombre", "José Pérez", "Jose Perez", "Josa Perez"]
+    customers += ["\uffff", "🙂"]
     methods = ["Efectivo", "EFECTIVO", "Tarjeta", "qr", "QR", "Fiado", "FIADO", "fiado parcial" * 2]
     prices = ["10", "10.00", "10.10", "1.005", "0", "2.3333", "12.", ".5", "1,234.50", "1e1", "-3"]
     quantities = ["1", "1", "1", "1", "2", "2", "3", "0", "-1", "0.3333", "0.00005", "12", "900"]

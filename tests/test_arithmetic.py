@@ -19,7 +19,8 @@ def test_multiplying_by_a_count_keeps_every_place(spark):
     ]
     frame = spark.createDataFrame([*cases, (None, 2)], f"amount {money.AMOUNT}, count bigint")
     expected = [Decimal(f"{int(amount.scaleb(8)) * count}e-8") for amount, count in cases]
-    assert [row[0] for row in rows(frame.select(money.times("amount", "count")))] == [*expected, None]
+    products = [row[0] for row in rows(frame.select(money.times("amount", "count")))]
+    assert products == [*expected, None]
 
 
 @pytest.mark.parametrize(

@@ -25,8 +25,10 @@ def test_demand_forecast_lists_what_sold(spark, request, shop):
     location = request.getfixturevalue(shop)
     expected = sql(
         location,
-        """SELECT id_producto, week, coalesce(sum(units) FILTER (dia - week BETWEEN 0 AND 6), 0)::DOUBLE
-           FROM (SELECT *, DATE '2024-07-01' + unnest([0, 7, 14, 21]) AS week FROM pairs WHERE dated)
+        """SELECT id_producto, week,
+                  coalesce(sum(units) FILTER (dia - week BETWEEN 0 AND 6), 0)::DOUBLE
+           FROM (SELECT *, DATE '2024-07-01' + unnest([0, 7, 14, 21]) AS week
+                 FROM pairs WHERE dated)
            SEMI JOIN products USING (id_producto)
            GROUP BY ALL HAVING min(dia) < DATE '2024-07-01'""",
     )
@@ -50,7 +52,8 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, medium_shop):
 
 
 def test_traffic_forecast_beats_repeating_the_last_week(spark, medium_shop):
-    query = "SELECT date_trunc('hour', momento), count(DISTINCT id_venta) FROM sales WHERE dated GROUP BY 1"
+    query = """SELECT date_trunc('hour', momento), count(DISTINCT id_venta)
+               FROM sales WHERE dated GROUP BY 1"""
     counted = dict(sql(medium_shop, query))
     hours = [datetime(2024, 6, 24) + timedelta(hours=hour) for hour in range(5 * 168)]
     actual = np.array([counted.get(hour, 0) for hour in hours])
@@ -74,8 +77,9 @@ def test_a_forecast_starts_on_a_monday(spark, small_shop):
     ],
 )
 def test_later_sales_change_no_prediction(spark, small_shop, tmp_path, job, outcome, first_day):
-    sent_again = sql(small_shop, f"SELECT * REPLACE ('{first_day}' AS fecha_hora) FROM ventas_historicas")
-    before, after = job(spark, small_shop), job(spark, with_rows(small_shop, tmp_path, ventas=sent_again))
+    redated = f"SELECT * REPLACE ('{first_day}' AS fecha_hora) FROM ventas_historicas"
+    busier_shop = with_rows(small_shop, tmp_path, ventas=sql(small_shop, redated))
+    before, after = job(spark, small_shop), job(spark, busier_shop)
     assert sorted(rows(after.select(outcome))) != sorted(rows(before.select(outcome)))
     assert_close(after.drop(outcome), rows(before.drop(outcome)))
 
@@ -87,13 +91,15 @@ def test_most_products_are_suggested_their_own_category(spark, medium_shop):
            FROM products LEFT JOIN category_name USING (id_categoria) GROUP BY 1""",
     )
     suggestions = rows(category_suggestions(spark, medium_shop))
-    assert_same([row[:2] for row in suggestions], [(p, label) for p, name, label in expected if name])
+    named = [(product, label) for product, name, label in expected if name]
+    assert_same([row[:2] for row in suggestions], named)
     assert np.mean([label == suggested for _, label, suggested, _ in suggestions if label]) > 0.8
     assert all(suggested and 0 <= confidence <= 1 for *_, suggested, confidence in suggestions)
 
 
 def test_a_products_own_category_never_affects_its_suggestion(spark, tmp_path):
-    others = [("A", "1", "Arroz fino"), ("B", "2", "Jabón fino"), ("C", "2", "ARROZ"), ("D", None, "?")]
+    others = [("A", "1", "Arroz fino"), ("B", "2", "Jabón fino"), ("C", "2", "ARROZ")]
+    others += [("D", None, "?")]
 
     def suggested(label, others):
         products = [(*product, *[None] * 4) for product in [*others, ("X", label, "arroz FINO")]]
@@ -110,7 +116,7 @@ def test_new_expenses_are_mostly_given_their_own_type(spark, medium_shop):
     expected = sql(
         medium_shop,
         """SELECT id_gasto, recibido,
-                  CASE lower(tipo_gasto) WHEN 'fijo' THEN 'Fijo' WHEN 'variable' THEN 'Variable' END AS t
+                  MAP {'fijo': 'Fijo', 'variable': 'Variable'}[lower(tipo_gasto)] AS t
            FROM expenses WHERE id_gasto NOTNULL AND descripcion NOTNULL
             AND (t ISNULL OR recibido > '2024-07-01 09:00:00')""",
     )
@@ -129,7 +135,8 @@ def test_with_one_type_to_learn_from_that_type_is_suggested(spark, tmp_path):
 def test_segments_are_tight_and_ordered_by_worth(spark, medium_shop):
     expected = sql(
         medium_shop,
-        """SELECT cliente, DATE '2024-08-01' - max(dia), count(DISTINCT id_venta), sum(revenue)::DOUBLE
+        """SELECT cliente, DATE '2024-08-01' - max(dia), count(DISTINCT id_venta),
+                  sum(revenue)::DOUBLE
            FROM pairs WHERE dated AND cliente_nota NOTNULL GROUP BY 1""",
     )
     customers = rows(customer_segments(spark, medium_shop))
@@ -150,7 +157,8 @@ def test_lapse_risk_lists_the_recent_credit_customers(spark, request, shop):
     expected = sql(
         location,
         """SELECT cliente,
-                  count(DISTINCT id_venta) FILTER (fiado AND dia BETWEEN '2024-03-03' AND '2024-05-31') n,
+                  count(DISTINCT id_venta)
+                      FILTER (fiado AND dia BETWEEN '2024-03-03' AND '2024-05-31') AS n,
                   NOT bool_or(dia BETWEEN '2024-06-01' AND '2024-07-30')
            FROM sales WHERE dated AND cliente_nota NOTNULL GROUP BY 1 HAVING n > 0""",
     )
@@ -158,14 +166,15 @@ def test_lapse_risk_lists_the_recent_credit_customers(spark, request, shop):
 
 
 def test_customers_who_lapsed_had_the_higher_risk(spark, large_shop):
-    lapsed, risk = map(np.array, zip(*rows(credit_lapse_risk(spark, large_shop).select("ausente", "riesgo"))))
+    customers = rows(credit_lapse_risk(spark, large_shop).select("ausente", "riesgo"))
+    lapsed, risk = map(np.array, zip(*customers))
     area_under_curve = (np.sign(risk[lapsed][:, None] - risk[~lapsed]).mean() + 1) / 2
     assert area_under_curve > 0.8
     assert 0 <= risk.min() and risk.max() <= 1
 
 
 def test_planted_oddities_lead_their_days_audit(spark, medium_shop, tmp_path):
-    # Four made-up sales, each odd in one way: time, quantity and price charged for a list price of 20.
+    # Four made-up sales, each odd in one way: their time, quantity and price. The list price is 20.
     planted = {
         "importe": ("8/7/2024 12:00", "90000", "20"),
         "descuento": ("9/7/2024 12:00", "50", "0.4"),
@@ -177,9 +186,13 @@ def test_planted_oddities_lead_their_days_audit(spark, medium_shop, tmp_path):
         tmp_path,
         productos=[("X", "1", "Prueba", "15", "20", "0", "0")],
         ventas=[(reason, when, "Efectivo", None, JULY) for reason, (when, _, _) in planted.items()],
-        detalle_ventas=[(r, r, "X", n, None, "15", price, JULY) for r, (_, n, price) in planted.items()],
+        detalle_ventas=[
+            (reason, reason, "X", units, None, "15", price, JULY)
+            for reason, (_, units, price) in planted.items()
+        ],
     )
     audit = suspicious_sales(spark, shop).collect()
     assert len(audit) == sql(shop, "SELECT count(DISTINCT id_venta) FROM sales")[0][0]
     found = [sale for sale in audit if sale.id_venta in planted]
-    assert [(sale.motivo, sale.puesto <= 3) for sale in found] == [(s.id_venta, True) for s in found]
+    assert len(found) == len(planted)
+    assert all(sale.motivo == sale.id_venta and sale.puesto <= 3 for sale in found)

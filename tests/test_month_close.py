@@ -121,7 +121,8 @@ def test_an_unfinished_close_blocks_other_rewrites(spark, warehouse):
 def test_stock_carries_over_three_closes(spark, warehouse):
     for month in (8, 9, 10):
         close_month(spark, warehouse.root, warehouse.root, datetime(2024, month, 1, 9))
-        capture(warehouse, (f"M{month}", "V1", "P1", "2.5", None, "8", "10", datetime(2024, month, 9)))
+        line = (f"M{month}", "V1", "P1", "2.5", None, "8", "10", datetime(2024, month, 9))
+        capture(warehouse, line)
     assert stock_of(warehouse, "P1") == 43 - 3 - 3 * 2.5
     assert Shop(spark, warehouse).raw(LINES).count() == 1
 

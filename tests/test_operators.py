@@ -25,7 +25,7 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def test_running_values_equal_those_of_a_plain_window(spark, by):
     frame = spark.range(2000).selectExpr(
         "id",
-        "CASE WHEN id < 900 THEN 'hot' WHEN id < 1400 THEN NULL ELSE string(hash(id) & 31) END AS key",
+        "CASE WHEN id < 900 THEN 'hot' WHEN id >= 1400 THEN string(hash(id) & 31) END AS key",
         "CAST(hash(id) / 1e8 AS decimal(32,8)) AS amount",
         "CASE WHEN hash(id) & 255 = 0 THEN id END AS rare",
     )
@@ -57,7 +57,7 @@ def test_weighted_medians_are_exact(spark):
         [(k, value, n, len(vs)) for k, vs in samples.items() for value, n in Counter(vs).items()],
         "key int, value decimal(14,4), weight bigint, observations bigint",
     )
-    expected = [(key, statistics.median(values)) for key, values in samples.items()]
+    expected = [(key, len(values), statistics.median(values)) for key, values in samples.items()]
     assert_same(weighted_median(histogram, "key", "value", into="median"), expected)
 
 
@@ -77,7 +77,7 @@ def test_texts_share_a_key_exactly_if_they_are_one_slip_apart(spark):
         text = "".join(dice.choices("ab🙂", k=length))
         for at in {0, 3, 4, length // 2, length - 1, length}:
             head, tail = text[:at], text[at:]
-            texts |= {text, head + tail[1:], head + "x" + tail, head + "y" + tail[1:], head + "zz" + tail}
+            texts |= {head + put + tail[cut:] for put in ("", "x", "yz") for cut in (0, 1)}
     frame = spark.createDataFrame(list(enumerate(sorted(texts))), "number int, text string")
     holders = defaultdict(set)
     for number, *key in rows(slip_keys(frame, "text", keep="number")):
@@ -92,15 +92,16 @@ def test_components_of_long_chains_hubs_and_random_links(spark):
     links = [*pairwise(dice.sample(range(300), 300)), *pairwise(range(300, 500))]
     links += [(999, leaf) for leaf in range(500, 800)]
     links += [tuple(dice.sample(range(1000, 1300), 2)) for _ in range(160)]
-    frame = spark.createDataFrame([(max(link), min(link)) for link in links], "node int, parent int")
+    downwards = [(max(link), min(link)) for link in links]
+    frame = spark.createDataFrame(downwards, "node int, parent int")
     groups = brute_force.groups({node for link in links for node in link}, links)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     assert_same(connected_components(frame), expected)
 
 
-def items_of(spark, baskets):
+def baskets_of(spark, baskets):
     items = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
-    return spark.createDataFrame(items, "id_venta string, id_producto string")
+    return itemsets.Baskets(spark.createDataFrame(items, "id_venta string, id_producto string"))
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
@@ -112,13 +113,13 @@ def test_pairs_are_exact_with_huge_baskets(spark, monkeypatch, min_baskets):
     baskets = [set(dice.sample([str(n) for n in range(60)], size)) for size in sizes]
     counts = brute_force.subset_counts(baskets, [2])
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-    assert_same(itemsets.frequent_pairs(items_of(spark, baskets), min_baskets), expected)
+    assert_same(baskets_of(spark, baskets).pairs(min_baskets), expected)
 
 
 def test_two_baskets_with_everything_do_not_list_their_pairs(spark):
     products = spark.range(60_000).selectExpr("string(id) AS id_producto", "id div 2 AS couple")
     basket = F.explode(F.array(F.lit("all"), F.lit("again"), F.col("couple").cast("string")))
-    pairs = itemsets.frequent_pairs(products.select(basket.alias("id_venta"), "id_producto"), 3)
+    pairs = itemsets.Baskets(products.select(basket.alias("id_venta"), "id_producto")).pairs(3)
     assert rows(pairs.groupBy("cestas").count()) == [(3, 30_000)]
 
 
@@ -129,4 +130,4 @@ def test_frequent_sets_of_every_size(spark):
     baskets += [set(catalog[:7])] * 4 + [set(catalog)]
     counts = brute_force.subset_counts(baskets, range(2, len(catalog) + 1))
     expected = [(list(items), count) for items, count in counts.items() if count >= 5]
-    assert_same(itemsets.frequent_sets(items_of(spark, baskets), 5), expected)
+    assert_same(baskets_of(spark, baskets).sets(5), expected)

@@ -57,9 +57,12 @@ def test_name_groups(spark, shop):
     def linked(a, b):
         return a == b or (min(len(a), len(b)) >= 8 and brute_force.one_slip_apart(a, b))
 
+    def credit_sales(group):
+        return {sale for name, sale, on_credit in sales if on_credit and name in group}
+
     links = [(a, b) for a, b in combinations(forms, 2) if linked(forms[a], forms[b])]
     expected = [
-        (name, min(group), len(group), len({s for who, s, credit in sales if credit and who in group}))
+        (name, min(group), len(group), len(credit_sales(group)))
         for name, group in brute_force.groups(forms, links).items()
     ]
     assert_same(customer_name_groups(spark, shop), expected)
@@ -70,7 +73,7 @@ def test_short_names_must_be_equal_and_long_notes_are_compared_whole(spark, tmp_
     names = ["Ana Paz", "Ana Pax", "ANA\tPÁZ", "Ana Paza", note + "a", note + "b", note + "cd"]
     sales = [(str(number), None, "fiado", name, JULY) for number, name in enumerate(names)]
     groups = customer_name_groups(spark, shops.write(tmp_path, shops.empty_shop(ventas=sales)))
-    assert dict(rows(groups.select("cliente", "variantes"))) == dict(zip(names, [2, 1, 2, 1, 2, 2, 1]))
+    assert_same(groups.select("cliente", "variantes"), zip(names, [2, 1, 2, 1, 2, 2, 1]))
 
 
 def test_a_slip_in_a_code_is_one_code_point(spark, tmp_path):
@@ -88,16 +91,18 @@ def test_a_slip_in_a_code_is_one_code_point(spark, tmp_path):
 
 
 def test_frequent_baskets(spark, medium_shop):
-    holders = dict(sql(medium_shop, "SELECT id_producto, list(id_venta) FROM basket_items GROUP BY 1"))
+    query = "SELECT id_producto, list(id_venta) FROM basket_items GROUP BY 1"
+    holders = dict(sql(medium_shop, query))
     baskets = len({sale for sales in holders.values() for sale in sales})
     needed, expected = max(5, baskets / 2000), []
 
     def extend(chosen, candidates):
         frequent = [(item, sales) for item, sales in candidates if len(sales) >= needed]
         for place, (item, sales) in enumerate(frequent):
+            grown = [*chosen, item]
             if chosen:
-                expected.append(([*chosen, item], len(chosen) + 1, len(sales), len(sales) / baskets))
-            extend([*chosen, item], [(other, sales & more) for other, more in frequent[place + 1 :]])
+                expected.append((grown, len(grown), len(sales), len(sales) / baskets))
+            extend(grown, [(other, sales & more) for other, more in frequent[place + 1 :]])
 
     extend([], [(item, set(holders[item])) for item in sorted(holders)])
     assert_same(frequent_baskets(spark, medium_shop), expected)
@@ -144,7 +149,8 @@ def test_ticket_quantiles_are_tickets_of_about_the_right_rank(spark, shop):
     groups = sql(
         shop,
         """SELECT mes, fiado, list(ticket ORDER BY ticket)
-           FROM (SELECT mes, fiado, id_venta, sum(revenue)::DOUBLE AS ticket FROM pairs GROUP BY ALL)
+           FROM (SELECT mes, fiado, id_venta, sum(revenue)::DOUBLE AS ticket
+                 FROM pairs GROUP BY ALL)
            GROUP BY ALL""",
     )
     estimates = sorted(rows(traffic.approx_ticket_quantiles(spark, shop)))
@@ -161,7 +167,7 @@ def test_best_sellers_among_more_products_than_the_sketch_holds(spark, tmp_path)
     codes = list(Counter(scans).elements()) + [None, " "]
     random.Random(0).shuffle(codes)
     lines = [(None, None, code, *[None] * 4, JULY) for code in codes]
-    sheets = shops.empty_shop(detalle_ventas=lines[:90_000], detalle_ventas_historicas=lines[90_000:])
+    sheets = {"detalle_ventas": lines[:90_000], "detalle_ventas_historicas": lines[90_000:]}
     found = rows(approx_best_sellers(spark, shops.write(tmp_path, sheets)))
     assert {code for code, _, _ in found} == {"hot", "just in"}
     assert all(abs(lines - scans[code]) <= 200 and of == 200_000 for code, lines, of in found)
@@ -173,7 +179,8 @@ def test_the_sample_takes_a_tenth_of_each_category(spark, shop, like_a_cluster):
     sample = rows(stock_count_sample(spark, shop))
     assert len({row[0] for row in sample}) == len(sample)
     assert Counter(row[1] for row in sample) == {c: math.ceil(n / 10) for c, n in sizes.items()}
-    assert all(category_of[code] == category and sizes[category] == n for code, category, n, _ in sample)
+    for code, category, population, _ in sample:
+        assert (category, population) == (category_of[code], sizes[category])
     assert sum(row[3] for row in sample) == pytest.approx(len(category_of))
 
 
@@ -182,4 +189,5 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_rows_order(spark, medium_
     shuffled = shops.write(tmp_path, {"productos": products[::-1] + products[:300]})
     sample = rows(stock_count_sample(spark, medium_shop))
     assert_same(stock_count_sample(spark, shuffled), sample)
-    assert len(set(sample) & set(rows(stock_count_sample(spark, medium_shop, seed=1)))) < len(sample) / 3
+    another = rows(stock_count_sample(spark, medium_shop, seed=1))
+    assert len(set(sample) & set(another)) < len(sample) / 3

@@ -72,7 +72,7 @@ def test_small_batches_restarts_and_compaction(stream, landing, expected, monkey
     assert_same(stream(), expected)
 
 
-def test_a_crash_after_every_commit_loses_and_doubles_nothing(stream, landing, expected, monkeypatch):
+def test_a_crash_after_any_commit_loses_and_doubles_nothing(stream, landing, expected, monkeypatch):
     landing.deliver(0, 1)
     stream()
     commit, crashed = Table.commit, set()

@@ -83,12 +83,13 @@ def test_a_seeded_warehouse_leaves_its_seed_alone(spark, tmp_path):
 def test_upserts_insert_update_and_delete(spark, table, monkeypatch, max_parts):
     monkeypatch.setattr(keyed, "MAX_PARTS", max_parts)
     stock = KeyedTable(table, "code string, units int", ["code"])
-    batches = [[("a", 1), (None, 2)], [("b", 3), (None, 4)], [("a", 0), ("c", 5)], [("a", 6), ("b", 0)]]
+    batches = [{"a": 1, None: 2}, {"b": 3, None: 4}, {"a": 0, "c": 5}, {"a": 6, "b": 0}]
     for number in [0, 1, 2, 3, 1]:
-        changes = spark.createDataFrame(batches[number], "code string, units int")
+        changes = spark.createDataFrame(batches[number].items(), "code string, units int")
         stock.upsert(changes, f"batch-{number}", delete=F.col("units") == 0)
     assert_same(stock.read(), [("a", 6), ("c", 5), (None, 4)])
-    assert_same(stock.matching(spark.createDataFrame([(None,), ("b",)], "code string")), [(None, 4)])
+    wanted = spark.createDataFrame([(None,), ("b",)], "code string")
+    assert_same(stock.matching(wanted), [(None, 4)])
     assert len(table.parts()) <= max_parts
 
 

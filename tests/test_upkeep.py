@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests import shops
-from tests.compare import assert_same, rows, sql
+from tests.compare import assert_same, rows
 from tillbook.clock import DEFAULT_RUN_TIME
 from tillbook.jobs import cleanup, incremental, merges, repairs
 from tillbook.jobs.incremental import ProfitTotals, incremental_finance_refresh
@@ -25,7 +25,9 @@ def fail(*_):
     raise OSError("storage is gone")
 
 
-@pytest.mark.parametrize(("job", "sheet"), [(cleanup.clean_sales, SALES), (cleanup.clean_lines, LINES)])
+@pytest.mark.parametrize(
+    ("job", "sheet"), [(cleanup.clean_sales, SALES), (cleanup.clean_lines, LINES)]
+)
 def test_clean_and_quarantined_rows_make_up_the_input(spark, small_shop, output, job, sheet):
     job(spark, small_shop, output)
     clean = job(spark, small_shop, output)
@@ -59,7 +61,8 @@ def test_kept_and_removed_lines_make_up_the_input(spark, messy_shop, output, lik
     repaired = Shop.writable(spark, messy_shop, output)
     removed = repaired.warehouse.table(repairs.REPEATS_QUARANTINE).read()
     assert removed.count() == sum(row.copias - 1 for row in report)
-    assert_same(repaired.raw_tiers(LINES).unionByName(removed), Shop(spark, messy_shop).raw_tiers(LINES))
+    original = Shop(spark, messy_shop).raw_tiers(LINES)
+    assert_same(repaired.raw_tiers(LINES).unionByName(removed), original)
     assert repairs.repair_repeated_lines(spark, messy_shop, output).isEmpty()
 
 
@@ -80,15 +83,17 @@ def test_a_failed_merge_leaves_the_old_catalogue(spark, messy_shop, output, monk
     monkeypatch.setattr(Table, "commit", fail)
     with pytest.raises(OSError):
         merges.catalog_upsert(spark, messy_shop, output)
-    assert_same(Shop.writable(spark, messy_shop, output).raw(PRODUCTS), shops.messy_shop(1)["productos"])
+    stored = Shop.writable(spark, messy_shop, output).raw(PRODUCTS)
+    assert_same(stored, shops.messy_shop(seed=1)["productos"])
 
 
-def test_many_increments_with_a_failure_add_up_to_a_full_run(spark, messy_shop, output, monkeypatch):
+def test_increments_with_a_failure_add_up_to_a_full_run(spark, messy_shop, output, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_PARTS", 2)
     totals = ProfitTotals(Warehouse(spark, output), incremental.MONTHLY_TOTALS_TABLE, "mes")
 
-    def load(*until):
-        incremental.load_finance_increment(spark, messy_shop, totals, DEFAULT_RUN_TIME, datetime(*until))
+    def load(*moment):
+        until = datetime(*moment)
+        incremental.load_finance_increment(spark, messy_shop, totals, DEFAULT_RUN_TIME, until)
 
     load(2023, 10, 1)
     with monkeypatch.context() as broken, pytest.raises(OSError):
@@ -108,6 +113,7 @@ def test_an_increment_writes_only_the_months_it_touches(spark, tmp_path, output)
     Warehouse(spark, shop).table("gastos").append(spark.createDataFrame(late, EXPENSES.schema))
     refreshed = incremental_finance_refresh(spark, shop, output)
     restated = refreshed.filter("utilidad_anterior != utilidad_neta_real")
-    assert rows(restated.select("mes", "utilidad_anterior", "utilidad_neta_real")) == [("2024-06", 27, 20)]
+    figures = restated.select("mes", "utilidad_anterior", "utilidad_neta_real")
+    assert rows(figures) == [("2024-06", 27, 20)]
     table = Warehouse(spark, output).table(incremental.MONTHLY_TOTALS_TABLE)
     assert rows(table.read(parts=table.parts()[-1:]).select("mes")) == [("2024-06",)]

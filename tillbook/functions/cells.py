@@ -1,7 +1,8 @@
 """Read the text cells of a hand-edited sheet. Whatever is blank or unreadable becomes null.
 
 Each function takes a column name. None depends on the session's time zone or ANSI mode, and a
-cell's value never depends on other rows.
+cell's value never depends on other rows. The expressions are kept short on purpose: a scan parses
+all its cells in one generated method, and the JVM does not compile a method above 8 kB.
 """
 
 from pyspark.sql import Column
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 NUMBER = "decimal(14,4)"
 
 # The accepted forms of a cell, as Java patterns. Under (?U), \s is Unicode White_Space.
-_PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
+_TEXT = r"(?Us)\S(?:.*\S)?"
 _DIGITS = r"(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)"
 _NUMBER = rf"[+-]?(?:{_DIGITS}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?0*[0-9]{{1,4}})?"
 _YEAR = r"((?:19|20)[0-9]{2})"
@@ -22,24 +23,16 @@ _ISO_TIME = r"( [0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
 
 def text(name: str) -> Column:
     """The cell without surrounding white space; case, accents and inner spaces are kept."""
-    cell = _quoted(name)
-    # Nearly every cell starts and ends in visible ASCII, and those skip the pattern.
-    return F.expr(
-        f"""CASE WHEN {_within(cell, "!", "~")} AND {_within(f"substr({cell}, -1)", "!", "~")}
-            THEN {cell} ELSE nullif(regexp_replace({cell}, r'{_PADDING}', ''), '') END"""
-    )
+    return F.expr(f"regexp_substr({_quoted(name)}, r'{_TEXT}')")
 
 
 def number(name: str) -> Column:
     """An exact decimal below 10^10, held to four places. Commas may only group thousands."""
     cell = _quoted(name)
-    # The cast alone would also take foreign digits, control characters and exponents that take
-    # minutes to round. A short ASCII cell with a digit at both ends can hold none of those.
-    plain = f"""octet_length({cell}) <= 7 AND length({cell}) = octet_length({cell})
-        AND {_within(cell, "0", ":")} AND {_within(f"substr({cell}, -1)", "0", ":")}
-        AND NOT contains({cell}, ',')"""
+    # The cast can be trusted with digits and points, but would also take foreign digits, control
+    # characters and exponents that take minutes to round.
     checked = rf"replace(regexp_extract({cell}, r'(?U)\A\s*+({_NUMBER})\s*+\z', 1), ',')"
-    return F.expr(f"try_cast(CASE WHEN {plain} THEN {cell} ELSE {checked} END AS {NUMBER})")
+    return F.expr(f"try_cast(if({cell} RLIKE '[^0-9.]', {checked}, {cell}) AS {NUMBER})")
 
 
 def timestamp(name: str) -> Column:
@@ -60,9 +53,5 @@ def _rewritten(name: str, form: str, iso: str, target: str) -> Column:
     return F.expr(f"try_cast(regexp_replace({_quoted(name)}, r'{pattern}', '{iso}') AS {target})")
 
 
-def _within(value: str, first: str, beyond: str) -> str:
-    return f"{value} >= '{first}' AND {value} < '{beyond}'"
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

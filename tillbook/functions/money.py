@@ -55,7 +55,7 @@ def rounded_share(part: Column | str, whole: Column | str, places: int) -> Colum
 
 
 def without_noise(value: Column, noise: float) -> Column:
-    """A double that is 0 where ``value`` is null or smaller in size than floating-point ``noise``."""
+    """``value`` as a double; 0 where it is null or smaller in size than rounding ``noise``."""
     return F.when(F.abs(value) >= noise, value.cast("double")).otherwise(0.0)
 
 

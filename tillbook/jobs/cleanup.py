@@ -97,7 +97,7 @@ def clean_products(spark: SparkSession, location: str, output: str | None = None
 
 
 def clean_expenses(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Store the expenses as a typed table. All stay, for a payment counts even without id or date."""
+    """Store all expenses as a typed table; a payment counts even without an id or a date."""
     typed = Shop(spark, location).parsed(EXPENSES).withColumns(
         {"monto": or_zero("monto"), "celdas_ilegibles": _count_nulls("fecha", "monto")}
     )

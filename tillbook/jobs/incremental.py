@@ -8,12 +8,20 @@ from pyspark.sql.types import StructType
 
 from tillbook.clock import DEFAULT_RUN_TIME, previous_close
 from tillbook.functions.money import AMOUNT, as_doubles, total
-from tillbook.operators.cleaning import paid_sales
+from tillbook.operators.cleaning import paid_sales, prepare_expenses, prepare_lines, prepare_sales
 from tillbook.operators.joins import union_all
-from tillbook.operators.pairing import line_totals, sale_copies, weigh_by_copies
+from tillbook.operators.pairing import SALE_AMOUNTS, line_totals, sale_copies, weigh_by_copies
 from tillbook.plans.finance.model import PERIOD_AMOUNTS, expenses_by, net_profit, profit_metrics
 from tillbook.sources.keyed import MAX_PARTS, KeyedTable
-from tillbook.sources.schemas import ARCHIVES, EXPENSES
+from tillbook.sources.schemas import (
+    EXPENSES,
+    LINES,
+    LINES_ARCHIVE,
+    SALES,
+    SALES_ARCHIVE,
+    SHEETS,
+    Sheet,
+)
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
 
@@ -27,7 +35,7 @@ class ProfitTotals:
     A new line may belong to an old sale and the reverse. So each increment is also kept as a
     digest: how often each paid sale occurs in each period, and what each sale's lines add up to.
     The totals then grow by new sales times all lines, plus old sales times new lines. No raw row
-    is read twice, and only the periods that change are written.
+    is cleaned twice, and only the periods that change are written.
 
     A period appears once it has an expense or a paid sale, which must have lines if
     ``needs_lines``.
@@ -43,7 +51,7 @@ class ProfitTotals:
             self.table, f"{key}, {amounts}, utilidad_previa {AMOUNT}, carga string", [period]
         )
         self._digests = warehouse.table(f"{name}_por_venta")
-        self._digest_schema = StructType.fromDDL(f"id_venta string, {key}, copias bigint, {amounts}")
+        self._schema = StructType.fromDDL(f"id_venta string, {key}, copias bigint, {amounts}")
 
     def applied(self) -> list[str]:
         """The labels of the increments that count, oldest first."""
@@ -69,48 +77,38 @@ class ProfitTotals:
                 expenses_by(self.period, expenses),
             ]
         )
-        new = self._digests.append(digest.to(self._digest_schema), label)
+        new = self._digests.append(digest.to(self._schema), label)
         # The digest counts only from here on, so a stop before this line has changed nothing.
         self._totals.upsert(self._restated(self._changes(old, new), label), label)
 
     def _earlier_digests(self) -> DataFrame:
         applied = self.applied()
         parts = [part for part in self._digests.parts() if part.label in applied]
-        digests = self._digests.read(self._digest_schema, parts)
+        digests = self._digests.read(self._schema, parts)
         if len(parts) < MAX_PARTS:
             return digests
-        merged = union_all([self._sales_in(digests), self._lines_in(digests)])
-        return self._digests.replace(merged.to(self._digest_schema), applied[-1])
+        copies = F.sum("copias").alias("copias")
+        sales = self._sales_in(digests).groupBy("id_venta", self.period).agg(copies)
+        amounts = [total(amount).alias(amount) for amount in SALE_AMOUNTS]
+        lines = self._lines_in(digests).groupBy("id_venta").agg(*amounts)
+        return self._digests.replace(union_all([sales, lines]).to(self._schema), applied[-1])
 
     def _sales_in(self, digests: DataFrame) -> DataFrame:
-        return (
-            digests.filter(F.isnotnull("copias"))
-            .groupBy("id_venta", self.period)
-            .agg(F.sum("copias").alias("copias"))
-        )
+        return digests.filter(F.isnotnull("copias")).select("id_venta", self.period, "copias")
 
     def _lines_in(self, digests: DataFrame) -> DataFrame:
-        return (
-            digests.filter(F.isnotnull("ingresos"))
-            .groupBy("id_venta")
-            .agg(total("ingresos").alias("ingresos"), total("ganancia_bruta").alias("ganancia_bruta"))
-        )
+        return digests.filter(F.isnotnull("ingresos")).select("id_venta", *SALE_AMOUNTS)
 
     def _changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """Amounts to add, by period. A digest has so few rows per sale that they join as they are."""
-
-        def sales(digests: DataFrame) -> DataFrame:
-            return digests.filter(F.isnotnull("copias")).select("id_venta", self.period, "copias")
-
-        def lines(digests: DataFrame) -> DataFrame:
-            amounts = digests.filter(F.isnotnull("ingresos"))
-            return amounts.select("id_venta", "ingresos", "ganancia_bruta")
-
-        concerned = lines(old).join(sales(new), "id_venta", "left_semi")
-        new_sales = sales(new).join(concerned.unionByName(lines(new)), "id_venta", self._join_type)
-        late_lines = sales(old).join(lines(new), "id_venta")
+        """Amounts to add, by period. Digests have too few rows per sale to skew these joins."""
+        new_sales, new_lines = self._sales_in(new), self._lines_in(new)
+        early_lines = self._lines_in(old).join(new_sales, "id_venta", "left_semi")
+        pairs = [
+            new_sales.join(early_lines.unionByName(new_lines), "id_venta", self._join_type),
+            self._sales_in(old).join(new_lines, "id_venta"),
+        ]
         expenses = new.filter(F.isnotnull("gastos")).select(self.period, "gastos")
-        return union_all([weigh_by_copies(new_sales.unionByName(late_lines)), expenses])
+        return union_all([weigh_by_copies(union_all(pairs)), expenses])
 
     def _restated(self, changes: DataFrame, label: str) -> DataFrame:
         """The new totals of the periods that have changes; the calendar bounds the stored ones."""
@@ -141,16 +139,35 @@ def load_finance_increment(
     """
     applied = totals.applied()
     after = datetime.strptime(applied[-1], _LOAD_LABEL) if applied else None
-    until = until or _last_arrival(Shop(spark, location, received_after=after))
-    if until and (after is None or until > after):
-        shop = Shop(spark, location, run_time, received_after=after, received_until=until)
-        totals.apply(shop.sales(), shop.lines(), shop.expenses(), until.strftime(_LOAD_LABEL))
+    news = _last_arrivals(Shop(spark, location, received_after=after))
+    until = until or max(news.values(), default=None)
+    if not until or (after and until <= after):
+        return
+    shop = Shop(spark, location, received_after=after, received_until=until)
+
+    def new_rows(*sheets: Sheet) -> DataFrame:
+        return union_all(shop.raw(sheet).filter(F.lit(sheet in news)) for sheet in sheets)
+
+    totals.apply(
+        prepare_sales(new_rows(SALES, SALES_ARCHIVE), run_time),
+        prepare_lines(new_rows(LINES, LINES_ARCHIVE)),
+        prepare_expenses(new_rows(EXPENSES)),
+        until.strftime(_LOAD_LABEL),
+    )
 
 
-def _last_arrival(shop: Shop) -> datetime | None:
-    sheets = (*ARCHIVES, *ARCHIVES.values(), EXPENSES)
-    arrivals = union_all(shop.raw(sheet).select("recibido") for sheet in sheets)
-    return arrivals.agg(F.max("recibido")).first()[0]
+def _last_arrivals(shop: Shop) -> dict[Sheet, datetime]:
+    """The sheets that have rows, with their latest ``recibido``.
+
+    Spark does not push filters on zoneless times down to Parquet, so this look at one column is
+    what keeps the archives from being read in full on the nights when they have nothing new.
+    """
+    arrivals = union_all(
+        shop.raw(sheet).select(F.lit(sheet.name).alias("sheet"), "recibido")
+        for sheet in (SALES, SALES_ARCHIVE, LINES, LINES_ARCHIVE, EXPENSES)
+    )
+    latest = arrivals.groupBy("sheet").agg(F.max("recibido"))
+    return {SHEETS[name]: received for name, received in latest.collect()}
 
 
 def incremental_finance_refresh(

@@ -41,7 +41,7 @@ def catalog_upsert(spark: SparkSession, location: str, output: str | None = None
 
 
 def latest_sales(tiers: DataFrame) -> DataFrame:
-    """One trimmed row per ``id_venta``: the one received last, a current row before an archived one.
+    """One trimmed row per ``id_venta``: the one received last, and on a tie the current one.
 
     ``resultado`` says what that means for the archive: insertada, actualizada or conservada.
     """

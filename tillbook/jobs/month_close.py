@@ -145,8 +145,8 @@ class MonthClose:
     def _is_archived(self, sheet: Sheet, batch: Batch) -> bool:
         """Whether this close's part of the archive, read anew, equals the batch row for row."""
         archive = self.warehouse.table(ARCHIVES[sheet].name)
-        copy = archive.read(batch.rows.schema, [p for p in archive.parts() if p.label == self.label])
-        counts = count_copies(batch.rows, copy)
+        parts = [part for part in archive.parts() if part.label == self.label]
+        counts = count_copies(batch.rows, archive.read(batch.rows.schema, parts))
         return counts.filter(F.col("en_origen") != F.col("en_copia")).isEmpty()
 
     def _done(self, table: str) -> bool:
@@ -156,7 +156,7 @@ class MonthClose:
 def close_preview(
     spark: SparkSession, location: str, close_time: datetime = DEFAULT_CLOSE_TIME
 ) -> DataFrame:
-    """Count the rows that a close would archive and leave, by month of arrival, changing nothing."""
+    """Count the rows that a close would archive and leave, by month of arrival."""
     shop, taken = Shop(spark, location), in_batch(close_time)
     return union_all(
         shop.raw(sheet)

@@ -1,4 +1,4 @@
-"""Jobs that take wrong rows out of the sheets. What they remove goes to a quarantine table first."""
+"""Jobs that take wrong rows out of the sheets, after putting them in a quarantine table."""
 
 from functools import partial
 

@@ -68,7 +68,7 @@ def learn_surprise(traits: DataFrame) -> DataFrame:
     For hours that is the share of the hour itself, and for the rest of that bin and all higher
     ones. Learning by month keeps drifting prices from looking like discounts.
     """
-    bins = F.create_map(*(part for name, bin_ in _signals().items() for part in (F.lit(name), bin_)))
+    bins = F.map_from_arrays(F.lit(list(_signals())), F.array(*_signals().values()))
     signal = Window.partitionBy("mes", "signal")
     as_odd = F.when(F.col("signal") == "hora", F.col("count")).otherwise(
         F.sum("count").over(signal.orderBy(F.desc("bin")))
@@ -94,11 +94,14 @@ def suspicious_sales(
             {"mes": periods.month("fecha_hora"), "dia": F.to_date("fecha_hora")}
         )
     )
-    model, scored = materialize(learn_surprise(traits)), traits
+    model, scored, reasons = materialize(learn_surprise(traits)), traits, []
     for name, bin_ in _signals().items():
-        surprise = model.filter(F.col("signal") == name).selectExpr("mes", "bin", f"surprise AS by_{name}")
-        scored = scored.withColumn("bin", bin_).join(surprise, ["mes", "bin"])
-    reasons = [F.struct(F.col(f"by_{name}").alias("surprise"), F.lit(name).alias("name")) for name in _signals()]
+        surprise = f"by_{name}"
+        bins = model.filter(F.col("signal") == name).withColumnRenamed("surprise", surprise)
+        # The calendar and the number of bins bound the model.
+        bins = F.broadcast(bins.select("mes", "bin", surprise))
+        scored = scored.withColumn("bin", bin_).join(bins, ["mes", "bin"])
+        reasons.append(F.struct(F.col(surprise).alias("surprise"), F.lit(name).alias("name")))
     scored = scored.select(
         "dia",
         "id_venta",

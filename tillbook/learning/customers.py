@@ -105,14 +105,12 @@ def credit_lapse_risk(
     last, so that ``ausente`` can show who did stay away.
     """
     sales = dated_sales(named_sales(Shop(spark, location).sales()))
+    history = materialize(credit_customers_over_time(sales, start or month_start(run_time, -2)))
     features = _lapse_features()
-    customers = materialize(
-        credit_customers_over_time(sales, start or month_start(run_time, -2)).withColumns(features)
-    )
-    current = F.col("period") == 0
-    scored = predict_probability(
-        customers.filter(~current), customers.filter(current), list(features), "ausente", into="riesgo"
-    )
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    customers = assembler.transform(history.withColumns(features))
+    past, present = customers.filter("period > 0"), customers.filter("period = 0")
+    scored = predict_probability(past, present, "ausente", into="riesgo")
     return scored.select("cliente", "compras_fiadas", "ausente", "riesgo")
 
 

@@ -50,17 +50,16 @@ def best_smoothing(history: DataFrame) -> float:
     """The smoothing that would have come closest over the last four known weeks."""
     week, units = F.col("week"), F.col("units")
     held_out = range(-HORIZON_WEEKS, 0)
-    tried = history.groupBy("id_producto").agg(
-        F.array(*(smoothed_level(units, week, s, held_out.start) for s in DEMAND_SMOOTHING)).alias("f"),
-        F.array(*(or_zero(F.sum(F.when(week == w, units))) for w in held_out)).alias("sold"),
-    )
-    errors = tried.select(
-        [
-            or_zero(F.sum(sum(F.abs(F.col("f")[i] - F.col("sold")[w]) for w in range(HORIZON_WEEKS))))
-            for i in range(len(DEMAND_SMOOTHING))
-        ]
-    ).first()
-    return min(zip(errors, DEMAND_SMOOTHING))[1]
+    sold = [or_zero(F.sum(F.when(week == number, units))) for number in held_out]
+
+    def error(smoothing: float) -> Column:
+        forecast = smoothed_level(units, week, smoothing, until=held_out.start)
+        return sum(F.abs(forecast - actual) for actual in sold)
+
+    errors = F.array(*map(error, DEMAND_SMOOTHING)).alias("errors")
+    totals = [or_zero(F.sum(F.col("errors")[place])) for place in range(len(DEMAND_SMOOTHING))]
+    overall = history.groupBy("id_producto").agg(errors).agg(*totals).first()
+    return min(zip(overall, DEMAND_SMOOTHING))[1]
 
 
 def demand_forecast(
@@ -79,7 +78,7 @@ def demand_forecast(
         .agg(total(units).cast("double").alias("unidades"), F.sum("copias").alias("lines"))
         .join(shop.products(), "id_producto", "left_semi")
     )
-    usual = F.percentile(F.when(week < 0, units / lines), 0.5).over(Window.partitionBy("id_producto"))
+    usual = F.median(F.when(week < 0, units / lines)).over(Window.partitionBy("id_producto"))
     plausible = F.least(units, lines * SLIP_FACTOR * F.greatest(usual, F.lit(1)))
     weekly = materialize(weekly.withColumn("units", plausible))
 
@@ -118,9 +117,8 @@ def traffic_forecast(
         .agg(F.count_distinct("id_venta").alias("ventas"))
     )
     history, slot = hours.filter(hour < 0), F.pmod(hour, HOURS_PER_WEEK).alias("slot")
-    level, all_sales = history.agg(
-        smoothed_level(sales, F.floor(hour / HOURS_PER_WEEK), TRAFFIC_SMOOTHING), or_zero(F.sum(sales))
-    ).first()
+    weekly_level = smoothed_level(sales, F.floor(hour / HOURS_PER_WEEK), TRAFFIC_SMOOTHING)
+    level, all_sales = history.agg(weekly_level, or_zero(F.sum(sales))).first()
     pattern = history.groupBy(slot).agg(share(F.sum(sales), F.lit(all_sales)).alias("share"))
     return (
         spark.range(HORIZON_WEEKS * HOURS_PER_WEEK, numPartitions=1)

@@ -1,21 +1,22 @@
 """Logistic regression that also copes with having nothing, or only one outcome, to learn from."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def predict_probability(
-    examples: DataFrame, cases: DataFrame, features: list[str], outcome: str, into: str
+    examples: DataFrame, cases: DataFrame, outcome: str, into: str
 ) -> DataFrame:
-    """The ``cases`` with the probability of the boolean ``outcome``, as learned from ``examples``."""
+    """The ``cases`` with the probability of the boolean ``outcome``, as ``examples`` teach it.
+
+    Both have a vector of ``features``.
+    """
     seen, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positive in (0, seen):
         return cases.withColumn(into, F.lit((positive + 1) / (seen + 2)))
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    training = assembler.transform(examples).select("features", F.col(outcome).cast("double"))
+    training = examples.select("features", F.col(outcome).cast("double"))
     model = LogisticRegression(labelCol=outcome, regParam=0.01, tol=1e-4).fit(training)
-    scored = model.transform(assembler.transform(cases))
-    return scored.select(*cases.columns, F.round(vector_to_array("probability")[1], 6).alias(into))
+    probability = F.round(vector_to_array("probability")[1], 6)
+    return model.transform(cases).select(*cases.columns, probability.alias(into))

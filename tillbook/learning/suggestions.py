@@ -24,7 +24,7 @@ WORD_BUCKETS = 2**15
 
 
 def words(text: str) -> Column:
-    """The distinct lower-case words of a text; its first, usually what the thing is, counts twice."""
+    """A text's distinct lower-case words. The first usually says what it is, and counts twice."""
     found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.array_distinct(F.array_append(found, F.concat_ws("", F.lit("^"), F.get(found, 0))))
 
@@ -98,23 +98,19 @@ def expense_type_suggestions(
 
     It learns from the typed expenses that had arrived by last month's close.
     """
-    hashing = HashingTF(inputCol="words", outputCol="wording", numFeatures=WORD_BUCKETS)
+    # An amount enters as one more word for each doubling that it reaches.
+    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.abs("monto") + 1)))
+    sizes = F.transform(doublings, lambda doubling: F.concat(F.lit(">"), doubling))
+    terms = F.concat(words("descripcion"), sizes)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_BUCKETS)
     expenses = hashing.transform(
         Shop(spark, location)
         .expenses()
         .dropna(subset=["id_gasto", "descripcion"])
-        .withColumns(
-            {
-                "words": words("descripcion"),
-                "size": F.log1p(F.abs("monto")),
-                "fixed": F.col("tipo") == "Fijo",
-            }
-        )
+        .withColumns({"terms": terms, "fixed": F.col("tipo") == "Fijo"})
     )
     settled = F.isnotnull("tipo") & (F.col("recibido") <= local_time(previous_close(run_time)))
-    scored = predict_probability(
-        expenses.filter(settled), expenses.filter(~settled), ["wording", "size"], "fixed", into="p"
-    )
+    scored = predict_probability(expenses.filter(settled), expenses.filter(~settled), "fixed", "p")
     return scored.select(
         "id_gasto",
         "recibido",

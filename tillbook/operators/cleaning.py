@@ -39,9 +39,9 @@ def ensure_column(rows: DataFrame, column: str) -> DataFrame:
     return rows if column in rows.columns else rows.withColumn(column, F.lit(None).cast("string"))
 
 
-def normalize_timestamps(rows: DataFrame, column: str, run_time: datetime) -> DataFrame:
-    """Read a column as times. Unreadable ones become the run time and get ``fecha_imputada``."""
-    fallback = periods.local_time(run_time.replace(microsecond=0))
+def normalize_timestamps(rows: DataFrame, column: str, run_time: datetime | None) -> DataFrame:
+    """Read a column as times. Unreadable ones get ``fecha_imputada``, and the run time if given."""
+    fallback = periods.local_time(run_time.replace(microsecond=0)) if run_time else F.lit(None)
     return rows.withColumn(column, cells.timestamp(column)).withColumns(
         {column: F.coalesce(column, fallback), "fecha_imputada": F.isnull(column)}
     )
@@ -74,7 +74,7 @@ def parse_sheet(rows: DataFrame, sheet: Sheet) -> DataFrame:
     return rows.withColumns({name: read(name) for name, read in sheet.cells.items()})
 
 
-def prepare_sales(rows: DataFrame, run_time: datetime) -> DataFrame:
+def prepare_sales(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Sales that have an id, with ``dia``, ``mes``, ``metodo``, ``fiado`` and ``cliente`` added.
 
     ``cliente_nota`` stays null for an unnamed customer, while ``cliente`` never is.

@@ -49,5 +49,5 @@ def mark_extra_copies(
         rows.join(repeated, key, "left_semi").withColumn("_row", F.monotonically_increasing_id())
     )
     winners = contested.groupBy(key).agg(F.max_by("_row", F.struct(*rank, "_row")).alias("_winner"))
-    marked = lookup(contested, winners, key).withColumn("sobrante", F.col("_row") != F.col("_winner"))
+    marked = lookup(contested, winners, key).withColumn("sobrante", F.expr("_row != _winner"))
     return rows.join(repeated, key, "left_anti"), marked.drop("_row", "_winner")

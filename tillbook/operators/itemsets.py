@@ -1,69 +1,128 @@
-"""Exact counts of products that share baskets, for baskets of any size.
+"""Exact counts of products that share baskets, for baskets of any size."""
 
-Both operators take ``items``: distinct, non-null pairs of ``id_venta`` and ``id_producto``. They
-read it several times, so it should be a stored table.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import or_zero
 from tillbook.operators.joins import TILE_ROWS, lookup, tiled_join, union_all
 from tillbook.session import materialize
 
+_ITEM = ["id_venta", "id_producto"]
 _PAIR = ["producto_a", "producto_b"]
 
 
-def basket_counts(items: DataFrame, min_baskets: int) -> DataFrame:
-    """The products in at least ``min_baskets`` baskets, with their number of ``cestas``."""
-    counts = items.groupBy("id_producto").agg(F.count("*").alias("cestas"))
-    return counts.filter(F.col("cestas") >= min_baskets)
+class Baskets:
+    """The distinct products on the lines of each ``id_venta``; there are ``count`` such baskets."""
+
+    def __init__(self, lines: DataFrame):
+        self._items = materialize(lines.select(_ITEM).distinct().dropna())
+        self._sizes = self._items.groupBy("id_venta").agg(F.count("*").alias("size"))
+        self.count, self._largest = self._sizes.agg(F.count("*"), or_zero(F.max("size"))).first()
 
+    def products(self, min_baskets: int) -> DataFrame:
+        """Each ``id_producto`` that is in at least ``min_baskets`` ``cestas``."""
+        counts = self._items.groupBy("id_producto").agg(F.count("*").alias("cestas"))
+        return counts.filter(F.col("cestas") >= min_baskets)
 
-def frequent_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
-    """``producto_a`` < ``producto_b`` that share at least ``min_baskets`` ``cestas``.
+    def pairs(self, min_baskets: int) -> DataFrame:
+        """Each ``producto_a`` < ``producto_b`` that share at least ``min_baskets`` ``cestas``.
 
-    A huge basket would yield a huge number of pairs, nearly all seen nowhere else. But a pair that
-    qualifies also shares a basket that is not among the ``min_baskets - 1`` largest of either
-    product. So each product sits out that many of its large baskets while pairs are listed, and
-    those baskets are afterwards looked up for the pairs that turned up elsewhere.
-    """
-    items = lookup(items, basket_counts(items, min_baskets), "id_producto", "left_semi")
-    sizes = items.groupBy("id_venta").agg(F.count("*").alias("size"))
-    large = materialize(lookup(items, sizes.filter(F.col("size") > TILE_ROWS), "id_venta", "inner"))
-    if large.isEmpty():
-        counts = _count_pairs(items.withColumn("size", F.lit(1)))
-    else:
+        A huge basket would yield a huge number of pairs, nearly all seen nowhere else. But a pair
+        that qualifies also shares a basket that is not among the ``min_baskets - 1`` largest of
+        either product. So each product sits out that many of its large baskets while pairs are
+        listed, and those baskets are afterwards looked up for the pairs that turned up elsewhere.
+        """
+        if self._largest <= TILE_ROWS:
+            return _sum_baskets(_pairs_in_small(self._items), _PAIR, min_baskets)
+
+        large_sizes = materialize(self._sizes.filter(F.col("size") > TILE_ROWS))
+        small = self._items.join(large_sizes, "id_venta", "left_anti")
+        large = materialize(self._frequent_items(min_baskets).join(large_sizes, "id_venta"))
         largest_first = Window.partitionBy("id_producto").orderBy(F.desc("size"), "id_venta")
         ranked = large.withColumn("rank", F.row_number().over(largest_first))
-        sat_out = materialize(ranked.filter(F.col("rank") < min_baskets).select(items.columns))
-        small = lookup(items, large.select("id_venta").distinct(), "id_venta", "left_anti")
-        listed = large.join(sat_out, items.columns, "left_anti").unionByName(
-            small.withColumn("size", F.lit(1))
-        )
-        found = materialize(_count_pairs(listed))
-        counts = (
-            found.unionByName(_shared_while_sitting_out(found, sat_out, large))
-            .groupBy(_PAIR)
-            .agg(F.sum("cestas").alias("cestas"))
+        sat_out = materialize(ranked.filter(F.col("rank") < min_baskets).select(_ITEM))
+
+        listed = [_pairs_in_small(small), _pairs_in_large(large.join(sat_out, _ITEM, "left_anti"))]
+        found = materialize(_sum_baskets(union_all(listed), _PAIR))
+        completed = found.unionByName(_shared_while_sitting_out(found, sat_out, large))
+        return _sum_baskets(completed, _PAIR, min_baskets)
+
+    def sets(self, min_baskets: int) -> DataFrame:
+        """Every set of two or more ``productos`` that at least ``min_baskets`` ``cestas`` contain.
+
+        Sets grow by one product per pass (pattern growth; Han, Pei and Yin, 2000). A row holds a
+        set, the ``rest`` of a basket that could still extend it, and how many baskets look like
+        that. Rests only hold products that are frequent together with their set. So with
+        ``min_baskets`` a share of all baskets, their length does not grow with the data.
+        """
+        projections = (
+            self._frequent_items(min_baskets)
+            .transform(_sorted_contents)
+            .withColumns({"productos": F.array().cast("array<string>"), "cestas": F.lit(1)})
         )
-    return counts.filter(F.col("cestas") >= min_baskets)
+        levels = []
+        while True:
+            grown = _split_rests(projections).withColumn("productos", _extended_set())
+            grown = materialize(_sum_baskets(grown, ["productos", "rest"]))
+            candidates = grown.withColumn("next", F.explode("rest"))
+            levels.append(materialize(_sum_baskets(candidates, ["productos", "next"], min_baskets)))
+            siblings = (
+                levels[-1]
+                .groupBy("productos")
+                .agg(F.collect_list("next").alias("frequent"))
+                .filter(F.size("frequent") > 1)
+            )
+            if siblings.isEmpty():
+                return union_all(levels).select(_extended_set().alias("productos"), "cestas")
+            projections = lookup(grown, siblings, "productos", "inner").select(
+                "productos", F.array_intersect("rest", "frequent").alias("rest"), "cestas"
+            )
+
+    def _frequent_items(self, min_baskets: int) -> DataFrame:
+        return lookup(self._items, self.products(min_baskets), "id_producto", "left_semi")
+
+
+def _sum_baskets(rows: DataFrame, keys: list[str], at_least: int = 1) -> DataFrame:
+    counts = rows.groupBy(keys).agg(F.sum("cestas").alias("cestas"))
+    return counts.filter(F.col("cestas") >= at_least)
+
+
+def _sorted_contents(items: DataFrame) -> DataFrame:
+    contents = F.sort_array(F.collect_list("id_producto")).alias("rest")
+    return items.groupBy("id_venta").agg(contents).select("rest")
+
+
+def _split_rests(rows: DataFrame) -> DataFrame:
+    """One row for each product of a ``rest`` but the last, as ``next``; the later ones stay."""
+    place, size = F.col("place"), F.size("rest")
+    return (
+        rows.select("*", F.posexplode("rest").alias("place", "next"))
+        .filter(place + 1 < size)
+        .withColumn("rest", F.slice("rest", place + 2, size))
+    )
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    first, second = (items.withColumnRenamed("id_producto", side) for side in _PAIR)
-    return (
-        tiled_join(first, second, ["id_venta"], "size")
-        .filter(F.col("producto_a") < F.col("producto_b"))
-        .groupBy(_PAIR)
-        .agg(F.count("*").alias("cestas"))
+def _extended_set() -> Column:
+    return F.array_append("productos", F.col("next"))
+
+
+def _pairs_in_small(items: DataFrame) -> DataFrame:
+    return _split_rests(_sorted_contents(items)).selectExpr(
+        "next AS producto_a", "explode(rest) AS producto_b", "1 AS cestas"
     )
 
 
+def _pairs_in_large(items: DataFrame) -> DataFrame:
+    first, second = (items.withColumnRenamed("id_producto", side) for side in _PAIR)
+    pairs = tiled_join(first, second, ["id_venta"], "size").filter("producto_a < producto_b")
+    return pairs.select(*_PAIR, F.lit(1).alias("cestas"))
+
+
 def _shared_while_sitting_out(pairs: DataFrame, sat_out: DataFrame, large: DataFrame) -> DataFrame:
-    """One row per pair and basket that holds both products and that at least one of them sat out."""
+    """One row per pair and basket that holds both products and that one or both sat out."""
 
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("id_venta", F.col("id_producto").alias(side))
+    def as_side(items: DataFrame, side: str) -> DataFrame:
+        return items.select("id_venta", F.col("id_producto").alias(side))
 
     shared = union_all(
         pairs.select(_PAIR)
@@ -72,55 +131,3 @@ def _shared_while_sitting_out(pairs: DataFrame, sat_out: DataFrame, large: DataF
         for side, other in (_PAIR, _PAIR[::-1])
     )
     return shared.distinct().select(*_PAIR, F.lit(1).alias("cestas"))
-
-
-def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
-    """Every set of two or more ``productos`` that at least ``min_baskets`` ``cestas`` contain.
-
-    Sets grow by one product per pass (pattern growth; Han, Pei and Yin, 2000). A row holds a set,
-    the ``rest`` of a basket that could still extend it, and how many baskets look like that. Rests
-    only ever hold products that are frequent together with their set, so their length is bounded
-    by the number of frequent products and not by the size of a basket.
-    """
-    baskets = (
-        lookup(items, basket_counts(items, min_baskets), "id_producto", "left_semi")
-        .groupBy("id_venta")
-        .agg(F.sort_array(F.collect_list("id_producto")).alias("rest"))
-    )
-    projections = baskets.select(
-        F.array().cast("array<string>").alias("productos"), "rest", F.lit(1).alias("cestas")
-    )
-    levels = []
-    while True:
-        grown = materialize(_grow(projections))
-        extensions = materialize(
-            grown.withColumn("next", F.explode("rest"))
-            .groupBy("productos", "next")
-            .agg(F.sum("cestas").alias("cestas"))
-            .filter(F.col("cestas") >= min_baskets)
-        )
-        levels.append(extensions)
-        siblings = (
-            extensions.groupBy("productos")
-            .agg(F.collect_list("next").alias("frequent"))
-            .filter(F.size("frequent") > 1)
-        )
-        if siblings.isEmpty():
-            break
-        projections = lookup(grown, siblings, "productos", "inner").select(
-            "productos", F.array_intersect("rest", "frequent").alias("rest"), "cestas"
-        )
-    return union_all(levels).select(F.array_append("productos", F.col("next")).alias("productos"), "cestas")
-
-
-def _grow(projections: DataFrame) -> DataFrame:
-    """Move each product of a rest into the set, leaving the later ones; equal rows merge."""
-    return (
-        projections.select("*", F.posexplode("rest").alias("place", "next"))
-        .filter(F.col("place") + 1 < F.size("rest"))
-        .groupBy(
-            F.array_append("productos", F.col("next")).alias("productos"),
-            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-        )
-        .agg(F.sum("cestas").alias("cestas"))
-    )

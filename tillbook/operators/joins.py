@@ -12,7 +12,7 @@ TILE_ROWS = 256
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join many rows to an aggregate that has one row per key.
+    """Join many rows to an aggregate that has one row, or a few, per key.
 
     Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits a hot
     key over many tasks, but only when both sides come straight from the join's own shuffles. An
@@ -20,7 +20,7 @@ def lookup(
     passed through an expression that hides this from the planner.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    rekeyed = summary.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
+    rekeyed = summary.withColumns({key: F.least(key, key) for key in keys})
     return rows.join(rekeyed, keys, how)
 
 
@@ -37,17 +37,28 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str
     of about ``TILE_ROWS`` rows a side. Smaller groups are one tile, and their rows are not copied.
     """
     tiles = F.ceil(F.col(size) / TILE_ROWS)
+    tile = [*keys, "_row", "_column"]
 
     def placed(side: DataFrame, own: str, every: str) -> DataFrame:
-        return side.withColumn(own, F.pmod(F.xxhash64(*side.columns), tiles)).withColumn(
-            every, F.explode(F.sequence(F.lit(0), tiles - 1))
+        return (
+            side.withColumn(own, F.pmod(F.xxhash64(*side.columns), tiles))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), tiles - 1)))
+            .drop(size)
+            .transform(spread, *tile)
         )
 
-    down, across = placed(left, "_row", "_column"), placed(right, "_column", "_row")
-    joined = down.drop(size).join(across.drop(size), [*keys, "_row", "_column"])
+    joined = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), tile)
     return joined.drop("_row", "_column")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks ahead of work that is far larger than they are.
+
+    Naming the number of partitions keeps adaptive execution from merging them for being small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

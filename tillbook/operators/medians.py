@@ -7,7 +7,7 @@ from tillbook.operators.running import running
 
 
 def weighted_median(histogram: DataFrame, key: str, value: str, into: str) -> DataFrame:
-    """Each key's median ``value``; with an even count, the mean of the middle two.
+    """Each key's ``observations`` and median ``value``, if need be the mean of the middle two.
 
     A histogram row stands for ``weight`` observations, and carries its key's total in
     ``observations``. Spark's own exact median would gather a key's values in one task, as doubles.
@@ -16,4 +16,4 @@ def weighted_median(histogram: DataFrame, key: str, value: str, into: str) -> Da
     through, everything = F.col("_through"), F.col("observations")
     in_the_middle = (2 * through >= everything) & (2 * (through - F.col("weight")) <= everything)
     median = (F.min(value) + F.max(value)) * F.expr("0.5")
-    return counted.filter(in_the_middle).groupBy(key).agg(median.alias(into))
+    return counted.filter(in_the_middle).groupBy(key, "observations").agg(median.alias(into))

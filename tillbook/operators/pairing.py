@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import UNITS, times, total
-from tillbook.operators.joins import lookup, union_all, unmatched
+from tillbook.operators.joins import lookup, union_all
+
+SALE_AMOUNTS = ("ingresos", "ganancia_bruta")
 
 
 def line_amounts(lines: DataFrame, quantity: str = "cantidad") -> DataFrame:
-    """Add exact ``ingresos``, ``costo`` and ``ganancia_bruta`` at the prices frozen on each line."""
+    """Add exact ``ingresos``, ``costo`` and ``ganancia_bruta`` at each line's frozen prices."""
     units = F.col(quantity)
     cost, price = F.col("precio_compra_aplicado"), F.col("precio_venta_aplicado")
     return lines.withColumns(
@@ -27,7 +29,8 @@ def join_sale_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
     This is a left join in two halves: Spark cannot split a hot key on the right of an outer
     join, but it can on either side of an inner one.
     """
-    return union_all([sales.join(lines, "id_venta"), unmatched(sales, lines, "id_venta")])
+    without_lines = lookup(sales, line_totals(lines), "id_venta", "left_anti")
+    return union_all([sales.join(lines, "id_venta"), without_lines])
 
 
 def sale_copies(sales: DataFrame, *by: str) -> DataFrame:
@@ -37,11 +40,8 @@ def sale_copies(sales: DataFrame, *by: str) -> DataFrame:
 
 def line_totals(lines: DataFrame) -> DataFrame:
     """``ingresos`` and ``ganancia_bruta`` of the lines of each ``id_venta``."""
-    return (
-        line_amounts(lines)
-        .groupBy("id_venta")
-        .agg(total("ingresos").alias("ingresos"), total("ganancia_bruta").alias("ganancia_bruta"))
-    )
+    amounts = [total(amount).alias(amount) for amount in SALE_AMOUNTS]
+    return line_amounts(lines).groupBy("id_venta").agg(*amounts)
 
 
 def tickets(sales: DataFrame, lines: DataFrame, *by: str, how: str = "inner") -> DataFrame:
@@ -60,9 +60,7 @@ def customer_tickets(sales: DataFrame, lines: DataFrame, *by: str, how: str = "i
 
 def weigh_by_copies(rows: DataFrame) -> DataFrame:
     """Count the totals of a sale's lines once for each of its ``copias``."""
-    return rows.withColumns(
-        {amount: times(amount, "copias") for amount in ("ingresos", "ganancia_bruta")}
-    )
+    return rows.withColumns({amount: times(amount, "copias") for amount in SALE_AMOUNTS})
 
 
 def sold_lines(sales: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
@@ -72,7 +70,7 @@ def sold_lines(sales: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
     """
     copies, quantity = F.col("copias"), F.col("cantidad")
     units = F.when(copies == 1, quantity.cast(UNITS)).otherwise((quantity * copies).cast(UNITS))
-    joined = lines.join(sale_copies(sales, *by), "id_venta")
+    joined = lookup(lines, sale_copies(sales, *by), "id_venta", "inner")
     return line_amounts(joined.withColumn("unidades", units), "unidades")
 
 

@@ -52,9 +52,10 @@ def _carried_in(
     blocks: DataFrame, by: Sequence[str], totals: Iterable[str], values: Iterable[str]
 ) -> DataFrame:
     """For each block's share of a group but the first, the sums and last values before it."""
+    place = F.col("_place")
     shares = blocks.groupBy("_block", *by).agg(
         *(F.sum(name).alias(name) for name in totals),
-        *(F.max_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in values),
+        *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in values),
     )
     # This window sees at most one row per block.
     _, earlier = _frames(Window.partitionBy(*by).orderBy("_block"))

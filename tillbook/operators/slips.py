@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import spread
+
 SLIP_KEY = ["slip_high", "slip_low"]
 
 
@@ -20,7 +22,8 @@ def slip_keys(rows: DataFrame, text: str, keep: str) -> DataFrame:
     remaining, width = F.col("remaining"), F.col("width")
     around = [F.substr(value, F.lit(1), start), F.substr(value, start + width + blanked + 1)]
     pieces = (
-        rows.select(*dict.fromkeys([keep, text]), F.explode(F.lit([0, 1])).alias("blanked"))
+        spread(rows, keep)
+        .withColumn("blanked", F.explode(F.lit([0, 1])))
         .withColumn("remaining", F.length(value) - blanked)
         .filter(remaining >= 0)
         .withColumn("width", F.ceil(F.sqrt(remaining + 1)).cast("int"))

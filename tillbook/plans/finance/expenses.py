@@ -113,7 +113,7 @@ def duplicate_expenses(spark: SparkSession, location: str, max_days: int = 3) ->
     match = ["texto", "monto", "fecha"]
     sizes = payments.groupBy(match).agg(F.count("*").alias("size")).filter(F.col("size") > 1)
     suspects = materialize(lookup(payments, sizes, match, "inner"))
-    earlier = suspects.filter(F.col("dias") == 0).select(*match, "size", F.col("id_gasto").alias("otro"))
+    earlier = suspects.filter(F.col("dias") == 0).selectExpr(*match, "size", "id_gasto AS otro")
     return as_doubles(
         tiled_join(earlier, suspects, match, "size")
         .filter(F.col("id_gasto") != F.col("otro"))

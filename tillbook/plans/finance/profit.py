@@ -17,6 +17,8 @@ from tillbook.sources.shop import Shop
 
 ROUNDING_NOISE = 1e-6
 
+_MEASURES = ("unidades", "ingresos", "costo")
+
 
 def monthly_net_profit(shop: Shop) -> DataFrame:
     """``utilidad_neta_real`` per month, in exact cents."""
@@ -25,7 +27,7 @@ def monthly_net_profit(shop: Shop) -> DataFrame:
 
 
 def profit_scorecard(finance: DataFrame, first_month: str, last_month: str) -> DataFrame:
-    """Net profit and number of months with a loss, over ``todo`` and over the inclusive ``rango``."""
+    """Net profit and months with a loss, over ``todo`` and over the inclusive ``rango``."""
     profit = F.col("utilidad_neta_real")
     scopes = {"todo": F.lit(True), "rango": F.col("mes").between(first_month, last_month)}
     cards = [
@@ -146,22 +148,21 @@ def profit_bridge(
         .withColumn("months_later", F.explode(F.lit([0, 1])))
         .groupBy((periods.parse_month("mes") + F.col("months_later")).alias("month"), "id_producto")
         .agg(
-            *(total(m, is_current).alias(f"{m}_1") for m in ("unidades", "ingresos", "costo")),
-            *(total(m, ~is_current).alias(f"{m}_0") for m in ("unidades", "ingresos", "costo")),
+            *(total(m, is_current).alias(f"{m}_1") for m in _MEASURES),
+            *(total(m, ~is_current).alias(f"{m}_0") for m in _MEASURES),
             F.bool_or(is_current).alias("sold_1"),
             F.bool_or(~is_current).alias("sold_0"),
         )
     )
-    units_0, revenue_0, cost_0, units_1, revenue_1, cost_1 = (
-        F.col(f"{measure}_{month}") for month in "01" for measure in ("unidades", "ingresos", "costo")
-    )
+    units_0, revenue_0, cost_0 = (F.col(f"{measure}_0") for measure in _MEASURES)
+    units_1, revenue_1, cost_1 = (F.col(f"{measure}_1") for measure in _MEASURES)
     comparable = (units_0 > 0) & (units_1 > 0)
-    growth = share(units_1, units_0)
-    change = (revenue_1 - cost_1) - (revenue_0 - cost_0)
+    growth, profit_0 = share(units_1, units_0), revenue_0 - cost_0
+    change = revenue_1 - cost_1 - profit_0
     effects = {
         "efecto_precio": F.when(comparable, revenue_1 - growth * revenue_0),
         "efecto_costo": F.when(comparable, growth * cost_0 - cost_1),
-        "efecto_volumen": F.when(comparable, share(units_1 - units_0, units_0) * (revenue_0 - cost_0)),
+        "efecto_volumen": F.when(comparable, share(units_1 - units_0, units_0) * profit_0),
         "efecto_surtido": F.when(~comparable, change),
         "cambio_ganancia": change,
     }
@@ -177,5 +178,5 @@ def profit_bridge(
 
 
 def _product_months(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    sums = [total(name).alias(name) for name in ("unidades", "ingresos", "costo")]
+    sums = [total(name).alias(name) for name in _MEASURES]
     return sold_lines(sales, lines, "mes").groupBy("mes", "id_producto").agg(*sums)

@@ -39,7 +39,8 @@ def late_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def archive_progress(current: DataFrame, archive: DataFrame) -> DataFrame:
     """For each day on which current rows arrived, how many have an exact copy of their own."""
-    current, archive = (rows.withColumn("dia", F.to_date("recibido")) for rows in (current, archive))
+    day = F.to_date("recibido")
+    current, archive = current.withColumn("dia", day), archive.withColumn("dia", day)
     # The calendar bounds these days, and they spare nearly all of the archive the shuffle.
     days = F.broadcast(current.select("dia").distinct())
     rows, copied = F.sum("en_origen"), F.sum(F.least("en_origen", "en_copia"))
@@ -60,6 +61,8 @@ def verify_archive(spark: SparkSession, location: str) -> DataFrame:
     """Compare the current sheets with their archives, to show which days are safe to purge."""
     shop = Shop(spark, location)
     return union_all(
-        archive_progress(shop.raw(sheet), shop.raw(archive)).select(F.lit(sheet.name).alias("tabla"), "*")
+        archive_progress(shop.raw(sheet), shop.raw(archive)).select(
+            F.lit(sheet.name).alias("tabla"), "*"
+        )
         for sheet, archive in ARCHIVES.items()
     )

@@ -127,16 +127,12 @@ def check_constraints(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> D
 
 def check_sales_constraints(spark: SparkSession, location: str) -> DataFrame:
     """Count the sales and lines, current and archived, that break each declared rule."""
-    shop = Shop(spark, location)
-    sheets = (SALES, LINES)
-    return union_all(check_constraints(shop.raw_tiers(s), s, RULES[s]) for s in sheets)
+    return _check_sheets(Shop(spark, location), SALES, LINES)
 
 
 def check_master_constraints(spark: SparkSession, location: str) -> DataFrame:
     """Count the categories, products and expenses that break each declared rule."""
-    shop = Shop(spark, location)
-    sheets = (CATEGORIES, PRODUCTS, EXPENSES)
-    return union_all(check_constraints(shop.raw(s), s, RULES[s]) for s in sheets)
+    return _check_sheets(Shop(spark, location), CATEGORIES, PRODUCTS, EXPENSES)
 
 
 def list_violations(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
@@ -159,7 +155,10 @@ def list_violations(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> Dat
     parsed = _texts_and_values(rows, sheet)
     by_cell = listed(parsed, *(F.when(_breaks(rule), finding(rule)) for rule in rules))
     by_column = [
-        listed(lookup(parsed, repeated_keys(parsed, rule.column), rule.column, "inner"), finding(rule))
+        listed(
+            lookup(parsed, repeated_keys(parsed, rule.column), rule.column, "left_semi"),
+            finding(rule),
+        )
         for rule in rules
         if not rule.broken
     ]
@@ -169,10 +168,15 @@ def list_violations(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> Dat
 def cells_to_fix(spark: SparkSession, location: str) -> DataFrame:
     """List every cell that breaks a declared rule, as a work list for whoever edits the sheets."""
     shop = Shop(spark, location)
-    return union_all(
-        list_violations(shop.raw_tiers(sheet) if sheet in ARCHIVES else shop.raw(sheet), sheet, rules)
-        for sheet, rules in RULES.items()
-    )
+    return union_all(list_violations(_all_rows(shop, s), s, rules) for s, rules in RULES.items())
+
+
+def _check_sheets(shop: Shop, *sheets: Sheet) -> DataFrame:
+    return union_all(check_constraints(_all_rows(shop, s), s, RULES[s]) for s in sheets)
+
+
+def _all_rows(shop: Shop, sheet: Sheet) -> DataFrame:
+    return shop.raw_tiers(sheet) if sheet in ARCHIVES else shop.raw(sheet)
 
 
 def _texts_and_values(rows: DataFrame, sheet: Sheet) -> DataFrame:

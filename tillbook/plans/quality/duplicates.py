@@ -21,13 +21,12 @@ def spelling_groups(names: DataFrame) -> DataFrame:
 
     Spellings are linked if their plain forms are equal, or long enough and one slip apart.
     """
-    spellings = materialize(names.select("cliente").distinct().withColumn("form", plain_form("cliente")))
+    distinct = names.select("cliente").distinct()
+    spellings = materialize(distinct.withColumn("form", plain_form("cliente")))
     forms = materialize(
         spellings.select("form").distinct().withColumn("node", F.monotonically_increasing_id())
     )
-    # Texts grow many times larger on the way to their keys, so they are spread out beforehand.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    long_forms = forms.filter(F.length("form") >= MIN_LENGTH_FOR_SLIPS).repartition(tasks, "node")
+    long_forms = forms.filter(F.length("form") >= MIN_LENGTH_FOR_SLIPS)
     links = (
         slip_keys(long_forms, "form", keep="node")
         .select("node", F.min("node").over(Window.partitionBy(SLIP_KEY)).alias("parent"))

@@ -44,9 +44,8 @@ def edits_in_force(moments: DataFrame, edits: DataFrame) -> DataFrame:
     edits costs their sum and not their product. ``edit`` has an ``id_cambio`` and a ``precio``.
     """
     edit = F.struct("id_cambio", F.when(~is_deletion(), F.col("precio_venta")).alias("precio"))
-    timeline = union_all(
-        [moments, edits.select("id_producto", F.col("editado").alias("fecha_hora"), edit.alias("made"))]
-    )
+    made = edits.select("id_producto", F.col("editado").alias("fecha_hora"), edit.alias("made"))
+    timeline = union_all([moments, made])
     edits_first = ["fecha_hora", F.asc_nulls_last("made.id_cambio")]
     return (
         running(timeline, ["id_producto"], edits_first, previous={"edit": F.col("made")})
@@ -71,7 +70,8 @@ def stale_price_audit(spark: SparkSession, location: str) -> DataFrame:
     charged = F.col("precio_venta_aplicado")
     due = F.when(F.isnull("edit"), F.col("precio_venta")).otherwise(F.col("edit.precio"))
     return as_doubles(
-        lookup(lines.join(in_force, _MOMENT, "left"), list_prices(shop.parsed(PRODUCTS)), "id_producto")
+        lines.join(in_force, _MOMENT, "left")
+        .transform(lookup, list_prices(shop.parsed(PRODUCTS)), "id_producto")
         .filter(charged != due)
         .select(
             "id_detalle",

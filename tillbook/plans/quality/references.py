@@ -77,7 +77,7 @@ def barcode_repair(spark: SparkSession, location: str) -> DataFrame:
     shop = Shop(spark, location)
     catalog = shop.products().select("id_producto").distinct()
     scanned = product_lines(shop.lines()).groupBy("id_producto").agg(F.count("*").alias("lineas"))
-    unknown = materialize(scanned.join(catalog, "id_producto", "left_anti").toDF("codigo", "lineas"))
+    unknown = materialize(unmatched(scanned, catalog, "id_producto").toDF("codigo", "lineas"))
 
     def verdict(rule: str) -> Column:
         return F.struct(
@@ -86,7 +86,8 @@ def barcode_repair(spark: SparkSession, location: str) -> DataFrame:
             F.when(F.count("*") == 1, F.min("id_producto")).alias("id_sugerido"),
         ).alias(rule)
 
-    by_zeros = catalog.groupBy(without_leading_zeros("id_producto").alias("bare")).agg(verdict("ceros"))
+    bare = without_leading_zeros("id_producto").alias("bare")
+    by_zeros = catalog.groupBy(bare).agg(verdict("ceros"))
     by_slip = (
         slip_keys(unknown, "codigo", keep="codigo")
         .join(slip_keys(catalog, "id_producto", keep="id_producto"), SLIP_KEY)

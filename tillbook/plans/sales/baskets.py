@@ -4,26 +4,21 @@ A basket is the set of products on the lines of one ``id_venta``. Quantities do
 whether the sale or the product is listed anywhere.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import share
-from tillbook.operators.itemsets import basket_counts, frequent_pairs, frequent_sets
+from tillbook.operators.itemsets import Baskets
 from tillbook.operators.joins import lookup
-from tillbook.session import materialize
 from tillbook.sources.shop import Shop
 
 
-def basket_items(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The stored, distinct pairs of sale and product, and the number of baskets."""
-    items = materialize(lines.select("id_venta", "id_producto").dropna().distinct())
-    return items, items.select("id_venta").distinct().count()
-
-
 def basket_pairs(spark: SparkSession, location: str, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share baskets, with the confidence and lift of "a brings b"."""
-    items, baskets = basket_items(Shop(spark, location).lines())
-    pairs, counts = frequent_pairs(items, min_baskets), basket_counts(items, min_baskets)
+    baskets = Baskets(Shop(spark, location).lines())
+    pairs, counts = baskets.pairs(min_baskets), baskets.products(min_baskets)
     for side in "ab":
         pairs = lookup(pairs, counts.toDF(f"producto_{side}", f"cestas_{side}"), f"producto_{side}")
     together, with_a, with_b = (F.col(n).cast("double") for n in ("cestas", "cestas_a", "cestas_b"))
@@ -34,7 +29,7 @@ def basket_pairs(spark: SparkSession, location: str, min_baskets: int = 3) -> Da
         "cestas_a",
         "cestas_b",
         share(together, with_a).alias("confianza"),
-        share(together * baskets, with_a * with_b).alias("lift"),
+        share(together * baskets.count, with_a * with_b).alias("lift"),
     )
 
 
@@ -45,11 +40,10 @@ def frequent_baskets(
 
     A set must be in one of every ``one_in`` baskets, and in at least ``min_baskets``.
     """
-    items, baskets = basket_items(Shop(spark, location).lines())
-    sets = frequent_sets(items, max(min_baskets, -(-baskets // one_in)))
-    return sets.select(
+    baskets = Baskets(Shop(spark, location).lines())
+    return baskets.sets(max(min_baskets, math.ceil(baskets.count / one_in))).select(
         "productos",
         F.size("productos").alias("tamano"),
         "cestas",
-        share("cestas", F.lit(baskets)).alias("soporte"),
+        share("cestas", F.lit(baskets.count)).alias("soporte"),
     )

@@ -29,7 +29,7 @@ def hourly_traffic(spark: SparkSession, location: str) -> DataFrame:
     shop = Shop(spark, location)
     hour_of_week = F.weekday("dia") * 24 + F.hour("fecha_hora")
     sales = dated_sales(shop.sales()).withColumn("slot", hour_of_week)
-    slots = spark.range(HOURS_PER_WEEK, numPartitions=1).select(F.col("id").cast("int").alias("slot"))
+    slots = spark.range(HOURS_PER_WEEK, numPartitions=1).selectExpr("int(id) AS slot")
     return as_doubles(
         union_all([tickets(sales, shop.lines(), "slot", how="left"), slots])
         .groupBy("slot")
@@ -62,7 +62,7 @@ def approx_ticket_quantiles(
 
 
 def monthly_reach_sketches(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per month, sketches of the distinct sales, products and customers of sales that have lines."""
+    """Per month, sketches of the distinct ids, products and customers of the sales with lines."""
     with_lines = lookup(sales, lines.select("id_venta").distinct(), "id_venta", "left_semi")
     seen = union_all(
         [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import as_doubles, total_units
+from tillbook.functions.money import as_doubles, share, total_units
 from tillbook.operators.catalog import product_categories
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.medians import weighted_median
@@ -26,7 +26,8 @@ def compare_with_counts(levels: DataFrame, counts: DataFrame) -> DataFrame:
         .otherwise("cuadra")
     )
     return as_doubles(
-        union_all([levels.select("id_producto", "stock_actual"), counts.dropna(subset="id_producto")])
+        union_all([levels.select("id_producto", "stock_actual"), counts])
+        .dropna(subset="id_producto")
         .groupBy("id_producto")
         .agg(F.min("stock_actual").alias("stock_sistema"), F.sum(counted).alias("stock_fisico"))
         .withColumns({"diferencia": counted - computed, "estado": state})
@@ -60,12 +61,12 @@ def stock_count_sample(
     return (
         lookup(queued, strata, "stratum")
         .filter(F.col("place") <= drawn)
-        .select("id_producto", "id_categoria", "poblacion", (F.col("poblacion") / drawn).alias("peso"))
+        .select("id_producto", "id_categoria", "poblacion", share("poblacion", drawn).alias("peso"))
     )
 
 
 def stock_ledger(spark: SparkSession, location: str) -> DataFrame:
-    """Each product's stock after every arrival of lines; ``quiebre`` marks where it went negative."""
+    """Each product's stock after every arrival of lines, marking where it went negative."""
     shop = Shop(spark, location)
     units = F.col("unidades")
     moves = (
@@ -95,16 +96,18 @@ def unusual_quantities(
     """
     quantity, median = F.col("cantidad"), F.col("mediana")
     lines = product_lines(Shop(spark, location).lines()).filter(quantity > 0)
-    counts = lines.groupBy("id_producto", "cantidad").agg(F.count("*").alias("weight"))
+    counts = materialize(lines.groupBy("id_producto", "cantidad").agg(F.count("*").alias("weight")))
     # A product whose quantities all lie within the smallest possible margin has nothing to flag.
+    span = F.max(quantity) - F.min(quantity)
     judged = (
         counts.groupBy("id_producto")
-        .agg(F.sum("weight").alias("observations"), (F.max(quantity) - F.min(quantity)).alias("span"))
+        .agg(F.sum("weight").alias("observations"), span.alias("span"))
         .filter((F.col("observations") >= min_lines) & (F.col("span") > deviations))
     )
-    histogram = materialize(lookup(counts, judged.drop("span"), "id_producto", "inner"))
+    histogram = lookup(counts, judged.drop("span"), "id_producto", "inner")
     medians = materialize(weighted_median(histogram, "id_producto", "cantidad", into="mediana"))
-    distances = histogram.join(medians, "id_producto").withColumn("distance", F.abs(quantity - median))
+    distance = F.abs(quantity - median)
+    distances = counts.join(medians, "id_producto").withColumn("distance", distance)
     spreads = weighted_median(distances, "id_producto", "distance", into="desviacion")
     return as_doubles(
         lookup(lines, medians.join(spreads, "id_producto"), "id_producto", "inner")

@@ -23,13 +23,14 @@ def stock_alerts(spark: SparkSession, location: str) -> DataFrame:
     alerts = (
         shop_stock(Shop(spark, location))
         .filter(state != ENOUGH_STOCK)
-        .select("id_producto", "nombre", "stock_actual", "stock_minimo", state, colour.alias("color"))
+        .select("id_producto", "nombre", "stock_actual", "stock_minimo", state)
+        .withColumn("color", colour)
     )
     return as_doubles(alerts).orderBy("stock_actual", "id_producto")
 
 
 def inventory_valuation(spark: SparkSession, location: str) -> DataFrame:
-    """The stock on hand per category, at list cost and list price. Negative stock is worth nothing."""
+    """The positive stock on hand per category, valued at list cost and at list price."""
     shop = Shop(spark, location)
     stock = F.col("stock_actual")
     categories = (
@@ -55,7 +56,7 @@ def reorder_list(
     Demand is what sold in the 28 days up to the run, credit included.
     """
     shop, today, days = Shop(spark, location), run_time.date(), 28
-    recent = dated_sales(shop.sales()).filter(F.col("dia").between(today - timedelta(days - 1), today))
+    recent = dated_sales(shop.sales()).filter(F.datediff(F.lit(today), "dia").between(0, days - 1))
     stock, sold = F.col("stock_actual"), F.col("vendido_28d")
     demand = (
         sold_lines(recent, shop.lines())
@@ -89,7 +90,6 @@ def dead_stock(
     return as_doubles(
         lookup(shop_stock(shop), last_sold, "id_producto")
         .filter((stock > 0) & idle)
-        .select(
-            "id_producto", "nombre", last_sale, stock, (stock * F.col("precio_compra")).alias("capital")
-        )
+        .withColumn("capital", stock * F.col("precio_compra"))
+        .select("id_producto", "nombre", last_sale, stock, "capital")
     )

@@ -46,7 +46,7 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 
 def opening_stock(products: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The catalogue rows, with ``stock_inicial`` taken from the last snapshot where there is one."""
+    """The catalogue rows, with ``stock_inicial`` taken from the last snapshot if there is one."""
     return (
         lookup(products, latest_snapshot(snapshots), "id_producto")
         .withColumn("stock_inicial", F.coalesce("stock_cierre", "stock_inicial"))
@@ -119,9 +119,9 @@ def shop_inventory(shop: Shop) -> DataFrame:
 
 def report_unreadable_snapshots(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """Store and warn of the snapshots whose stock is unreadable, as they may reset a product."""
-    snapshots = require_key(shop.raw(SNAPSHOTS), SNAPSHOTS.key)
+    unreadable = shop.raw(SNAPSHOTS).filter(cells.number("stock_cierre").isNull())
     table = warehouse.table(UNREADABLE_SNAPSHOTS_TABLE)
-    stored = table.replace(snapshots.filter(cells.number("stock_cierre").isNull()))
+    stored = table.replace(require_key(unreadable, SNAPSHOTS.key))
     if count := stored.count():
         log.warning("%d snapshots have an unreadable stock_cierre; see %s", count, table.path)
     return stored

@@ -19,7 +19,7 @@ _PRODUCT_MONTH = ["id_producto", "month"]
 
 
 def last_closing_stock(spark: SparkSession, location: str) -> DataFrame:
-    """The snapshot that each product's current stock starts from, to spot old and unreadable ones."""
+    """The snapshot that each product's stock starts from, to spot old and unreadable ones."""
     snapshots = Shop(spark, location).parsed(SNAPSHOTS).dropna(subset="id_producto")
     return as_doubles(latest_snapshot(snapshots))
 

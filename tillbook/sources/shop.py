@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.clock import DEFAULT_RUN_TIME
 from tillbook.functions.periods import local_time
 from tillbook.operators import cleaning
 from tillbook.session import run_all
@@ -36,7 +35,7 @@ class Shop:
         self,
         spark: SparkSession,
         location: str | Warehouse,
-        run_time: datetime = DEFAULT_RUN_TIME,
+        run_time: datetime | None = None,
         received_after: datetime | None = None,
         received_until: datetime | None = None,
     ):
@@ -48,19 +47,13 @@ class Shop:
         self._parts: dict[Sheet, list[Part]] = {}
 
     @classmethod
-    def writable(
-        cls,
-        spark: SparkSession,
-        location: str,
-        output: str | None,
-        run_time: datetime = DEFAULT_RUN_TIME,
-    ) -> "Shop":
+    def writable(cls, spark: SparkSession, location: str, output: str | None) -> "Shop":
         """The shop at ``location``, with changes stored in ``output``.
 
         Name the same folder twice to change the shop itself. Without ``output`` the job is a
         rehearsal, whose changes go to scratch space.
         """
-        return cls(spark, Warehouse(spark, output, seed=location), run_time)
+        return cls(spark, Warehouse(spark, output, seed=location))
 
     def raw(self, sheet: Sheet) -> DataFrame:
         """A sheet's cells as stored, read by name with its declared schema."""
@@ -149,6 +142,6 @@ class Shop:
 
 
 def unfinished_closes(warehouse: Warehouse) -> set[str]:
-    """Labels of the closes that are in the journal but have not purged the lines, their last step."""
+    """Labels of the closes in the journal that have not purged the lines, their last step."""
     begun = set(warehouse.table(CLOSE_JOURNAL).labels())
     return begun and begun - set(warehouse.table(LINES.name).labels())

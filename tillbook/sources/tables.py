@@ -136,6 +136,9 @@ class Table:
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet."""
         path = f"{self.path}/{uuid4().hex}"
+        if partition_by:
+            # Otherwise every task writes a small file to every partition. A large one is split.
+            rows = rows.hint("rebalance", *partition_by)
         rows.write.options(**self.options).save(path, self.format, partitionBy=list(partition_by))
         if partition_by and not any("=" in name for name in Folder(self.spark, path).names()):
             # Without rows a partitioned write makes no file, and the columns would be lost.

@@ -41,7 +41,8 @@ class SyncAlerts:
 
     def store(self, batch: DataFrame, label: str) -> None:
         """Take in trimmed sales and lines, told apart by ``is_sale``."""
-        rows = materialize(batch.withColumn("at", periods.microseconds("recibido")))
+        received_at = periods.microseconds("recibido")
+        rows = materialize(batch.withColumn("at", received_at))
         sales, lines = rows.filter("is_sale"), rows.filter(~F.col("is_sale"))
         # A sale's rows within one clock hour cover one unbroken span, however many they are.
         arrived = self._arrivals.append(
@@ -51,7 +52,7 @@ class SyncAlerts:
             label,
         )
         if self.table.exists():
-            alerted = self.table.read(self._schema).withColumn("at", periods.microseconds("recibido"))
+            alerted = self.table.read(self._schema).withColumn("at", received_at)
             matched = _join_spans(alerted, arrived, "left_semi")
             self._withdrawals.append(matched.select(_LINE_MOMENT).distinct(), label)
 
@@ -89,7 +90,8 @@ def stream_unmatched_lines(
     interval: str | None = None,
 ) -> DataFrame:
     """Alert on lines whose sale did not arrive within an hour of them."""
-    feed, alerts = Feed(spark, landing, files_per_batch, interval), SyncAlerts(Warehouse(spark, output))
+    feed = Feed(spark, landing, files_per_batch, interval)
+    alerts = SyncAlerts(Warehouse(spark, output))
     sales = feed.raw_tiers(SALES).select(*_LINE_MOMENT, F.lit(True).alias("is_sale"))
     lines = feed.raw_tiers(LINES).select(*LINE_IDS, "recibido", F.lit(False).alias("is_sale"))
     events = trim_strings(union_all([sales, lines]), LINE_IDS).filter(F.isnotnull("id_venta"))

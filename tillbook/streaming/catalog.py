@@ -20,10 +20,11 @@ CATALOG_HISTORY_TABLE = "historial_productos"
 def changed_versions(stored: DataFrame, edits: DataFrame) -> DataFrame:
     """The versions that new edits add or cut short, given the stored ones of the same products."""
     both = union_all([stored.withColumn("known", F.lit(True)), edits])
-    once = both.groupBy("id_cambio").agg(winning_row(both.columns, ["known"]).alias("version"))
+    stored_first = winning_row(both.columns, ["known"]).alias("version")
+    versions = both.groupBy("id_cambio").agg(stored_first).select("version.*")
     newest_first = [F.desc("desde"), F.desc("id_cambio")]
     return (
-        running(once.select("version.*"), ["id_producto"], newest_first, previous={"end": F.col("desde")})
+        running(versions, ["id_producto"], newest_first, previous={"end": F.col("desde")})
         .filter(F.isnull("known") | ~F.col("hasta").eqNullSafe(F.col("end")))
         .withColumn("hasta", F.col("end"))
     )

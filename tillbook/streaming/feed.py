@@ -36,7 +36,9 @@ class Feed:
         """The current and the archived rows of a sheet as one stream."""
         return self._read(sheet, f"{{{sheet.name},{ARCHIVES[sheet].name}}}")
 
-    def start(self, rows: DataFrame, table: Table, store: Store, mode: str = "append") -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, table: Table, store: Store, mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``store`` with each micro-batch and a label for it.
 
         ``store`` must write ``table`` last, under that label. After a stop Spark replays the last

@@ -41,14 +41,22 @@ def stream_hourly_sales(
         "hora timestamp_ntz, metodo string, ventas bigint",
         keys=["hora", "metodo"],
     )
-    counts = (
-        dated_sales(prepare_sales(feed.raw_tiers(SALES), DEFAULT_RUN_TIME))
-        .select("id_venta", periods.hour_start("fecha_hora").alias("hora"), "metodo")
-        .dropDuplicates()
-        .groupBy(hours.keys)
-        .agg(F.count("*").alias("ventas"))
+    # Unlike dropDuplicates, an aggregation merges the copies of a sale before they are shuffled.
+    # A sale is new if all its rows so far came in one batch, which is then the current one.
+    first_sightings = (
+        dated_sales(prepare_sales(feed.raw_tiers(SALES)))
+        .withColumns({"hora": periods.hour_start("fecha_hora"), "batch": F.current_timestamp()})
+        .groupBy("id_venta", *hours.keys)
+        .agg((F.min("batch") == F.max("batch")).alias("new"))
+        .filter("new")
     )
-    feed.run(counts, hours.table, hours.upsert, mode="update")
+
+    def store(new_sales: DataFrame, label: str) -> None:
+        added = materialize(new_sales.groupBy(hours.keys).agg(F.count("*").alias("ventas")))
+        counts = added.unionByName(hours.matching(added.select(hours.keys)))
+        hours.upsert(counts.groupBy(hours.keys).agg(F.sum("ventas").alias("ventas")), label)
+
+    feed.run(first_sightings, hours.table, store, mode="update")
     return hours.read()
 
 
@@ -107,7 +115,10 @@ def stream_stock_status(
     sold = (
         product_lines(prepare_lines(feed.raw(LINES)))
         .groupBy("id_producto")
-        .agg(total_units("cantidad").alias("total_vendido"), F.max("recibido").alias("ultimo_recibido"))
+        .agg(
+            total_units("cantidad").alias("total_vendido"),
+            F.max("recibido").alias("ultimo_recibido"),
+        )
     )
 
     def store(changed: DataFrame, label: str) -> None:
@@ -135,9 +146,8 @@ def stream_credit_totals(
     feed, warehouse = Feed(spark, landing, files_per_batch, interval), Warehouse(spark, output)
     account = f"cliente string, compras bigint, total_fiado {AMOUNT}"
     customers = KeyedTable(warehouse.table(OPEN_CREDIT_TABLE), account, keys=["cliente"])
-    sales = KeyedTable(
-        warehouse.table(f"{OPEN_CREDIT_TABLE}_por_venta"), f"id_venta string, {account}", ["id_venta"]
-    )
+    by_sale = warehouse.table(f"{OPEN_CREDIT_TABLE}_por_venta")
+    sales = KeyedTable(by_sale, f"id_venta string, {account}", keys=["id_venta"])
     no_credit = F.col("compras") == 0
 
     def store(batch: DataFrame, label: str) -> None:
@@ -160,7 +170,7 @@ def _credit_by_sale(feed: Feed) -> DataFrame:
     The row received last decides; ties go to one that is not credit, then to the least customer.
     """
     word = F.struct((-periods.microseconds("recibido")).alias("age"), "fiado", "cliente")
-    headers = prepare_sales(feed.raw(SALES), DEFAULT_RUN_TIME).select("id_venta", word.alias("word"))
+    headers = prepare_sales(feed.raw(SALES)).select("id_venta", word.alias("word"))
     lines = line_amounts(prepare_lines(feed.raw(LINES))).select("id_venta", "ingresos")
     on_credit = F.col("word.fiado")
     return (

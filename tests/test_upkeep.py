@@ -21,7 +21,7 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def fail(*_):
+def fail(*_, **__):
     raise OSError("storage is gone")
 
 
@@ -91,9 +91,9 @@ def test_increments_with_a_failure_add_up_to_a_full_run(spark, messy_shop, outpu
     monkeypatch.setattr(incremental, "MAX_PARTS", 2)
     totals = ProfitTotals(Warehouse(spark, output), incremental.MONTHLY_TOTALS_TABLE, "mes")
 
-    def load(*moment):
-        until = datetime(*moment)
-        incremental.load_finance_increment(spark, messy_shop, totals, DEFAULT_RUN_TIME, until)
+    def load(*until):
+        shop = Shop(spark, messy_shop, DEFAULT_RUN_TIME)
+        incremental.load_finance_increment(shop, totals, datetime(*until))
 
     load(2023, 10, 1)
     with monkeypatch.context() as broken, pytest.raises(OSError):
@@ -117,3 +117,26 @@ def test_an_increment_writes_only_the_months_it_touches(spark, tmp_path, output)
     assert rows(figures) == [("2024-06", 27, 20)]
     table = Warehouse(spark, output).table(incremental.MONTHLY_TOTALS_TABLE)
     assert rows(table.read(parts=table.parts()[-1:]).select("mes")) == [("2024-06",)]
+
+
+@pytest.mark.parametrize(("received", "profit_before"), [(shops.JUNE, -7), (shops.JULY, None)])
+def test_the_first_load_or_the_increment_may_be_empty(spark, tmp_path, received, profit_before):
+    sheets = shops.empty_shop(gastos=[("G1", "2/6/2024", "Fijo", "Agua", "7", received)])
+    refreshed = incremental_finance_refresh(spark, shops.write(tmp_path, sheets))
+    assert rows(refreshed) == [("2024-06", 0, 0, 7, -7, 0, profit_before)]
+
+
+def test_totals_start_over_when_loaded_rows_have_changed(spark, tmp_path, output):
+    shop = shops.write(tmp_path, shops.messy_shop(seed=1))
+    expenses = Warehouse(spark, shop).table("gastos")
+    backdated = [("G9", "2/6/2019", "Fijo", "Agua", "7", datetime(2019, 6, 2))]
+    changes = [
+        lambda: None,
+        lambda: expenses.append(spark.createDataFrame(backdated, EXPENSES.schema)),
+        lambda: expenses.replace(expenses.read().filter("recibido > '2020-01-01'")),
+        lambda: repairs.repair_repeated_lines(spark, shop, shop),
+    ]
+    for change in changes:
+        change()
+        refreshed = incremental_finance_refresh(spark, shop, output)
+        assert_same(refreshed.drop("utilidad_anterior"), monthly_finance(spark, shop))

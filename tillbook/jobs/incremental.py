@@ -1,6 +1,7 @@
 """Profit totals that are kept up to date from new rows alone, however late those arrive."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +9,20 @@ from pyspark.sql.types import StructType
 
 from tillbook.clock import DEFAULT_RUN_TIME, previous_close
 from tillbook.functions.money import AMOUNT, as_doubles, total
+from tillbook.functions.periods import local_time
 from tillbook.operators.cleaning import paid_sales, prepare_expenses, prepare_lines, prepare_sales
 from tillbook.operators.joins import union_all
 from tillbook.operators.pairing import SALE_AMOUNTS, line_totals, sale_copies, weigh_by_copies
 from tillbook.plans.finance.model import PERIOD_AMOUNTS, expenses_by, net_profit, profit_metrics
 from tillbook.sources.keyed import MAX_PARTS, KeyedTable
-from tillbook.sources.schemas import (
-    EXPENSES,
-    LINES,
-    LINES_ARCHIVE,
-    SALES,
-    SALES_ARCHIVE,
-    SHEETS,
-    Sheet,
-)
+from tillbook.sources.schemas import EXPENSES, LINES, LINES_ARCHIVE, SALES, SALES_ARCHIVE, Sheet
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
 
 MONTHLY_TOTALS_TABLE = "finanzas_mensuales"
-_LOAD_LABEL = "until-%Y%m%dT%H%M%S.%f"
+
+_INPUTS = (SALES, SALES_ARCHIVE, LINES, LINES_ARCHIVE, EXPENSES)
+_LABEL_TIME = "%Y%m%dT%H%M%S.%f"
 
 
 class ProfitTotals:
@@ -58,28 +54,41 @@ class ProfitTotals:
         return self.table.labels()
 
     def read(self) -> DataFrame:
-        """The exact totals. ``utilidad_anterior`` is the net profit before the latest increment."""
-        restated = F.col("carga").isin(self.applied()[-1:])
+        """The exact totals. ``utilidad_anterior`` is the net profit before the latest increment,
+        or the present one while there has only been a first load."""
+        restated = F.col("carga").isin(self.applied()[1:][-1:])
         before = F.when(restated, F.col("utilidad_previa")).otherwise(net_profit())
         return self._totals.read().select(
             self.period, *PERIOD_AMOUNTS, before.alias("utilidad_anterior")
         )
 
-    def apply(self, sales: DataFrame, lines: DataFrame, expenses: DataFrame, label: str) -> None:
-        """Add cleaned rows to the totals, once for each label however often this is retried."""
+    def apply(
+        self,
+        sales: DataFrame,
+        lines: DataFrame,
+        expenses: DataFrame,
+        label: str,
+        start_over: bool = False,
+    ) -> None:
+        """Add cleaned rows to the totals, once for each label however often this is retried.
+
+        With ``start_over``, they take the place of all rows added before.
+        """
         if self._totals.has(label):
             return
-        old = self._earlier_digests()
         digest = union_all(
             [
                 sale_copies(paid_sales(sales), self.period),
                 line_totals(lines.filter(F.isnotnull("id_venta"))),
                 expenses_by(self.period, expenses),
             ]
-        )
-        new = self._digests.append(digest.to(self._schema), label)
-        # The digest counts only from here on, so a stop before this line has changed nothing.
-        self._totals.upsert(self._restated(self._changes(old, new), label), label)
+        ).to(self._schema)
+        if start_over:
+            old, new = digest.limit(0), self._digests.replace(digest, label)
+        else:
+            old, new = self._earlier_digests(), self._digests.append(digest, label)
+        # A digest counts only once the totals carry its label.
+        self._restate(self._changes(old, new), label, start_over)
 
     def _earlier_digests(self) -> DataFrame:
         applied = self.applied()
@@ -110,64 +119,86 @@ class ProfitTotals:
         expenses = new.filter(F.isnotnull("gastos")).select(self.period, "gastos")
         return union_all([weigh_by_copies(union_all(pairs)), expenses])
 
-    def _restated(self, changes: DataFrame, label: str) -> DataFrame:
-        """The new totals of the periods that have changes; the calendar bounds the stored ones."""
-        stored = self._totals.read().withColumn("utilidad_previa", net_profit()).drop("carga")
-        return (
-            union_all([stored, changes.withColumn("touched", F.lit(True))])
-            .groupBy(self.period)
+    def _restate(self, changes: DataFrame, label: str, start_over: bool) -> None:
+        """Upsert the periods that have changes; the calendar bounds the stored ones."""
+        stored = self._totals.read().withColumn("utilidad_previa", net_profit())
+        if start_over:
+            stored = stored.drop(*PERIOD_AMOUNTS)
+        totals = (
+            union_all([stored, changes.withColumn("change", F.lit(True))])
+            .groupBy(self.period, F.lit(label).alias("carga"))
             .agg(
                 *(total(amount).alias(amount) for amount in PERIOD_AMOUNTS),
                 F.max("utilidad_previa").alias("utilidad_previa"),
-                F.max("touched").alias("touched"),
+                F.count("change").alias("changes"),
             )
-            .filter("touched")
-            .withColumn("carga", F.lit(label))
         )
+        untouched = F.col("changes") == 0
+        self._totals.upsert(totals.filter(~untouched | start_over), label, delete=untouched)
 
 
-def load_finance_increment(
-    spark: SparkSession,
-    location: str,
-    totals: ProfitTotals,
-    run_time: datetime,
-    until: datetime | None = None,
-) -> None:
-    """Apply the rows received since the last load, up to ``until`` or else to the newest one.
+class Load(NamedTuple):
+    """How far a load has read: it and the earlier ones took the ``rows`` received ``until`` then.
 
-    How far a load has read is its label, so it is committed together with the totals.
+    This is its label too, so that it is committed together with the totals.
     """
-    applied = totals.applied()
-    after = datetime.strptime(applied[-1], _LOAD_LABEL) if applied else None
-    news = _last_arrivals(Shop(spark, location, received_after=after))
-    until = until or max(news.values(), default=None)
-    if not until or (after and until <= after):
-        return
-    shop = Shop(spark, location, received_after=after, received_until=until)
 
-    def new_rows(*sheets: Sheet) -> DataFrame:
-        return union_all(shop.raw(sheet).filter(F.lit(sheet in news)) for sheet in sheets)
+    number: int = 0
+    until: datetime = datetime(1900, 1, 1)
+    rows: int = 0
 
-    totals.apply(
-        prepare_sales(new_rows(SALES, SALES_ARCHIVE), run_time),
-        prepare_lines(new_rows(LINES, LINES_ARCHIVE)),
-        prepare_expenses(new_rows(EXPENSES)),
-        until.strftime(_LOAD_LABEL),
-    )
+    @classmethod
+    def from_label(cls, label: str) -> "Load":
+        number, until, rows = label.split("-")
+        return cls(int(number), datetime.strptime(until, _LABEL_TIME), int(rows))
 
+    @property
+    def label(self) -> str:
+        return f"{self.number}-{self.until.strftime(_LABEL_TIME)}-{self.rows}"
 
-def _last_arrivals(shop: Shop) -> dict[Sheet, datetime]:
-    """The sheets that have rows, with their latest ``recibido``.
 
-    Spark does not push filters on zoneless times down to Parquet, so this look at one column is
-    what keeps the archives from being read in full on the nights when they have nothing new.
+def load_finance_increment(shop: Shop, totals: ProfitTotals, until: datetime | None = None) -> None:
+    """Apply the rows received since the last load, up to ``until`` or else to the newest one.
+
+    If the sheets no longer hold as many earlier rows as were loaded, because a repair removed some
+    or others turned up with an old ``recibido``, everything is loaded again.
     """
-    arrivals = union_all(
-        shop.raw(sheet).select(F.lit(sheet.name).alias("sheet"), "recibido")
-        for sheet in (SALES, SALES_ARCHIVE, LINES, LINES_ARCHIVE, EXPENSES)
+    applied = totals.applied()
+    last = Load.from_label(applied[-1]) if applied else Load()
+    received = F.col("recibido")
+    is_new = received > local_time(last.until)
+    is_due = ~is_new | (received <= local_time(until or datetime.max))
+
+    # Spark does not push filters on zoneless times down to Parquet. This look at one column keeps
+    # the archives from being read in full on the nights when they have nothing new.
+    arrivals = (
+        union_all(shop.raw(s).select(F.lit(s.name).alias("sheet"), received) for s in _INPUTS)
+        .filter(is_due)
+        .groupBy("sheet")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_new).alias("new"),
+            F.max(received).alias("latest"),
+        )
+        .collect()
+    )
+    start_over = sum(sheet.rows - sheet.new for sheet in arrivals) != last.rows
+    to_read = {sheet.sheet for sheet in arrivals if sheet.new or start_over}
+    if applied and not to_read and not start_over:
+        return
+
+    def increment(*sheets: Sheet) -> DataFrame:
+        rows = union_all(shop.raw(sheet).filter(F.lit(sheet.name in to_read)) for sheet in sheets)
+        return rows.filter(is_due & (is_new | start_over))
+
+    newest = max((sheet.latest for sheet in arrivals), default=last.until)
+    totals.apply(
+        prepare_sales(increment(SALES, SALES_ARCHIVE), shop.run_time),
+        prepare_lines(increment(LINES, LINES_ARCHIVE)),
+        prepare_expenses(increment(EXPENSES)),
+        Load(last.number + 1, newest, sum(sheet.rows for sheet in arrivals)).label,
+        start_over,
     )
-    latest = arrivals.groupBy("sheet").agg(F.max("recibido"))
-    return {SHEETS[name]: received for name, received in latest.collect()}
 
 
 def incremental_finance_refresh(
@@ -181,8 +212,9 @@ def incremental_finance_refresh(
     The first run loads history up to last month's close and then the rest, so that
     ``utilidad_anterior`` shows from the start what late rows did to each month.
     """
+    shop = Shop(spark, location, run_time)
     totals = ProfitTotals(Warehouse(spark, output), MONTHLY_TOTALS_TABLE, "mes")
     if not totals.applied():
-        load_finance_increment(spark, location, totals, run_time, previous_close(run_time))
-    load_finance_increment(spark, location, totals, run_time)
+        load_finance_increment(shop, totals, until=previous_close(run_time))
+    load_finance_increment(shop, totals)
     return as_doubles(totals.read().select("mes", *profit_metrics(), "utilidad_anterior"))

@@ -60,23 +60,19 @@ class Baskets:
             .transform(_sorted_contents)
             .withColumns({"productos": F.array().cast("array<string>"), "cestas": F.lit(1)})
         )
-        levels = []
-        while True:
-            grown = _split_rests(projections).withColumn("productos", _extended_set())
-            grown = materialize(_sum_baskets(grown, ["productos", "rest"]))
-            candidates = grown.withColumn("next", F.explode("rest"))
-            levels.append(materialize(_sum_baskets(candidates, ["productos", "next"], min_baskets)))
-            siblings = (
-                levels[-1]
-                .groupBy("productos")
-                .agg(F.collect_list("next").alias("frequent"))
-                .filter(F.size("frequent") > 1)
-            )
-            if siblings.isEmpty():
-                return union_all(levels).select(_extended_set().alias("productos"), "cestas")
-            projections = lookup(grown, siblings, "productos", "inner").select(
-                "productos", F.array_intersect("rest", "frequent").alias("rest"), "cestas"
+        levels, extension = [], ["productos", "next"]
+        while not levels or levels[-1].count() > 1:
+            split = _split_rests(projections).withColumn("productos", _extended_set())
+            merged = _sum_baskets(split, ["productos", "rest"])
+            grown = materialize(merged.withColumn("row", F.monotonically_increasing_id()))
+            candidates = grown.select("row", "productos", "cestas", F.explode("rest").alias("next"))
+            levels.append(materialize(_sum_baskets(candidates, extension, min_baskets)))
+            projections = (
+                candidates.join(levels[-1], extension, "left_semi")
+                .groupBy("row", "productos", "cestas")
+                .agg(F.sort_array(F.collect_list("next")).alias("rest"))
             )
+        return union_all(levels).select(_extended_set().alias("productos"), "cestas")
 
     def _frequent_items(self, min_baskets: int) -> DataFrame:
         return lookup(self._items, self.products(min_baskets), "id_producto", "left_semi")

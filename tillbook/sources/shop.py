@@ -27,8 +27,8 @@ class Shop:
     """The sheets stored at ``location``, each as it stood when first asked for.
 
     A month close that has begun and not ended is invisible, so no row is ever seen in both tiers
-    because of it. ``run_time`` dates the sales whose own time is unreadable. ``received_after``
-    and ``received_until`` narrow the sheets that have a ``recibido`` to that span of arrivals.
+    because of it. ``run_time`` dates the sales whose own time is unreadable. With
+    ``received_until``, rows that arrived later are left out, which reproduces an earlier run.
     """
 
     def __init__(
@@ -36,14 +36,13 @@ class Shop:
         spark: SparkSession,
         location: str | Warehouse,
         run_time: datetime | None = None,
-        received_after: datetime | None = None,
         received_until: datetime | None = None,
     ):
         self.spark = spark
         self.warehouse = location if isinstance(location, Warehouse) else Warehouse(spark, location)
         self.run_time = run_time
         self.unfinished_closes = unfinished_closes(self.warehouse)
-        self._received_after, self._received_until = received_after, received_until
+        self._received_until = received_until
         self._parts: dict[Sheet, list[Part]] = {}
 
     @classmethod
@@ -58,8 +57,6 @@ class Shop:
     def raw(self, sheet: Sheet) -> DataFrame:
         """A sheet's cells as stored, read by name with its declared schema."""
         rows = self.warehouse.table(sheet.name).read(sheet.schema, self._parts_of(sheet))
-        if self._received_after and "recibido" in sheet.stamps:
-            rows = rows.filter(F.col("recibido") > local_time(self._received_after))
         if self._received_until and "recibido" in sheet.stamps:
             rows = rows.filter(F.col("recibido") <= local_time(self._received_until))
         return rows
@@ -93,8 +90,7 @@ class Shop:
 
     def rewrite(self, sheet: Sheet, rows: DataFrame) -> DataFrame:
         """Replace the rows of a sheet that this view saw; rows that arrived since then stay."""
-        if self.unfinished_closes:
-            raise SheetError(f"finish {min(self.unfinished_closes)} before rewriting {sheet.name}")
+        require_no_open_close(self.warehouse)
         return self.warehouse.table(sheet.name).replace(rows, through=self.version(sheet))
 
     def parsed(self, sheet: Sheet) -> DataFrame:
@@ -145,3 +141,9 @@ def unfinished_closes(warehouse: Warehouse) -> set[str]:
     """Labels of the closes in the journal that have not purged the lines, their last step."""
     begun = set(warehouse.table(CLOSE_JOURNAL).labels())
     return begun and begun - set(warehouse.table(LINES.name).labels())
+
+
+def require_no_open_close(warehouse: Warehouse) -> None:
+    """Raise while a close is unfinished, as it would purge rows that have since been replaced."""
+    if unfinished := unfinished_closes(warehouse):
+        raise SheetError(f"finish {min(unfinished)} before rewriting a sheet")

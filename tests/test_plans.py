@@ -11,6 +11,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.pairing import join_sale_lines, line_totals, sold_lines, tickets
 from tillbook.plans.finance.model import shop_finance
 from tillbook.plans.quality.constraints import cells_to_fix, check_sales_constraints
+from tillbook.plans.quality.profile import column_profile
 from tillbook.plans.sales.products import top_products
 from tillbook.plans.stock.model import shop_inventory
 from tillbook.sources.shop import Shop
@@ -67,7 +68,7 @@ def test_only_the_best_products_are_shuffled_for_ranking(spark, small_shop, plan
     assert re.search(r"WindowGroupLimit .* Partial", steps)
 
 
-@pytest.mark.parametrize("report", [check_sales_constraints, cells_to_fix])
+@pytest.mark.parametrize("report", [check_sales_constraints, cells_to_fix, column_profile])
 def test_the_widest_scans_can_be_compiled(spark, small_shop, configure, plan, report):
     configure({"spark.sql.adaptive.enabled": "false"})
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(report(spark, small_shop), "codegen"))

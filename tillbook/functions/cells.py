@@ -23,7 +23,10 @@ _ISO_TIME = r"( [0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
 
 def text(name: str) -> Column:
     """The cell without surrounding white space; case, accents and inner spaces are kept."""
-    return F.expr(f"regexp_substr({_quoted(name)}, r'{_TEXT}')")
+    cell = _quoted(name)
+    # Nearly every id is ASCII with a visible character at both ends, and can skip the pattern.
+    bare = f"length({cell}) = octet_length({cell}) AND least({cell}, substr({cell}, -1)) >= '!'"
+    return F.expr(f"if({bare}, {cell}, regexp_substr({cell}, r'{_TEXT}'))")
 
 
 def number(name: str) -> Column:

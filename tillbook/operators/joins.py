@@ -16,12 +16,11 @@ def lookup(
 
     Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits a hot
     key over many tasks, but only when both sides come straight from the join's own shuffles. An
-    aggregate is already partitioned by its keys and would be joined in place, so its keys are
-    passed through an expression that hides this from the planner.
+    aggregate is already partitioned by its keys and would be joined in place. ``coalesce`` to as
+    many partitions as it has moves no rows, but makes the planner forget that.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    rekeyed = summary.withColumns({key: F.least(key, key) for key in keys})
-    return rows.join(rekeyed, keys, how)
+    return rows.join(summary.coalesce(_shuffle_partitions(summary)), keys, how)
 
 
 def unmatched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -56,9 +55,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Naming the number of partitions keeps adaptive execution from merging them for being small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

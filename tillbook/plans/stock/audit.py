@@ -27,7 +27,7 @@ def compare_with_counts(levels: DataFrame, counts: DataFrame) -> DataFrame:
     )
     return as_doubles(
         union_all([levels.select("id_producto", "stock_actual"), counts])
-        .dropna(subset="id_producto")
+        .filter(F.isnotnull("id_producto"))
         .groupBy("id_producto")
         .agg(F.min("stock_actual").alias("stock_sistema"), F.sum(counted).alias("stock_fisico"))
         .withColumns({"diferencia": counted - computed, "estado": state})

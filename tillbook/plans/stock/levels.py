@@ -55,8 +55,9 @@ def reorder_list(
 
     Demand is what sold in the 28 days up to the run, credit included.
     """
-    shop, today, days = Shop(spark, location), run_time.date(), 28
-    recent = dated_sales(shop.sales()).filter(F.datediff(F.lit(today), "dia").between(0, days - 1))
+    shop, days = Shop(spark, location), 28
+    # Without a run time, undated sales have no day and drop out here.
+    recent = shop.sales().filter(F.datediff(F.lit(run_time.date()), "dia").isin(*range(days)))
     stock, sold = F.col("stock_actual"), F.col("vendido_28d")
     demand = (
         sold_lines(recent, shop.lines())

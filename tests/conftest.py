@@ -13,6 +13,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The next three shorten planning, where tests on tiny data spend most of their time.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # Clocks jump at midnight in this zone, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",

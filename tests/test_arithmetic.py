@@ -52,8 +52,8 @@ def test_months_roll_over_the_year():
 
 
 def test_the_run_time_is_the_shops_wall_clock():
-    behind = clock.shop_now("UTC") - clock.shop_now("America/La_Paz")
-    assert behind.total_seconds() == pytest.approx(4 * 3600, abs=2)
+    behind = clock.shop_now("UTC") - clock.shop_now("America/Lima")
+    assert behind.total_seconds() == pytest.approx(5 * 3600, abs=2)
 
 
 def test_a_time_with_a_zone_is_refused(spark):

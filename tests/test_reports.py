@@ -15,19 +15,15 @@ from tillbook import crosscheck
 from tillbook.cli import JOBS
 from tillbook.plans.quality import constraints
 from tillbook.plans.quality.duplicates import customer_name_groups
+from tillbook.plans.quality.ids import barcode_repair
 from tillbook.plans.quality.profile import column_profile
-from tillbook.plans.quality.references import barcode_repair
 from tillbook.plans.sales import traffic
 from tillbook.plans.sales.baskets import frequent_baskets
 from tillbook.plans.sales.products import approx_best_sellers
 from tillbook.plans.stock.audit import stock_count_sample
 from tillbook.sources.tables import Warehouse
 
-WITHOUT_SQL = [
-    name
-    for name, job in JOBS.items()
-    if name not in crosscheck.names() and job.__code__.co_varnames[1] == "location"
-]
+WITHOUT_SQL = sorted(set(JOBS) - {*crosscheck.names(), "import_exports"})
 
 
 @pytest.fixture(params=["messy_shop", "medium_shop"])

@@ -16,6 +16,7 @@ from tillbook.sources.schemas import LINES
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Table, Warehouse
 from tillbook.streaming import alerts, catalog, ingest, totals
+from tillbook.streaming.feed import Feed
 
 STREAMS = [
     ingest.ingest_new_rows,
@@ -41,8 +42,10 @@ class Landing:
         for name, content in self.sheets.items():
             (self.folder / name).mkdir(parents=True, exist_ok=True)
             for number in numbers:
-                part = shops.table(name, content[number::DELIVERIES])
-                pq.write_table(part, self.folder / name / f"{number}.parquet")
+                # A file must appear whole, so it is written under a name that Spark ignores.
+                hidden = self.folder / name / f"_{number}"
+                pq.write_table(shops.table(name, content[number::DELIVERIES]), hidden)
+                hidden.rename(hidden.with_name(f"{number}.parquet"))
 
 
 @pytest.fixture
@@ -114,3 +117,17 @@ def test_ingested_rows_are_verbatim_and_survive_a_close(spark, landing, tmp_path
     ingest.ingest_new_rows(spark, str(landing.folder), shop)
     assert_same(Warehouse(spark, shop).table("gastos").read(), landing.sheets["gastos"])
     assert_same(Shop(spark, shop).raw_tiers(LINES).drop("archivada"), landing.sheets[LINES.name])
+
+
+def test_with_an_interval_a_stream_keeps_taking_files(spark, landing, tmp_path):
+    landing.deliver(0)
+    feed = Feed(spark, str(landing.folder), interval="1 second")
+    table = Warehouse(spark, str(tmp_path / "shop")).table(LINES.name)
+    query = feed.start(feed.raw(LINES), table, table.append)
+    try:
+        query.processAllAvailable()
+        landing.deliver(1, 2, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(table.read(), landing.sheets[LINES.name])

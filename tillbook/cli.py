@@ -16,7 +16,7 @@ from tillbook.plans.credit import accounts
 from tillbook.plans.credit.model import credit_by_customer
 from tillbook.plans.finance import cash, expenses, profit
 from tillbook.plans.finance.model import monthly_finance
-from tillbook.plans.quality import arrivals, constraints, duplicates, pricing, profile, references
+from tillbook.plans.quality import arrivals, constraints, duplicates, ids, pricing, profile
 from tillbook.plans.sales import baskets, cube, prices, products, traffic
 from tillbook.plans.sales.model import sales_detail
 from tillbook.plans.stock import audit, levels, snapshots
@@ -55,9 +55,9 @@ JOBS: dict[str, Job] = {
         constraints.check_master_constraints,
         constraints.cells_to_fix,
         profile.column_profile,
-        references.find_orphans,
-        references.sale_id_gaps,
-        references.barcode_repair,
+        ids.find_orphans,
+        ids.sale_id_gaps,
+        ids.barcode_repair,
         pricing.subtotal_audit,
         pricing.stale_price_audit,
         arrivals.late_sales,

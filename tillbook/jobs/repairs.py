@@ -12,7 +12,7 @@ from tillbook.operators.cleaning import find_ghost_rows, require_key
 from tillbook.operators.copies import mark_extra_copies
 from tillbook.operators.joins import union_all
 from tillbook.operators.pairing import line_amounts
-from tillbook.session import run_all
+from tillbook.session import materialize, run_all
 from tillbook.sources.schemas import (
     ARCHIVES,
     CATEGORIES,
@@ -20,6 +20,7 @@ from tillbook.sources.schemas import (
     LINES,
     LINES_ARCHIVE,
     PRODUCTS,
+    SHEETS,
     SNAPSHOTS,
     Sheet,
 )
@@ -48,15 +49,15 @@ def describe_ghosts(rows: DataFrame, sheet: Sheet) -> DataFrame:
 def purge_ghost_rows(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Delete the rows that were cleared by hand from every sheet, and list them.
 
-    Ghosts that still hold values are quarantined before any sheet is rewritten.
+    Ghosts that still hold values are quarantined first. A sheet without ghosts is not rewritten.
     """
     shop = Shop.writable(spark, location, output)
     opened = run_all(spark, *(partial(shop.verbatim, sheet) for sheet in HAND_EDITED))
     sheets = dict(zip(HAND_EDITED, opened))
-    ghosts = union_all(describe_ghosts(rows, sheet) for sheet, rows in sheets.items())
+    ghosts = materialize(union_all(describe_ghosts(rows, sheet) for sheet, rows in sheets.items()))
     shop.warehouse.table(GHOST_QUARANTINE).append(ghosts.filter(F.size("columnas_llenas") > 0))
-    kept = {sheet: require_key(rows, sheet.key) for sheet, rows in sheets.items()}
-    run_all(spark, *(partial(shop.rewrite, sheet, rows) for sheet, rows in kept.items()))
+    haunted = [SHEETS[row.tabla] for row in ghosts.select("tabla").distinct().collect()]
+    run_all(spark, *(partial(shop.rewrite, s, require_key(sheets[s], s.key)) for s in haunted))
     return ghosts.drop("celdas")
 
 
@@ -68,19 +69,22 @@ def repair_repeated_lines(
     The row received last stays; ties go to the greater quantity, the higher price and the archive.
     """
     shop = Shop.writable(spark, location, output)
-    current, archive = shop.verbatim(LINES), shop.verbatim(LINES_ARCHIVE)
-    lines = cleaning.union_tiers(current, archive).withColumn("_id", cells.text("id_detalle"))
+    tiers = {sheet: shop.verbatim(sheet) for sheet in (LINES, LINES_ARCHIVE)}
+    lines = cleaning.union_tiers(*tiers.values()).withColumn("_id", cells.text("id_detalle"))
     quantity, price = (or_zero(cells.number(n)) for n in ("cantidad", "precio_venta_aplicado"))
     single, repeated = mark_extra_copies(lines, "_id", ["recibido", quantity, price, "archivada"])
 
     extra, archived = F.col("sobrante"), F.col("archivada")
-    shop.warehouse.table(REPEATS_QUARANTINE).append(repeated.filter(extra).drop("_id", "sobrante"))
+    removed = repeated.filter(extra).drop("_id", "sobrante")
+    removed = shop.warehouse.table(REPEATS_QUARANTINE).append(removed)
     kept = union_all([single, repeated.filter(~extra)])
-    run_all(
-        spark,
-        partial(shop.rewrite, LINES, kept.filter(~archived).to(current.schema)),
-        partial(shop.rewrite, LINES_ARCHIVE, kept.filter(archived).to(archive.schema)),
-    )
+
+    def rewrite(is_archive: bool) -> None:
+        sheet = LINES_ARCHIVE if is_archive else LINES
+        shop.rewrite(sheet, kept.filter(archived == is_archive).to(tiers[sheet].schema))
+
+    changed_tiers = removed.select(archived).distinct().collect()
+    run_all(spark, *(partial(rewrite, tier.archivada) for tier in changed_tiers))
     return as_doubles(
         line_amounts(cleaning.prepare_lines(repeated))
         .groupBy("id_detalle")

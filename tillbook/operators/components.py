@@ -21,7 +21,7 @@ def links_by_key(members: DataFrame, node: str, keys: list[str]) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its component's least node as ``parent``, which has no row itself.
 
-    Every link must lead from a ``node`` to a lesser ``parent``. Rounds of large-star and
+    Every link must lead from a ``node`` to a lesser ``parent``. Alternating large-star and
     small-star steps (Kiveris et al., 2014) flatten the graph. Their number grows with the logarithm
     of a chain's length, and they are only aggregations and joins, so a hub costs no single task.
     """

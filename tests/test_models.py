@@ -17,6 +17,7 @@ from tillbook.plans.stock.model import (
     preview,
     simple_stock,
 )
+from tillbook.sources.schemas import SheetError
 from tillbook.sources.tables import Warehouse
 
 RUN_TIME = datetime(2024, 8, 1, 9)
@@ -140,3 +141,9 @@ def test_ids_are_text_and_half_cents_round_up(spark, variant):
 def test_a_month_of_returns_has_no_margin(spark, variant):
     shop = variant(detalle_ventas=[("L1", "V1", "P1", "-1", None, "8", "10", JULY)], gastos=[])
     assert ("2024-07", -10, -2, 0, -2, 0) in rows(monthly_finance(spark, shop))
+
+
+def test_a_missing_column_is_not_taken_for_zeros(spark, variant):
+    expenses = shops.table("gastos", shops.corner_shop()["gastos"]).drop_columns("monto")
+    with pytest.raises(SheetError, match="monto"):
+        monthly_finance(spark, variant(gastos=expenses))

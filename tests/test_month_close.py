@@ -147,3 +147,9 @@ def test_a_close_changes_no_history(spark, messy_shop):
 def test_a_month_that_has_snapshots_gains_none(spark, tmp_path, before):
     before["snapshots_inventario"].append(("P2", " 2024-07", "9"))
     assert rows(close_month(spark, shops.write(tmp_path, before))) == [("P2", "2024-07", 9)]
+
+
+def test_a_folder_without_files_is_a_sheet_without_rows(spark, tmp_path, before):
+    del before["ventas"]
+    (tmp_path / "ventas.parquet").mkdir()
+    assert close_month(spark, shops.write(tmp_path, before)).count() == 4

@@ -4,6 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import date
 from itertools import combinations
 
 import pytest
@@ -19,8 +20,10 @@ from tillbook.plans.quality.ids import barcode_repair
 from tillbook.plans.quality.profile import column_profile
 from tillbook.plans.sales import traffic
 from tillbook.plans.sales.baskets import frequent_baskets
+from tillbook.plans.sales.prices import margin_erosion
 from tillbook.plans.sales.products import approx_best_sellers
 from tillbook.plans.stock.audit import stock_count_sample
+from tillbook.plans.stock.levels import probable_stockouts
 from tillbook.sources.tables import Warehouse
 
 WITHOUT_SQL = sorted(set(JOBS) - {*crosscheck.names(), "import_exports"})
@@ -116,6 +119,29 @@ def test_a_cell_to_fix_names_its_row_and_value(spark, corner_shop):
     assert ("gastos", "G3", "fecha", "tipo", "31/02/2024") in listed
 
 
+def daily_sales(folder, lines_by_day):
+    """A shop that sells product A once on each given day of July, as (units, cost, price)."""
+    sales = [(str(day), f"{day}/7/2024", "QR", None, JULY) for day in lines_by_day]
+    lines = [
+        (str(day), str(day), "A", units, None, cost, price, JULY)
+        for day, (units, cost, price) in lines_by_day.items()
+    ]
+    return shops.write(folder, {"ventas": sales, "detalle_ventas": lines})
+
+
+def test_a_week_without_a_daily_seller_is_a_stockout_but_a_day_is_not(spark, tmp_path):
+    days = [day for day in range(1, 32) if day != 3 and not 10 <= day <= 16]
+    shop = daily_sales(tmp_path, dict.fromkeys(days, ("31", "1", "2")))
+    expected = [("A", date(2024, 7, 10), date(2024, 7, 16), 7, 7 * len(days))]
+    assert rows(probable_stockouts(spark, shop)) == expected
+
+
+@pytest.mark.parametrize(("price", "listed"), [("11", [("A", 8, 10, 10, 11, 12.5)]), ("12.5", [])])
+def test_a_margin_is_eroded_until_the_price_has_caught_up(spark, tmp_path, price, listed):
+    shop = daily_sales(tmp_path, {1: ("1", "8", "10"), 2: ("1", "10", "10"), 3: ("1", "10", price)})
+    assert rows(margin_erosion(spark, shop)) == listed
+
+
 def test_column_profile(spark, shop):
     profile = rows(column_profile(spark, shop))
     assert len(profile) == 34

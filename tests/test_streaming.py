@@ -131,3 +131,12 @@ def test_with_an_interval_a_stream_keeps_taking_files(spark, landing, tmp_path):
     finally:
         query.stop()
     assert_same(table.read(), landing.sheets[LINES.name])
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, landing, tmp_path):
+    landing.deliver(0)
+    shop = Warehouse(spark, str(tmp_path / "shop"))
+    shop.table(LINES.name).append(spark.createDataFrame([], LINES.schema), "batch-0")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        ingest.ingest_new_rows(spark, str(landing.folder), shop.root)
+    assert not spark.streams.active

@@ -79,6 +79,20 @@ def test_a_seeded_warehouse_leaves_its_seed_alone(spark, tmp_path):
     assert [path.name for path in Path(seed).iterdir()] == ["categorias.parquet"]
 
 
+def test_a_warehouse_seeded_with_itself_counts_each_part_once(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).table("numbers").append(spark.range(2))
+    same = Warehouse(spark, f"file://{tmp_path}", seed=str(tmp_path))
+    assert ids(same.table("numbers").read()) == [0, 1]
+
+
+def test_rows_can_be_appended_to_a_table_that_starts_partitioned(spark, tmp_path):
+    start = spark.range(2).withColumn("year", F.lit(2024))
+    start.write.partitionBy("year").parquet(str(tmp_path / "numbers.parquet"))
+    table = Warehouse(spark, str(tmp_path)).table("numbers")
+    table.append(spark.range(2, 3))
+    assert ids(table.read()) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("max_parts", [1, 2, 32])
 def test_upserts_insert_update_and_delete(spark, table, monkeypatch, max_parts):
     monkeypatch.setattr(keyed, "MAX_PARTS", max_parts)

@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
         pricing.stale_price_audit,
         arrivals.late_sales,
         arrivals.verify_archive,
+        duplicates.repeated_sales,
         duplicates.customer_name_groups,
         duplicates.duplicate_products,
         profit.net_profit_kpi,
@@ -85,6 +86,7 @@ JOBS: dict[str, Job] = {
         traffic.approx_ticket_quantiles,
         traffic.approx_monthly_reach,
         prices.price_history,
+        prices.margin_erosion,
         prices.price_elasticity,
         baskets.basket_pairs,
         baskets.frequent_baskets,
@@ -95,6 +97,7 @@ JOBS: dict[str, Job] = {
         levels.inventory_valuation,
         levels.reorder_list,
         levels.dead_stock,
+        levels.probable_stockouts,
         audit.reconcile_stock,
         audit.stock_count_sample,
         audit.stock_ledger,
@@ -102,6 +105,7 @@ JOBS: dict[str, Job] = {
         snapshots.last_closing_stock,
         snapshots.units_sold_since_close,
         snapshots.snapshot_rollforward,
+        snapshots.stock_turnover,
         snapshots.rebuild_snapshots,
         ingest.ingest_new_rows,
         totals.stream_hourly_sales,

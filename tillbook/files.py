@@ -21,9 +21,11 @@ class Folder:
         if not self.exists():
             return []
         entries = self._hadoop("FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        # Fetched as one text, "{path,path}", because each entry would cost round trips to the JVM.
+        if not len(entries):
+            return []
+        # Fetched as one text, "{path,path}", as each entry would cost several calls to the JVM.
         paths = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(entries)
-        return f",{paths[1:-1]}".split(f",{self._fs.makeQualified(self._path).toString()}/")[1:]
+        return f",{paths[1:-1]}".split(f",{entries[0].getParent().toString()}/")[1:]
 
     def touch(self, name: str) -> None:
         """Create an empty file in the folder, which every file system does atomically."""

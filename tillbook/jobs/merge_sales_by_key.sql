@@ -1,6 +1,7 @@
 WITH trimmed AS (
     SELECT nullif(regexp_replace(
-               COLUMNS(* EXCLUDE (recibido, is_current)), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'
+               COLUMNS(* EXCLUDE (recibido, is_current)),
+               '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'
            ), ''),
            recibido, is_current
     FROM (

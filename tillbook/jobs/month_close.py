@@ -76,7 +76,7 @@ class MonthClose:
             self._freeze_batches(shop)
         elif not shop.unfinished_closes:
             return
-        batches = self._frozen_batches()
+        batches = self._frozen_batches(shop)
         yield "freeze"
 
         self._snapshot(shop, batches[LINES])
@@ -107,14 +107,14 @@ class MonthClose:
         )
         self.warehouse.table(CLOSE_JOURNAL).append(entries, self.label)
 
-    def _frozen_batches(self) -> dict[Sheet, Batch]:
+    def _frozen_batches(self, shop: Shop) -> dict[Sheet, Batch]:
         journal = self.warehouse.table(CLOSE_JOURNAL).read().filter(F.col("mes") == self.month)
         entries = {entry.tabla: entry for entry in journal.collect()}
         batches = {}
         for sheet in ARCHIVES:
-            entry, table = entries[sheet.name], self.warehouse.table(sheet.name)
+            entry = entries[sheet.name]
             log.info("%s takes %d rows of %s", self.label, entry.filas, sheet.name)
-            rows = table.read(parts=table.parts(entry.version))
+            rows = shop.verbatim(sheet, entry.version)
             taken = in_batch(datetime.fromisoformat(entry.corte))
             batches[sheet] = Batch(entry.version, rows.filter(taken), rows.filter(~taken))
         return batches

@@ -42,7 +42,8 @@ product_category AS (
     SELECT id_producto, min(id_categoria) AS id_categoria FROM products GROUP BY ALL
 ),
 category_name AS (
-    SELECT id_categoria, min(nombre_categoria) AS nombre_categoria FROM typed_categorias GROUP BY ALL
+    SELECT id_categoria, min(nombre_categoria) AS nombre_categoria
+    FROM typed_categorias GROUP BY ALL
 ),
 last_snapshot AS (
     SELECT id_producto, min(stock_cierre) AS stock_cierre

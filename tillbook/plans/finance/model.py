@@ -85,5 +85,5 @@ def monthly_finance(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish revenue, gross profit, expenses, net profit and margin per month, without credit."""
-    table = Warehouse(spark, output).table(FINANCE_TABLE)
-    return newest_month_first(publish_staged(table, shop_finance(Shop(spark, location, run_time))))
+    model = Shop(spark, location, run_time).checked(shop_finance)
+    return newest_month_first(publish_staged(Warehouse(spark, output).table(FINANCE_TABLE), model))

@@ -7,8 +7,9 @@ compared AS (
     SELECT *, coalesce(q0 > 0 AND q1 > 0, false) AS comparable,
            coalesce(r1 - c1, 0) - coalesce(r0 - c0, 0) AS change
     FROM (SELECT day, product, q AS q1, r AS r1, c AS c1 FROM sold)
-    FULL JOIN (SELECT (day + INTERVAL 1 MONTH)::DATE AS day, product, q AS q0, r AS r0, c AS c0 FROM sold)
-        USING (day, product)
+    FULL JOIN (
+        SELECT (day + INTERVAL 1 MONTH)::DATE AS day, product, q AS q0, r AS r0, c AS c0 FROM sold
+    ) USING (day, product)
 ),
 effects AS (
     SELECT strftime(day, '%Y-%m') AS mes,

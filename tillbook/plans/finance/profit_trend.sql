@@ -1,4 +1,6 @@
-WITH months AS (SELECT mes, net, (mes || '-01')::DATE AS day FROM month_totals WHERE mes IS NOT NULL)
+WITH months AS (
+    SELECT mes, net, (mes || '-01')::DATE AS day FROM month_totals WHERE mes IS NOT NULL
+)
 SELECT m.mes, m.net::DOUBLE AS utilidad_neta_real,
        (m.net - month_ago.net)::DOUBLE AS cambio_mensual,
        (m.net - year_ago.net)::DOUBLE AS cambio_anual,

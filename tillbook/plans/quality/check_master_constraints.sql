@@ -19,9 +19,11 @@ checks AS (
         ('nombre', 'nulo', count(*) - count(nombre)),
         ('precio_compra', 'nulo', count(*) - (SELECT precio_compra FROM filled_products)),
         ('precio_venta', 'nulo', count(*) - (SELECT precio_venta FROM filled_products)),
-        ('precio_compra', 'tipo', (SELECT precio_compra FROM filled_products) - count(precio_compra)),
+        ('precio_compra', 'tipo',
+         (SELECT precio_compra FROM filled_products) - count(precio_compra)),
         ('precio_venta', 'tipo', (SELECT precio_venta FROM filled_products) - count(precio_venta)),
-        ('stock_inicial', 'tipo', (SELECT stock_inicial FROM filled_products) - count(stock_inicial)),
+        ('stock_inicial', 'tipo',
+         (SELECT stock_inicial FROM filled_products) - count(stock_inicial)),
         ('stock_minimo', 'tipo', (SELECT stock_minimo FROM filled_products) - count(stock_minimo)),
         ('id_producto', 'longitud', count(*) FILTER (length(id_producto) > 50)),
         ('nombre', 'longitud', count(*) FILTER (length(nombre) > 100)),

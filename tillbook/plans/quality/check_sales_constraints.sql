@@ -27,8 +27,10 @@ checks AS (
         ('id_producto', 'nulo', count(*) - count(id_producto)),
         ('cantidad', 'nulo', count(*) - (SELECT cantidad FROM filled_lines)),
         ('subtotal', 'nulo', count(*) - (SELECT subtotal FROM filled_lines)),
-        ('precio_compra_aplicado', 'nulo', count(*) - (SELECT precio_compra_aplicado FROM filled_lines)),
-        ('precio_venta_aplicado', 'nulo', count(*) - (SELECT precio_venta_aplicado FROM filled_lines)),
+        ('precio_compra_aplicado', 'nulo',
+         count(*) - (SELECT precio_compra_aplicado FROM filled_lines)),
+        ('precio_venta_aplicado', 'nulo',
+         count(*) - (SELECT precio_venta_aplicado FROM filled_lines)),
         ('cantidad', 'tipo', (SELECT cantidad FROM filled_lines) - count(cantidad)),
         ('subtotal', 'tipo', (SELECT subtotal FROM filled_lines) - count(subtotal)),
         ('precio_compra_aplicado', 'tipo',

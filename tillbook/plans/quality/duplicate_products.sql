@@ -5,7 +5,9 @@ WITH RECURSIVE traits AS (
            'name ' || regexp_replace(strip_accents(lower(nombre)), '[\t-\r\x85\pZ]+', ' ', 'g')
     FROM products
 ),
-links AS (SELECT DISTINCT a.id_producto AS a, b.id_producto AS b FROM traits a JOIN traits b USING (trait)),
+links AS (
+    SELECT DISTINCT a.id_producto AS a, b.id_producto AS b FROM traits a JOIN traits b USING (trait)
+),
 reached AS (
     FROM links
     UNION

@@ -1,13 +1,14 @@
-"""One customer under several spellings, and one article under several ids."""
+"""The same thing entered more than once: a sale, a customer or an article."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero
+from tillbook.functions.money import or_zero, times
 from tillbook.functions.names import plain_form, without_leading_zeros
 from tillbook.operators.cleaning import credit_sales, named_sales
 from tillbook.operators.components import connected_components, links_by_key
 from tillbook.operators.joins import lookup
+from tillbook.operators.pairing import line_totals, sale_copies
 from tillbook.operators.slips import SLIP_KEY, slip_keys
 from tillbook.session import materialize
 from tillbook.sources.shop import Shop
@@ -16,6 +17,29 @@ from tillbook.sources.shop import Shop
 MIN_LENGTH_FOR_SLIPS = 8
 
 
+def repeated_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Sales that are on several rows, and the amount that the models count again because of it.
+
+    ``versiones`` counts the rows that differ in time, method or customer. ``fiado_en_duda`` marks
+    the sales that count both as paid and as credit, which someone has to settle.
+    """
+    shop, copies = Shop(spark, location), F.col("copias")
+    repeated = (
+        sale_copies(shop.sales(), "fecha_hora", "metodo", "fiado", "cliente")
+        .groupBy("id_venta")
+        .agg(
+            F.sum(copies).alias("copias"),
+            F.count("*").alias("versiones"),
+            (F.min("fiado") != F.max("fiado")).alias("fiado_en_duda"),
+        )
+        .filter(copies > 1)
+    )
+    return repeated.join(line_totals(shop.lines()), "id_venta", "left").select(
+        *repeated.columns,
+        or_zero(times("ingresos", copies - 1)).cast("double").alias("importe_sobrante"),
+    )
+
+
 def spelling_groups(names: DataFrame) -> DataFrame:
     """Each distinct ``cliente`` with a number, ``group``, that all spellings of a name share.
 

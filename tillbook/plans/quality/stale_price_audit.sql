@@ -12,7 +12,8 @@ priced AS (
     FROM timed
     LEFT JOIN (SELECT id_producto, max(precio_venta) AS listed FROM products GROUP BY ALL)
         USING (id_producto)
-    LEFT JOIN typed_cambios_productos AS e ON e.id_producto = timed.id_producto AND editado <= fecha_hora
+    LEFT JOIN typed_cambios_productos AS e
+        ON e.id_producto = timed.id_producto AND editado <= fecha_hora
     QUALIFY row_number() OVER (PARTITION BY line ORDER BY editado DESC, id_cambio DESC) = 1
 )
 SELECT id_detalle, id_producto, fecha_hora, id_cambio, price::DOUBLE AS precio_venta_aplicado,

@@ -1,7 +1,8 @@
 WITH sides AS (
     SELECT 'ventas' AS tabla, recibido, 'current' AS side FROM ventas
     UNION ALL SELECT 'ventas', recibido, 'archive' FROM ventas_historicas
-    UNION ALL SELECT 'ventas', recibido, 'both' FROM (FROM ventas INTERSECT ALL FROM ventas_historicas)
+    UNION ALL SELECT 'ventas', recibido, 'both'
+    FROM (FROM ventas INTERSECT ALL FROM ventas_historicas)
     UNION ALL SELECT 'detalle_ventas', recibido, 'current' FROM detalle_ventas
     UNION ALL SELECT 'detalle_ventas', recibido, 'archive' FROM detalle_ventas_historicas
     UNION ALL SELECT 'detalle_ventas', recibido, 'both'

@@ -59,6 +59,10 @@ def cube_totals(sales: DataFrame, lines: DataFrame, products: DataFrame) -> Data
     return as_doubles(cube.select("nivel", *_DIMENSIONS, sales_at_level, *_MEASURES))
 
 
+def shop_cube(shop: Shop) -> DataFrame:
+    return cube_totals(shop.sales(), shop.lines(), shop.products())
+
+
 def sales_cube(
     spark: SparkSession,
     location: str,
@@ -66,8 +70,7 @@ def sales_cube(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish sales totals for every combination of month, category and payment method."""
-    shop = Shop(spark, location, run_time)
-    cube = cube_totals(shop.sales(), shop.lines(), shop.products())
+    cube = Shop(spark, location, run_time).checked(shop_cube)
     return publish_staged(Warehouse(spark, output).table(CUBE_TABLE), cube)
 
 

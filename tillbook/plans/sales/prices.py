@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import periods
-from tillbook.functions.money import as_doubles, share, total, without_noise
+from tillbook.functions.money import as_doubles, rounded_share, share, total, without_noise
 from tillbook.operators.cleaning import dated_sales
 from tillbook.operators.pairing import product_lines, sold_lines
 from tillbook.sources.schemas import LINES
@@ -20,18 +20,12 @@ _RATIO_NOISE = 1e-13
 _COEFFICIENT_NOISE = 1e-9
 
 
-def price_history(spark: SparkSession, location: str) -> DataFrame:
-    """Each product's cost and price over time, valid from ``desde`` until before ``hasta``.
-
-    A day's prices are those on most of its lines, so a one-off discount starts no new range.
-    """
-    shop = Shop(spark, location)
-    lines = shop.parsed_tiers(LINES).dropna(
-        subset=["id_producto", "precio_compra_aplicado", "precio_venta_aplicado"]
-    )
+def price_ranges(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each product's runs of equal cost and price, from parsed lines."""
+    priced = lines.dropna(subset=["id_producto", "precio_compra_aplicado", "precio_venta_aplicado"])
     prices = F.struct("precio_venta_aplicado", "precio_compra_aplicado").alias("prices")
     days = (
-        sold_lines(dated_sales(shop.sales()), lines, "dia")
+        sold_lines(dated_sales(sales), priced, "dia")
         .groupBy("id_producto", "dia", "precio_venta_aplicado", "precio_compra_aplicado")
         .agg(F.sum("copias").alias("votes"))
         .groupBy("id_producto", "dia")
@@ -47,14 +41,48 @@ def price_history(spark: SparkSession, location: str) -> DataFrame:
         F.lag("prices").over(in_order).alias("prices_before"),
     ).filter(~F.col("prices").eqNullSafe(F.col("prices_before")))
     next_change = F.coalesce(F.lead("day_number").over(in_order), F.col("selling_days") + 1)
+    return changes.select(
+        "id_producto",
+        F.col("dia").alias("desde"),
+        F.lead("dia").over(in_order).alias("hasta"),
+        F.col("prices.precio_compra_aplicado").alias("precio_compra"),
+        F.col("prices.precio_venta_aplicado").alias("precio_venta"),
+        (next_change - F.col("day_number")).alias("dias_con_venta"),
+    )
+
+
+def price_history(spark: SparkSession, location: str) -> DataFrame:
+    """Each product's cost and price over time, valid from ``desde`` until before ``hasta``.
+
+    A day's prices are those on most of its lines, so a one-off discount starts no new range.
+    """
+    shop = Shop(spark, location)
+    return as_doubles(price_ranges(shop.sales(), shop.parsed_tiers(LINES)))
+
+
+def margin_erosion(spark: SparkSession, location: str) -> DataFrame:
+    """Products whose last rise in cost was not passed on, and the price that restores the margin.
+
+    The latest prices are compared with the last ones charged at another cost.
+    """
+    shop = Shop(spark, location)
+    cost, price = F.col("precio_compra"), F.col("precio_venta")
+    in_order = Window.partitionBy("id_producto").orderBy("desde")
+    previous = F.lag(F.struct(cost, price)).over(in_order)
+    old_cost, old_price = F.col("before.precio_compra"), F.col("before.precio_venta")
     return as_doubles(
-        changes.select(
+        price_ranges(shop.sales(), shop.parsed_tiers(LINES))
+        .withColumn("before", F.when(previous["precio_compra"] != cost, previous))
+        .withColumn("before", F.last("before", ignorenulls=True).over(in_order))
+        .filter(F.isnull("hasta") & (old_cost > 0) & (cost > old_cost))
+        .filter(price * old_cost < old_price * cost)
+        .select(
             "id_producto",
-            F.col("dia").alias("desde"),
-            F.lead("dia").over(in_order).alias("hasta"),
-            F.col("prices.precio_compra_aplicado").alias("precio_compra"),
-            F.col("prices.precio_venta_aplicado").alias("precio_venta"),
-            (next_change - F.col("day_number")).alias("dias_con_venta"),
+            old_cost.alias("costo_anterior"),
+            old_price.alias("precio_anterior"),
+            cost,
+            price,
+            rounded_share(old_price * cost, old_cost, 2).alias("precio_sugerido"),
         )
     )
 

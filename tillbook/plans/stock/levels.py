@@ -1,8 +1,8 @@
-"""What to do about the stock on hand: alerts, its value, what to order and what does not move."""
+"""What to do about the stock on hand: alerts, its value, what to order, what lies or runs out."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.clock import DEFAULT_RUN_TIME
@@ -10,7 +10,7 @@ from tillbook.functions.money import as_doubles, share, total, total_units
 from tillbook.operators.catalog import with_category_name
 from tillbook.operators.cleaning import dated_sales
 from tillbook.operators.joins import lookup
-from tillbook.operators.pairing import sold_lines
+from tillbook.operators.pairing import product_lines, sold_lines
 from tillbook.plans.stock.model import ENOUGH_STOCK, NEGATIVE_STOCK, shop_stock
 from tillbook.sources.schemas import CATEGORIES
 from tillbook.sources.shop import Shop
@@ -94,3 +94,32 @@ def dead_stock(
         .withColumn("capital", stock * F.col("precio_compra"))
         .select("id_producto", "nombre", last_sale, stock, "capital")
     )
+
+
+def probable_stockouts(spark: SparkSession, location: str, chance: float = 0.05) -> DataFrame:
+    """Spells in which a product stopped selling for so long that the shelf was probably empty.
+
+    A spell is listed if, selling on as many days as it does, the product would have less than the
+    given ``chance`` of ever pausing so long. The units lost are its daily mean over those days.
+    """
+    shop = Shop(spark, location)
+    # Even the best seller has one row per day in these windows.
+    product = Window.partitionBy("id_producto")
+    days = (
+        sold_lines(dated_sales(shop.sales()), product_lines(shop.lines()), "dia")
+        .filter(F.col("cantidad") > 0)
+        .groupBy("id_producto", "dia")
+        .agg(total_units("unidades").alias("units"))
+        .select(
+            "id_producto",
+            F.date_add("dia", 1).alias("desde"),
+            F.date_sub(F.lead("dia").over(product.orderBy("dia")), 1).alias("hasta"),
+            F.count("*").over(product).alias("selling_days"),
+            F.sum("units").over(product).alias("units"),
+            (F.datediff(F.max("dia").over(product), F.min("dia").over(product)) + 1).alias("span"),
+        )
+        .withColumn("dias", F.datediff("hasta", "desde") + 1)
+    )
+    by_chance = F.col("selling_days") * F.pow(1 - share("selling_days", "span"), "dias")
+    lost = (share("units", "span") * F.col("dias")).alias("unidades_perdidas")
+    return days.filter(by_chance < chance).select("id_producto", "desde", "hasta", "dias", lost)

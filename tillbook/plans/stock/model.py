@@ -130,9 +130,10 @@ def report_unreadable_snapshots(shop: Shop, warehouse: Warehouse) -> DataFrame:
 def inventory_status(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Publish each product's current stock and alert state."""
     shop, warehouse = Shop(spark, location), Warehouse(spark, output)
+    model = shop.checked(shop_inventory)
     inventory, _ = run_all(
         spark,
-        lambda: publish_staged(warehouse.table(INVENTORY_TABLE), shop_inventory(shop)),
+        lambda: publish_staged(warehouse.table(INVENTORY_TABLE), model),
         lambda: report_unreadable_snapshots(shop, warehouse),
     )
     return inventory

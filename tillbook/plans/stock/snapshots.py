@@ -1,4 +1,4 @@
-"""Stock from close to close: the last snapshots, a check of all of them, and their rebuilding."""
+"""Stock from close to close: the snapshots, what happened between them, and their rebuilding."""
 
 from datetime import date, datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.clock import DEFAULT_RUN_TIME, month_number, month_start
 from tillbook.functions import periods
-from tillbook.functions.money import as_doubles, or_zero, total_units
+from tillbook.functions.money import as_doubles, or_zero, share, total, total_units
 from tillbook.plans.stock.model import latest_snapshot, units_sold
 from tillbook.sources.schemas import SNAPSHOTS
 from tillbook.sources.shop import Shop
@@ -36,6 +36,25 @@ def units_by_close(lines: DataFrame, first_month: int = 0) -> DataFrame:
     return lines.groupBy("id_producto", month).agg(total_units("cantidad").alias("vendido"))
 
 
+def roll_forward(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each product's stock at two successive closes, and the units archived between them."""
+    month_before = Window.partitionBy("id_producto").orderBy("month").rangeBetween(-1, -1)
+    closes = (
+        snapshots.groupBy("id_producto", periods.parse_month("mes").alias("month"))
+        .agg(F.min("stock_cierre").alias("stock_cierre"))
+        .dropna()
+        .withColumn("stock_anterior", F.min("stock_cierre").over(month_before))
+        .filter(F.isnotnull("stock_anterior"))
+    )
+    return closes.join(units_by_close(lines), _PRODUCT_MONTH, "left").select(
+        "id_producto",
+        periods.month_name(F.col("month")).alias("mes"),
+        "stock_anterior",
+        or_zero("vendido").alias("vendido"),
+        "stock_cierre",
+    )
+
+
 def snapshot_rollforward(spark: SparkSession, location: str) -> DataFrame:
     """Each close against the one before and the units archived between them.
 
@@ -43,25 +62,32 @@ def snapshot_rollforward(spark: SparkSession, location: str) -> DataFrame:
     the other.
     """
     shop = Shop(spark, location)
-    month_before = Window.partitionBy("id_producto").orderBy("month").rangeBetween(-1, -1)
-    closes = (
-        shop.parsed(SNAPSHOTS)
-        .groupBy("id_producto", periods.parse_month("mes").alias("month"))
-        .agg(F.min("stock_cierre").alias("stock_cierre"))
-        .dropna()
-        .withColumn("stock_anterior", F.min("stock_cierre").over(month_before))
-        .filter(F.isnotnull("stock_anterior"))
+    months = roll_forward(shop.parsed(SNAPSHOTS), shop.archived_lines())
+    unexplained = F.col("stock_cierre") - F.col("stock_anterior") + F.col("vendido")
+    return as_doubles(months.withColumn("movimiento", unexplained))
+
+
+def stock_turnover(spark: SparkSession, location: str) -> DataFrame:
+    """How many times each category's stock was sold in each closed month: where money lies idle.
+
+    Units sold and the mean of opening and closing stock are both valued at list cost, and negative
+    stock counts as none.
+    """
+    shop = Shop(spark, location)
+    catalog = shop.products().groupBy("id_producto").agg(
+        F.min("id_categoria").alias("id_categoria"), F.max("precio_compra").alias("cost")
     )
-    sold = or_zero("vendido")
+    cost = F.col("cost")
+    opening, closing = (F.greatest(name, F.lit(0)) for name in ("stock_anterior", "stock_cierre"))
     return as_doubles(
-        closes.join(units_by_close(shop.archived_lines()), _PRODUCT_MONTH, "left").select(
-            "id_producto",
-            periods.month_name(F.col("month")).alias("mes"),
-            "stock_anterior",
-            sold.alias("vendido"),
-            "stock_cierre",
-            (F.col("stock_cierre") - F.col("stock_anterior") + sold).alias("movimiento"),
+        roll_forward(shop.parsed(SNAPSHOTS), shop.archived_lines())
+        .join(catalog, "id_producto")
+        .groupBy("mes", "id_categoria")
+        .agg(
+            total(F.col("vendido") * cost).alias("costo_vendido"),
+            (total((opening + closing) * cost).cast("double") / 2).alias("inventario_medio"),
         )
+        .withColumn("rotacion", share("costo_vendido", "inventario_medio"))
     )
 
 

@@ -1,7 +1,8 @@
 WITH moves AS (
     SELECT id_producto, recibido, sum(units) AS moved,
            base - sum(sum(units)) OVER (PARTITION BY id_producto ORDER BY recibido) AS remaining
-    FROM lines JOIN (SELECT id_producto, min(base) AS base FROM stock GROUP BY ALL) USING (id_producto)
+    FROM lines
+    JOIN (SELECT id_producto, min(base) AS base FROM stock GROUP BY ALL) USING (id_producto)
     WHERE NOT archivada
     GROUP BY id_producto, recibido, base
 )

@@ -1,8 +1,10 @@
 """One shop's sheets as DataFrames, raw or cleaned. Every report starts here."""
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tillbook.sources.tables import Part, Warehouse
 
 CLOSE_JOURNAL = "cierres"
 
+_NO_FILES = "UNABLE_TO_INFER_SCHEMA"
+
 
 class Shop:
     """The sheets stored at ``location``, each as it stood when first asked for.
@@ -65,25 +69,34 @@ class Shop:
         """The raw sales or lines, current and archived."""
         return cleaning.union_tiers(self.raw(sheet), self.raw(ARCHIVES[sheet]))
 
-    def verbatim(self, sheet: Sheet) -> DataFrame:
-        """A whole sheet with any columns that people added, for jobs that move or rewrite it.
+    def verbatim(self, sheet: Sheet, version: int | None = None) -> DataFrame:
+        """A sheet with any columns that people added, for jobs that move or rewrite it.
 
-        Unlike :meth:`raw`, this opens the files at once and raises if a column is missing.
+        Unlike :meth:`raw`, this opens the files at once and raises if a column is missing. Rows
+        appended after ``version`` are left out.
         """
-        parts = self._parts_of(sheet)
-        if not parts:
-            return self.raw(sheet)
         table = self.warehouse.table(sheet.name)
-        rows = table.read(parts=parts)
+        version = self.version(sheet) if version is None else version
+        parts = [part for part in self._parts_of(sheet) if part.number <= version]
+        try:
+            rows = table.read(None if parts else sheet.schema, parts)
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES:
+                raise
+            return table.read(sheet.schema, parts)
         sheet.require_columns(rows.columns, table.path)
-        for name in sheet.optional:
-            rows = cleaning.ensure_column(rows, name)
-        return rows
+        return reduce(cleaning.ensure_column, sheet.optional, rows)
 
     def require(self, *sheets: Sheet) -> None:
         """Raise unless all these sheets can be opened and have the columns they must have."""
         run_all(self.spark, *(partial(self.verbatim, sheet) for sheet in sheets))
 
+    def checked(self, model: Callable[["Shop"], DataFrame]) -> DataFrame:
+        """A model of this shop that is fit to publish: no sheet that it reads lacks a column."""
+        rows = model(self)
+        self.require(*self._parts)
+        return rows
+
     def version(self, sheet: Sheet) -> int:
         """The latest write to a sheet that this view includes."""
         return max((part.number for part in self._parts_of(sheet)), default=0)

@@ -37,6 +37,11 @@ class Part(NamedTuple):
     path: str
     label: str
 
+    @property
+    def identity(self) -> str:
+        """What a retried write has in common with the first attempt, and no other part has."""
+        return self.label or _folder_name(self.path)
+
 
 class Warehouse:
     """A folder of tables.
@@ -76,16 +81,11 @@ class Table:
             parts += [Part(int(m[1]), int(m[2]), f"{layer}/{m[3]}", m[4]) for m in markers if m]
         return sorted(parts)
 
-    def parts(self, version: int | None = None, ignoring: Collection[str] = ()) -> list[Part]:
-        """The parts that make up the table, now or at ``version``, had no write been labelled
-        with one of ``ignoring``."""
-        history = [
-            part
-            for part in self.history()
-            if part.label not in ignoring and (version is None or part.number <= version)
-        ]
+    def parts(self, ignoring: Collection[str] = ()) -> list[Part]:
+        """The parts that make up the table, as if the writes labelled ``ignoring`` never were."""
+        history = [part for part in self.history() if part.label not in ignoring]
         replaced = max((part.replaces for part in history), default=_NOTHING)
-        newest = {part.label or part.path: part for part in history if part.number > replaced}
+        newest = {part.identity: part for part in history if part.number > replaced}
         return sorted(newest.values())
 
     def exists(self) -> bool:
@@ -111,19 +111,13 @@ class Table:
         blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(1).select(blanks).limit(0)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        label: str = "",
-        through: int | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", through: int | None = None) -> DataFrame:
         """Create the table or replace its rows, and return the new ones read back.
 
         With ``through``, only the parts up to that version go, so rows appended since survive.
         """
         replaces = self.version() if through is None else through
-        path = self.stage(rows, partition_by)
+        path = self.stage(rows)
         self.commit(path, label, replaces)
         return self.load([path], rows.schema)
 
@@ -147,16 +141,19 @@ class Table:
 
     def commit(self, path: str, label: str = "", replaces: int = _NOTHING) -> None:
         """Make a staged folder part of the table."""
-        marker = f"{self.version() + 1:08d}_{replaces}_{path.rpartition('/')[2]}_{label}"
+        marker = f"{self.version() + 1:08d}_{replaces}_{_folder_name(path)}_{label}"
         if not _MARKER.fullmatch(marker):
             raise ValueError(f"a label may hold letters, digits and . _ - only, got {label!r}")
         Folder(self.spark, f"{self.path}/{_COMMITS}").touch(marker)
 
     def load(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
         """Read folders of this table, committed or not, matching columns by name."""
-        reader = self.spark.read.format(self.format).options(**self.options)
+        several = len(paths) > 1
+        reader = self.spark.read.format(self.format).options(
+            mergeSchema=several, recursiveFileLookup=several, **self.options
+        )
         if schema is None:
-            return reader.option("mergeSchema", len(paths) > 1).load(paths)
+            return reader.load(paths)
         rows = reader.schema(schema).load(paths)
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
@@ -166,3 +163,7 @@ class Table:
         used = {part.path for part in self.parts()}
         folders = [name for name in Folder(self.spark, self.path).names() if name != _COMMITS]
         return sorted({f"{self.path}/{name}" for name in folders} - used)
+
+
+def _folder_name(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -1,11 +1,13 @@
 """Landing folders as streams, and the exactly-once way in which every stream here is stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.files import Folder
 from tillbook.session import short_lived_scratch
 from tillbook.sources.schemas import ARCHIVES, Sheet
 from tillbook.sources.tables import Table
@@ -45,6 +47,9 @@ class Feed:
         batch, and the label tells whether it was stored. The checkpoint lies beside the table,
         since labels mean nothing without it.
         """
+        checkpoint = f"{table.path}.checkpoint"
+        if "batch-0" in table.labels() and not Folder(self.spark, checkpoint).exists():
+            raise FileNotFoundError(f"{table.path} has stored batches, but {checkpoint} is gone")
 
         def store_once(batch: DataFrame, number: int) -> None:
             label = f"batch-{number}"
@@ -58,7 +63,7 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{table.path}.checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(store_once)
             .start()
@@ -79,11 +84,12 @@ class Feed:
         )
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for streams to end. If one fails, the others are stopped and its error is raised."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+def await_all(starting: Iterable[StreamingQuery]) -> None:
+    """Wait for streams to end. If one fails, even to start, the others are stopped."""
+    with ExitStack() as stack:
+        queries = []
+        for query in starting:
+            stack.callback(query.stop)
+            queries.append(query)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]

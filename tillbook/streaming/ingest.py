@@ -34,6 +34,5 @@ def ingest_new_rows(
     """
     feed, warehouse = Feed(spark, landing, files_per_batch, interval), Warehouse(spark, output)
     tables = {sheet: warehouse.table(sheet.name) for sheet in CAPTURED}
-    streams = {sheet: feed.raw(sheet) for sheet in CAPTURED}
-    await_all([feed.start(streams[sheet], table, table.append) for sheet, table in tables.items()])
+    await_all(feed.start(feed.raw(sheet), table, table.append) for sheet, table in tables.items())
     return union_all(arrivals_by_day(t.read(sheet.schema), sheet) for sheet, t in tables.items())

@@ -1,5 +1,6 @@
 """Rank each day's sales by how unusual they are, so that the till audit starts with the oddest."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,10 @@ from tillbook.session import materialize
 from tillbook.sources.schemas import PRODUCTS
 from tillbook.sources.shop import Shop
 
+# Each bin of amounts is this many times wider than the one below; discounts come in equal bins.
+AMOUNT_BIN_GROWTH = 1.15
+DISCOUNT_BINS = 50
+
 
 def sale_traits(sales: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per sale id with its time, its amount, its deepest discount and what was returned.
@@ -42,6 +47,8 @@ def sale_traits(sales: DataFrame, lines: DataFrame, products: DataFrame) -> Data
         times.join(contents, "id_venta", "left").select(
             "id_venta",
             "fecha_hora",
+            periods.month("fecha_hora").alias("mes"),
+            F.to_date("fecha_hora").alias("dia"),
             F.when(F.col("fecha_imputada"), -1).otherwise(F.hour("fecha_hora")).alias("hora"),
             *(or_zero(name).alias(name) for name in ("importe", "descuento", "devuelto")),
         )
@@ -52,11 +59,11 @@ def _signals() -> dict[str, Column]:
     """Each reason for suspicion, with the bin a sale falls in. None has over a few hundred bins."""
 
     def magnitude(amount: str) -> Column:
-        return F.ceil(F.log1p(F.abs(amount)) * 8)
+        return F.ceil(F.log1p(F.abs(amount)) / math.log(AMOUNT_BIN_GROWTH))
 
     return {
         "importe": magnitude("importe"),
-        "descuento": F.floor(F.col("descuento") * 50),
+        "descuento": F.floor(F.col("descuento") * DISCOUNT_BINS),
         "devolucion": magnitude("devuelto"),
         "hora": F.col("hora").cast("bigint"),
     }
@@ -81,35 +88,31 @@ def learn_surprise(traits: DataFrame) -> DataFrame:
     )
 
 
-def suspicious_sales(
-    spark: SparkSession, location: str, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Every sale ranked within its day by odd amounts, discounts, returns and hours.
-
-    ``puntaje`` adds up the surprise of the four signals, and ``motivo`` names the greatest.
-    """
-    shop = Shop(spark, location, run_time)
-    traits = materialize(
-        sale_traits(shop.sales(), shop.lines(), shop.parsed(PRODUCTS)).withColumns(
-            {"mes": periods.month("fecha_hora"), "dia": F.to_date("fecha_hora")}
-        )
-    )
-    model, scored, reasons = materialize(learn_surprise(traits)), traits, []
+def score_sales(traits: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``puntaje``, the surprise of all signals together, and ``motivo``, the greatest one."""
+    reasons = []
     for name, bin_ in _signals().items():
         surprise = f"by_{name}"
         bins = model.filter(F.col("signal") == name).withColumnRenamed("surprise", surprise)
         # The calendar and the number of bins bound the model.
         bins = F.broadcast(bins.select("mes", "bin", surprise))
-        scored = scored.withColumn("bin", bin_).join(bins, ["mes", "bin"])
+        traits = traits.withColumn("bin", bin_).join(bins, ["mes", "bin"])
         reasons.append(F.struct(F.col(surprise).alias("surprise"), F.lit(name).alias("name")))
-    scored = scored.select(
-        "dia",
-        "id_venta",
-        "fecha_hora",
-        "importe",
-        "descuento",
-        "devuelto",
-        F.round(sum(reason["surprise"] for reason in reasons), 4).alias("puntaje"),
-        F.greatest(*reasons)["name"].alias("motivo"),
+    return traits.withColumns(
+        {
+            "puntaje": F.round(sum(reason["surprise"] for reason in reasons), 4),
+            "motivo": F.greatest(*reasons)["name"],
+        }
+    )
+
+
+def suspicious_sales(
+    spark: SparkSession, location: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Every sale ranked within its day by odd amounts, discounts, returns and hours."""
+    shop = Shop(spark, location, run_time)
+    traits = materialize(sale_traits(shop.sales(), shop.lines(), shop.parsed(PRODUCTS)))
+    scored = score_sales(traits, materialize(learn_surprise(traits))).select(
+        "dia", "id_venta", "fecha_hora", "importe", "descuento", "devuelto", "puntaje", "motivo"
     )
     return running(scored, ["dia"], [F.desc("puntaje"), "id_venta"], sums={"puesto": F.lit(1)})

@@ -24,29 +24,21 @@ LAPSE_DAYS = 60
 TRAINING_PERIODS = 3
 
 
-def customer_segments(
-    spark: SparkSession,
-    location: str,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    segments: int = 4,
-    seed: int = 0,
-) -> DataFrame:
-    """Cluster named customers by how recently, how often and how much they buy.
-
-    Segments are numbered from the least valuable to the most.
-    """
-    shop = Shop(spark, location)
-    customers = materialize(
-        as_doubles(
-            customer_tickets(dated_sales(named_sales(shop.sales())), shop.lines(), "cliente", "dia")
-            .groupBy("cliente")
-            .agg(
-                F.datediff(F.lit(run_time.date()), F.max("dia")).alias("dias"),
-                F.count_distinct("id_venta").alias("compras"),
-                total("ingresos").alias("importe"),
-            )
+def buying_habits(sales: DataFrame, lines: DataFrame, today: date) -> DataFrame:
+    """Per named customer: ``dias`` since the last purchase, ``compras`` and ``importe`` in all."""
+    return as_doubles(
+        customer_tickets(dated_sales(named_sales(sales)), lines, "cliente", "dia")
+        .groupBy("cliente")
+        .agg(
+            F.datediff(F.lit(today), F.max("dia")).alias("dias"),
+            F.count_distinct("id_venta").alias("compras"),
+            total("ingresos").alias("importe"),
         )
     )
+
+
+def cluster_customers(customers: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add a ``segmento`` by k-means over the standardised logarithms of the buying habits."""
     if customers.isEmpty():
         return customers.withColumn("segmento", F.lit(0))
     logs = {f"log_{n}": F.log1p(F.greatest(n, F.lit(0))) for n in ("dias", "compras", "importe")}
@@ -63,6 +55,22 @@ def customer_segments(
     return model.transform(points).select(*customers.columns, segment.cast("int").alias("segmento"))
 
 
+def customer_segments(
+    spark: SparkSession,
+    location: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    segments: int = 4,
+    seed: int = 0,
+) -> DataFrame:
+    """Cluster named customers by how recently, how often and how much they buy.
+
+    Segments are numbered from the least valuable to the most.
+    """
+    shop = Shop(spark, location)
+    customers = materialize(buying_habits(shop.sales(), shop.lines(), run_time.date()))
+    return cluster_customers(customers, segments, seed)
+
+
 def credit_customers_over_time(sales: DataFrame, today: date) -> DataFrame:
     """Recent credit customers as they looked on ``today`` (period 0) and on earlier days.
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.clock import DEFAULT_RUN_TIME
+from tillbook.clock import DEFAULT_RUN_TIME, HOURS_PER_WEEK
 from tillbook.functions import periods
 from tillbook.functions.money import or_zero, share, total
 from tillbook.operators.cleaning import dated_sales
@@ -18,7 +18,6 @@ from tillbook.session import materialize
 from tillbook.sources.shop import Shop
 
 HORIZON_WEEKS = 4
-HOURS_PER_WEEK = 7 * 24
 
 # Candidates for the share of a smoothed level that the latest week makes up.
 DEMAND_SMOOTHING = (0.05, 0.1, 0.2, 0.4)
@@ -46,9 +45,22 @@ def smoothed_level(value: Column, week: Column, smoothing: float, until: int = 0
     return F.greatest(weighted / (1 - F.pow(1 - smoothing, weeks)), F.lit(0.0))
 
 
+def weekly_demand(sales: DataFrame, lines: DataFrame, start: date) -> DataFrame:
+    """``unidades`` per product and ``week`` since ``start``, and as ``demand`` without slips."""
+    week, units, count = F.col("week"), F.col("unidades"), F.col("lines")
+    by_week = dated_sales(sales).withColumn("week", periods.week_number("dia", start))
+    usual = F.median(F.when(week < 0, units / count)).over(Window.partitionBy("id_producto"))
+    return (
+        sold_lines(by_week, lines, "week")
+        .groupBy("id_producto", "week")
+        .agg(total(units).cast("double").alias("unidades"), F.sum("copias").alias("lines"))
+        .withColumn("demand", F.least(units, count * SLIP_FACTOR * F.greatest(usual, F.lit(1))))
+    )
+
+
 def best_smoothing(history: DataFrame) -> float:
     """The smoothing that would have come closest over the last four known weeks."""
-    week, units = F.col("week"), F.col("units")
+    week, units = F.col("week"), F.col("demand")
     held_out = range(-HORIZON_WEEKS, 0)
     sold = [or_zero(F.sum(F.when(week == number, units))) for number in held_out]
 
@@ -70,19 +82,11 @@ def demand_forecast(
 ) -> DataFrame:
     """Each catalogue product's weekly units four weeks ahead, for restocking, and what sold."""
     shop, start = Shop(spark, location), first_forecast_day(start, run_time)
-    week, units, lines = F.col("week"), F.col("unidades"), F.col("lines")
-    sales = dated_sales(shop.sales()).withColumn("week", periods.week_number("dia", start))
-    weekly = (
-        sold_lines(sales.filter(week < HORIZON_WEEKS), shop.lines(), "week")
-        .groupBy("id_producto", "week")
-        .agg(total(units).cast("double").alias("unidades"), F.sum("copias").alias("lines"))
-        .join(shop.products(), "id_producto", "left_semi")
-    )
-    usual = F.median(F.when(week < 0, units / lines)).over(Window.partitionBy("id_producto"))
-    plausible = F.least(units, lines * SLIP_FACTOR * F.greatest(usual, F.lit(1)))
-    weekly = materialize(weekly.withColumn("units", plausible))
-
-    level = smoothed_level(F.col("units"), week, best_smoothing(weekly.filter(week < 0)))
+    sold = weekly_demand(shop.sales(), shop.lines(), start)
+    listed = shop.products().select("id_producto").distinct()
+    weekly = materialize(sold.join(listed, "id_producto"))
+    week, units = F.col("week"), F.col("unidades")
+    level = smoothed_level(F.col("demand"), week, best_smoothing(weekly.filter(week < 0)))
     horizon = [
         F.struct(
             F.lit(start + timedelta(weeks=ahead)).alias("semana"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.clock import DEFAULT_RUN_TIME
+from tillbook.clock import DEFAULT_RUN_TIME, HOURS_PER_WEEK
 from tillbook.functions.money import as_doubles, share, total
 from tillbook.operators.cleaning import dated_sales
 from tillbook.operators.joins import lookup, union_all
@@ -15,7 +15,6 @@ from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
 
 REACH_SKETCHES_TABLE = "alcance_mensual"
-HOURS_PER_WEEK = 7 * 24
 
 TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of each estimate is off by at most one part in this many.

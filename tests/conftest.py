@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import shops
+from tillbook.operators import joins
 from tillbook.session import build_session
 
 
@@ -44,8 +45,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def like_a_cluster(configure):
-    """Plan small data as if it were large: several partitions and no broadcasts."""
+def like_a_cluster(configure, monkeypatch):
+    """Plan small data as if it were large: several partitions, hot keys and no broadcasts."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

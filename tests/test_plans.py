@@ -104,3 +104,10 @@ def test_an_id_repeated_on_both_sides_is_multiplied_and_never_listed(spark):
     lines = lines_with_a_hot_sale(spark, 900_000)
     for paired in (tickets(sales, lines), sold_lines(sales, lines)):
         assert rows(paired.agg(F.sum("ingresos"))) == [(300_000**2,)]
+
+
+def test_a_placeholder_id_does_not_repeat_each_of_its_lines_on_each_day(spark):
+    sales = spark.range(20_000).select(F.lit("0").alias("id_venta"), F.col("id").alias("day"))
+    lines = lines_with_a_hot_sale(spark, 900_000).withColumn("id_producto", F.lit("A"))
+    sold = sold_lines(sales, lines, "day")
+    assert rows(sold.agg(F.count("*"), F.sum("copias"))) == [(20_000, 20_000 * 300_000)]

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 TILE_ROWS = 256
 
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 100
+_SAMPLED_ROWS_OF_A_HOT_KEY = 50
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -28,6 +32,17 @@ def unmatched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lookup(rows, parents.select(key).distinct(), key, "left_anti")
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The commonest keys that are on about ``HOT_KEY_ROWS`` rows or more, judged by a sample.
+
+    Use this only to choose a route for rows, where both routes give the same result.
+    """
+    sample = rows.select(key).sample(min(_SAMPLED_ROWS_OF_A_HOT_KEY / HOT_KEY_ROWS, 1.0), seed=0)
+    counts = sample.groupBy(key).agg(F.count(key).alias("rows"))
+    hot = counts.filter(F.col("rows") >= min(_SAMPLED_ROWS_OF_A_HOT_KEY, HOT_KEY_ROWS))
+    return [row[key] for row in hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)]
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """A many-to-many inner join in which no task gets all matches of a large group.
 

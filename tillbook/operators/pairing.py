@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import UNITS, times, total
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import hot_keys, lookup, spread, union_all
 
 SALE_AMOUNTS = ("ingresos", "ganancia_bruta")
 
+_PRICED_PRODUCT = ("id_producto", "precio_compra_aplicado", "precio_venta_aplicado")
+
 
 def line_amounts(lines: DataFrame, quantity: str = "cantidad") -> DataFrame:
     """Add exact ``ingresos``, ``costo`` and ``ganancia_bruta`` at each line's frozen prices."""
@@ -64,14 +66,34 @@ def weigh_by_copies(rows: DataFrame) -> DataFrame:
 
 
 def sold_lines(sales: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
-    """Each line that has a sale, once per value of its sales' ``by`` columns.
+    """What was sold of each product at which prices, for each value of the sales' ``by`` columns.
+
+    A row stands for ``copias`` combinations of a sale and a line, which its ``unidades``,
+    ``ingresos``, ``costo`` and ``ganancia_bruta`` all count. ``by`` are calendar periods.
 
-    ``unidades``, ``ingresos``, ``costo`` and ``ganancia_bruta`` already count all ``copias``.
+    An id that many sales and many lines share, such as a placeholder, repeats all those lines in
+    every period. Its lines are therefore added up first and dealt out to all tasks.
     """
+    headers, columns = sale_copies(sales, *by), [*by, *_PRICED_PRODUCT, "unidades", "copias"]
     copies, quantity = F.col("copias"), F.col("cantidad")
     units = F.when(copies == 1, quantity.cast(UNITS)).otherwise((quantity * copies).cast(UNITS))
-    joined = lookup(lines, sale_copies(sales, *by), "id_venta", "inner")
-    return line_amounts(joined.withColumn("unidades", units), "unidades")
+    hot = hot_keys(lines, "id_venta") if by else []
+    is_hot = F.col("id_venta").isin(hot) if hot else F.lit(False)
+
+    ordinary = lookup(lines.filter(~is_hot), headers, "id_venta", "inner")
+    sold = ordinary.withColumn("unidades", units).select(columns)
+    if hot:
+        added_up = (
+            lines.filter(is_hot)
+            .groupBy("id_venta", *_PRICED_PRODUCT)
+            .agg(F.sum(quantity).cast(UNITS).alias("cantidad"), F.count("*").alias("lines"))
+            .transform(spread, *_PRICED_PRODUCT)
+        )
+        # The broadcast has at most MAX_HOT_KEYS rows for each period of the calendar.
+        shared = added_up.join(F.broadcast(headers.filter(is_hot)), "id_venta")
+        counted = shared.withColumns({"unidades": units, "copias": copies * F.col("lines")})
+        sold = sold.unionByName(counted.select(columns))
+    return line_amounts(sold, "unidades")
 
 
 def product_lines(lines: DataFrame) -> DataFrame:

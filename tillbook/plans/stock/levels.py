@@ -103,11 +103,11 @@ def probable_stockouts(spark: SparkSession, location: str, chance: float = 0.05)
     given ``chance`` of ever pausing so long. The units lost are its daily mean over those days.
     """
     shop = Shop(spark, location)
+    lines = product_lines(shop.lines()).filter(F.col("cantidad") > 0)
     # Even the best seller has one row per day in these windows.
     product = Window.partitionBy("id_producto")
     days = (
-        sold_lines(dated_sales(shop.sales()), product_lines(shop.lines()), "dia")
-        .filter(F.col("cantidad") > 0)
+        sold_lines(dated_sales(shop.sales()), lines, "dia")
         .groupBy("id_producto", "dia")
         .agg(total_units("unidades").alias("units"))
         .select(

@@ -48,6 +48,7 @@ def configure(spark):
 def like_a_cluster(configure, monkeypatch):
     """Plan small data as if it were large: several partitions, hot keys and no broadcasts."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

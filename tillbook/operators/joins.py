@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 TILE_ROWS = 256
 
 HOT_KEY_ROWS = 10_000
+HOT_KEY_SAMPLE = 0.005
 MAX_HOT_KEYS = 100
-_SAMPLED_ROWS_OF_A_HOT_KEY = 50
 
 
 def lookup(
@@ -37,9 +37,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     Use this only to choose a route for rows, where both routes give the same result.
     """
-    sample = rows.select(key).sample(min(_SAMPLED_ROWS_OF_A_HOT_KEY / HOT_KEY_ROWS, 1.0), seed=0)
-    counts = sample.groupBy(key).agg(F.count(key).alias("rows"))
-    hot = counts.filter(F.col("rows") >= min(_SAMPLED_ROWS_OF_A_HOT_KEY, HOT_KEY_ROWS))
+    sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy(key).agg((F.count(key) / HOT_KEY_SAMPLE).alias("rows"))
+    hot = counts.filter(F.col("rows") >= HOT_KEY_ROWS)
     return [row[key] for row in hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)]
 
 
@@ -61,8 +61,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str
             .transform(spread, *tile)
         )
 
-    joined = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), tile)
-    return joined.drop("_row", "_column")
+    down, across = placed(left, "_row", "_column"), placed(right, "_column", "_row")
+    return join_exploded(down, across, tile).drop("_row", "_column")
+
+
+def join_exploded(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join that never broadcasts, as Spark sizes exploded rows by what they came from."""
+    return left.join(right.hint("merge"), keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

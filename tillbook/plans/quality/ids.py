@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.names import without_leading_zeros
-from tillbook.operators.joins import lookup, union_all, unmatched
+from tillbook.operators.joins import join_exploded, lookup, union_all, unmatched
 from tillbook.operators.pairing import product_lines
 from tillbook.operators.running import running
 from tillbook.operators.slips import SLIP_KEY, slip_keys
@@ -88,9 +88,10 @@ def barcode_repair(spark: SparkSession, location: str) -> DataFrame:
 
     bare = without_leading_zeros("id_producto").alias("bare")
     by_zeros = catalog.groupBy(bare).agg(verdict("ceros"))
+    typed = slip_keys(unknown, "codigo", keep="codigo")
+    listed = slip_keys(catalog, "id_producto", keep="id_producto")
     by_slip = (
-        slip_keys(unknown, "codigo", keep="codigo")
-        .join(slip_keys(catalog, "id_producto", keep="id_producto"), SLIP_KEY)
+        join_exploded(typed, listed, SLIP_KEY)
         .select("codigo", "id_producto")
         .distinct()
         .groupBy("codigo")

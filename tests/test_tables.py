@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,10 @@ def test_scratch_tables_lie_in_the_shared_folder_and_can_be_short_lived(spark):
         assert brief.exists()
     assert lasting.parent == Path(session.shared_folder(spark).removeprefix("file:"))
     assert lasting.exists() and not brief.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_folder(cluster)

@@ -68,6 +68,7 @@ def test_name_groups(spark, shop):
 
 
 def test_short_names_must_be_equal_and_long_notes_are_compared_whole(spark, tmp_path):
+    # The names and the note are made up for this test.
     note = "paga el sábado, " * 400
     names = ["Ana Paz", "Ana Pax", "ANA\tPÁZ", "Ana Paza", note + "a", note + "b", note + "cd"]
     sales = [(str(number), None, "fiado", name, JULY) for number, name in enumerate(names)]

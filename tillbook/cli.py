@@ -150,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job named in ``argv``, and print or save its result."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     job, zone, save, show = (arguments.pop(key) for key in ("job", "time_zone", "save", "show"))

@@ -64,6 +64,7 @@ class MonthClose:
         self.label = f"close-{self.month}"
 
     def run(self) -> None:
+        """Do all steps that are still to be done."""
         for step in self.steps():
             log.info("%s: %s done", self.label, step)
 

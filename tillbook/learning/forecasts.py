@@ -27,6 +27,7 @@ SLIP_FACTOR = 3
 
 
 def first_forecast_day(start: date | None, run_time: datetime) -> date:
+    """``start``, which must be a Monday, or else the latest Monday whose four weeks are over."""
     start = start or run_time.date() - timedelta(run_time.weekday(), weeks=HORIZON_WEEKS)
     if start.weekday():
         raise ValueError(f"a forecast starts on a Monday, not on {start:%A %Y-%m-%d}")

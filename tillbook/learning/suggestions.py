@@ -56,15 +56,16 @@ def vote_by_words(items: DataFrame, key: str, text: str, label: str) -> DataFram
     )
 
     def without_own(leader: str) -> Column:
+        """A leader's count among the other items, negated so that the least struct wins."""
         own = F.col(f"{leader}.label").eqNullSafe(F.col(label)).cast("int")
-        return F.struct(or_zero(own - F.col(f"{leader}.count")).alias("deficit"), f"{leader}.label")
+        return F.struct(or_zero(own - F.col(f"{leader}.count")).alias("negated"), f"{leader}.label")
 
     leader = F.least(without_own("first"), without_own("second"))
     others = F.col("seen") - F.isnotnull(label).cast("int")
-    vote = F.pow(-leader["deficit"] / (others + 1), VOTE_SHARPNESS).cast("decimal(18,17)")
+    vote = F.pow(-leader["negated"] / (others + 1), VOTE_SHARPNESS).cast("decimal(18,17)")
     votes = (
         lookup(uses, leaders, "word")
-        .groupBy(key, label, F.when(leader["deficit"] < 0, leader["label"]).alias("suggested"))
+        .groupBy(key, label, F.when(leader["negated"] < 0, leader["label"]).alias("suggested"))
         .agg(F.sum(vote).cast("double").alias("votes"))
     )
     best = F.min(F.when(F.isnotnull("suggested"), F.struct(-F.col("votes"), "suggested")))

@@ -14,6 +14,7 @@ def product_categories(products: DataFrame) -> DataFrame:
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``id_categoria`` of each row's product, null for an unlisted one."""
     return lookup(rows, product_categories(products), "id_producto")
 
 

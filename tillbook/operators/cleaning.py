@@ -128,6 +128,7 @@ def paid_sales(sales: DataFrame) -> DataFrame:
 
 
 def credit_sales(sales: DataFrame) -> DataFrame:
+    """Sales made on credit, however the method was capitalised."""
     return sales.filter("fiado")
 
 

@@ -43,6 +43,7 @@ def add_up(period: str, *sides: DataFrame) -> DataFrame:
 
 
 def monthly_totals(sales: DataFrame, lines: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Exact ``ingresos``, ``ganancia_bruta`` and ``gastos`` of each month."""
     return add_up("mes", income_by("mes", sales, lines), expenses_by("mes", expenses))
 
 
@@ -71,10 +72,12 @@ def finance_model(sales: DataFrame, lines: DataFrame, expenses: DataFrame) -> Da
 
 
 def shop_finance(shop: Shop) -> DataFrame:
+    """The finance model over a shop's sheets."""
     return finance_model(shop.sales(), shop.lines(), shop.expenses())
 
 
 def newest_month_first(rows: DataFrame) -> DataFrame:
+    """The dashboard's order, with undated expenses last."""
     return rows.orderBy(F.desc_nulls_last("mes"))
 
 

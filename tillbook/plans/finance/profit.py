@@ -141,19 +141,7 @@ def profit_bridge(
     or lost is assortment, so the four add up to the change. Credit counts.
     """
     shop = Shop(spark, location, run_time)
-    # Each product's month is read twice: as itself, and as the month before the next one.
-    is_current = F.col("months_later") == 0
-    compared = (
-        _product_months(shop.sales(), shop.lines())
-        .withColumn("months_later", F.explode(F.lit([0, 1])))
-        .groupBy((periods.parse_month("mes") + F.col("months_later")).alias("month"), "id_producto")
-        .agg(
-            *(total(m, is_current).alias(f"{m}_1") for m in _MEASURES),
-            *(total(m, ~is_current).alias(f"{m}_0") for m in _MEASURES),
-            F.bool_or(is_current).alias("sold_1"),
-            F.bool_or(~is_current).alias("sold_0"),
-        )
-    )
+    compared = _beside_month_before(_product_months(shop.sales(), shop.lines()))
     units_0, revenue_0, cost_0 = (F.col(f"{measure}_0") for measure in _MEASURES)
     units_1, revenue_1, cost_1 = (F.col(f"{measure}_1") for measure in _MEASURES)
     comparable = (units_0 > 0) & (units_1 > 0)
@@ -180,3 +168,21 @@ def profit_bridge(
 def _product_months(sales: DataFrame, lines: DataFrame) -> DataFrame:
     sums = [total(name).alias(name) for name in _MEASURES]
     return sold_lines(sales, lines, "mes").groupBy("mes", "id_producto").agg(*sums)
+
+
+def _beside_month_before(product_months: DataFrame) -> DataFrame:
+    """Each product's measures in a ``month`` (suffix 1) and in the one before (suffix 0).
+
+    Counting each row for its own month and the next does the work of a full self-join in one pass.
+    """
+    is_current = F.col("months_later") == 0
+    return (
+        product_months.withColumn("months_later", F.explode(F.lit([0, 1])))
+        .groupBy((periods.parse_month("mes") + F.col("months_later")).alias("month"), "id_producto")
+        .agg(
+            *(total(measure, is_current).alias(f"{measure}_1") for measure in _MEASURES),
+            *(total(measure, ~is_current).alias(f"{measure}_0") for measure in _MEASURES),
+            F.bool_or(is_current).alias("sold_1"),
+            F.bool_or(~is_current).alias("sold_0"),
+        )
+    )

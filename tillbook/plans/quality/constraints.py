@@ -28,10 +28,12 @@ class Rule:
 
 
 def required(*columns: str) -> list[Rule]:
+    """No cell may be blank."""
     return [Rule(column, "nulo", lambda text, _: text.isNull()) for column in columns]
 
 
 def readable(*columns: str) -> list[Rule]:
+    """A cell that is not blank must have the form of its type."""
     return [Rule(c, "tipo", lambda text, value: text.isNotNull() & value.isNull()) for c in columns]
 
 
@@ -44,6 +46,8 @@ def max_length(column: str, length: int) -> Rule:
 
 
 def one_of(column: str, *values: str, in_any_case: Sequence[str] = ()) -> Rule:
+    """A cell must be exactly one of ``values``, or one of the lower-case ``in_any_case``."""
+
     def broken(text: Column, _: Column) -> Column:
         return ~text.isin(*values) & ~F.lower(text).isin(*in_any_case)
 

@@ -60,6 +60,7 @@ def cube_totals(sales: DataFrame, lines: DataFrame, products: DataFrame) -> Data
 
 
 def shop_cube(shop: Shop) -> DataFrame:
+    """The cube over a shop's sheets."""
     return cube_totals(shop.sales(), shop.lines(), shop.products())
 
 

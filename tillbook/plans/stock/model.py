@@ -95,6 +95,7 @@ def stock_levels(products: DataFrame, snapshots: DataFrame, lines: DataFrame) ->
 
 
 def shop_stock(shop: Shop) -> DataFrame:
+    """The stock levels of a shop's catalogue, on which the stock reports build."""
     return stock_levels(shop.products(), shop.parsed(SNAPSHOTS), shop.current_lines())
 
 
@@ -114,6 +115,7 @@ def inventory_model(levels: DataFrame) -> DataFrame:
 
 
 def shop_inventory(shop: Shop) -> DataFrame:
+    """The inventory model over a shop's sheets."""
     return inventory_model(shop_stock(shop))
 
 

@@ -29,6 +29,7 @@ class KeyedTable:
         return label in self.table.labels()
 
     def read(self) -> DataFrame:
+        """The newest row of each key that has not been deleted."""
         return self._current(self.table.read(self._schema))
 
     def matching(self, wanted: DataFrame) -> DataFrame:

@@ -111,6 +111,7 @@ class Shop:
         return cleaning.parse_sheet(self.raw(sheet), sheet)
 
     def parsed_tiers(self, sheet: Sheet) -> DataFrame:
+        """Like :meth:`parsed`, for the sales or lines of both tiers."""
         return cleaning.parse_sheet(self.raw_tiers(sheet), sheet)
 
     def sales(self) -> DataFrame:
@@ -126,9 +127,11 @@ class Shop:
         return cleaning.prepare_lines(self.raw(LINES))
 
     def archived_lines(self) -> DataFrame:
+        """The cleaned lines that past closes have deducted from stock."""
         return cleaning.prepare_lines(self.raw(ARCHIVES[LINES]))
 
     def expenses(self) -> DataFrame:
+        """All cleaned expenses, with or without an id."""
         return cleaning.prepare_expenses(self.raw(EXPENSES))
 
     def products(self) -> DataFrame:

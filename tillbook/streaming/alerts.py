@@ -15,6 +15,7 @@ from tillbook.streaming.feed import FILES_PER_BATCH, Feed
 
 ALERTS_TABLE = "lineas_sin_venta"
 
+# Times are compared as microseconds here, as Parquet can skip rows by a filter on those.
 _HOUR = 3_600_000_000
 _LINE_MOMENT = ["id_venta", "recibido"]
 

@@ -32,6 +32,7 @@ class Feed:
     interval: str | None = None
 
     def raw(self, sheet: Sheet) -> DataFrame:
+        """A sheet's landed rows, read with its declared schema."""
         return self._read(sheet, sheet.name)
 
     def raw_tiers(self, sheet: Sheet) -> DataFrame:

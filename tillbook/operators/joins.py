@@ -24,7 +24,7 @@ def lookup(
     many partitions as it has moves no rows, but makes the planner forget that.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(summary.coalesce(_shuffle_partitions(summary)), keys, how)
+    return rows.join(summary.coalesce(shuffle_partitions(summary)), keys, how)
 
 
 def unmatched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -75,7 +75,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Naming the number of partitions keeps adaptive execution from merging them for being small.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -83,5 +83,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

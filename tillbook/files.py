@@ -13,6 +13,11 @@ class Folder:
         self._path = self._hadoop("Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same folder on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

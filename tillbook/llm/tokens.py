@@ -35,13 +35,16 @@ class TextEncoder:
     """Encodes texts without special tokens and appends ``end_id``; a null text is empty.
 
     Only the machine that makes the encoder reads the file. Ids are serialised as little-endian
-    unsigned 32-bit integers, which Spark moves and slices far faster than arrays.
+    unsigned 32-bit integers, which Spark moves and slices far faster than arrays; ``id_bytes``
+    tells whether two bytes would hold them all.
     """
 
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text("utf-8")
         self._can_cut = _word_boundaries(json.loads(self._definition))
         self._end_id = end_id
+        largest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
+        self.id_bytes = 2 if largest < 1 << 16 else 4
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the serialised ``ids`` of each row's whole ``text``, in the same order."""

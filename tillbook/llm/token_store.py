@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import chain
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -123,7 +124,8 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                     entries = shard.index[first:end]
                     doc_ids = pa.array(entries["doc_id"].copy(), mask=~entries["has_id"])
                     ids = serialised_ids(shard.read(entries), offsets_of(entries["tokens"]))
-                    yield pa.record_batch({"doc_id": doc_ids, "start": starts[first:end], "ids": ids})
+                    columns = {"doc_id": doc_ids, "start": starts[first:end], "ids": ids}
+                    yield pa.record_batch(columns)
 
     shards = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     return spread(shards, "file").mapInArrow(read_shards, "doc_id long, start long, ids binary")
@@ -162,7 +164,9 @@ def _narrowed(ids: bytes, encoder: TextEncoder) -> bytes:
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    """PyArrow's view of a path as Hadoop writes it, which escapes nothing."""
+    uri = folder if folder.startswith("/") else quote(folder, safe="/:@")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _write_shard(

@@ -22,7 +22,7 @@ RANDOM = "random"
 ALPHABET = string.ascii_letters + string.digits + "_-+/"
 
 # The kinds of character that the models generalise over. The last one is the start of a token.
-_CLASSES = ("abcdef", string.ascii_lowercase[6:], string.ascii_uppercase, string.digits, "_-/", "+", " ")
+_CLASSES = (ALPHABET[:6], ALPHABET[6:26], string.ascii_uppercase, string.digits, "_-/", "+", " ")
 _SYMBOLS = ALPHABET + " "
 _SYMBOL_OF = np.array([_SYMBOLS.find(chr(byte)) % len(_SYMBOLS) for byte in range(256)])
 _CLASS_OF = np.array([next(n for n, kind in enumerate(_CLASSES) if c in kind) for c in _SYMBOLS])
@@ -36,10 +36,9 @@ class Rule(NamedTuple):
     min_length: int
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 RULES = {
-    "assign": Rule(
-        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
-    ),
+    "assign": Rule(_ASSIGNMENT, 2, 6),
     "access": Rule(r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": Rule(r"[0-9a-f]{24,}", 0, 24),
 }
@@ -53,6 +52,7 @@ class SecretModel(NamedTuple):
     log_ratio: np.ndarray
     min_bits: float = 12.0
     min_bits_per_char: float = 0.5
+    min_distinct_chars: int = 7
 
     def bits(self, tokens: list[str]) -> np.ndarray:
         """Each token's log-likelihood ratio; above 0, a random string is the likelier source."""
@@ -63,9 +63,10 @@ class SecretModel(NamedTuple):
         return np.diff(total[offsets])
 
     def is_random(self, tokens: list[str]) -> np.ndarray:
-        """Whether each token's ratio reaches both thresholds."""
-        lengths = np.array([len(token) for token in tokens])
-        return self.bits(tokens) >= np.maximum(self.min_bits, self.min_bits_per_char * lengths)
+        """Whether each token reaches the thresholds; a rule of dashes is unusual but not random."""
+        needed = [max(self.min_bits, self.min_bits_per_char * len(token)) for token in tokens]
+        varied = np.array([len(set(token)) for token in tokens]) >= self.min_distinct_chars
+        return varied & (self.bits(tokens) >= needed)
 
 
 def labelled_samples(

@@ -9,11 +9,12 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.corpus import dealt, group_count, read_table, unused_name
+from tillbook.llm.corpus import dealt, group_count, read_table
 from tillbook.llm.tokens import BYTE_BPE, ID_TYPE, TextEncoder, tokenizer_file
 from tillbook.operators.joins import spread
 from tillbook.session import materialize
@@ -65,29 +66,31 @@ def place_pieces(
     so a few of the highest are unused. Input columns with the three new names are replaced.
 
     A sequence is opened when none has room, which pads least. With ``open_all``, as many as a pool
-    needs at least are open from the start: costs come out more even, for a percent or two of padding.
+    needs at least are open from the start, which evens out costs for a percent or two of padding.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset", "cost"))
     count = pieces.count()
     pools = group_count(count, pool_pieces)
-    pool = unused_name(pieces, "pool")
 
-    def place(key: tuple, rows: pa.Table) -> pa.Table:
+    def place(key: tuple, pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        rows = rows.drop_columns(pool).sort_by(order)
-        lengths = rows["length"].to_numpy()
+        members = pool["piece"].combine_chunks()
+        members = members.take(pc.sort_indices(pa.Table.from_struct_array(members), order))
+        lengths = members.field("length").to_numpy()
         costs = lengths + quadratic_cost * lengths.astype(float) ** 2
         sequences, offsets = _balance(lengths.tolist(), costs.tolist(), capacity, open_all)
-        return (
-            rows.append_column("sequence_id", pa.array(sequences * pools + key[0].as_py()))
-            .append_column("offset", pa.array(offsets))
-            .append_column("cost", pa.array(costs))
-        )
+        numbers = sequences * pools + key[0].as_py()
+        return pa.table([members, numbers, offsets, costs], names=placed.names)
 
-    placed = StructType(pieces.schema.fields[:])
+    placed = StructType().add("piece", pieces.schema)
     placed.add("sequence_id", "long").add("offset", "long").add("cost", "double")
-    pooled = pieces.withColumn(pool, dealt(count, pool_pieces, "doc_id", "start", "length"))
-    return spread(pooled, pool).groupBy(pool).applyInArrow(place, placed)
+    number = dealt(count, pool_pieces, "doc_id", "start", "length")
+    return (
+        spread(pieces.select(number.alias("pool"), F.struct("*").alias("piece")), "pool")
+        .groupBy("pool")
+        .applyInArrow(place, placed)
+        .select("piece.*", "sequence_id", "offset", "cost")
+    )
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

@@ -50,8 +50,9 @@ _NUMBERED = re.compile(r"(?<![a-z\d])(?=[a-f]*\d)[a-f\d]{6,}|\d+")
 
 _PATH_STEPS = 12
 _NESTED_SHARE = 0.5
-_FURNITURE_SHARE = 0.001
+_FURNITURE_SHARE = 0.1
 _HEADLINE_BONUS = 2.5
+_MENU_PROSE = 80
 
 
 @dataclass(slots=True, eq=False)
@@ -71,13 +72,18 @@ class Element:
     link_chars: int = 0
     links: int = 0
     prose: float = 0.0
-    score: float = 0.0
 
     @property
     def path(self) -> str:
         """Tags and classes from the page down to here, with all numbers made alike."""
         return ">".join(self.steps)
 
+    @property
+    def is_menu(self) -> bool:
+        """Whether it is a list or box of several links with hardly any other text."""
+        mostly_links = self.links > 1 and self.link_chars > 0.7 * self.chars
+        return mostly_links and self.tag in ("ul", "ol", "div") and self.prose < _MENU_PROSE
+
 
 class _Open(NamedTuple):
     tag: str
@@ -112,12 +118,13 @@ class Page:
         self._close_from(1)
         self._end_block()
         root.end_block = len(self._blocks)
-        self.containers = self._scored_containers()
+        self._add_up()
+        self.containers = self._ranked_containers()
 
     def text_at(self, path: str) -> str:
         """The article text of the containers with this path; empty if the page has none.
 
-        A ``div`` or cell without a class says too little about its siblings, so only the best counts.
+        Of ``div``s or cells without a class, which need not be alike, only the best counts.
         """
         found = [container for container in self.containers if container.path == path]
         if found and found[0].steps[-1] in ("div", "td"):
@@ -125,14 +132,15 @@ class Page:
         return self.text_of(found)
 
     def text_of(self, containers: list[Element]) -> str:
-        """Their blocks in page order, without the furniture inside them; a header gives headings."""
+        """Their blocks in page order, without furniture; of a header, only the headings."""
         whole, headers = set(containers), set()
         for element in self._elements:
+            parent = element.parent
             if element.is_furniture:
                 continue
-            if element.parent in whole and not element.is_header:
+            if parent in whole and not element.is_header:
                 whole.add(element)
-            elif element.parent in headers or (element.parent in whole and element.parent.tag != "body"):
+            elif parent in headers or (parent in whole and parent.tag != "body"):
                 (whole if element.tag in _HEADINGS else headers).add(element)
         return " ".join(text for text, owner in self._blocks if owner in whole)
 
@@ -154,8 +162,9 @@ class Page:
             in_link = True
             element.links += 1
         advert = not is_block and tag != "html" and not words.isdisjoint(_ADVERT_WORDS)
+        muted = muted or hidden or advert or tag in _CONTROLS
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Open(tag, element, in_link, muted or hidden or advert or tag in _CONTROLS))
+        self._open.append(_Open(tag, element, in_link, muted))
 
     def _new_element(self, tag: str, parent: Element, names: tuple, words: frozenset) -> Element:
         if tag == "body":
@@ -172,11 +181,12 @@ class Page:
         return element
 
     def _end_tag(self, tag: str) -> None:
-        depths = self._depths.get(tag)
-        if depths and (tag in _BLOCKS or tag in _CONTROLS or tag == "a"):
-            self._close_from(depths[-1])
-        elif depths and (self._open[depths[-1]].element is self._open[-1].element or self._open[depths[-1]].muted):
-            self._close_from(depths[-1])
+        if depths := self._depths.get(tag):
+            opened = self._open[depths[-1]]
+            # A stray end of bold text, say, must not end the blocks that have begun since.
+            is_formatting = not (tag in _BLOCKS or tag == "a" or opened.muted)
+            if not is_formatting or opened.element is self._open[-1].element:
+                self._close_from(depths[-1])
         elif tag == "p":
             self._end_block()
 
@@ -213,33 +223,39 @@ class Page:
         elif is_title or holder.parent.tag == "article":
             holder.parent.has_headline = True
 
-    def _scored_containers(self) -> list[Element]:
-        """Score by text outside links: in full if it is the container's own, halved per level."""
-        own_prose = [max(element.chars - element.link_chars, 0) for element in self._elements]
-        for element, prose in zip(reversed(self._elements), reversed(own_prose)):
-            element.prose += prose
-            is_menu = element.links > 1 and element.link_chars > 0.7 * element.chars
-            element.is_furniture |= is_menu and element.tag in ("ul", "ol", "div") and element.prose < 80
+    def _add_up(self) -> None:
+        """Give each element its text outside links: in full if its own, halved per container."""
+        for element in self._elements:
+            element.prose = max(element.chars - element.link_chars, 0)
+        for element in reversed(self._elements):
+            element.is_furniture |= element.is_menu
             if (parent := element.parent) and not (element.is_furniture or element.is_header):
                 parent.prose += element.prose * (_NESTED_SHARE if element.tag in _CONTAINERS else 1)
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.links += element.links
-        share: dict[Element | None, float] = {None: 1.0}
+
+    def _ranked_containers(self) -> list[Element]:
+        """Inside furniture, such as a form around the whole page, it takes a sign of an article."""
+        scores, in_furniture = {}, set()
         for element in self._elements:
-            share[element] = share[element.parent]
-            if element.is_furniture or element.is_header:
-                share[element] *= _FURNITURE_SHARE
-            bonus = _HEADLINE_BONUS if element.has_headline and element.tag != "body" else 1
-            # Some sites wrap everything in a form, say; only a sign of an article outweighs that.
-            if element.tag in _CONTAINERS and (share[element] == 1 or bonus > 1 or element.tag in ("article", "main")):
-                element.score = element.prose * element.weight * bonus * share[element]
-        scored = (element for element in self._elements if element.score > 0)
-        return sorted(scored, key=lambda element: -element.score)
+            is_lead = element.has_headline and element.tag != "body"
+            if element.is_furniture or element.is_header or element.parent in in_furniture:
+                if element.tag != "main" and not (is_lead and element.tag == "article"):
+                    in_furniture.add(element)
+            if element.tag in _CONTAINERS and element.prose:
+                score = element.prose * element.weight * (_HEADLINE_BONUS if is_lead else 1)
+                if element not in in_furniture:
+                    scores[element] = score
+                elif is_lead:
+                    scores[element] = score * _FURNITURE_SHARE
+                elif element.tag == "article":
+                    scores[element] = score * _FURNITURE_SHARE**3
+        return sorted(scores, key=scores.get, reverse=True)
 
 
 def _describe(source: str) -> tuple[tuple[str, ...], frozenset[str], bool]:
-    """From a tag's attributes: its generalised names, the words in them, and whether it is hidden."""
+    """From a tag's attributes: its generalised names, their words, and whether it is hidden."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     classes = [name for name in given.get("class", "").split() if not _INCIDENTAL.search(name)]
     ids = given.get("id", "").split()

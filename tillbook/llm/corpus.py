@@ -49,3 +49,10 @@ def group_count(count: int, group_size: int) -> int:
 def draw(*keys: Column | str) -> Column:
     """A repeatable random number from 0 up to 1 for each value of the keys."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+
+
+def sample_documents(docs: DataFrame, count: int) -> DataFrame:
+    """``doc_id`` and ``text`` of a repeatable random sample of up to ``count`` documents."""
+    share = 2 * count / max(docs.count(), 1)
+    drawn = docs.select("doc_id", "text").filter(draw("doc_id") < share)
+    return drawn.orderBy(draw("doc_id"), "text").limit(count)

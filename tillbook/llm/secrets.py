@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import offsets_of, slices, utf8_bytes
-from tillbook.llm.corpus import draw, read_table, with_text
+from tillbook.llm.batches import slices, utf8_bytes
+from tillbook.llm.corpus import read_table, sample_documents, with_text
 
 RANDOM = "random"
 ALPHABET = string.ascii_letters + string.digits + "_-+/"
@@ -78,13 +78,7 @@ def labelled_samples(
     also joined in the usual styles of identifiers, and numbers and dates. Secret ones are
     ``random_strings`` digests, each in hex, base 36 and both forms of base 64.
     """
-    share = 2 * sample_docs / max(docs.count(), 1)
-    sample = (
-        docs.select("text", draw("doc_id").alias("draw"))
-        .filter(F.col("draw") < share)
-        .orderBy("draw", "text")
-        .limit(sample_docs)
-    )
+    sample = sample_documents(docs, sample_docs)
     words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/])[A-Za-z][a-z]{0,39}(?![\w+/])"), 0)
     words = F.slice(words, 1, words_per_doc)
     neighbours = F.arrays_zip(words.alias("a"), F.slice(words, 2, words_per_doc).alias("b"))

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from tillbook.files import Folder
 from tillbook.llm.batches import SLICE_BYTES, offsets_of, runs
-from tillbook.llm.corpus import draw, read_table, whole_text
+from tillbook.llm.compression import dictionary_sample, trained_dictionary
+from tillbook.llm.corpus import read_table, whole_text
 from tillbook.llm.tokens import BYTE_BPE, ID_TYPE, TextEncoder, serialised_ids, tokenizer_file
 from tillbook.operators.joins import spread
 from tillbook.operators.running import running
@@ -46,46 +47,31 @@ INDEX_ENTRY = np.dtype(
 _MANIFEST = "task int, part int, file string, first_id long, last_id long, docs long, tokens long"
 
 
-def train_dictionary(
-    docs: DataFrame,
-    encoder: TextEncoder,
-    size: int = 112_640,
-    sample_docs: int = 2000,
-    sample_chars: int = 2000,
-) -> bytes:
-    """A dictionary of up to ``size`` bytes for the serialised ids of ``docs``.
-
-    It learns from up to ``sample_chars`` characters of up to ``sample_docs`` documents, which
-    affects only how small the store gets. A sample too small to train on is itself the dictionary.
-    """
-    share = 2 * sample_docs / max(docs.count(), 1)
-    sample = (
-        docs.select("doc_id", F.left("text", F.lit(sample_chars)).alias("text"))
-        .filter(draw("doc_id") < share)
-        .orderBy(draw("doc_id"), "text")
-        .limit(sample_docs)
-    )
-    encoded = encoder.encode(sample).toArrow()["ids"].to_pylist()
-    arrays = [_narrowed(ids, encoder) for ids in encoded]
-    try:
-        return zstandard.train_dictionary(size, arrays, k=200, d=6).as_bytes()
-    except zstandard.ZstdError:
-        return (MAGIC + b"".join(arrays))[:size]
+def train_dictionary(docs: DataFrame, encoder: TextEncoder, **bounds: int) -> bytes:
+    """A dictionary for serialised ids, from a :func:`dictionary_sample` with these ``bounds``."""
+    encoded = encoder.encode(dictionary_sample(docs, **bounds)).toArrow()["ids"].to_pylist()
+    return trained_dictionary([_narrowed(ids, encoder) for ids in encoded])
 
 
 def write_token_store(
-    docs: DataFrame, folder: str, encoder: TextEncoder, level: int = 3, shard_bytes: int = 256 << 20
+    docs: DataFrame,
+    folder: str,
+    encoder: TextEncoder,
+    dictionary: bytes | None = None,
+    level: int = 3,
+    shard_bytes: int = 256 << 20,
 ) -> None:
     """Encode every row of ``docs`` into a new store, in ascending order of ``doc_id``.
 
     Null ids come first and equal ids are ordered by text; a null text is stored as an empty one.
-    ``folder`` must not hold a store yet, and PyArrow must reach it from every executor.
+    ``folder`` must not hold a store yet, and PyArrow must reach it from every executor. Unless given,
+    the dictionary is trained on these documents.
     """
     spark = docs.sparkSession
     folder = Folder(spark, folder).uri
     if Folder(spark, f"{folder}/manifest").exists():
         raise FileExistsError(f"{folder} already holds a token store")
-    dictionary = train_dictionary(docs, encoder)
+    dictionary = dictionary or train_dictionary(docs, encoder)
     files, path = _file_system(folder)
     files.create_dir(path)
     digest = hashlib.sha256(dictionary).digest()

@@ -1,4 +1,6 @@
 import os
+from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from tests import shops
 from tillbook.operators import joins
 from tillbook.session import build_session
+from tillbook.sources.tables import Table
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +52,8 @@ def like_a_cluster(configure, monkeypatch):
     """Plan small data as if it were large: several partitions, hot keys and no broadcasts."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "HEAVY_KEY_PAIRS", 100)
+    monkeypatch.setattr(joins, "HEAVY_KEY_SAMPLE", 1.0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -57,19 +62,51 @@ def like_a_cluster(configure, monkeypatch):
     )
 
 
+@pytest.fixture
+def despite_crashes(monkeypatch):
+    """Rerun a job until it ends, cutting the power before and after each table's commit."""
+    commit = Table.commit
+
+    def run(job):
+        attempts = Counter()
+
+        def unreliable(table, *arguments):
+            attempts[table.name] += 1
+            if attempts[table.name] > 1:
+                commit(table, *arguments)
+            if attempts[table.name] <= 2:
+                raise OSError("power cut")
+
+        with monkeypatch.context() as patched:
+            patched.setattr(Table, "commit", unreliable)
+            for _ in range(50):
+                with suppress(OSError):
+                    return job()
+        pytest.fail("the job never came to an end")
+
+    return run
+
+
+@pytest.fixture(scope="session")
+def sample_data():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_shop(sample_data):
+    return str(sample_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_shop(sample_data):
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_shop(sample_data):
+    return str(sample_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")

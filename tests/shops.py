@@ -167,4 +167,6 @@ def messy_shop(seed: int) -> dict[str, list[tuple]]:
         "gastos": with_repeats([expense() for _ in range(160)]),
         "snapshots_inventario": with_repeats([snapshot() for _ in range(90)]),
         "conteo_fisico": [(cell(pick([*codes, "zzz"])), number(quantities)) for _ in range(24)],
+        "ventas_nuevas": with_repeats([sale()[:-1] for _ in range(60)]),
+        "detalle_ventas_nuevas": with_repeats([line()[:-1] for _ in range(120)]),
     }

@@ -48,7 +48,7 @@ def test_a_close_takes_rows_up_to_and_including_its_time(spark):
 
 def test_months_roll_over_the_year():
     assert clock.month_name(date(2024, 1, 31), -1) == "2023-12"
-    assert clock.previous_close(datetime(2024, 1, 15)) == datetime(2023, 12, 1, 9)
+    assert clock.close_time_in(datetime(2024, 1, 15), -1) == datetime(2023, 12, 1, 9)
 
 
 def test_the_run_time_is_the_shops_wall_clock():

@@ -32,7 +32,7 @@ def test_on_a_messy_shop_planned_as_on_a_cluster(spark, messy_shop, like_a_clust
 
 @each_statement
 def test_on_header_only_sheets(spark, empty_shop, name):
-    if name in ("close_month", "month_end_cycle"):
+    if name in ("close_month", "month_end_cycle", "load_and_close"):
         with pytest.raises(RuntimeError, match="inventory is empty"):
             JOBS[name](spark, empty_shop)
     else:

@@ -196,3 +196,9 @@ def test_planted_oddities_lead_their_days_audit(spark, medium_shop, tmp_path):
     found = [sale for sale in audit if sale.id_venta in planted]
     assert len(found) == len(planted)
     assert all(sale.motivo == sale.id_venta and sale.puesto <= 3 for sale in found)
+
+
+def test_the_training_periods_change_the_risks_but_not_the_customers(spark, medium_shop):
+    few, many = (credit_lapse_risk(spark, medium_shop, training_periods=n) for n in (1, 8))
+    assert_same(few.drop("riesgo"), many.drop("riesgo"))
+    assert sorted(rows(few)) != sorted(rows(many))

@@ -9,12 +9,13 @@ from tests import shops
 from tests.compare import assert_same, rows
 from tests.shops import AFTER_CLOSE, JULY
 from tillbook.clock import DEFAULT_CLOSE_TIME
-from tillbook.jobs.month_close import CloseError, MonthClose, close_month
+from tillbook.jobs.month_close import CloseError, MonthClose, close_month, month_end_cycle
 from tillbook.jobs.repairs import purge_ghost_rows
 from tillbook.plans.credit.model import shop_debtors
 from tillbook.plans.finance.model import shop_finance
 from tillbook.plans.sales.model import shop_sales
 from tillbook.plans.stock.model import shop_inventory
+from tillbook.sources import tables
 from tillbook.sources.schemas import ARCHIVES, LINES, LINES_ARCHIVE, SNAPSHOTS, SheetError
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
@@ -149,6 +150,32 @@ def test_a_month_that_has_snapshots_gains_none(spark, tmp_path, before):
     assert rows(close_month(spark, shops.write(tmp_path, before))) == [("P2", "2024-07", 9)]
 
 
+@pytest.mark.parametrize(
+    ("products", "lines_left"),
+    [(["P4"], 8), ([" "], 1), (["P1", "P2", "P3", "P4"], 8)],
+    ids=["stray", "ghost", "full"],
+)
+def test_snapshots_of_the_month_never_cost_a_close_its_sales(
+    spark, tmp_path, before, products, lines_left
+):
+    before["snapshots_inventario"] += [(product, "2024-07", "0") for product in products]
+    shop = shops.write(tmp_path, before)
+    stock = ["id_producto", "stock_actual", "estado_inventario"]
+    expected = rows(shop_inventory(Shop(spark, shop)).select(stock))
+    assert_same(month_end_cycle(spark, shop, shop).select(stock), expected)
+    assert Shop(spark, shop).raw(LINES).count() == lines_left
+
+
+def test_a_close_folds_the_deliveries_of_expenses(spark, warehouse, before, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_PARTS", 3)
+    expenses = warehouse.table("gastos")
+    for number, expense in enumerate(before["gastos"]):
+        expenses.append(spark.createDataFrame([expense], expenses.read().schema), f"batch-{number}")
+    MonthClose(warehouse, DEFAULT_CLOSE_TIME).run()
+    assert len(expenses.parts()) == 2
+    assert_same(expenses.read(), before["gastos"] * 2)
+
+
 def test_a_folder_without_files_is_a_sheet_without_rows(spark, tmp_path, before):
     del before["ventas"]
     (tmp_path / "ventas.parquet").mkdir()

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tillbook.jobs.nightly import DASHBOARD
 from tillbook.operators.joins import lookup
-from tillbook.operators.pairing import join_sale_lines, line_totals, sold_lines, tickets
+from tillbook.operators.pairing import join_sale_lines, paired_sales, sold_lines, tickets
 from tillbook.plans.finance.model import shop_finance
 from tillbook.plans.quality.constraints import cells_to_fix, check_sales_constraints
 from tillbook.plans.quality.profile import column_profile
+from tillbook.plans.sales.model import shop_sales
 from tillbook.plans.sales.products import top_products
 from tillbook.plans.stock.model import shop_inventory
 from tillbook.sources.shop import Shop
@@ -45,7 +46,9 @@ def lines_with_a_hot_sale(spark, count):
 @pytest.mark.parametrize("table", DASHBOARD, ids=lambda table: table.name)
 def test_the_models_stay_in_the_jvm_and_in_parallel(spark, small_shop, like_a_cluster, plan, table):
     forbidden = r"Python|Cartesian|NestedLoop|SinglePartition|Broadcast|Window"
-    assert not re.findall(forbidden, plan(table.model(Shop(spark, small_shop))))
+    shop = Shop(spark, small_shop)
+    pairs = paired_sales(shop.sales(), shop.lines())
+    assert not re.findall(forbidden, plan(table.model(shop, pairs)))
 
 
 def test_the_models_read_only_what_they_need(spark, small_shop, plan):
@@ -55,12 +58,30 @@ def test_the_models_read_only_what_they_need(spark, small_shop, plan):
     assert "historicas" not in plan(shop_inventory(shop))
 
 
-def test_three_models_share_the_cached_totals_of_each_sale(spark, small_shop, plan):
+def test_three_models_take_sales_and_lines_from_one_cached_join(spark, small_shop):
     shop = Shop(spark, small_shop)
-    totals = line_totals(shop.lines()).persist()
-    sharing = [table for table in DASHBOARD if "InMemoryTableScan" in plan(table.model(shop))]
-    totals.unpersist()
-    assert len(sharing) == 3
+    pairs = paired_sales(shop.sales(), shop.lines()).persist()
+    files = {table.name: table.model(shop, pairs).inputFiles() for table in DASHBOARD}
+    pairs.unpersist()
+    assert [name for name, read in files.items() if "ventas" in " ".join(read)] == ["bi_inventario"]
+
+
+def test_the_sales_model_scans_each_sheet_once(spark, small_shop, configure, plan):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = plan(shop_sales(Shop(spark, small_shop)), "simple")
+    assert (steps.count("FileScan"), steps.count("Exchange")) == (5, 4)
+
+
+@pytest.mark.parametrize(("copies", "lines"), [(1500, 1500), (1, 200_000)])
+def test_the_matches_of_a_heavy_id_are_spread_over_tasks(spark, configure, copies, lines):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sales, sold = (
+        spark.range(-count, others).select(F.greatest("id", F.lit(-1)).alias("id_venta"))
+        for count, others in ((copies, 50), (lines, 20))
+    )
+    per_task = dict(rows(join_sale_lines(sales, sold).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == copies * lines + 50
+    assert max(per_task.values()) < copies * lines / 3
 
 
 def test_only_the_best_products_are_shuffled_for_ranking(spark, small_shop, plan):
@@ -78,11 +99,10 @@ def test_the_widest_scans_can_be_compiled(spark, small_shop, configure, plan, re
 @pytest.mark.parametrize(
     "join",
     [
-        join_sale_lines,
         sold_lines,
         lambda sales, lines: lookup(lines, sales.groupBy("id_venta").count(), "id_venta"),
     ],
-    ids=["join_sale_lines", "sold_lines", "lookup"],
+    ids=["sold_lines", "lookup"],
 )
 def test_a_hot_key_is_split_over_several_tasks(spark, like_a_cluster, configure, plan, join):
     configure(

@@ -8,10 +8,11 @@ from datetime import date
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force, shops
 from tests.compare import assert_same, rows, sql
-from tests.shops import JULY
+from tests.shops import JULY, JUNE
 from tillbook import crosscheck
 from tillbook.cli import JOBS
 from tillbook.plans.quality import constraints
@@ -26,7 +27,26 @@ from tillbook.plans.stock.audit import stock_count_sample
 from tillbook.plans.stock.levels import probable_stockouts
 from tillbook.sources.tables import Warehouse
 
-WITHOUT_SQL = sorted(set(JOBS) - {*crosscheck.names(), "import_exports"})
+WITHOUT_SQL = sorted(set(JOBS) - {*crosscheck.names(), "import_exports", "sync_exports"})
+ROWS_IN_THE_CORNER_SHOP = {
+    "approx_best_sellers": 4,
+    "approx_monthly_reach": 5,
+    "approx_ticket_quantiles": 5,
+    "category_suggestions": 4,
+    "cells_to_fix": 15,
+    "column_profile": 34,
+    "credit_lapse_risk": 0,
+    "customer_name_groups": 2,
+    "customer_segments": 1,
+    "demand_forecast": 4,
+    "expense_type_suggestions": 2,
+    "frequent_baskets": 0,
+    "load_relational_model": 20,
+    "stable_dashboard_tables": 10,
+    "stock_count_sample": 2,
+    "suspicious_sales": 6,
+    "traffic_forecast": 672,
+}
 
 
 @pytest.fixture(params=["messy_shop", "medium_shop"])
@@ -41,12 +61,13 @@ def is_near(estimate, exact):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_header_only_sheets_give_only_the_rows_that_are_always_there(spark, empty_shop, name):
     always = {"column_profile": 34, "traffic_forecast": 672}
+    always |= {"load_relational_model": 20, "stable_dashboard_tables": 10}
     assert len(rows(JOBS[name](spark, empty_shop))) == always.get(name, 0)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_a_tiny_shop_is_enough(spark, corner_shop, name):
-    rows(JOBS[name](spark, corner_shop))
+    assert len(rows(JOBS[name](spark, corner_shop))) == ROWS_IN_THE_CORNER_SHOP[name]
 
 
 def test_name_groups(spark, shop):
@@ -112,12 +133,16 @@ def test_the_cells_to_fix_are_the_counted_violations(spark, messy_shop):
     checks = (constraints.check_sales_constraints, constraints.check_master_constraints)
     counted = [row[:4] for check in checks for row in rows(check(spark, messy_shop)) if row[3]]
     listed = constraints.cells_to_fix(spark, messy_shop)
-    assert_same(listed.groupBy("tabla", "columna", "regla").count(), counted)
+    sheet = F.replace("tabla", F.lit("_historicas"))
+    assert_same(listed.groupBy(sheet, "columna", "regla").count(), counted)
 
 
-def test_a_cell_to_fix_names_its_row_and_value(spark, corner_shop):
-    listed = rows(constraints.cells_to_fix(spark, corner_shop))
-    assert ("gastos", "G3", "fecha", "tipo", "31/02/2024") in listed
+def test_a_cell_to_fix_names_its_sheet_row_and_value(spark, tmp_path):
+    sheets = shops.corner_shop()
+    sheets["ventas_historicas"].append((" ", "1/6/2024", "QR", None, JUNE))
+    listed = rows(constraints.cells_to_fix(spark, shops.write(tmp_path, sheets)))
+    assert ("gastos", "G3", "fecha", "tipo", "31/02/2024", JUNE, None) in listed
+    assert ("ventas_historicas", None, "id_venta", "nulo", None, JUNE, "|1/6/2024|QR|") in listed
 
 
 def daily_sales(folder, lines_by_day):
@@ -133,10 +158,27 @@ def daily_sales(folder, lines_by_day):
 def test_a_week_without_a_daily_seller_is_a_stockout_but_a_day_is_not(spark, tmp_path):
     days = [day for day in range(1, 32) if day != 3 and not 10 <= day <= 16]
     shop = daily_sales(tmp_path, dict.fromkeys(days, ("31", "1", "2")))
-    expected = [("A", date(2024, 7, 10), date(2024, 7, 16), 7, 7 * len(days))]
+    expected = [("A", date(2024, 7, 10), date(2024, 7, 16), 7, 7 * len(days), False)]
     assert rows(probable_stockouts(spark, shop)) == expected
 
 
+@pytest.mark.parametrize(
+    ("days", "listed"),
+    [(range(1, 19), [("A", date(2024, 7, 19), date(2024, 8, 1), 14, 28, True)]), ([1], [])],
+)
+def test_a_shelf_that_is_still_empty_is_listed_if_it_sold_regularly(spark, tmp_path, days, listed):
+    shop = daily_sales(tmp_path, dict.fromkeys(days, ("2", "1", "2")))
+    assert rows(probable_stockouts(spark, shop)) == listed
+
+
+def test_neither_an_offer_nor_a_fraction_of_a_cent_erodes_a_margin(spark, tmp_path):
+    restored = dict.fromkeys(range(2, 20), ("1", "10", "12.5"))
+    offer = {1: ("1", "8", "10"), **restored, 20: ("1", "10", "9")}
+    assert rows(margin_erosion(spark, daily_sales(tmp_path / "offer", offer))) == []
+    tiny_rise = {1: ("1", "8", "10"), 2: ("1", "8.001", "10")}
+    assert rows(margin_erosion(spark, daily_sales(tmp_path / "tiny", tiny_rise))) == []
+
+
 @pytest.mark.parametrize(("price", "listed"), [("11", [("A", 8, 10, 10, 11, 12.5)]), ("12.5", [])])
 def test_a_margin_is_eroded_until_the_price_has_caught_up(spark, tmp_path, price, listed):
     shop = daily_sales(tmp_path, {1: ("1", "8", "10"), 2: ("1", "10", "10"), 3: ("1", "10", price)})

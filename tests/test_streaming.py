@@ -9,9 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests import shops
 from tests.compare import assert_same, sql
-from tillbook.jobs import incremental
 from tillbook.jobs.month_close import close_month
-from tillbook.sources import keyed
+from tillbook.sources import tables
 from tillbook.sources.schemas import LINES
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Table, Warehouse
@@ -66,8 +65,7 @@ def expected(stream, messy_shop):
 
 
 def test_small_batches_restarts_and_compaction(stream, landing, expected, monkeypatch):
-    for module in (keyed, incremental, alerts):
-        monkeypatch.setattr(module, "MAX_PARTS", 2)
+    monkeypatch.setattr(tables, "FOLD_PARTS", 2)
     landing.deliver(0)
     stream()
     landing.deliver(1, 2, 3)
@@ -119,6 +117,28 @@ def test_ingested_rows_are_verbatim_and_survive_a_close(spark, landing, tmp_path
     assert_same(Shop(spark, shop).raw_tiers(LINES).drop("archivada"), landing.sheets[LINES.name])
 
 
+def land_lines(landing, without):
+    landing.deliver()
+    lines = shops.table(LINES.name, shops.corner_shop()[LINES.name]).drop_columns(without)
+    pq.write_table(lines, landing.folder / LINES.name / "from the till.parquet")
+
+
+def test_lines_that_land_without_a_stamp_get_one_and_are_closed(spark, landing, tmp_path):
+    shop = shops.write(tmp_path / "shop", shops.corner_shop() | {LINES.name: []})
+    land_lines(landing, without="recibido")
+    ingest.ingest_new_rows(spark, str(landing.folder), shop, load_time=shops.JULY)
+    assert_same(Shop(spark, shop).raw(LINES), shops.corner_shop()[LINES.name])
+    close_month(spark, shop, shop)
+    assert Shop(spark, shop).raw(LINES).isEmpty()
+
+
+def test_a_landed_file_without_a_column_is_not_stored(spark, landing, tmp_path):
+    land_lines(landing, without="cantidad")
+    with pytest.raises(StreamingQueryException, match="lacks the column.s. cantidad"):
+        ingest.ingest_new_rows(spark, str(landing.folder), str(tmp_path / "shop"))
+    assert not Warehouse(spark, str(tmp_path / "shop")).table(LINES.name).exists()
+
+
 def test_with_an_interval_a_stream_keeps_taking_files(spark, landing, tmp_path):
     landing.deliver(0)
     feed = Feed(spark, str(landing.folder), interval="1 second")

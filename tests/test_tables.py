@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tests import shops
 from tests.compare import assert_same
 from tillbook import session
-from tillbook.sources import keyed
+from tillbook.files import Folder
+from tillbook.sources import tables
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.publishing import PublishError, publish_staged
 from tillbook.sources.tables import Warehouse
 
 
@@ -50,14 +50,27 @@ def test_rows_appended_during_a_rewrite_survive_it(spark, table):
     assert ids(table.read()) == [1, 5]
 
 
-def test_a_failed_publish_keeps_the_old_rows_and_blocks_nothing(spark, table):
-    publish_staged(table, spark.range(2))
-    broken = spark.range(100).filter(F.assert_true(F.col("id") < 99).isNull())
-    with pytest.raises(PublishError, match="numbers"):
-        publish_staged(table, broken)
-    table.stage(spark.range(50, 60))
-    assert ids(table.read()) == [0, 1]
-    assert ids(publish_staged(table, spark.range(7, 9))) == [7, 8]
+def test_compaction_rewrites_only_the_newest_parts(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_PARTS", 3)
+    monkeypatch.setattr(tables, "_MARKERS_PER_FOLDER", 4)
+    table.replace(spark.range(-100, 0))
+    rewritten = []
+    for number in range(14):
+        table.append(spark.range(number, number + 1), f"batch-{number}")
+        table.compact(lambda parts: rewritten.append(table.read(parts=parts)) or rewritten[-1])
+    assert ids(table.read()) == list(range(-100, 14))
+    assert [part.count() for part in rewritten] == [3, 3, 3, 9, 3]
+    assert len(table.parts()) == 5 and len(table.labels()) == 14
+
+
+def test_old_markers_are_listed_once(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_MARKERS_PER_FOLDER", 3)
+    path = table.stage(spark.range(1))
+    for number in range(31):
+        table.commit(path, f"batch-{number}")
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder) or names(folder))
+    assert table.version() == 31 and len(listed) == 3
 
 
 def test_only_superseded_and_uncommitted_folders_are_unused(spark, table):
@@ -94,9 +107,9 @@ def test_rows_can_be_appended_to_a_table_that_starts_partitioned(spark, tmp_path
     assert ids(table.read()) == [0, 1, 2]
 
 
-@pytest.mark.parametrize("max_parts", [1, 2, 32])
-def test_upserts_insert_update_and_delete(spark, table, monkeypatch, max_parts):
-    monkeypatch.setattr(keyed, "MAX_PARTS", max_parts)
+@pytest.mark.parametrize("fold_parts", [2, 3, 16])
+def test_upserts_insert_update_and_delete(spark, table, monkeypatch, fold_parts):
+    monkeypatch.setattr(tables, "FOLD_PARTS", fold_parts)
     stock = KeyedTable(table, "code string, units int", ["code"])
     batches = [{"a": 1, None: 2}, {"b": 3, None: 4}, {"a": 0, "c": 5}, {"a": 6, "b": 0}]
     for number in [0, 1, 2, 3, 1]:
@@ -105,7 +118,11 @@ def test_upserts_insert_update_and_delete(spark, table, monkeypatch, max_parts):
     assert_same(stock.read(), [("a", 6), ("c", 5), (None, 4)])
     wanted = spark.createDataFrame([(None,), ("b",)], "code string")
     assert_same(stock.matching(wanted), [(None, 4)])
-    assert len(table.parts()) <= max_parts
+    for number, code in enumerate("cz", 4):
+        changes = spark.createDataFrame([(code, 0)], "code string, units int")
+        stock.upsert(changes, f"batch-{number}", delete=F.lit(True))
+    assert_same(stock.read(), [("a", 6), (None, 4)])
+    assert len(table.parts()) <= fold_parts
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_can_be_short_lived(spark):

@@ -1,5 +1,6 @@
 """What the cleaning, repairing, merging and incremental jobs leave in storage."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -8,8 +9,12 @@ from tests import shops
 from tests.compare import assert_same, rows
 from tillbook.clock import DEFAULT_RUN_TIME
 from tillbook.jobs import cleanup, incremental, merges, repairs
+from tillbook.jobs.frozen_prices import freeze_prices
 from tillbook.jobs.incremental import ProfitTotals, incremental_finance_refresh
+from tillbook.jobs.month_close import close_month
 from tillbook.plans.finance.model import monthly_finance
+from tillbook.plans.sales.model import sales_detail
+from tillbook.sources import tables
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.schemas import EXPENSES, LINES, LINES_ARCHIVE, PRODUCTS, SALES
 from tillbook.sources.shop import Shop
@@ -37,14 +42,43 @@ def test_clean_and_quarantined_rows_make_up_the_input(spark, small_shop, output,
     assert quarantined.exceptAll(raw).isEmpty()
 
 
-def test_stamping_twice_changes_no_price(spark, messy_shop):
-    shop = Shop(spark, messy_shop)
-    once = cleanup.stamp_prices(shop.parsed(LINES), shop.parsed(PRODUCTS))
-    twice = cleanup.stamp_prices(once, shop.parsed(PRODUCTS))
-    assert_same(twice.drop("sellada"), once.drop("sellada"))
+def test_stamping_twice_changes_no_price(spark, messy_shop, output):
+    once = rows(freeze_prices(spark, messy_shop, output).drop("sellada"))
+    twice = freeze_prices(spark, messy_shop, output)
+    assert_same(twice.drop("sellada"), once)
     assert twice.filter("sellada").isEmpty()
 
 
+def test_frozen_prices_reach_the_models_and_outlast_the_catalogue(spark, tmp_path):
+    unpriced = (" L1", "V1", "P1 ", "2", None, "7.50 ", "?", shops.JULY)
+    priced = ("L2", "V1", "P2", "1", "999", "0", "15", shops.JULY)
+    edit = ("P1", "1", "Arroz", "20", "30", "100", "10", "edicion", 1, shops.JULY)
+    archived = ("L3", "H1", "P1", "1", None, None, None, shops.JUNE)
+    changed = {LINES.name: [unpriced, priced], LINES_ARCHIVE.name: [archived]}
+    shop = shops.write(tmp_path, shops.corner_shop() | changed | {"cambios_productos": [edit]})
+    for job in (freeze_prices, merges.catalog_upsert, freeze_prices):
+        job(spark, shop, shop)
+        sold = sales_detail(spark, shop).dropna()["mes", "precio_venta", "ganancia_bruta"]
+        assert_same(sold, [("2024-07", 11, 7), ("2024-07", 15, 15), ("2024-06", 0, 0)])
+    stamped = (" L1", "V1", "P1 ", "2", "22", "7.50 ", "11", shops.JULY)
+    assert_same(Shop(spark, shop).raw(LINES), [stamped, priced])
+
+
+def test_ghosts_are_quarantined_once_despite_crashes(spark, messy_shop, output, despite_crashes):
+    despite_crashes(lambda: repairs.purge_ghost_rows(spark, messy_shop, output))
+    quarantined = Warehouse(spark, output).table(repairs.GHOST_QUARANTINE).read()
+    ghosts = repairs.purge_ghost_rows(spark, messy_shop).filter("size(columnas_llenas) > 0")
+    assert_same(quarantined.drop("celdas"), ghosts)
+
+
+def test_copies_are_quarantined_once_despite_crashes(spark, messy_shop, output, despite_crashes):
+    despite_crashes(lambda: repairs.repair_repeated_lines(spark, messy_shop, output))
+    repaired = Shop.writable(spark, messy_shop, output)
+    removed = repaired.warehouse.table(repairs.REPEATS_QUARANTINE).read()
+    original = Shop(spark, messy_shop).raw_tiers(LINES)
+    assert_same(repaired.raw_tiers(LINES).unionByName(removed), original)
+
+
 def test_a_purge_removes_the_ghosts_and_nothing_else(spark, messy_shop, output):
     ghosts = rows(repairs.purge_ghost_rows(spark, messy_shop, output))
     purged = Shop.writable(spark, messy_shop, output)
@@ -76,7 +110,7 @@ def test_of_equal_lines_the_archived_one_stays(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [merges.catalog_upsert, merges.merge_sales_by_key])
 def test_merging_twice_changes_nothing(spark, messy_shop, output, job):
-    assert_same(job(spark, messy_shop, output), job(spark, messy_shop, output))
+    assert_same(rows(job(spark, messy_shop, output)), job(spark, messy_shop, output))
 
 
 def test_a_failed_merge_leaves_the_old_catalogue(spark, messy_shop, output, monkeypatch):
@@ -88,7 +122,7 @@ def test_a_failed_merge_leaves_the_old_catalogue(spark, messy_shop, output, monk
 
 
 def test_increments_with_a_failure_add_up_to_a_full_run(spark, messy_shop, output, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_PARTS", 2)
+    monkeypatch.setattr(tables, "FOLD_PARTS", 2)
     totals = ProfitTotals(Warehouse(spark, output), incremental.MONTHLY_TOTALS_TABLE, "mes")
 
     def load(*until):
@@ -140,3 +174,47 @@ def test_totals_start_over_when_loaded_rows_have_changed(spark, tmp_path, output
         change()
         refreshed = incremental_finance_refresh(spark, shop, output)
         assert_same(refreshed.drop("utilidad_anterior"), monthly_finance(spark, shop))
+
+
+def assert_up_to_date(spark, shop, output, run_time=DEFAULT_RUN_TIME):
+    refreshed = incremental_finance_refresh(spark, shop, output, run_time)
+    assert_same(refreshed.drop("utilidad_anterior"), monthly_finance(spark, shop, None, run_time))
+
+
+def test_totals_follow_a_corrected_cell_and_a_later_run(spark, tmp_path, output):
+    shop = shops.write(tmp_path, shops.corner_shop())
+    assert_up_to_date(spark, shop, output)
+    first, *others = shops.corner_shop()["gastos"]
+    shops.write(tmp_path, {"gastos": [(*first[:4], "90.00", first[5]), *others]})
+    assert_up_to_date(spark, shop, output)
+    expenses = Warehouse(spark, shop).table("gastos")
+    expenses.replace(expenses.read().replace("90.00", "300"))
+    assert_up_to_date(spark, shop, output)
+    for month in (7, 10):
+        assert_up_to_date(spark, shop, output, datetime(2024, month, 25))
+
+
+def test_a_small_increment_reads_neither_old_rows_nor_far_digests(spark, tmp_path, output):
+    def sale(number):
+        return str(number), "3/6/2024", "QR", None, shops.JUNE
+
+    def line(number):
+        return None, str(number), "P1", "1", None, "1", "3", shops.JULY
+
+    old = range(100_000, 105_000)
+    history = {"ventas_historicas": list(map(sale, old)), LINES_ARCHIVE.name: list(map(line, old))}
+    shop = shops.write(tmp_path, shops.corner_shop() | history)
+    incremental_finance_refresh(spark, shop, output)
+    late = spark.createDataFrame([line(100_007), line(104_990)], LINES.schema)
+    Warehouse(spark, shop).table(LINES.name).append(late)
+    close_month(spark, shop, shop)
+
+    # The archives' bytes are made up from here on, so reading them would fail.
+    for path in tmp_path.glob("*_historicas.parquet"):
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    june = incremental_finance_refresh(spark, shop, output).filter("mes = '2024-06'")
+    assert rows(june["utilidad_anterior", "utilidad_neta_real"]) == [(10_000, 10_004)]
+    totals = ProfitTotals(Warehouse(spark, output), incremental.MONTHLY_TOTALS_TABLE, "mes")
+    assert totals.digests_near(late).count() == 6

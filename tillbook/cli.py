@@ -10,7 +10,19 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from tillbook.clock import shop_now
-from tillbook.jobs import cleanup, incremental, merges, month_close, nightly, repairs
+from tillbook.jobs import (
+    archives,
+    cleanup,
+    frozen_prices,
+    incremental,
+    loading,
+    merges,
+    month_close,
+    nightly,
+    product_codes,
+    relational,
+    repairs,
+)
 from tillbook.learning import anomalies, customers, forecasts, suggestions
 from tillbook.plans.credit import accounts
 from tillbook.plans.credit.model import credit_by_customer
@@ -32,6 +44,7 @@ JOBS: dict[str, Job] = {
     for job in (
         nightly.daily_refresh,
         nightly.export_for_bi,
+        nightly.stable_dashboard_tables,
         month_close.close_preview,
         month_close.close_month,
         month_close.month_end_cycle,
@@ -46,7 +59,14 @@ JOBS: dict[str, Job] = {
         cleanup.clean_lines,
         cleanup.clean_products,
         cleanup.clean_expenses,
-        cleanup.freeze_prices,
+        frozen_prices.freeze_prices,
+        frozen_prices.frozen_price_refresh,
+        loading.load_new_sheets,
+        loading.load_and_close,
+        loading.sync_exports,
+        archives.archive_by_month,
+        relational.load_relational_model,
+        product_codes.merge_product_codes,
         repairs.purge_ghost_rows,
         repairs.repair_repeated_lines,
         merges.catalog_upsert,
@@ -130,6 +150,7 @@ _HELP = {
     "output": "where tables are written; without it, they go to scratch space and are discarded",
     "run_time": "shop-local time of the run, such as 2024-08-01T22:05",
     "close_time": "shop-local time up to which the close takes rows",
+    "load_time": "shop-local time of arrival for the rows that have none",
 }
 _CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
@@ -154,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     job, zone, save, show = (arguments.pop(key) for key in ("job", "time_zone", "save", "show"))
-    for name in ("run_time", "close_time"):
+    for name in ("run_time", "close_time", "load_time"):
         if name in arguments and not arguments[name]:
             if not zone:
                 parser.error(f"{job} needs {_flag(name)} or --time-zone")

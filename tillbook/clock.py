@@ -12,6 +12,8 @@ HOURS_PER_WEEK = 7 * 24
 DEFAULT_DAY = date(2024, 8, 1)
 DEFAULT_RUN_TIME = datetime.combine(DEFAULT_DAY, NIGHTLY_RUN)
 DEFAULT_CLOSE_TIME = datetime.combine(DEFAULT_DAY, MONTH_CLOSE)
+DEFAULT_LOAD_TIME = datetime.combine(date(2024, 8, 31), NIGHTLY_RUN)
+DEFAULT_FIRST_MONTH = "2023-01"
 
 
 def shop_now(zone: str) -> datetime:
@@ -35,6 +37,6 @@ def month_name(day: date, offset: int = 0) -> str:
     return f"{month_start(day, offset):%Y-%m}"
 
 
-def previous_close(run_time: datetime) -> datetime:
-    """When the close before this month's took place: the morning of last month's first day."""
-    return datetime.combine(month_start(run_time, -1), MONTH_CLOSE)
+def close_time_in(day: date, offset: int = 0) -> datetime:
+    """When a close takes place in the month that lies ``offset`` months after that of ``day``."""
+    return datetime.combine(month_start(day, offset), MONTH_CLOSE)

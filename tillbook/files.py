@@ -36,6 +36,18 @@ class Folder:
         """Create an empty file in the folder, which every file system does atomically."""
         self._fs.create(self._hadoop("Path")(self._path, name), False).close()
 
+    def signature(self) -> str:
+        """A text that changes when the file, or the set of files in the folder, is written anew."""
+        size = self._fs.getContentSummary(self._path).getLength()
+        return f"{size}@{self._fs.getFileStatus(self._path).getModificationTime()}"
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that does not exist yet."""
+        target = self._hadoop("Path")(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"could not rename {self._path.toString()} to {path}")
+
     def _hadoop(self, name: str):
         return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
 

@@ -38,6 +38,11 @@ def number(name: str) -> Column:
     return F.expr(f"try_cast(if({cell} RLIKE '[^0-9.]', {checked}, {cell}) AS {NUMBER})")
 
 
+def written(value: Column) -> Column:
+    """A decimal as the shortest cell that :func:`number` reads back."""
+    return F.regexp_replace(value.cast("string"), r"\.0*$|(\.\d*[1-9])0+$", "$1")
+
+
 def timestamp(name: str) -> Column:
     """A time written ``d/M/yyyy[ H:mm[:ss]]`` or ``yyyy-MM-dd[ HH:mm[:ss]]``, 1900 to 2099."""
     either = f"{_DAY_FIRST_DATE}{_DAY_FIRST_TIME}|{_ISO_DATE}{_ISO_TIME}"

@@ -21,7 +21,10 @@ def plain_form(text: Column | str) -> Column:
     def decomposed(values: pd.Series) -> pd.Series:
         return values.map(lambda value: unicodedata.normalize("NFD", value), na_action="ignore")
 
-    return _single_spaced(F.regexp_replace(decomposed(F.lower(text)), r"\p{M}+", ""))
+    lower = F.lower(text)
+    beyond_ascii = F.when(F.length(lower) != F.octet_length(lower), lower)
+    bare = F.regexp_replace(decomposed(beyond_ascii), r"\p{M}+", "")
+    return _single_spaced(F.coalesce(bare, lower))
 
 
 def without_leading_zeros(code: Column | str) -> Column:

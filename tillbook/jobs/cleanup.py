@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.clock import DEFAULT_RUN_TIME
-from tillbook.functions.money import as_doubles, or_zero
+from tillbook.functions.money import or_zero
 from tillbook.operators import cleaning
-from tillbook.operators.catalog import list_prices
 from tillbook.operators.cleaning import (
     LINE_IDS,
     LINE_NUMBERS,
@@ -17,7 +16,6 @@ from tillbook.operators.cleaning import (
     find_ghost_rows,
     require_key,
 )
-from tillbook.operators.joins import lookup
 from tillbook.session import run_all
 from tillbook.sources.schemas import EXPENSES, LINES, PRODUCTS, SALES, Sheet
 from tillbook.sources.shop import Shop
@@ -27,7 +25,6 @@ CLEAN_SALES_TABLE = "ventas_limpias"
 CLEAN_LINES_TABLE = "detalle_ventas_limpio"
 CLEAN_PRODUCTS_TABLE = "productos_limpios"
 CLEAN_EXPENSES_TABLE = "gastos_limpios"
-STAMPED_LINES_TABLE = "detalle_ventas_sellado"
 
 
 def store_with_quarantine(
@@ -36,8 +33,8 @@ def store_with_quarantine(
     """Replace a table, and the quarantine of the sheet it came from; returns the table's rows."""
     stored, _ = run_all(
         warehouse.spark,
-        partial(warehouse.table(name).replace, rows),
-        partial(warehouse.table(quarantine_of(sheet)).replace, rejected),
+        partial(warehouse.published(name).replace, rows),
+        partial(warehouse.published(quarantine_of(sheet)).replace, rejected),
     )
     return stored
 
@@ -101,32 +98,8 @@ def clean_expenses(spark: SparkSession, location: str, output: str | None = None
     typed = Shop(spark, location).parsed(EXPENSES).withColumns(
         {"monto": or_zero("monto"), "celdas_ilegibles": _count_nulls("fecha", "monto")}
     )
-    return Warehouse(spark, output).table(CLEAN_EXPENSES_TABLE).replace(typed)
+    return Warehouse(spark, output).published(CLEAN_EXPENSES_TABLE).replace(typed)
 
 
 def _count_nulls(*columns: str) -> Column:
     return sum(F.isnull(name).cast("int") for name in columns)
-
-
-def stamp_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Give parsed lines the catalogue's cost and price where they have none, and a subtotal."""
-    own_cost, own_price = F.col("precio_compra_aplicado"), F.col("precio_venta_aplicado")
-    cost, price = F.coalesce(own_cost, "precio_compra"), F.coalesce(own_price, "precio_venta")
-    return lookup(lines, list_prices(products), "id_producto").select(
-        *LINE_IDS,
-        "cantidad",
-        cost.alias("precio_compra_aplicado"),
-        price.alias("precio_venta_aplicado"),
-        F.round(F.col("cantidad") * price, 2).alias("subtotal"),
-        (~(cost.eqNullSafe(own_cost) & price.eqNullSafe(own_price))).alias("sellada"),
-    )
-
-
-def freeze_prices(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Store the current lines with missing prices filled in from the catalogue.
-
-    Archived lines are never stamped: today's prices say nothing about theirs.
-    """
-    shop = Shop(spark, location)
-    stamped = as_doubles(stamp_prices(shop.parsed(LINES), shop.parsed(PRODUCTS)))
-    return Warehouse(spark, output).table(STAMPED_LINES_TABLE).replace(stamped)

@@ -1,4 +1,4 @@
-WITH taken AS (FROM typed_snapshots_inventario WHERE mes = '2024-07'),
+WITH taken AS (FROM typed_snapshots_inventario WHERE mes = '2024-07' AND id_producto IS NOT NULL),
 batch AS (
     SELECT id_producto, sum(units) AS closed FROM lines
     WHERE NOT archivada AND recibido <= TIMESTAMP '2024-08-01 09:00:00'

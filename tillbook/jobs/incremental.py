@@ -1,26 +1,30 @@
 """Profit totals that are kept up to date from new rows alone, however late those arrive."""
 
+import hashlib
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.clock import DEFAULT_RUN_TIME, previous_close
+from tillbook.clock import DEFAULT_RUN_TIME, close_time_in, month_name
+from tillbook.files import Folder
 from tillbook.functions.money import AMOUNT, as_doubles, total
-from tillbook.functions.periods import local_time
+from tillbook.jobs.month_close import in_batch
 from tillbook.operators.cleaning import paid_sales, prepare_expenses, prepare_lines, prepare_sales
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import around_keys, union_all
 from tillbook.operators.pairing import SALE_AMOUNTS, line_totals, sale_copies, weigh_by_copies
-from tillbook.plans.finance.model import PERIOD_AMOUNTS, expenses_by, net_profit, profit_metrics
-from tillbook.sources.keyed import MAX_PARTS, KeyedTable
+from tillbook.plans.finance.model import PERIOD_AMOUNTS, expenses_by, profit_metrics
+from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.schemas import EXPENSES, LINES, LINES_ARCHIVE, SALES, SALES_ARCHIVE, Sheet
-from tillbook.sources.shop import Shop
-from tillbook.sources.tables import Warehouse
+from tillbook.sources.shop import CLOSE_LABEL, Shop
+from tillbook.sources.tables import Part, Warehouse
 
 MONTHLY_TOTALS_TABLE = "finanzas_mensuales"
 
+# Sales with an unreadable time belong to the month of whichever run reads them.
+_UNDATED = "sin fecha"
 _INPUTS = (SALES, SALES_ARCHIVE, LINES, LINES_ARCHIVE, EXPENSES)
 _LABEL_TIME = "%Y%m%dT%H%M%S.%f"
 
@@ -53,13 +57,22 @@ class ProfitTotals:
         """The labels of the increments that count, oldest first."""
         return self.table.labels()
 
-    def read(self) -> DataFrame:
-        """The exact totals. ``utilidad_anterior`` is the net profit before the latest increment,
-        or the present one while there has only been a first load."""
+    def read(self, counted_in: Column | None = None) -> DataFrame:
+        """The exact totals, per stored period or per the period it is ``counted_in``.
+
+        ``utilidad_anterior`` is the net profit before the latest increment, or the present one
+        while there has only been a first load.
+        """
         restated = F.col("carga").isin(self.applied()[1:][-1:])
-        before = F.when(restated, F.col("utilidad_previa")).otherwise(net_profit())
-        return self._totals.read().select(
-            self.period, *PERIOD_AMOUNTS, before.alias("utilidad_anterior")
+        before = F.when(restated, F.col("utilidad_previa")).otherwise(_exact_profit())
+        period = self.period if counted_in is None else counted_in.alias(self.period)
+        return (
+            self._totals.read()
+            .groupBy(period)
+            .agg(
+                *(total(amount).alias(amount) for amount in PERIOD_AMOUNTS),
+                F.round(F.sum(before).cast(AMOUNT), 2).alias("utilidad_anterior"),
+            )
         )
 
     def apply(
@@ -83,24 +96,28 @@ class ProfitTotals:
                 expenses_by(self.period, expenses),
             ]
         ).to(self._schema)
-        if start_over:
-            old, new = digest.limit(0), self._digests.replace(digest, label)
-        else:
-            old, new = self._earlier_digests(), self._digests.append(digest, label)
-        # A digest counts only once the totals carry its label.
+        store = self._digests.replace if start_over else self._digests.append
+        new = store(digest.sortWithinPartitions("id_venta"), label)
+        old = new.limit(0) if start_over else self.digests_near(new.dropna(subset="id_venta"))
         self._restate(self._changes(old, new), label, start_over)
+        self._digests.compact(self._merged)
+
+    def digests_near(self, rows: DataFrame) -> DataFrame:
+        """The stored digests of these rows' sales and of few others; the rest is never read."""
+        return self._counted(self._digests.parts()).filter(around_keys(rows, "id_venta"))
 
-    def _earlier_digests(self) -> DataFrame:
-        applied = self.applied()
-        parts = [part for part in self._digests.parts() if part.label in applied]
-        digests = self._digests.read(self._schema, parts)
-        if len(parts) < MAX_PARTS:
-            return digests
-        copies = F.sum("copias").alias("copias")
+    def _counted(self, parts: list[Part]) -> DataFrame:
+        """A digest counts only once the totals carry its label."""
+        applied = set(self.applied())
+        counted = [part for part in parts if part.is_fold or part.label in applied]
+        return self._digests.read(self._schema, counted)
+
+    def _merged(self, parts: list[Part]) -> DataFrame:
+        digests, copies = self._counted(parts), F.sum("copias").alias("copias")
         sales = self._sales_in(digests).groupBy("id_venta", self.period).agg(copies)
         amounts = [total(amount).alias(amount) for amount in SALE_AMOUNTS]
         lines = self._lines_in(digests).groupBy("id_venta").agg(*amounts)
-        return self._digests.replace(union_all([sales, lines]).to(self._schema), applied[-1])
+        return union_all([sales, lines]).to(self._schema).orderBy("id_venta")
 
     def _sales_in(self, digests: DataFrame) -> DataFrame:
         return digests.filter(F.isnotnull("copias")).select("id_venta", self.period, "copias")
@@ -121,7 +138,7 @@ class ProfitTotals:
 
     def _restate(self, changes: DataFrame, label: str, start_over: bool) -> None:
         """Upsert the periods that have changes; the calendar bounds the stored ones."""
-        stored = self._totals.read().withColumn("utilidad_previa", net_profit())
+        stored = self._totals.read().withColumn("utilidad_previa", _exact_profit())
         if start_over:
             stored = stored.drop(*PERIOD_AMOUNTS)
         totals = (
@@ -137,70 +154,111 @@ class ProfitTotals:
         self._totals.upsert(totals.filter(~untouched | start_over), label, delete=untouched)
 
 
+def _exact_profit() -> Column:
+    return F.col("ganancia_bruta") - F.col("gastos")
+
+
 class Load(NamedTuple):
-    """How far a load has read: it and the earlier ones took the ``rows`` received ``until`` then.
+    """How far a load has read. This is its label too, so it is committed with the totals.
 
-    This is its label too, so that it is committed together with the totals.
+    It and the earlier ones took the rows received ``until`` then, of each sheet up to its entry in
+    ``versions``. ``checksum`` stands for the writes that put those rows there.
     """
 
-    number: int = 0
-    until: datetime = datetime(1900, 1, 1)
-    rows: int = 0
+    number: int
+    until: datetime
+    versions: tuple[int, ...]
+    checksum: str
 
     @classmethod
     def from_label(cls, label: str) -> "Load":
-        number, until, rows = label.split("-")
-        return cls(int(number), datetime.strptime(until, _LABEL_TIME), int(rows))
+        number, until, *versions, checksum = label.split("-")
+        until = datetime.strptime(until, _LABEL_TIME)
+        return cls(int(number), until, tuple(map(int, versions)), checksum)
 
     @property
     def label(self) -> str:
-        return f"{self.number}-{self.until.strftime(_LABEL_TIME)}-{self.rows}"
+        until = self.until.strftime(_LABEL_TIME)
+        return "-".join(map(str, (self.number, until, *self.versions, self.checksum)))
 
 
-def load_finance_increment(shop: Shop, totals: ProfitTotals, until: datetime | None = None) -> None:
-    """Apply the rows received since the last load, up to ``until`` or else to the newest one.
+def load_finance_increment(
+    shop: Shop, totals: ProfitTotals, until: datetime = datetime.max
+) -> None:
+    """Apply the rows that were appended to the sheets since the last load, reading no others.
 
-    If the sheets no longer hold as many earlier rows as were loaded, because a repair removed some
-    or others turned up with an old ``recibido``, everything is loaded again.
+    ``until`` lets history be loaded in steps, by holding back the rows received later; once a load
+    has taken everything, it has no effect. After a repair, a sync or an edit of the sheets' files,
+    everything is loaded again. A close only moves rows, so it costs nothing here.
     """
+    writes = {sheet: _changing_writes(shop, sheet) for sheet in _INPUTS}
+    versions = tuple(map(shop.version, _INPUTS))
     applied = totals.applied()
-    last = Load.from_label(applied[-1]) if applied else Load()
-    received = F.col("recibido")
-    is_new = received > local_time(last.until)
-    is_due = ~is_new | (received <= local_time(until or datetime.max))
-
-    # Spark does not push filters on zoneless times down to Parquet. This look at one column keeps
-    # the archives from being read in full on the nights when they have nothing new.
-    arrivals = (
-        union_all(shop.raw(s).select(F.lit(s.name).alias("sheet"), received) for s in _INPUTS)
-        .filter(is_due)
-        .groupBy("sheet")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(is_new).alias("new"),
-            F.max(received).alias("latest"),
-        )
-        .collect()
-    )
-    start_over = sum(sheet.rows - sheet.new for sheet in arrivals) != last.rows
-    to_read = {sheet.sheet for sheet in arrivals if sheet.new or start_over}
-    if applied and not to_read and not start_over:
-        return
+    last = Load.from_label(applied[-1]) if applied else None
+    added = last and _appended_since(shop, writes, last)
+
+    wanted = F.lit(True) if until == datetime.max else in_batch(until)
+    parts, start_over = {sheet: shop.parts(sheet) for sheet in _INPUTS}, False
+    if added and last.until == datetime.max:
+        if not any(added.values()):
+            return
+        parts, wanted, until = added, F.lit(True), datetime.max
+    elif added and not any(added.values()):
+        if until <= last.until:
+            return
+        wanted &= ~in_batch(last.until)
+    else:
+        start_over = True
 
     def increment(*sheets: Sheet) -> DataFrame:
-        rows = union_all(shop.raw(sheet).filter(F.lit(sheet.name in to_read)) for sheet in sheets)
-        return rows.filter(is_due & (is_new | start_over))
+        return union_all(shop.raw(sheet, parts[sheet]) for sheet in sheets).filter(wanted)
 
-    newest = max((sheet.latest for sheet in arrivals), default=last.until)
     totals.apply(
-        prepare_sales(increment(SALES, SALES_ARCHIVE), shop.run_time),
+        prepare_sales(increment(SALES, SALES_ARCHIVE)).fillna({"mes": _UNDATED}),
         prepare_lines(increment(LINES, LINES_ARCHIVE)),
         prepare_expenses(increment(EXPENSES)),
-        Load(last.number + 1, newest, sum(sheet.rows for sheet in arrivals)).label,
+        Load(len(applied) + 1, until, versions, _checksum(shop, writes)).label,
         start_over,
     )
 
 
+def _changing_writes(shop: Shop, sheet: Sheet) -> list[Part]:
+    """All writes that ever added or changed rows of a sheet, as opposed to moving them."""
+    history, version = shop.warehouse.table(sheet.name).history(), shop.version(sheet)
+    return [
+        part
+        for part in history
+        if part.number <= version and not (part.is_fold or part.label.startswith(CLOSE_LABEL))
+    ]
+
+
+def _checksum(shop: Shop, writes: dict[Sheet, list[Part]]) -> str:
+    """Only the file that a sheet starts with can change under the same name."""
+    marks = [
+        part.path.rpartition("/")[2] if part.number else Folder(shop.spark, part.path).signature()
+        for parts in writes.values()
+        for part in parts
+    ]
+    return hashlib.sha256(" ".join(marks).encode()).hexdigest()[:16]
+
+
+def _appended_since(
+    shop: Shop, writes: dict[Sheet, list[Part]], last: Load
+) -> dict[Sheet, list[Part]] | None:
+    """Each sheet's new parts; None if rows have changed in any other way or a part is gone."""
+    seen, added = {}, {}
+    for sheet, version in zip(writes, last.versions):
+        seen[sheet] = [part for part in writes[sheet] if part.number <= version]
+        added[sheet] = writes[sheet][len(seen[sheet]) :]
+        identities = {part.identity for part in seen[sheet]}
+        for part in added[sheet]:
+            is_new = part.is_append and part.identity not in identities
+            if not (is_new and Folder(shop.spark, part.path).exists()):
+                return None
+            identities.add(part.identity)
+    return added if _checksum(shop, seen) == last.checksum else None
+
+
 def incremental_finance_refresh(
     spark: SparkSession,
     location: str,
@@ -215,6 +273,7 @@ def incremental_finance_refresh(
     shop = Shop(spark, location, run_time)
     totals = ProfitTotals(Warehouse(spark, output), MONTHLY_TOTALS_TABLE, "mes")
     if not totals.applied():
-        load_finance_increment(shop, totals, until=previous_close(run_time))
+        load_finance_increment(shop, totals, until=close_time_in(run_time, -1))
     load_finance_increment(shop, totals)
-    return as_doubles(totals.read().select("mes", *profit_metrics(), "utilidad_anterior"))
+    month = F.when(F.col("mes") == _UNDATED, month_name(run_time)).otherwise(F.col("mes"))
+    return as_doubles(totals.read(month).select("mes", *profit_metrics(), "utilidad_anterior"))

@@ -18,8 +18,8 @@ from tillbook.operators.copies import count_copies
 from tillbook.operators.joins import union_all
 from tillbook.plans.stock.model import INVENTORY_TABLE, stock_levels
 from tillbook.session import run_all
-from tillbook.sources.schemas import ARCHIVES, LINES, PRODUCTS, SNAPSHOTS, Sheet
-from tillbook.sources.shop import CLOSE_JOURNAL, Shop
+from tillbook.sources.schemas import ARCHIVES, EXPENSES, LINES, PRODUCTS, SNAPSHOTS, Sheet
+from tillbook.sources.shop import CLOSE_JOURNAL, CLOSE_LABEL, Shop
 from tillbook.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,28 +45,39 @@ def in_batch(cut_off: datetime) -> Column:
 
 def snapshot_rows(levels: DataFrame, month: str) -> DataFrame:
     """Stock levels as new rows of the snapshot sheet, whose cells are text."""
-    stock = F.regexp_replace(F.col("stock_actual").cast("string"), r"\.?0+$", "")
+    stock = cells.written(F.col("stock_actual"))
     return levels.select("id_producto", F.lit(month).alias("mes"), stock.alias("stock_cierre"))
 
 
+def product_snapshots(shop: Shop) -> DataFrame:
+    """The parsed snapshots without the ghost rows, which belong to no product."""
+    return shop.parsed(SNAPSHOTS).filter(F.isnotnull("id_producto"))
+
+
 class MonthClose:
     """Closes the month before ``run_time``, taking every row received up to that time.
 
     The close first notes in a journal which rows it takes, and labels each write with its month.
     Started again after a stop at any point, even hours later, it takes the same rows and skips the
     writes that went through. Reports see none of it until the last step has committed.
+
+    If a product has a snapshot of the month before the close begins, nothing is moved: the month
+    gains no more snapshots, so archived lines would never be deducted from stock.
     """
 
     def __init__(self, warehouse: Warehouse, run_time: datetime):
         self.warehouse = warehouse
         self.run_time = run_time
         self.month = month_name(run_time, -1)
-        self.label = f"close-{self.month}"
+        self.label = f"{CLOSE_LABEL}{self.month}"
 
     def run(self) -> None:
         """Do all steps that are still to be done."""
         for step in self.steps():
             log.info("%s: %s done", self.label, step)
+        # Expenses are never archived, so this is when their many small deliveries are folded.
+        expenses = self.warehouse.table(EXPENSES.name)
+        expenses.compact(lambda parts: expenses.read(parts=parts))
 
     def steps(self) -> Iterator[str]:
         """Do the close, yielding the name of each step once it is stored."""
@@ -74,6 +85,8 @@ class MonthClose:
         if others := shop.unfinished_closes - {self.label}:
             raise CloseError(f"{min(others)} has to be finished first")
         if not self._done(CLOSE_JOURNAL):
+            if not self._may_begin(shop):
+                return
             self._freeze_batches(shop)
         elif not shop.unfinished_closes:
             return
@@ -91,11 +104,16 @@ class MonthClose:
             self._purge(sheet, batch)
             yield f"purge {sheet.name}"
 
-    def _freeze_batches(self, shop: Shop) -> None:
-        """Journal each current sheet's version, the cut-off time and the number of rows to move."""
+    def _may_begin(self, shop: Shop) -> bool:
         shop.require(*ARCHIVES, *ARCHIVES.values(), PRODUCTS, SNAPSHOTS)
         if shop.products().isEmpty():
             raise CloseError("the inventory is empty, so there is no stock to carry forward")
+        if stray := product_snapshots(shop).filter(F.col("mes") == self.month).first():
+            log.warning("%s moves nothing: %s has its snapshot already", self.label, stray[0])
+        return not stray
+
+    def _freeze_batches(self, shop: Shop) -> None:
+        """Journal each current sheet's version, the cut-off time and the number of rows to move."""
         entries = union_all(
             shop.raw(sheet).select(
                 F.lit(self.month).alias("mes"),
@@ -115,17 +133,17 @@ class MonthClose:
         for sheet in ARCHIVES:
             entry = entries[sheet.name]
             log.info("%s takes %d rows of %s", self.label, entry.filas, sheet.name)
-            rows = shop.verbatim(sheet, entry.version)
+            frozen = [part for part in shop.parts(sheet) if part.number <= entry.version]
+            rows = shop.verbatim(sheet, frozen)
             taken = in_batch(datetime.fromisoformat(entry.corte))
             batches[sheet] = Batch(entry.version, rows.filter(taken), rows.filter(~taken))
         return batches
 
     def _snapshot(self, shop: Shop, lines: Batch) -> None:
         """Append the stock left after exactly the lines that are about to be archived."""
-        snapshots = shop.parsed(SNAPSHOTS)
-        if self._done(SNAPSHOTS.name) or not snapshots.filter(F.col("mes") == self.month).isEmpty():
+        if self._done(SNAPSHOTS.name):
             return
-        levels = stock_levels(shop.products(), snapshots, prepare_lines(lines.rows))
+        levels = stock_levels(shop.products(), shop.parsed(SNAPSHOTS), prepare_lines(lines.rows))
         self.warehouse.table(SNAPSHOTS.name).append(snapshot_rows(levels, self.month), self.label)
 
     def _archive(self, sheet: Sheet, batch: Batch) -> None:
@@ -181,7 +199,7 @@ def close_month(
     warehouse = Warehouse(spark, output, seed=location)
     close = MonthClose(warehouse, close_time)
     close.run()
-    return as_doubles(Shop(spark, warehouse).parsed(SNAPSHOTS).filter(F.col("mes") == close.month))
+    return as_doubles(product_snapshots(Shop(spark, warehouse)).filter(F.col("mes") == close.month))
 
 
 def month_end_cycle(
@@ -195,4 +213,4 @@ def month_end_cycle(
     warehouse = Warehouse(spark, output, seed=location)
     MonthClose(warehouse, close_time).run()
     refresh_dashboard(Shop(spark, warehouse, run_time), warehouse)
-    return warehouse.table(INVENTORY_TABLE).read()
+    return warehouse.published(INVENTORY_TABLE).read()

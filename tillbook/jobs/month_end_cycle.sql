@@ -8,7 +8,9 @@ WITH opened AS (
     ) USING (id_producto)
     LEFT JOIN (
         SELECT id_producto, sum(units) AS later FROM lines
-        WHERE NOT archivada AND recibido > TIMESTAMP '2024-08-01 09:00:00'
+        WHERE NOT archivada AND (recibido > TIMESTAMP '2024-08-01 09:00:00' OR EXISTS (
+            FROM typed_snapshots_inventario AS s WHERE mes = '2024-07' AND s.id_producto IS NOT NULL
+        ))
         GROUP BY ALL
     ) USING (id_producto)
 )

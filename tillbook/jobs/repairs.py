@@ -13,6 +13,7 @@ from tillbook.operators.copies import mark_extra_copies
 from tillbook.operators.joins import union_all
 from tillbook.operators.pairing import line_amounts
 from tillbook.session import materialize, run_all
+from tillbook.sources.audit_log import AuditLog
 from tillbook.sources.schemas import (
     ARCHIVES,
     CATEGORIES,
@@ -20,7 +21,6 @@ from tillbook.sources.schemas import (
     LINES,
     LINES_ARCHIVE,
     PRODUCTS,
-    SHEETS,
     SNAPSHOTS,
     Sheet,
 )
@@ -55,9 +55,15 @@ def purge_ghost_rows(spark: SparkSession, location: str, output: str | None = No
     opened = run_all(spark, *(partial(shop.verbatim, sheet) for sheet in HAND_EDITED))
     sheets = dict(zip(HAND_EDITED, opened))
     ghosts = materialize(union_all(describe_ghosts(rows, sheet) for sheet, rows in sheets.items()))
-    shop.warehouse.table(GHOST_QUARANTINE).append(ghosts.filter(F.size("columnas_llenas") > 0))
-    haunted = [SHEETS[row.tabla] for row in ghosts.select("tabla").distinct().collect()]
-    run_all(spark, *(partial(shop.rewrite, s, require_key(sheets[s], s.key)) for s in haunted))
+    haunted = {row.tabla for row in ghosts.select("tabla").distinct().collect()}
+    quarantine = AuditLog(shop, GHOST_QUARANTINE)
+
+    def purge(sheet: Sheet) -> None:
+        filled = ghosts.filter((F.col("tabla") == sheet.name) & (F.size("columnas_llenas") > 0))
+        kept = require_key(sheets[sheet], sheet.key)
+        quarantine.rewrite(sheet, kept, filled, changed=sheet.name in haunted)
+
+    run_all(spark, *(partial(purge, sheet) for sheet in sheets))
     return ghosts.drop("celdas")
 
 
@@ -76,15 +82,16 @@ def repair_repeated_lines(
 
     extra, archived = F.col("sobrante"), F.col("archivada")
     removed = repeated.filter(extra).drop("_id", "sobrante")
-    removed = shop.warehouse.table(REPEATS_QUARANTINE).append(removed)
     kept = union_all([single, repeated.filter(~extra)])
+    changed = {tier.archivada for tier in removed.select(archived).distinct().collect()}
+    quarantine = AuditLog(shop, REPEATS_QUARANTINE)
 
-    def rewrite(is_archive: bool) -> None:
-        sheet = LINES_ARCHIVE if is_archive else LINES
-        shop.rewrite(sheet, kept.filter(archived == is_archive).to(tiers[sheet].schema))
+    def repair(sheet: Sheet) -> None:
+        is_archive = sheet is LINES_ARCHIVE
+        rows = kept.filter(archived == is_archive).to(tiers[sheet].schema)
+        quarantine.rewrite(sheet, rows, removed[archived == is_archive], is_archive in changed)
 
-    changed_tiers = removed.select(archived).distinct().collect()
-    run_all(spark, *(partial(rewrite, tier.archivada) for tier in changed_tiers))
+    run_all(spark, *(partial(repair, sheet) for sheet in tiers))
     return as_doubles(
         line_amounts(cleaning.prepare_lines(repeated))
         .groupBy("id_detalle")

@@ -20,8 +20,6 @@ from tillbook.sources.shop import Shop
 # without any sale.
 RECENT_DAYS = 90
 LAPSE_DAYS = 60
-# The model learns from this many earlier points in time, each one lapse period before the next.
-TRAINING_PERIODS = 3
 
 
 def buying_habits(sales: DataFrame, lines: DataFrame, today: date) -> DataFrame:
@@ -71,12 +69,12 @@ def customer_segments(
     return cluster_customers(customers, segments, seed)
 
 
-def credit_customers_over_time(sales: DataFrame, today: date) -> DataFrame:
-    """Recent credit customers as they looked on ``today`` (period 0) and on earlier days.
+def credit_customers_over_time(sales: DataFrame, today: date, periods: int) -> DataFrame:
+    """Recent credit customers as they looked on ``today`` (period 0) and ``periods`` before.
 
     ``ausente`` is what followed in each period; every other column uses only what came before it.
     """
-    period = F.explode(F.lit(list(range(TRAINING_PERIODS + 1))))
+    period = F.explode(F.lit(list(range(periods + 1))))
     age = F.datediff(F.lit(today), "dia") - F.col("period") * LAPSE_DAYS
     days_ago = F.col("days_ago")
     return (
@@ -106,14 +104,18 @@ def credit_lapse_risk(
     location: str,
     run_time: datetime = DEFAULT_RUN_TIME,
     start: date | None = None,
+    training_periods: int = 3,
 ) -> DataFrame:
     """The risk that each recent credit customer stays away for 60 days from ``start``.
 
     Only sales before ``start`` affect it. Unless named, that is the first day of the month before
-    last, so that ``ausente`` can show who did stay away.
+    last, so that ``ausente`` can show who did stay away. The model learns from all customers as
+    they looked on ``training_periods`` earlier days, 60 days apart; that bounds the labelled rows
+    only, while every customer is scored on their whole history.
     """
     sales = dated_sales(named_sales(Shop(spark, location).sales()))
-    history = materialize(credit_customers_over_time(sales, start or month_start(run_time, -2)))
+    today = start or month_start(run_time, -2)
+    history = materialize(credit_customers_over_time(sales, today, training_periods))
     features = _lapse_features()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     customers = assembler.transform(history.withColumns(features))

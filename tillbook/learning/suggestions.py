@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.clock import DEFAULT_RUN_TIME, previous_close
+from tillbook.clock import DEFAULT_RUN_TIME, close_time_in
 from tillbook.functions.money import or_zero
 from tillbook.functions.periods import local_time
 from tillbook.learning.logistic import predict_probability
@@ -110,7 +110,7 @@ def expense_type_suggestions(
         .dropna(subset=["id_gasto", "descripcion"])
         .withColumns({"terms": terms, "fixed": F.col("tipo") == "Fijo"})
     )
-    settled = F.isnotnull("tipo") & (F.col("recibido") <= local_time(previous_close(run_time)))
+    settled = F.isnotnull("tipo") & (F.col("recibido") <= local_time(close_time_in(run_time, -1)))
     scored = predict_probability(expenses.filter(settled), expenses.filter(~settled), "fixed", "p")
     return scored.select(
         "id_gasto",

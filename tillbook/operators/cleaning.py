@@ -3,11 +3,11 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import cells, periods
-from tillbook.sources.schemas import Sheet
+from tillbook.sources.schemas import ARCHIVES, Sheet
 
 # What stands in for a blank payment method or customer, and the method that means "on credit".
 UNDEFINED_METHOD = "No Definido"
@@ -39,6 +39,12 @@ def ensure_column(rows: DataFrame, column: str) -> DataFrame:
     return rows if column in rows.columns else rows.withColumn(column, F.lit(None).cast("string"))
 
 
+def stamp_arrival(rows: DataFrame, load_time: datetime) -> DataFrame:
+    """Give ``load_time`` as ``recibido`` to the rows that have none; the others keep theirs."""
+    own = ["recibido"] if "recibido" in rows.columns else []
+    return rows.withColumn("recibido", F.coalesce(*own, periods.local_time(load_time)))
+
+
 def normalize_timestamps(rows: DataFrame, column: str, run_time: datetime | None) -> DataFrame:
     """Read a column as times. Unreadable ones get ``fecha_imputada``, and the run time if given."""
     fallback = periods.local_time(run_time.replace(microsecond=0)) if run_time else F.lit(None)
@@ -69,6 +75,14 @@ def union_tiers(current: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def source_name(sheet: Sheet) -> Column:
+    """The name of the sheet or archive that a row of all its tiers came from."""
+    name = F.lit(sheet.name)
+    if sheet not in ARCHIVES:
+        return name
+    return F.when(F.col("archivada"), ARCHIVES[sheet].name).otherwise(name)
+
+
 def parse_sheet(rows: DataFrame, sheet: Sheet) -> DataFrame:
     """Read every cell as its declared type, with no defaults: what is unreadable is null."""
     return rows.withColumns({name: read(name) for name, read in sheet.cells.items()})

@@ -3,15 +3,21 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import materialize
+
 TILE_ROWS = 256
+HEAVY_KEY_PAIRS = TILE_ROWS**2
+HEAVY_KEY_SAMPLE = 1 / 16
 
 HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.005
 MAX_HOT_KEYS = 100
 
+MAX_KEY_RANGES = 64
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -32,6 +38,26 @@ def unmatched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lookup(rows, parents.select(key).distinct(), key, "left_anti")
 
 
+def around_keys(wanted: DataFrame, key: str) -> Column:
+    """A filter that passes all of ``wanted``'s text keys, and lets Parquet skip rows far from them.
+
+    Keys that differ only in their last three characters, as recent serial numbers do, share a
+    range. Beyond ``MAX_KEY_RANGES`` of those, one range from the least key to the greatest is used.
+    """
+    value, length = F.col(key), F.length(key)
+    figures = {"low": F.min(value), "high": F.max(value), "has_null": F.bool_or(value.isNull())}
+    overall_first = (
+        wanted.rollup(F.struct(length, F.left(value, length - 3)))
+        .agg(F.grouping_id().alias("overall"), *(f.alias(name) for name, f in figures.items()))
+        .orderBy(F.desc("overall"))
+        .take(MAX_KEY_RANGES + 2)
+    )
+    ranges = overall_first[1:] if len(overall_first) <= MAX_KEY_RANGES + 1 else overall_first[:1]
+    passes = [value.between(span.low, span.high) for span in ranges if span.low is not None]
+    passes += [value.isNull() for span in ranges if span.has_null]
+    return reduce(lambda a, b: a | b, passes, F.lit(False))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The commonest keys that are on about ``HOT_KEY_ROWS`` rows or more, judged by a sample.
 
@@ -43,21 +69,25 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)]
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, right_size: str | None = None
+) -> DataFrame:
     """A many-to-many inner join in which no task gets all matches of a large group.
 
     Such a group is small going in and large only coming out, so adaptive execution does not see
-    it. Both sides carry the group's row count in ``size``; its matches are cut into square tiles
-    of about ``TILE_ROWS`` rows a side. Smaller groups are one tile, and their rows are not copied.
+    it. Both sides carry the group's row count in ``size``, and in ``right_size`` if the right has
+    another. Its matches are cut into tiles of about ``TILE_ROWS`` rows a side, or larger ones once
+    every task has several. Smaller groups are one tile, and their rows are not copied.
     """
-    tiles = F.ceil(F.col(size) / TILE_ROWS)
-    tile = [*keys, "_row", "_column"]
+    sizes, tile = (size, right_size or size), [*keys, "_row", "_column"]
+    most = F.lit(4 * shuffle_partitions(left))
+    tiles = {name: F.least(F.ceil(F.col(n) / TILE_ROWS), most) for name, n in zip(tile[-2:], sizes)}
 
     def placed(side: DataFrame, own: str, every: str) -> DataFrame:
         return (
-            side.withColumn(own, F.pmod(F.xxhash64(*side.columns), tiles))
-            .withColumn(every, F.explode(F.sequence(F.lit(0), tiles - 1)))
-            .drop(size)
+            side.withColumn(own, F.pmod(F.xxhash64(*side.columns), tiles[own]))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), tiles[every] - 1)))
+            .drop(*sizes)
             .transform(spread, *tile)
         )
 
@@ -65,6 +95,34 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str
     return join_exploded(down, across, tile).drop("_row", "_column")
 
 
+def balanced_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join that spreads the matches of a key that is hot on the right or on both sides.
+
+    Adaptive execution splits neither. A sample of the key columns finds such keys, however many,
+    and their rows take a :func:`tiled_join`; all others take one plain join. The sample only
+    chooses the route, and both routes give the same rows.
+    """
+    sides = [rows.select(key, F.lit(side).alias("side")) for side, rows in enumerate((left, right))]
+    sizes = [F.count_if(F.col("side") == side) / HEAVY_KEY_SAMPLE for side in (0, 1)]
+    heavy = materialize(
+        union_all(sides)
+        .sample(HEAVY_KEY_SAMPLE, seed=0)
+        .groupBy(key)
+        .agg(F.greatest(sizes[0], F.lit(1)).alias("_left"), sizes[1].alias("_right"))
+        .filter(F.isnotnull(key) & (F.col("_left") * F.col("_right") > HEAVY_KEY_PAIRS))
+    )
+    if heavy.isEmpty():
+        return left.join(right, key, "left")
+
+    def heavy_rows(rows: DataFrame) -> DataFrame:
+        # Stored numbers spread even equal rows over tiles, and the same way when a task is retried.
+        return materialize(rows.join(heavy, key).withColumn("_n", F.monotonically_increasing_id()))
+
+    plain_left, plain_right = (rows.join(heavy, key, "left_anti") for rows in (left, right))
+    tiled = tiled_join(heavy_rows(left), heavy_rows(right), [key], "_left", "_right")
+    return plain_left.join(plain_right, key, "left").unionByName(tiled.drop("_n"))
+
+
 def join_exploded(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join that never broadcasts, as Spark sizes exploded rows by what they came from."""
     return left.join(right.hint("merge"), keys)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import UNITS, times, total
-from tillbook.operators.joins import hot_keys, lookup, spread, union_all
+from tillbook.operators.joins import balanced_left_join, hot_keys, lookup, spread
 
 SALE_AMOUNTS = ("ingresos", "ganancia_bruta")
 
@@ -26,13 +26,19 @@ def line_amounts(lines: DataFrame, quantity: str = "cantidad") -> DataFrame:
 
 
 def join_sale_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every sale with each of its lines, and once with nulls if it has none.
+    """Every sale with each of its lines, and once with nulls if it has none."""
+    return balanced_left_join(sales, lines, "id_venta")
 
-    This is a left join in two halves: Spark cannot split a hot key on the right of an outer
-    join, but it can on either side of an inner one.
+
+def paired_sales(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`join_sale_lines` on just the columns that the dashboard's models need between them.
+
+    ``cliente``, which can be long, is kept for sales on credit only.
     """
-    without_lines = lookup(sales, line_totals(lines), "id_venta", "left_anti")
-    return union_all([sales.join(lines, "id_venta"), without_lines])
+    debtor = F.when(F.col("fiado"), F.col("cliente")).alias("cliente")
+    time = F.col("fecha_hora").cast("string")
+    headers = sales.select("id_venta", "mes", time, "metodo_pago", "fiado", debtor)
+    return join_sale_lines(headers, lines.select("id_venta", "cantidad", *_PRICED_PRODUCT))
 
 
 def sale_copies(sales: DataFrame, *by: str) -> DataFrame:

@@ -38,7 +38,7 @@ def running(
     return (
         union_all([blocks, _carried_in(blocks, by, totals, values)])
         .select(
-            *rows.columns,
+            *(f"`{name}`" for name in rows.columns),
             "_place",
             *(F.sum(f"_sum_{name}").over(so_far).alias(name) for name in sums or ()),
             *(F.last(f"_last_{name}", True).over(before).alias(name) for name in previous or ()),

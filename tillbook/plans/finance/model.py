@@ -9,8 +9,7 @@ from tillbook.clock import DEFAULT_RUN_TIME
 from tillbook.functions.money import as_doubles, or_zero, rounded_share, total
 from tillbook.operators.cleaning import paid_sales
 from tillbook.operators.joins import union_all
-from tillbook.operators.pairing import tickets
-from tillbook.sources.publishing import publish_staged
+from tillbook.operators.pairing import line_amounts, tickets
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
 
@@ -71,6 +70,12 @@ def finance_model(sales: DataFrame, lines: DataFrame, expenses: DataFrame) -> Da
     return as_doubles(monthly_totals(sales, lines, expenses).select("mes", *profit_metrics()))
 
 
+def finance_of_pairs(pairs: DataFrame, expenses: DataFrame) -> DataFrame:
+    """:func:`finance_model` from sales that are already paired with their lines."""
+    totals = add_up("mes", line_amounts(paid_sales(pairs)), expenses_by("mes", expenses))
+    return as_doubles(totals.select("mes", *profit_metrics()))
+
+
 def shop_finance(shop: Shop) -> DataFrame:
     """The finance model over a shop's sheets."""
     return finance_model(shop.sales(), shop.lines(), shop.expenses())
@@ -88,5 +93,5 @@ def monthly_finance(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish revenue, gross profit, expenses, net profit and margin per month, without credit."""
-    model = Shop(spark, location, run_time).checked(shop_finance)
-    return newest_month_first(publish_staged(Warehouse(spark, output).table(FINANCE_TABLE), model))
+    model = shop_finance(Shop(spark, location, run_time))
+    return newest_month_first(Warehouse(spark, output).published(FINANCE_TABLE).replace(model))

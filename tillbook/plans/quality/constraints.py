@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import cells
 from tillbook.functions.money import or_zero
-from tillbook.operators.cleaning import CREDIT_METHOD
+from tillbook.operators.cleaning import CREDIT_METHOD, source_name
 from tillbook.operators.copies import repeated_keys
 from tillbook.operators.joins import lookup, union_all
-from tillbook.sources.schemas import ARCHIVES, CATEGORIES, EXPENSES, LINES, PRODUCTS, SALES, Sheet
+from tillbook.sources.schemas import CATEGORIES, EXPENSES, LINES, PRODUCTS, SALES, Sheet
 from tillbook.sources.shop import Shop
 
 
@@ -140,7 +140,12 @@ def check_master_constraints(spark: SparkSession, location: str) -> DataFrame:
 
 
 def list_violations(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
-    """One row per raw row and rule that it breaks, with the row's id and the offending cell."""
+    """One row per raw row and rule that it breaks: where the row is, and the offending cell.
+
+    A row without an id can be found by its ``recibido`` and by ``fila``, its cells joined by bars.
+    """
+    received = F.col("recibido") if sheet.stamps else F.lit(None).cast("timestamp_ntz")
+    whole_row = F.array_join(F.array(*sheet.cells), "|", "")
 
     def finding(rule: Rule) -> Column:
         return F.struct(
@@ -151,9 +156,11 @@ def list_violations(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> Dat
 
     def listed(offenders: DataFrame, *findings: Column) -> DataFrame:
         return offenders.select(
-            F.lit(sheet.name).alias("tabla"),
+            source_name(sheet).alias("tabla"),
             F.col(sheet.key).alias("id_fila"),
             F.inline(F.array(*findings)),
+            received.alias("recibido"),
+            F.when(F.isnull(sheet.key), whole_row).alias("fila"),
         ).filter(F.isnotnull("regla"))
 
     parsed = _texts_and_values(rows, sheet)
@@ -172,21 +179,23 @@ def list_violations(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> Dat
 def cells_to_fix(spark: SparkSession, location: str) -> DataFrame:
     """List every cell that breaks a declared rule, as a work list for whoever edits the sheets."""
     shop = Shop(spark, location)
-    return union_all(list_violations(_all_rows(shop, s), s, rules) for s, rules in RULES.items())
+    return union_all(list_violations(shop.raw_tiers(s), s, rules) for s, rules in RULES.items())
 
 
-def _check_sheets(shop: Shop, *sheets: Sheet) -> DataFrame:
-    return union_all(check_constraints(_all_rows(shop, s), s, RULES[s]) for s in sheets)
+def mark_invalid(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
+    """Raw rows with trimmed cells, a typed ``<cell>_value`` for each, and ``invalida``."""
+    broken = F.greatest(F.lit(False), *map(_breaks, rules))
+    return _texts_and_values(rows, sheet).withColumn("invalida", broken)
 
 
-def _all_rows(shop: Shop, sheet: Sheet) -> DataFrame:
-    return shop.raw_tiers(sheet) if sheet in ARCHIVES else shop.raw(sheet)
+def _check_sheets(shop: Shop, *sheets: Sheet) -> DataFrame:
+    return union_all(check_constraints(shop.raw_tiers(s), s, RULES[s]) for s in sheets)
 
 
 def _texts_and_values(rows: DataFrame, sheet: Sheet) -> DataFrame:
     texts = [cells.text(name).alias(name) for name in sheet.cells]
     values = [read(name).alias(f"{name}_value") for name, read in sheet.cells.items()]
-    return rows.select(*texts, *values)
+    return rows.select(*texts, *values, *(n for n in rows.columns if n not in sheet.cells))
 
 
 def _breaks(rule: Rule) -> Column:

@@ -57,10 +57,12 @@ def edits_in_force(moments: DataFrame, edits: DataFrame) -> DataFrame:
 def stale_price_audit(spark: SparkSession, location: str) -> DataFrame:
     """Current lines charged at another price than the catalogue's at the moment of the sale."""
     shop = Shop(spark, location)
+    priced = shop.parsed(LINES).dropna(subset=["id_producto", "precio_venta_aplicado"])
     sale_times = (
-        dated_sales(shop.sales()).groupBy("id_venta").agg(F.min("fecha_hora").alias("fecha_hora"))
+        lookup(dated_sales(shop.sales()), priced[["id_venta"]].distinct(), "id_venta", "left_semi")
+        .groupBy("id_venta")
+        .agg(F.min("fecha_hora").alias("fecha_hora"))
     )
-    priced = shop.parsed(LINES).dropna(subset=["id_producto", "precio_venta_aplicado"])
     lines = materialize(
         lookup(priced, sale_times, "id_venta", "inner").select(
             "id_detalle", *_MOMENT, "cantidad", "precio_venta_aplicado"

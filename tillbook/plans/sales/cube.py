@@ -9,7 +9,6 @@ from tillbook.clock import DEFAULT_RUN_TIME
 from tillbook.functions.money import as_doubles, times, total
 from tillbook.operators.catalog import with_category
 from tillbook.operators.pairing import line_amounts, sale_copies
-from tillbook.sources.publishing import publish_staged
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
 
@@ -71,8 +70,8 @@ def sales_cube(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish sales totals for every combination of month, category and payment method."""
-    cube = Shop(spark, location, run_time).checked(shop_cube)
-    return publish_staged(Warehouse(spark, output).table(CUBE_TABLE), cube)
+    cube = shop_cube(Shop(spark, location, run_time))
+    return Warehouse(spark, output).published(CUBE_TABLE).replace(cube)
 
 
 def _is_first_by(*order: str, within: tuple[str, ...] = ()) -> Column:

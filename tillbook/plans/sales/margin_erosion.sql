@@ -1,19 +1,25 @@
 WITH ranges AS (
-    SELECT id_producto, desde, hasta,
-           precio_compra::DECIMAL(19, 4) AS cost, precio_venta::DECIMAL(19, 4) AS price
+    SELECT id_producto, desde, dias_con_venta, precio_compra AS cost, precio_venta AS price,
+           row_number() OVER (PARTITION BY id_producto ORDER BY desde)
+           - row_number() OVER (PARTITION BY id_producto, cost ORDER BY desde) AS island
     FROM {{price_history}}
 ),
-compared AS (
-    SELECT id_producto, latest.cost, latest.price,
-           arg_max(earlier.cost, earlier.desde) AS old_cost,
-           arg_max(earlier.price, earlier.desde) AS old_price
-    FROM ranges AS latest JOIN ranges AS earlier USING (id_producto)
-    WHERE latest.hasta IS NULL AND earlier.cost <> latest.cost
+prices AS (
+    SELECT id_producto, cost, island, price, sum(dias_con_venta) AS days, max(desde) AS since
+    FROM ranges
     GROUP BY ALL
+),
+costs AS (
+    SELECT id_producto, cost, first(price ORDER BY days DESC, since DESC) AS usual,
+           arg_max(price, since) AS latest,
+           row_number() OVER (PARTITION BY id_producto ORDER BY max(since) DESC) AS age
+    FROM prices
+    GROUP BY id_producto, cost, island
 )
-SELECT id_producto, old_cost::DOUBLE AS costo_anterior, old_price::DOUBLE AS precio_anterior,
-       cost::DOUBLE AS precio_compra, price::DOUBLE AS precio_venta,
-       round((precio_anterior * precio_compra / costo_anterior)::DECIMAL(38, 9), 2)::DOUBLE
-           AS precio_sugerido
-FROM compared
-WHERE old_cost > 0 AND cost > old_cost AND price * old_cost < old_price * cost
+SELECT id_producto, earlier.cost AS costo_anterior, earlier.usual AS precio_anterior,
+       present.cost AS precio_compra, greatest(present.usual, present.latest) AS precio_venta,
+       round((precio_anterior * precio_compra / nullif(costo_anterior, 0))::DECIMAL(38, 9), 2)
+           ::DOUBLE AS precio_sugerido
+FROM costs AS present JOIN costs AS earlier USING (id_producto)
+WHERE present.age = 1 AND earlier.age = 2 AND earlier.cost > 0 AND present.cost > earlier.cost
+  AND precio_sugerido > precio_venta

@@ -63,27 +63,36 @@ def price_history(spark: SparkSession, location: str) -> DataFrame:
 def margin_erosion(spark: SparkSession, location: str) -> DataFrame:
     """Products whose last rise in cost was not passed on, and the price that restores the margin.
 
-    The latest prices are compared with the last ones charged at another cost.
+    The price at the present cost is compared with the one at the cost before it. Each is the price
+    charged on most days, so that an offer changes nothing; a later, higher price counts at once.
     """
     shop = Shop(spark, location)
     cost, price = F.col("precio_compra"), F.col("precio_venta")
-    in_order = Window.partitionBy("id_producto").orderBy("desde")
-    previous = F.lag(F.struct(cost, price)).over(in_order)
-    old_cost, old_price = F.col("before.precio_compra"), F.col("before.precio_venta")
-    return as_doubles(
+    product = Window.partitionBy("id_producto")
+    newest_first = product.orderBy(F.desc("desde"))
+    usual = F.max(F.struct("days", "desde", price))["precio_venta"]
+    by_cost = (
         price_ranges(shop.sales(), shop.parsed_tiers(LINES))
-        .withColumn("before", F.when(previous["precio_compra"] != cost, previous))
-        .withColumn("before", F.last("before", ignorenulls=True).over(in_order))
-        .filter(F.isnull("hasta") & (old_cost > 0) & (cost > old_cost))
-        .filter(price * old_cost < old_price * cost)
-        .select(
+        .withColumn("cost_changes", F.lag(cost).over(newest_first) != cost)
+        .withColumn("costs_ago", F.count_if("cost_changes").over(newest_first))
+        .filter(F.col("costs_ago") <= 1)
+        .groupBy("id_producto", "costs_ago", cost, price)
+        .agg(F.sum("dias_con_venta").alias("days"), F.max("desde").alias("desde"))
+        .groupBy("id_producto", "costs_ago", cost)
+        .agg(usual.alias("usual"), F.max_by(price, "desde").alias("latest"))
+    )
+    before = product.orderBy("costs_ago")
+    old_cost, old_price = F.col("costo_anterior"), F.col("precio_anterior")
+    return as_doubles(
+        by_cost.select(
             "id_producto",
-            old_cost.alias("costo_anterior"),
-            old_price.alias("precio_anterior"),
+            F.lead(cost).over(before).alias("costo_anterior"),
+            F.lead("usual").over(before).alias("precio_anterior"),
             cost,
-            price,
-            rounded_share(old_price * cost, old_cost, 2).alias("precio_sugerido"),
+            F.greatest("usual", "latest").alias("precio_venta"),
         )
+        .withColumn("precio_sugerido", rounded_share(old_price * cost, old_cost, 2))
+        .filter((cost > old_cost) & (F.col("precio_sugerido") > price))
     )
 
 

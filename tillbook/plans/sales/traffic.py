@@ -90,5 +90,5 @@ def approx_monthly_reach(
 ) -> DataFrame:
     """Store a small summary per month, and estimate distinct sales, products and customers."""
     shop = Shop(spark, location, run_time)
-    table = Warehouse(spark, output).table(REACH_SKETCHES_TABLE)
+    table = Warehouse(spark, output).published(REACH_SKETCHES_TABLE)
     return reach_by_period(table.replace(monthly_reach_sketches(shop.sales(), shop.lines())))

@@ -96,30 +96,42 @@ def dead_stock(
     )
 
 
-def probable_stockouts(spark: SparkSession, location: str, chance: float = 0.05) -> DataFrame:
+def probable_stockouts(
+    spark: SparkSession,
+    location: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    chance: float = 0.05,
+) -> DataFrame:
     """Spells in which a product stopped selling for so long that the shelf was probably empty.
 
     A spell is listed if, selling on as many days as it does, the product would have less than the
-    given ``chance`` of ever pausing so long. The units lost are its daily mean over those days.
+    given ``chance`` of ever pausing so long. One that is still going on, ``en_curso``, ends on the
+    day of the run. The units lost are the daily mean from its first sale to its last.
     """
-    shop = Shop(spark, location)
+    shop, today = Shop(spark, location), F.lit(run_time.date())
     lines = product_lines(shop.lines()).filter(F.col("cantidad") > 0)
     # Even the best seller has one row per day in these windows.
     product = Window.partitionBy("id_producto")
+    next_sale = F.lead("dia").over(product.orderBy("dia"))
     days = (
-        sold_lines(dated_sales(shop.sales()), lines, "dia")
+        sold_lines(dated_sales(shop.sales()).filter(F.col("dia") <= today), lines, "dia")
         .groupBy("id_producto", "dia")
         .agg(total_units("unidades").alias("units"))
         .select(
             "id_producto",
             F.date_add("dia", 1).alias("desde"),
-            F.date_sub(F.lead("dia").over(product.orderBy("dia")), 1).alias("hasta"),
+            F.coalesce(F.date_sub(next_sale, 1), today).alias("hasta"),
+            next_sale.isNull().alias("en_curso"),
             F.count("*").over(product).alias("selling_days"),
             F.sum("units").over(product).alias("units"),
-            (F.datediff(F.max("dia").over(product), F.min("dia").over(product)) + 1).alias("span"),
+            F.min("dia").over(product).alias("first_sale"),
+            F.max("dia").over(product).alias("last_sale"),
         )
         .withColumn("dias", F.datediff("hasta", "desde") + 1)
     )
-    by_chance = F.col("selling_days") * F.pow(1 - share("selling_days", "span"), "dias")
-    lost = (share("units", "span") * F.col("dias")).alias("unidades_perdidas")
-    return days.filter(by_chance < chance).select("id_producto", "desde", "hasta", "dias", lost)
+    observed = F.datediff(F.greatest("last_sale", "hasta"), "first_sale") + 1
+    by_chance = F.col("selling_days") * F.pow(1 - share("selling_days", observed), "dias")
+    lost = share("units", F.datediff("last_sale", "first_sale") + 1) * F.col("dias")
+    return days.filter(by_chance < chance).select(
+        "id_producto", "desde", "hasta", "dias", lost.alias("unidades_perdidas"), "en_curso"
+    )

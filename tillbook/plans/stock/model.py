@@ -11,7 +11,6 @@ from tillbook.operators.cleaning import prepare_products, require_key
 from tillbook.operators.joins import lookup
 from tillbook.operators.pairing import product_lines
 from tillbook.session import run_all
-from tillbook.sources.publishing import publish_staged
 from tillbook.sources.schemas import PRODUCTS, SNAPSHOTS
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Warehouse
@@ -122,7 +121,7 @@ def shop_inventory(shop: Shop) -> DataFrame:
 def report_unreadable_snapshots(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """Store and warn of the snapshots whose stock is unreadable, as they may reset a product."""
     unreadable = shop.raw(SNAPSHOTS).filter(cells.number("stock_cierre").isNull())
-    table = warehouse.table(UNREADABLE_SNAPSHOTS_TABLE)
+    table = warehouse.published(UNREADABLE_SNAPSHOTS_TABLE)
     stored = table.replace(require_key(unreadable, SNAPSHOTS.key))
     if count := stored.count():
         log.warning("%d snapshots have an unreadable stock_cierre; see %s", count, table.path)
@@ -132,10 +131,10 @@ def report_unreadable_snapshots(shop: Shop, warehouse: Warehouse) -> DataFrame:
 def inventory_status(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Publish each product's current stock and alert state."""
     shop, warehouse = Shop(spark, location), Warehouse(spark, output)
-    model = shop.checked(shop_inventory)
+    model = shop_inventory(shop)
     inventory, _ = run_all(
         spark,
-        lambda: publish_staged(warehouse.table(INVENTORY_TABLE), model),
+        lambda: warehouse.published(INVENTORY_TABLE).replace(model),
         lambda: report_unreadable_snapshots(shop, warehouse),
     )
     return inventory
@@ -162,6 +161,6 @@ def simple_stock(spark: SparkSession, location: str, output: str | None = None)
     """Store initial stock minus units sold, for a shop that takes no snapshots."""
     shop = Shop(spark, location)
     model = simple_stock_model(prepare_products(shop.raw(PRODUCTS)), shop.current_lines())
-    stored = Warehouse(spark, output).table(SIMPLE_STOCK_TABLE).replace(model)
+    stored = Warehouse(spark, output).published(SIMPLE_STOCK_TABLE).replace(model)
     log.info("%s begins with %s", SIMPLE_STOCK_TABLE, preview(stored, "id_producto").collect())
     return stored

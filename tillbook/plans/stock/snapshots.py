@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.clock import DEFAULT_RUN_TIME, month_number, month_start
+from tillbook.clock import DEFAULT_FIRST_MONTH, DEFAULT_RUN_TIME, month_number, month_start
 from tillbook.functions import periods
 from tillbook.functions.money import as_doubles, or_zero, share, total, total_units
 from tillbook.plans.stock.model import latest_snapshot, units_sold
@@ -113,13 +113,13 @@ def rebuild_snapshots(
     location: str,
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    months: int = 18,
+    first_month: str = DEFAULT_FIRST_MONTH,
 ) -> DataFrame:
     """Store replayed snapshots in a new table, for when the real ones were lost or never taken.
 
-    It covers ``months`` closes, ending with the one that took place last month.
+    It covers every close from ``first_month``, the shop's first, to the one made last month.
     """
     shop = Shop(spark, location)
-    first, last = month_start(run_time, -1 - months), month_start(run_time, -2)
+    first, last = date.fromisoformat(f"{first_month}-01"), month_start(run_time, -2)
     rebuilt = replay_closes(shop.products(), shop.archived_lines(), first, last)
-    return Warehouse(spark, output).table(REBUILT_SNAPSHOTS_TABLE).replace(rebuilt)
+    return Warehouse(spark, output).published(REBUILT_SNAPSHOTS_TABLE).replace(rebuilt)

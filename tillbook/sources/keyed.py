@@ -4,23 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tillbook.sources.tables import Table
-
-MAX_PARTS = 32
+from tillbook.operators.joins import around_keys
+from tillbook.sources.tables import Part, Table
 
 
 class KeyedTable:
     """A table with one row per key, of which an upsert writes only the rows that change.
 
-    ``columns`` is a DDL schema. A null is a key value like any other. Once ``MAX_PARTS`` upserts
-    have piled up, the next one folds them into a single part.
+    ``columns`` is a DDL schema. A null is a key value like any other. Rows are stored in the
+    order of ``found_by``, by default the first key, so that a search by it skips most of them.
     """
 
-    def __init__(self, table: Table, columns: str, keys: Sequence[str]):
+    def __init__(
+        self, table: Table, columns: str, keys: Sequence[str], found_by: str | None = None
+    ):
         self.table = table
         self.keys = list(keys)
+        self._order = found_by or self.keys[0]
         self._schema = StructType.fromDDL(f"{columns}, _version bigint, _deleted boolean")
         self._fields = self._schema.fields[:-2]
 
@@ -35,9 +37,12 @@ class KeyedTable:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all its columns.
 
-        Those must be columns that never change for a key, as they filter before versions compete.
+        Those must include ``found_by`` and never change for a key, as they filter before versions
+        compete.
         """
         stored = self.table.read(self._schema)
+        if self._schema[self._order].dataType == StringType():
+            stored = stored.filter(around_keys(wanted, self._order))
         wanted = wanted.toDF(*(f"_{name}" for name in wanted.columns))
         same = [F.col(name[1:]).eqNullSafe(F.col(name)) for name in wanted.columns]
         return self._current(stored.join(wanted, same, "left_semi"))
@@ -55,17 +60,20 @@ class KeyedTable:
             F.lit(version + 1).cast("bigint").alias("_version"),
             (F.lit(False) if delete is None else delete).alias("_deleted"),
         )
-        if len(self.table.parts()) < MAX_PARTS:
-            self.table.append(changes, label)
-        else:
-            merged = self._newest(self.table.read(self._schema).unionByName(changes))
-            self.table.replace(merged, label, through=version)
+        self.table.append(changes.sortWithinPartitions(self._order), label)
+        self.table.compact(self._merged)
+
+    def _merged(self, parts: list[Part]) -> DataFrame:
+        """Deletions stay on record for as long as older parts may hold the rows they deleted."""
+        rows = self._newest(self.table.read(self._schema, parts))
+        if parts == self.table.parts():
+            rows = rows.filter(~F.col("_deleted"))
+        return rows.orderBy(self._order)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*stored.columns), "_version").alias("row")
-        return stored.groupBy(self.keys).agg(newest).select("row.*").filter(~F.col("_deleted"))
+        return stored.groupBy(self.keys).agg(newest).select("row.*")
 
     def _current(self, stored: DataFrame) -> DataFrame:
-        one_part = len(self.table.parts()) <= 1
-        rows = stored.filter(~F.col("_deleted")) if one_part else self._newest(stored)
-        return rows.select([field.name for field in self._fields])
+        rows = stored if len(self.table.parts()) <= 1 else self._newest(stored)
+        return rows.filter(~F.col("_deleted")).select([field.name for field in self._fields])

@@ -1,18 +1,28 @@
-"""Publish dashboard tables so that a reader sees the old rows or the new, never a mixture."""
+"""Publish results at fixed addresses, where any tool finds exactly the rows of the latest run::
+
+    <root>/<name>/                  plain Parquet or CSV: the address that readers use
+    <root>/_staging/<name>/<run>/   the next rows, until they are complete and checked
+    <root>/_earlier/<name>/<run>/   the rows that a later run replaced
+
+The switch is two renames and deletes nothing. A reader never sees a mixture of two runs, but one
+that is reading at that very moment fails and has to read again.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillbook.sources.tables import Table
+from tillbook.files import Folder
 
 log = logging.getLogger(__name__)
 
 
 class PublishError(RuntimeError):
-    """One or more tables kept their old rows because the new ones could not be staged."""
+    """One or more tables kept their old rows because the new ones could not be published."""
 
     def __init__(self, failures: dict[str, BaseException]):
         self.failures = failures
@@ -20,42 +30,101 @@ class PublishError(RuntimeError):
         super().__init__(f"not published: {reasons}")
 
 
+def write_folder(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Write rows to a new folder that can be read back even if there are none."""
+    # Without the hint every task writes a small file to every partition. A large one is split.
+    dealt = rows.hint("rebalance", *partition_by) if partition_by else rows
+    dealt.write.options(**options or {}).save(path, format, partitionBy=list(partition_by))
+    if partition_by and not any("=" in name for name in Folder(rows.sparkSession, path).names()):
+        rows.limit(0).write.options(**options or {}).save(path, format, "append")
+
+
+class Published:
+    """A folder of Parquet files that is replaced as a whole. One job at a time may publish it."""
+
+    format = "parquet"
+    options: Mapping[str, str] = {}
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.name = name
+        self.path = f"{root}/{name}"
+        self._staging = f"{root}/_staging/{name}"
+        self._earlier = f"{root}/_earlier/{name}"
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The published rows. The DataFrame is good until they are replaced."""
+        return self._load(self.path, schema)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Publish rows through staging and return them read back; a failure leaves the old ones."""
+        try:
+            return self.stage(rows, partition_by).publish()
+        except Exception as error:
+            raise PublishError({self.name: error}) from error
+
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "Staged":
+        """Write rows to staging and count them there, which fails unless every file opens."""
+        self._restore()
+        path = f"{self._staging}/{uuid4().hex}"
+        write_folder(rows, path, partition_by, self.format, self.options)
+        stored = self._load(path, rows.schema)
+        log.info("staged %d rows of %s in %s", stored.count(), self.name, path)
+        return Staged(self, path, stored)
+
+    def switch_to(self, staged: str) -> None:
+        """Put a staged folder at the address, and keep the one that was there."""
+        current = Folder(self.spark, self.path)
+        if current.exists():
+            current.move_to(f"{self._earlier}/{max(self._earlier_runs(), default=0) + 1}")
+        try:
+            Folder(self.spark, staged).move_to(self.path)
+        finally:
+            self._restore()
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and never published folders, for a retention policy to remove between runs."""
+        parents = (self._earlier, self._staging) if Folder(self.spark, self.path).exists() else ()
+        return sorted(f"{at}/{name}" for at in parents for name in Folder(self.spark, at).names())
+
+    def _restore(self) -> None:
+        """Bring back the last rows if a switch has stopped between its two renames."""
+        if not Folder(self.spark, self.path).exists() and (runs := self._earlier_runs()):
+            Folder(self.spark, f"{self._earlier}/{max(runs)}").move_to(self.path)
+
+    def _earlier_runs(self) -> list[int]:
+        return [int(name) for name in Folder(self.spark, self._earlier).names() if name.isdigit()]
+
+    def _load(self, path: str, schema: StructType | None) -> DataFrame:
+        rows = self.spark.read.load(path, self.format, schema, **self.options)
+        return rows if schema is None or rows.columns == schema.names else rows.select(schema.names)
+
+
 @dataclass(frozen=True)
 class Staged:
     """The next rows of a table, written and counted but not yet visible."""
 
-    table: Table
+    table: Published
     path: str
     rows: DataFrame
 
     def publish(self, database: str | None = None) -> DataFrame:
         """Switch the table to these rows and return them.
 
-        With ``database``, a view of the table's name in that catalog database is switched too, so
-        that SQL clients keep one stable name to query.
+        With ``database``, the table also gets a view of its name in that catalog database. The view
+        reads the address, so it follows every later run, whichever job makes it.
         """
-        self.table.commit(self.path, replaces=self.table.version())
+        self.table.switch_to(self.path)
         if database:
             columns = ", ".join(f"`{name}`" for name in self.rows.columns)
             self.table.spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.`{self.table.name}` AS "
-                f"SELECT {columns} FROM parquet.`{self.path}`"
+                f"SELECT {columns} FROM parquet.`{self.table.path}`"
             )
         return self.table.read(self.rows.schema)
-
-
-def stage_checked(table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
-    """Write rows to staging and count them there, which fails unless every file can be opened."""
-    path = table.stage(rows, partition_by)
-    stored = table.load([path], rows.schema)
-    log.info("staged %d rows of %s in %s", stored.count(), table.name, path)
-    return Staged(table, path, stored)
-
-
-def publish_staged(table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a table through staging and return it read back; a failure leaves the old rows."""
-    try:
-        staged = stage_checked(table, rows, partition_by)
-    except Exception as error:
-        raise PublishError({table.name: error}) from error
-    return staged.publish()

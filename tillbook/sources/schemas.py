@@ -1,6 +1,6 @@
 """The sheets of a shop. Names and labels are Spanish, as the till and the dashboard know them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
@@ -17,7 +17,11 @@ from tillbook.functions.cells import date, number, text, timestamp
 
 
 class SheetError(ValueError):
-    """A sheet is absent or lacks a column that it must have."""
+    """A sheet is absent or lacks columns, which ``missing`` lists as ``sheet.column``."""
+
+    def __init__(self, message: str, missing: Iterable[str] = ()):
+        super().__init__(message)
+        self.missing = sorted(missing)
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,7 +52,14 @@ class Sheet:
         """Raise unless ``present`` has all columns but the optional ones."""
         missing = [name for name in self.columns if name not in (*present, *self.optional)]
         if missing:
-            raise SheetError(f"{source} lacks the column(s) {', '.join(missing)} of {self.name}")
+            raise SheetError(
+                f"{source} lacks the column(s) {', '.join(missing)} of {self.name}",
+                (f"{self.name}.{name}" for name in missing),
+            )
+
+    def require_cells(self, present: list[str], source: str) -> None:
+        """Like :meth:`require_columns` for rows being loaded, whose arrival the load can stamp."""
+        self.require_columns([*present, *_RECEIVED], source)
 
 
 _RECEIVED = {"recibido": TimestampNTZType()}
@@ -74,6 +85,9 @@ LINES = Sheet(
 )
 SALES_ARCHIVE = replace(SALES, name="ventas_historicas")
 LINES_ARCHIVE = replace(LINES, name="detalle_ventas_historicas")
+# Captured but not yet loaded, as the shop has them: no time of arrival has been stamped.
+NEW_SALES = replace(SALES, name="ventas_nuevas", stamps={})
+NEW_LINES = replace(LINES, name="detalle_ventas_nuevas", stamps={})
 PRODUCTS = Sheet(
     "productos",
     {
@@ -104,6 +118,7 @@ STOCK_COUNTS = Sheet("conteo_fisico", {"id_producto": text, "stock_fisico": numb
 
 # The sheets that a month close empties, in the order it does so, and where their rows go.
 ARCHIVES = {SALES: SALES_ARCHIVE, LINES: LINES_ARCHIVE}
+NEW_SHEETS = {SALES: NEW_SALES, LINES: NEW_LINES}
 
 SHEETS = {
     sheet.name: sheet
@@ -118,5 +133,7 @@ SHEETS = {
         EXPENSES,
         SNAPSHOTS,
         STOCK_COUNTS,
+        NEW_SALES,
+        NEW_LINES,
     )
 }

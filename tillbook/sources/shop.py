@@ -1,6 +1,6 @@
 """One shop's sheets as DataFrames, raw or cleaned. Every report starts here."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.periods import local_time
 from tillbook.operators import cleaning
-from tillbook.session import run_all
+from tillbook.session import attempt_all
 from tillbook.sources.schemas import (
     ARCHIVES,
     EXPENSES,
@@ -23,6 +23,7 @@ from tillbook.sources.schemas import (
 from tillbook.sources.tables import Part, Warehouse
 
 CLOSE_JOURNAL = "cierres"
+CLOSE_LABEL = "close-"
 
 _NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
@@ -48,6 +49,7 @@ class Shop:
         self.unfinished_closes = unfinished_closes(self.warehouse)
         self._received_until = received_until
         self._parts: dict[Sheet, list[Part]] = {}
+        self._checked: set[Part] = set()
 
     @classmethod
     def writable(cls, spark: SparkSession, location: str, output: str | None) -> "Shop":
@@ -58,53 +60,53 @@ class Shop:
         """
         return cls(spark, Warehouse(spark, output, seed=location))
 
-    def raw(self, sheet: Sheet) -> DataFrame:
-        """A sheet's cells as stored, read by name with its declared schema."""
-        rows = self.warehouse.table(sheet.name).read(sheet.schema, self._parts_of(sheet))
+    def raw(self, sheet: Sheet, parts: Sequence[Part] | None = None) -> DataFrame:
+        """A sheet's cells as stored, or those of some parts, read by name with its declared schema.
+
+        Raises :class:`SheetError` if a column is gone, which would otherwise read as blank.
+        """
+        parts = self.parts(sheet) if parts is None else parts
+        # The parts in between were written by jobs that checked their input.
+        for part in (*parts[:1], *parts[-1:]):
+            self._require_columns(sheet, part)
+        rows = self.warehouse.table(sheet.name).read(sheet.schema, parts)
         if self._received_until and "recibido" in sheet.stamps:
             rows = rows.filter(F.col("recibido") <= local_time(self._received_until))
         return rows
 
     def raw_tiers(self, sheet: Sheet) -> DataFrame:
-        """The raw sales or lines, current and archived."""
+        """All raw rows of a sheet: for sales and lines, the current and the archived ones."""
+        if sheet not in ARCHIVES:
+            return self.raw(sheet)
         return cleaning.union_tiers(self.raw(sheet), self.raw(ARCHIVES[sheet]))
 
-    def verbatim(self, sheet: Sheet, version: int | None = None) -> DataFrame:
-        """A sheet with any columns that people added, for jobs that move or rewrite it.
-
-        Unlike :meth:`raw`, this opens the files at once and raises if a column is missing. Rows
-        appended after ``version`` are left out.
-        """
-        table = self.warehouse.table(sheet.name)
-        version = self.version(sheet) if version is None else version
-        parts = [part for part in self._parts_of(sheet) if part.number <= version]
-        try:
-            rows = table.read(None if parts else sheet.schema, parts)
-        except AnalysisException as error:
-            if error.getCondition() != _NO_FILES:
-                raise
-            return table.read(sheet.schema, parts)
-        sheet.require_columns(rows.columns, table.path)
-        return reduce(cleaning.ensure_column, sheet.optional, rows)
+    def verbatim(self, sheet: Sheet, parts: Sequence[Part] | None = None) -> DataFrame:
+        """Like :meth:`raw` with any columns that people added, for jobs that move rows."""
+        parts = self.parts(sheet) if parts is None else parts
+        declared, stored = self.raw(sheet, parts), self._as_stored(sheet, parts)
+        if stored is None:
+            return declared
+        return reduce(cleaning.ensure_column, sheet.optional, stored)
 
     def require(self, *sheets: Sheet) -> None:
-        """Raise unless all these sheets can be opened and have the columns they must have."""
-        run_all(self.spark, *(partial(self.verbatim, sheet) for sheet in sheets))
-
-    def checked(self, model: Callable[["Shop"], DataFrame]) -> DataFrame:
-        """A model of this shop that is fit to publish: no sheet that it reads lacks a column."""
-        rows = model(self)
-        self.require(*self._parts)
-        return rows
+        """Raise unless all these sheets can be opened, naming every column that any one lacks."""
+        attempts = attempt_all(self.spark, *(partial(self.raw, sheet) for sheet in sheets))
+        errors = [attempt.exception() for attempt in attempts if attempt.exception()]
+        for error in errors:
+            if not isinstance(error, SheetError):
+                raise error
+        if errors:
+            missing = (name for error in errors for name in error.missing)
+            raise SheetError("; ".join(map(str, errors)), missing)
 
     def version(self, sheet: Sheet) -> int:
         """The latest write to a sheet that this view includes."""
-        return max((part.number for part in self._parts_of(sheet)), default=0)
+        return max((part.number for part in self.parts(sheet)), default=0)
 
-    def rewrite(self, sheet: Sheet, rows: DataFrame) -> DataFrame:
+    def rewrite(self, sheet: Sheet, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the rows of a sheet that this view saw; rows that arrived since then stay."""
         require_no_open_close(self.warehouse)
-        return self.warehouse.table(sheet.name).replace(rows, through=self.version(sheet))
+        return self.warehouse.table(sheet.name).replace(rows, label, self.version(sheet))
 
     def parsed(self, sheet: Sheet) -> DataFrame:
         """A sheet typed without defaults: what is unreadable is null."""
@@ -138,7 +140,8 @@ class Shop:
         """The cleaned catalogue rows that have an id."""
         return cleaning.prepare_products(cleaning.require_key(self.raw(PRODUCTS), PRODUCTS.key))
 
-    def _parts_of(self, sheet: Sheet) -> list[Part]:
+    def parts(self, sheet: Sheet) -> list[Part]:
+        """The writes that make up a sheet in this view."""
         parts = self._listed(sheet)
         # Before its first close a shop has no archives. With only one, history has been lost.
         archives = ARCHIVES.values()
@@ -146,6 +149,20 @@ class Shop:
             raise SheetError(f"there is no sheet {sheet.name} in {self.warehouse.roots[0]}")
         return parts
 
+    def _require_columns(self, sheet: Sheet, part: Part) -> None:
+        if part not in self._checked and (stored := self._as_stored(sheet, [part])) is not None:
+            sheet.require_columns(stored.columns, part.path)
+        self._checked.add(part)
+
+    def _as_stored(self, sheet: Sheet, parts: Sequence[Part]) -> DataFrame | None:
+        """The parts with the columns that their files have; None if they have no file."""
+        try:
+            return self.warehouse.table(sheet.name).read(parts=parts) if parts else None
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES:
+                raise
+            return None
+
     def _listed(self, sheet: Sheet) -> list[Part]:
         if sheet not in self._parts:
             parts = self.warehouse.table(sheet.name).parts(ignoring=self.unfinished_closes)

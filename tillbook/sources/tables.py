@@ -1,4 +1,4 @@
-"""Tables that can be replaced and appended to safely, made of ordinary Spark output folders.
+"""Tables that are appended to and rewritten safely, made of ordinary Spark output folders.
 
 Spark's own overwrite deletes the old rows before the new ones exist, and its append doubles rows
 on a retry. So every write goes to a new folder, and an empty marker file then makes it count::
@@ -9,11 +9,14 @@ on a retry. So every write goes to a new folder, and an empty marker file then m
 
 Nothing is renamed or deleted. That is safe on object stores, keeps running readers working, and
 makes the remains of a failed write harmless. One job at a time may replace a table's rows, while
-another appends to it.
+another appends to it. Sheets and running totals are kept this way; results that others read are
+published as plain folders instead (:mod:`tillbook.sources.publishing`).
 """
 
+import math
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,25 +26,48 @@ from pyspark.sql.types import StructType
 
 from tillbook.files import Folder
 from tillbook.session import scratch_folder
+from tillbook.sources.publishing import Published, write_folder
+
+FOLD_PARTS = 16
 
 _COMMITS = "_commits"
-_MARKER = re.compile(r"(\d+)_(-?\d+)_([0-9a-f]+)_([\w.-]*)", re.ASCII)
+_MARKER = re.compile(r"(\d+)_(?:(\d+)to)?(-?\d+)_([0-9a-f]+)_([\w.-]*)", re.ASCII)
+_MARKERS_PER_FOLDER = 1000
 _NOTHING = -1
 
 
 class Part(NamedTuple):
-    """One committed write. It supersedes the parts numbered up to ``replaces``."""
+    """One committed write. It supersedes the parts numbered up to ``replaces``.
+
+    A fold supersedes only those from ``folds_from`` on, and stands for the same rows as they did.
+    """
 
     number: int
     replaces: int
     path: str
     label: str
+    folds_from: int | None = None
 
     @property
     def identity(self) -> str:
         """What a retried write has in common with the first attempt, and no other part has."""
         return self.label or _folder_name(self.path)
 
+    @property
+    def is_append(self) -> bool:
+        return self.replaces == _NOTHING
+
+    @property
+    def is_fold(self) -> bool:
+        return self.folds_from is not None
+
+    @property
+    def level(self) -> float:
+        """0 for one write, 1 for ``FOLD_PARTS`` of them folded, and so on; a rewrite tops all."""
+        if self.is_fold:
+            return int(math.log(self.replaces - self.folds_from + 1.5, FOLD_PARTS))
+        return 0 if self.is_append and self.number else math.inf
+
 
 class Warehouse:
     """A folder of tables.
@@ -56,36 +82,42 @@ class Warehouse:
         self.roots = list(dict.fromkeys([str(seed or self.root).rstrip("/"), self.root]))
 
     def table(self, name: str) -> "Table":
+        """A table that grows by appends, such as a sheet."""
         return Table(self, name)
 
+    def published(self, name: str) -> Published:
+        """A result that is replaced as a whole, at the address ``<root>/<name>``."""
+        return Published(self.spark, self.root, name)
+
 
 class Table:
     """A Parquet table in a warehouse. It need not exist before its first write."""
 
-    format = "parquet"
-    options: dict[str, str] = {}
-
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
         self.name = name
         self.path = f"{warehouse.root}/{name}"
         self._layers = [f"{root}/{name}" for root in warehouse.roots]
+        self._settled: dict[str, list[Part]] = {}
 
     def history(self) -> list[Part]:
         """Every part ever committed, oldest first."""
         parts = []
         for layer in self._layers:
-            if Folder(self.spark, f"{layer}.{self.format}").exists():
-                parts = [Part(0, _NOTHING, f"{layer}.{self.format}", "")]
-            markers = map(_MARKER.fullmatch, Folder(self.spark, f"{layer}/{_COMMITS}").names())
-            parts += [Part(int(m[1]), int(m[2]), f"{layer}/{m[3]}", m[4]) for m in markers if m]
+            if Folder(self.spark, f"{layer}.parquet").exists():
+                parts = [Part(0, _NOTHING, f"{layer}.parquet", "")]
+            parts += self._committed(layer)
         return sorted(parts)
 
     def parts(self, ignoring: Collection[str] = ()) -> list[Part]:
         """The parts that make up the table, as if the writes labelled ``ignoring`` never were."""
-        history = [part for part in self.history() if part.label not in ignoring]
-        replaced = max((part.replaces for part in history), default=_NOTHING)
-        newest = {part.identity: part for part in history if part.number > replaced}
+        newest: dict[str, Part] = {}
+        superseded: list[range] = []
+        for part in reversed(self.history()):
+            if part.label not in ignoring and not any(part.number in gone for gone in superseded):
+                newest.setdefault(part.identity, part)
+                if not part.is_append:
+                    superseded.append(range(part.folds_from or 0, part.replaces + 1))
         return sorted(newest.values())
 
     def exists(self) -> bool:
@@ -102,11 +134,16 @@ class Table:
     def read(
         self, schema: StructType | None = None, parts: Sequence[Part] | None = None
     ) -> DataFrame:
-        """The table's rows, or those of some parts. With a schema, an absent table is empty."""
+        """The table's rows, or those of some parts. With a schema, an absent table is empty.
+
+        Without one, a published result of the same name is read just as well.
+        """
         paths = [part.path for part in (self.parts() if parts is None else parts)]
         if paths:
             return self.load(paths, schema)
         if schema is None:
+            if Folder(self.spark, f"{self.path}/_SUCCESS").exists():
+                return self.spark.read.parquet(self.path)
             raise FileNotFoundError(f"there is no table at {self.path}")
         blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(1).select(blanks).limit(0)
@@ -127,42 +164,72 @@ class Table:
         self.commit(path, label)
         return self.load([path], rows.schema)
 
+    def fold(self, parts: Sequence[Part], path: str, label: str = "") -> None:
+        """Let a staged folder stand for consecutive parts whose rows it holds."""
+        first = min(part.folds_from if part.is_fold else part.number for part in parts)
+        rewritten = any(not (part.is_append or part.is_fold) for part in parts)
+        self.commit(path, label, parts[-1].number, 0 if rewritten else first)
+
+    def compact(self, merged: Callable[[list[Part]], DataFrame]) -> None:
+        """Fold the newest parts, whenever ``FOLD_PARTS`` of like size have piled up.
+
+        ``merged`` gives the rows that stand for them. Older and larger parts are left alone, so a
+        row is rewritten only once for each sixteenfold growth of the table.
+        """
+        while parts := self.parts():
+            alike = list(takewhile(lambda part: part.level <= parts[-1].level, parts[::-1]))[::-1]
+            if len(alike) < FOLD_PARTS:
+                return
+            self.fold(alike, self.stage(merged(alike)))
+
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet."""
         path = f"{self.path}/{uuid4().hex}"
-        if partition_by:
-            # Otherwise every task writes a small file to every partition. A large one is split.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.options(**self.options).save(path, self.format, partitionBy=list(partition_by))
-        if partition_by and not any("=" in name for name in Folder(self.spark, path).names()):
-            # Without rows a partitioned write makes no file, and the columns would be lost.
-            return self.stage(rows.limit(0))
+        write_folder(rows, path, partition_by)
         return path
 
-    def commit(self, path: str, label: str = "", replaces: int = _NOTHING) -> None:
+    def commit(
+        self, path: str, label: str = "", replaces: int = _NOTHING, folds_from: int | None = None
+    ) -> None:
         """Make a staged folder part of the table."""
-        marker = f"{self.version() + 1:08d}_{replaces}_{_folder_name(path)}_{label}"
+        number = self.version() + 1
+        span = replaces if folds_from is None else f"{folds_from}to{replaces}"
+        marker = f"{number:08d}_{span}_{_folder_name(path)}_{label}"
         if not _MARKER.fullmatch(marker):
             raise ValueError(f"a label may hold letters, digits and . _ - only, got {label!r}")
-        Folder(self.spark, f"{self.path}/{_COMMITS}").touch(marker)
+        subfolder = number // _MARKERS_PER_FOLDER or ""
+        Folder(self.spark, f"{self.path}/{_COMMITS}/{subfolder}").touch(marker)
 
     def load(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
         """Read folders of this table, committed or not, matching columns by name."""
-        several = len(paths) > 1
-        reader = self.spark.read.format(self.format).options(
-            mergeSchema=several, recursiveFileLookup=several, **self.options
-        )
-        if schema is None:
-            return reader.load(paths)
-        rows = reader.schema(schema).load(paths)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        reader = self.spark.read.options(mergeSchema=len(paths) > 1, recursiveFileLookup=True)
+        return (reader if schema is None else reader.schema(schema)).parquet(*paths)
 
     def unused_folders(self) -> list[str]:
         """Superseded and never committed folders, for a retention policy to remove once no job
         is running or waiting to be resumed."""
         used = {part.path for part in self.parts()}
         folders = [name for name in Folder(self.spark, self.path).names() if name != _COMMITS]
-        return sorted({f"{self.path}/{name}" for name in folders} - used)
+        return sorted({f"{self.path}/{name}" for name in folders} - used) if used else []
+
+    def _committed(self, layer: str) -> list[Part]:
+        """Later markers lie in numbered subfolders, and only the last two are ever listed twice."""
+
+        def parsed(names: list[str]) -> list[Part]:
+            return [
+                Part(int(m[1]), int(m[3]), f"{layer}/{m[4]}", m[5], m[2] and int(m[2]))
+                for m in filter(None, map(_MARKER.fullmatch, names))
+            ]
+
+        names = Folder(self.spark, f"{layer}/{_COMMITS}").names()
+        parts, numbers = parsed(names), sorted(map(int, filter(str.isdigit, names)))
+        for number in numbers:
+            folder = f"{layer}/{_COMMITS}/{number}"
+            listed = self._settled.get(folder) or parsed(Folder(self.spark, folder).names())
+            if number < numbers[-1] - 1:
+                self._settled[folder] = listed
+            parts += listed
+        return parts
 
 
 def _folder_name(path: str) -> str:

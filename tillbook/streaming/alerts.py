@@ -8,9 +8,8 @@ from tillbook.functions import periods
 from tillbook.operators.cleaning import LINE_IDS, trim_strings
 from tillbook.operators.joins import union_all
 from tillbook.session import materialize
-from tillbook.sources.keyed import MAX_PARTS
 from tillbook.sources.schemas import LINES, SALES
-from tillbook.sources.tables import Warehouse
+from tillbook.sources.tables import Table, Warehouse
 from tillbook.streaming.feed import FILES_PER_BATCH, Feed
 
 ALERTS_TABLE = "lineas_sin_venta"
@@ -42,28 +41,32 @@ class SyncAlerts:
 
     def store(self, batch: DataFrame, label: str) -> None:
         """Take in trimmed sales and lines, told apart by ``is_sale``."""
-        received_at = periods.microseconds("recibido")
-        rows = materialize(batch.withColumn("at", received_at))
-        sales, lines = rows.filter("is_sale"), rows.filter(~F.col("is_sale"))
+        rows = materialize(batch.withColumn("at", periods.microseconds("recibido")))
+        sales, lines = rows.filter("is_sale"), rows.filter(~F.col("is_sale")).drop("is_sale")
         # A sale's rows within one clock hour cover one unbroken span, however many they are.
-        arrived = self._arrivals.append(
-            sales.groupBy("id_venta", F.floor(F.col("at") / _HOUR).alias("hour")).agg(
-                (F.min("at") - _HOUR).alias("since"), (F.max("at") + _HOUR).alias("until")
-            ),
-            label,
+        spans = sales.groupBy("id_venta", F.floor(F.col("at") / _HOUR).alias("hour")).agg(
+            (F.min("at") - _HOUR).alias("since"), (F.max("at") + _HOUR).alias("until")
         )
-        if self.table.exists():
-            alerted = self.table.read(self._schema).withColumn("at", received_at)
-            matched = _join_spans(alerted, arrived, "left_semi")
-            self._withdrawals.append(matched.select(_LINE_MOMENT).distinct(), label)
-
-        arrivals = self._arrivals.read(arrived.schema)
-        if len(self._arrivals.parts()) > MAX_PARTS:
-            arrivals = self._arrivals.replace(arrivals.repartitionByRange("since"))
-        # With files landing roughly in time order, this skips all but the newest arrivals.
-        first, last = lines.agg(F.min("at"), F.max("at")).first()
-        nearby = arrivals.filter((F.col("until") >= F.lit(first)) & (F.col("since") <= F.lit(last)))
-        self.table.append(_join_spans(lines, nearby, "left_anti").select(self._schema.names), label)
+        arrived = self._arrivals.append(spans.sortWithinPartitions("since"), label)
+
+        # With files landing roughly in time order, these skip all but the newest stored rows.
+        first, last = map(F.lit, rows.agg(F.min("at"), F.max("at")).first())
+        near_a_sale = F.col("at").between(first - _HOUR, last + _HOUR)
+        near_a_line = (F.col("until") >= first) & (F.col("since") <= last)
+        alerted = self.table.read(lines.schema).filter(near_a_sale)
+        matched = _join_spans(alerted, arrived, "left_semi")
+        self._withdrawals.append(matched.select(_LINE_MOMENT).distinct(), label)
+        arrivals = self._arrivals.read(arrived.schema).filter(near_a_line)
+        alone = _join_spans(lines, arrivals, "left_anti")
+        self.table.append(alone.sortWithinPartitions("at"), label)
+
+        _compact(self.table, "at")
+        _compact(self._arrivals, "since")
+        _compact(self._withdrawals, "recibido")
+
+
+def _compact(table: Table, order: str) -> None:
+    table.compact(lambda parts: table.read(parts=parts).orderBy(order))
 
 
 def _join_spans(lines: DataFrame, arrivals: DataFrame, how: str) -> DataFrame:

@@ -47,6 +47,7 @@ def stream_catalog_history(
         "id_cambio bigint, id_producto string, nombre string, precio_compra double, "
         "precio_venta double, desde timestamp_ntz, hasta timestamp_ntz, baja boolean",
         keys=["id_cambio"],
+        found_by="id_producto",
     )
     parsed = parse_sheet(require_key(feed.raw(PRODUCT_EDITS), PRODUCT_EDITS.key), PRODUCT_EDITS)
     edits = as_doubles(parsed).select(

@@ -1,8 +1,15 @@
 """Append newly captured rows to the raw sheets."""
 
+from datetime import datetime, timedelta
+from functools import partial
+from time import monotonic
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.clock import DEFAULT_LOAD_TIME
+from tillbook.operators.cleaning import stamp_arrival
 from tillbook.operators.joins import union_all
 from tillbook.sources.schemas import EXPENSES, LINES, SALES, Sheet
 from tillbook.sources.tables import Warehouse
@@ -27,12 +34,32 @@ def ingest_new_rows(
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
     """Append landed sales, lines and expenses verbatim to the shop at ``output``, once each.
 
-    It may run while a month is being closed. Returns daily control totals of the stored sheets.
+    Rows without a ``recibido`` get ``load_time``, which with an ``interval`` moves on as the stream
+    runs. A file that lacks a column stops the stream until it is mended. The job may run while a
+    month is being closed. Returns daily control totals of the stored sheets.
     """
     feed, warehouse = Feed(spark, landing, files_per_batch, interval), Warehouse(spark, output)
-    tables = {sheet: warehouse.table(sheet.name) for sheet in CAPTURED}
-    await_all(feed.start(feed.raw(sheet), table, table.append) for sheet, table in tables.items())
+    tables, started = {sheet: warehouse.table(sheet.name) for sheet in CAPTURED}, monotonic()
+
+    def store(sheet: Sheet, batch: DataFrame, label: str) -> None:
+        _require_cells(batch, sheet)
+        now = load_time + timedelta(seconds=int(monotonic() - started) if interval else 0)
+        tables[sheet].append(stamp_arrival(batch.drop("file_path"), now), label)
+
+    await_all(
+        feed.start(feed.raw(sheet).select("*", "_metadata.file_path"), table, partial(store, sheet))
+        for sheet, table in tables.items()
+    )
     return union_all(arrivals_by_day(t.read(sheet.schema), sheet) for sheet, t in tables.items())
+
+
+def _require_cells(batch: DataFrame, sheet: Sheet) -> None:
+    """An absent column reads as null throughout, so only files with such a column are opened."""
+    fewest = F.least(*map(F.count, (name for name in sheet.cells if name not in sheet.optional)))
+    suspects = batch.groupBy("file_path").agg(fewest.alias("values")).filter(F.col("values") == 0)
+    for path in (unquote(row.file_path) for row in suspects.collect()):
+        sheet.require_cells(batch.sparkSession.read.parquet(path).columns, path)

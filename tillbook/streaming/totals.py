@@ -43,6 +43,7 @@ def stream_hourly_sales(
     )
     # Unlike dropDuplicates, an aggregation merges the copies of a sale before they are shuffled.
     # A sale is new if all its rows so far came in one batch, which is then the current one.
+    # Spark fixes the time once per batch, also on a replay; it only tells the batches apart.
     first_sightings = (
         dated_sales(prepare_sales(feed.raw_tiers(SALES)))
         .withColumns({"hora": periods.hour_start("fecha_hora"), "batch": F.current_timestamp()})
@@ -155,7 +156,7 @@ def stream_credit_totals(
         taken_back = sales.matching(changed.select("id_venta")).selectExpr(
             "cliente", "-compras AS compras", "-total_fiado AS total_fiado"
         )
-        moves = _by_customer(union_all([changed, taken_back]))
+        moves = materialize(_by_customer(union_all([changed, taken_back])))
         balances = _by_customer(union_all([moves, customers.matching(moves.select("cliente"))]))
         customers.upsert(balances, label, delete=no_credit)
         sales.upsert(changed, label, delete=no_credit)

@@ -14,18 +14,28 @@ Fold = Callable[[Column], Column]
 
 
 def viterbi(edges: Column) -> Column:
-    """The ids on the cheapest path; at equal cost, the one whose last piece is longer."""
+    """The ids on the cheapest path; at equal cost, the one whose last piece is shorter."""
+
+    def cost_through(best: Column, edge: Column) -> Column:
+        return F.get(best, edge["start"]) + edge["cost"]
 
     def relax(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["start"])
-        cost = before["cost"] + edge["cost"]
-        path = F.struct(cost.alias("cost"), F.concat(before["ids"], edge["ids"]).alias("ids"))
-        improved = F.concat(F.slice(best, 1, edge["end"]), F.array(path))
-        return F.when(F.get(best, edge["end"])["cost"] <= cost, best).otherwise(improved)
+        cost = cost_through(best, edge)
+        improved = F.concat(F.slice(best, 1, edge["end"]), F.array(cost))
+        return F.when(F.get(best, edge["end"]) <= cost, best).otherwise(improved)
+
+    def step_back(path: Column, edge: Column) -> Column:
+        ids = F.concat(edge["ids"], path["ids"])
+        longer = F.struct(edge["start"].alias("at"), ids.alias("ids"))
+        return F.when(edge["end"] == path["at"], longer).otherwise(path)
+
+    def trace(best: Column) -> Column:
+        tight = F.filter(edges, lambda edge: cost_through(best, edge) == F.get(best, edge["end"]))
+        end = F.struct((F.size(best) - 1).alias("at"), F.array().cast("array<int>").alias("ids"))
+        return F.aggregate(F.reverse(tight), end, step_back)["ids"]
 
-    # Element n of the state is the best path through the first n characters.
-    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids")))
-    return F.aggregate(edges, start, relax, lambda best: F.element_at(best, -1)["ids"])
+    # Element n of the state is the least cost of the first n characters.
+    return F.aggregate(edges, F.array(F.lit(0.0)), relax, trace)
 
 
 def pair_merges(edges: Column) -> Column:
@@ -37,8 +47,8 @@ def pair_merges(edges: Column) -> Column:
 
     def merge(cuts: Column, _: Column) -> Column:
         pairs = F.filter(edges, lambda edge: spans(cuts, edge, 2))
-        first = F.array_min(F.transform(pairs, lambda e: F.struct(e["cost"], e["start"].alias("at"))))
-        middle = F.get(cuts, F.array_position(cuts, first["at"]).cast("int"))
+        ranked = F.transform(pairs, lambda edge: F.struct(edge["cost"], edge["start"].alias("at")))
+        middle = F.get(cuts, F.array_position(cuts, F.array_min(ranked)["at"]).cast("int"))
         return F.coalesce(F.array_remove(cuts, middle), cuts)
 
     def ids(cuts: Column) -> Column:
@@ -60,7 +70,7 @@ def segment_words(
 
     ``pieces`` is a vocabulary of ``piece``, ``id`` and ``cost``, small enough to broadcast, with
     pieces of up to ``longest`` characters. A character that is no piece costs ``unknown_cost`` and
-    gets the ids that ``spell_out`` gives it. If ``words`` is partitioned by word, nothing is shuffled.
+    gets the ids that ``spell_out`` gives it. Words that are partitioned by word are not shuffled.
     """
     start, end = F.col("start"), F.col("end")
     ids = F.when(F.isnull("id"), spell_out(F.col("piece"))).otherwise(F.array("id"))

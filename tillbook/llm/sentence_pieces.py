@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from tillbook.llm.batches import SLICE_BYTES, concatenated, cut_words, offsets_of, runs
-from tillbook.llm.corpus import dealt, read_table, unused_name, whole_text
+from tillbook.llm.batches import SLICE_BYTES, concatenated, cut_words, runs
+from tillbook.llm.compression import dictionary_sample, trained_dictionary
+from tillbook.llm.corpus import dealt, group_count, read_table, whole_text
 from tillbook.llm.piece_lattice import Fold, segment_words, viterbi
 from tillbook.llm.tokens import tokenizer_file
-from tillbook.operators.joins import spread
+from tillbook.operators.joins import shuffle_partitions, spread, union_all
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 32 << 20
@@ -32,6 +33,10 @@ _SPACE_MARK = "\u2581"
 _UNKNOWN_PENALTY = 10.0
 # A word is segmented again for every so many blocks, which bounds the list of those that want it.
 _BLOCKS_PER_REQUEST = 1024
+# Edges take hundreds of times the space of their words, so their tasks are kept small.
+_TEXT_PER_LATTICE_TASK = 4 << 20
+# What a row weighs beside its text, so that empty texts fill a block too.
+_ROW_BYTES = 64
 
 
 class PieceModel:
@@ -55,19 +60,19 @@ class PieceModel:
         self.longest = max(map(len, texts))
         self.unknown_cost = float(costs.max()) + _UNKNOWN_PENALTY
 
-        self._unknown_id = model.unk_id()
+        self.unknown_id = model.unk_id()
         self._first_byte_id = model.piece_to_id("<0x00>")
         self._has_bytes = model.is_byte(self._first_byte_id)
-        self._prefix = " " if model.normalize("a").startswith(_SPACE_MARK) else ""
+        self.adds_space = model.normalize("a").startswith(_SPACE_MARK)
         surfaces = {n: text.encode() for n, text in zip(ids, texts)}
         self._can_cut = np.ones((256, 256), bool)
         self._can_cut[:, 0x80:0xC0] = False
         for surface in map(list, surfaces.values()):
             self._can_cut[surface[:-1], surface[1:]] = False
-        surfaces[self._unknown_id] = model.decode([self._unknown_id]).encode()
+        surfaces[self.unknown_id] = model.decode([self.unknown_id]).encode()
         if self._has_bytes:
             surfaces |= {self._first_byte_id + byte: bytes([byte]) for byte in range(256)}
-        self._surfaces = pa.array([surfaces.get(n, b"") for n in range(len(model))], pa.binary())
+        self.surfaces = pa.array([surfaces.get(n, b"") for n in range(len(model))], pa.binary())
 
     def normalised(self, texts: pa.Array) -> Iterator[str]:
         """Each text as the model's own rules prepare it, with spaces left as spaces."""
@@ -81,22 +86,15 @@ class PieceModel:
     def spell_out(self, character: Column) -> Column:
         """The ids of a character that is no piece: those of its bytes, if the model has them."""
         if not self._has_bytes:
-            return F.array(F.lit(self._unknown_id))
+            return F.array(F.lit(self.unknown_id))
         digits = (F.substring(F.hex(character), 2 * n + 1, 2) for n in range(4))
         ids = (F.conv(byte, 16, 10).cast("int") + self._first_byte_id for byte in digits)
         return F.slice(F.array(*ids), 1, F.octet_length(character))
 
-    def texts(self, ids: pa.ListArray) -> Iterator[str | None]:
-        """The text that each list of ids spells."""
-        lengths = ids.value_lengths().fill_null(0).to_numpy()
-        for start, end in runs(lengths, SLICE_BYTES // 4):
-            flat = ids[start:end].flatten().fill_null(-1).to_numpy()
-            flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._unknown_id)
-            spelled = pa.LargeListArray.from_arrays(
-                offsets_of(lengths[start:end]), self._surfaces.take(flat), mask=ids[start:end].is_null()
-            )
-            for data in pc.binary_join(spelled, b"").to_pylist():
-                yield None if data is None else data.decode(errors="replace").removeprefix(self._prefix)
+    def spelled(self, ids: pa.ListArray) -> pa.Array:
+        """The word that each list of ids spells."""
+        pieces = pa.ListArray.from_arrays(ids.offsets, self.surfaces.take(ids.values))
+        return pc.binary_join(pieces, b"").cast(pa.large_string())
 
 
 def encode_pieces(
@@ -109,48 +107,61 @@ def encode_pieces(
     always those its merges give; :func:`~tillbook.llm.piece_lattice.pair_merges` gives those. A
     stretch of over ``MAX_WORD_BYTES`` without a safe cut is cut anyway, losing nothing.
     """
-    block = unused_name(docs, "block")
-    docs = docs.drop("ids").withColumn("text", whole_text())
-    size = docs.agg(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length(whole_text()) + F.lit(_ROW_BYTES))).first()[0] or 0
+    sample = model.normalised(dictionary_sample(docs).toArrow()["text"])
+    dictionary = trained_dictionary([text.encode() for text in sample])
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        compress = zstandard.ZstdCompressor().compress
+        compress = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary)).compress
         return pa.array((compress(text.encode()) for text in model.normalised(texts)), pa.binary())
 
-    def request(key: tuple, rows: pa.Table) -> pa.Table:
-        words = pa.chunked_array([words.unique() for words, _ in _words_of(rows, model)]).unique()
-        return pa.table({"block": pa.repeat(key[0], len(words)), "word": words.cast(pa.string())})
-
-    def assemble(rows: pa.Table, lexicon: pa.Table) -> pa.Table:
-        known, ids = lexicon["word"].cast(pa.large_string()), lexicon["ids"].combine_chunks()
-        encoded = [
-            concatenated(ids.take(pc.index_in(words, known)), offsets)
-            for words, offsets in _words_of(rows, model)
-        ]
-        others = rows.drop_columns([block, "text"])
-        columns = [*others.columns, pa.chunked_array(encoded, pa.list_(pa.int32()))]
-        return pa.table(columns, names=[*others.column_names, "ids"])
-
-    number = dealt(size, block_bytes, "doc_id", "text").cast("int")
-    blocks = spread(docs.withColumns({block: number, "text": packed("text")}), block).groupBy(block)
-    lexicon = _segment_requests(blocks.applyInArrow(request, "block int, word string"), model, fold)
-    schema = StructType(docs.drop("text").schema.fields[:]).add("ids", ArrayType(IntegerType()))
-    return blocks.cogroup(spread(lexicon, "block").groupBy("block")).applyInArrow(assemble, schema)
+    def request(key: tuple, block: pa.Table) -> pa.Table:
+        found = [words.unique() for _, words, _ in _words_of(block, dictionary, model)]
+        words = pa.chunked_array(found).unique().cast(pa.string())
+        return pa.table({"block": pa.repeat(key[0], len(words)), "word": words})
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both, is_document = pa.Table.from_batches(batches), pc.field("text").is_valid()
+        block, lexicon = both.filter(is_document), both.select(["word", "ids"]).drop_null()
+        ids = lexicon["ids"].combine_chunks()
+        sent = lexicon["word"].cast(pa.large_string())
+        known = pc.if_else(pc.equal(sent, ""), model.spelled(ids), sent)
+        for rows, words, offsets in _words_of(block, dictionary, model):
+            encoded = concatenated(ids.take(pc.index_in(words, known)), offsets)
+            yield pa.record_batch({"row": rows["row"].combine_chunks(), "ids": encoded})
+
+    blocks = docs.select(
+        dealt(size, block_bytes, "doc_id", "text").cast("int").alias("block"),
+        F.struct("*").dropFields("text", "ids").alias("row"),
+        packed(whole_text()).alias("text"),
+    ).transform(spread, "block")
+    schema = StructType([blocks.schema["row"]]).add("ids", ArrayType(IntegerType()))
+    requests = blocks.groupBy("block").applyInArrow(request, "block int, word string")
+    lexicon = _segment_requests(requests, model, fold, group_count(size, _TEXT_PER_LATTICE_TASK))
+    return (
+        union_all([blocks, spread(lexicon, "block")])
+        .groupBy("block")
+        .applyInArrow(assemble, schema)
+        .select("row.*", "ids")
+    )
 
 
-def decode_pieces(ids: Column, model: PieceModel) -> Column:
-    """The text of each array of ids; null for null.
+def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """All rows and columns, with the ``text`` that their ``ids`` spell; null for null.
 
     Null ids and ids outside the vocabulary read as the unknown piece, and bytes that are not UTF-8
     as U+FFFD. As in SentencePiece itself, a U+2581 in the encoded text comes back as a space.
     """
-
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array(model.texts(lists), pa.string())
-
-    return decoded(ids)
+    # A piece may be part of a character, so pieces are joined as one Latin-1 character per byte.
+    spellings = [surface.decode("latin-1") for surface in model.surfaces.to_pylist()]
+    vocabulary = F.split(F.lit(_SPACE_MARK.join(spellings)), _SPACE_MARK)
+    pieces = F.transform("ids", lambda number: F.get(vocabulary, number))
+    data = F.encode(F.array_join(pieces, "", spellings[model.unknown_id]), "ISO-8859-1")
+    text = F.make_valid_utf8(data.cast("string"))
+    if model.adds_space:
+        text = F.regexp_replace(text, r"\A ", "")
+    return encoded.withColumn("text", text)
 
 
 def piece_round_trip(
@@ -160,35 +171,35 @@ def piece_round_trip(
     model = PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = read_table(spark, location, "documents")
     hashed = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
-    return (
-        encode_pieces(hashed, model)
-        .withColumn("decoded", decode_pieces(F.col("ids"), model))
-        .select(
-            "doc_id",
-            "ids",
-            F.size("ids").cast("long").alias("n_pieces"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
-            (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trip"),
-        )
+    return decode_pieces(encode_pieces(hashed, model), model).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_pieces"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
     )
 
 
-def _segment_requests(requests: DataFrame, model: PieceModel, fold: Fold) -> DataFrame:
-    """The ``ids`` for each row of ``block`` and ``word``."""
-    batched = requests.withColumn("batch", (F.col("block") / _BLOCKS_PER_REQUEST).cast("int"))
+def _segment_requests(requests: DataFrame, model: PieceModel, fold: Fold, tasks: int) -> DataFrame:
+    """The ``ids`` for each row of ``block`` and ``word``; the word is empty if they spell it."""
     words = (
-        spread(batched, "word", "batch")
+        requests.withColumn("batch", (F.col("block") / _BLOCKS_PER_REQUEST).cast("int"))
+        .repartition(max(tasks, shuffle_partitions(requests)), "word", "batch")
         .groupBy("word", "batch")
         .agg(F.collect_list("block").alias("blocks"))
     )
     pieces = requests.sparkSession.createDataFrame(model.pieces)
-    segmented = segment_words(words, pieces, model.longest, model.spell_out, model.unknown_cost, fold)
-    return segmented.select(F.explode("blocks").alias("block"), "word", "ids")
-
-
-def _words_of(rows: pa.Table, model: PieceModel) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The words of a block's compressed texts, a few megabytes at a time."""
-    frames, decompress = rows["text"], zstandard.ZstdDecompressor().decompress
-    sizes = np.array([zstandard.frame_content_size(frame.as_buffer()) for frame in frames], np.int64)
-    for start, end in runs(sizes, 2 * SLICE_BYTES):
-        yield model.words(pa.array(map(decompress, frames[start:end].to_pylist()), pa.string()))
+    found = segment_words(words, pieces, model.longest, model.spell_out, model.unknown_cost, fold)
+    word = F.when(F.array_contains("ids", model.unknown_id), F.col("word")).otherwise("")
+    return found.select(F.explode("blocks").alias("block"), word.alias("word"), "ids")
+
+
+def _words_of(
+    block: pa.Table, dictionary: bytes, model: PieceModel
+) -> Iterator[tuple[pa.Table, pa.Array, np.ndarray]]:
+    """A block's rows, a few megabytes of text at a time, with their words and word offsets."""
+    decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
+    sizes = [zstandard.frame_content_size(frame.as_buffer()) for frame in block["text"]]
+    for start, end in runs(np.array(sizes, np.int64), SLICE_BYTES):
+        rows = block[start:end]
+        yield rows, *model.words(pa.array(map(decompress, rows["text"].to_pylist()), pa.string()))

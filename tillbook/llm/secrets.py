@@ -29,7 +29,7 @@ _CLASS_OF = np.array([next(n for n, kind in enumerate(_CLASSES) if c in kind) fo
 
 
 class Rule(NamedTuple):
-    """A pattern whose matches count if ``group`` has ``min_length`` characters or more."""
+    """A pattern whose ``group`` is a secret if it has ``min_length`` characters or more."""
 
     pattern: str
     group: int
@@ -241,7 +241,7 @@ def _spans(texts: pa.Array, model: SecretModel) -> list[list[tuple[str, int, int
     found = [[] for _ in range(len(texts))]
     for kind, rule in RULES.items():
         for row, match in _matches(texts, rule):
-            found[row].append((kind, *match.span()))
+            found[row].append((kind, *match.span(rule.group)))
     candidates = list(_matches(texts, _CANDIDATE))
     verdicts = model.is_random([match[0] for _, match in candidates])
     for row, match in (candidates[place] for place in np.flatnonzero(verdicts)):

@@ -65,8 +65,8 @@ def extract_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array, winners: pa.Array) -> pa.Array:
-        pairs = zip(html, winners.to_pylist())
-        return pa.array((_main_text(Page(page.as_py()), won or []) for page, won in pairs), html.type)
+        parsed = (Page(page.as_py()) for page in html)
+        return pa.array(map(_main_text, parsed, winners.to_pylist()), html.type)
 
     # Once stored, the paths have a known size: Spark broadcasts them only if they are small, and
     # otherwise splits a hot host over several tasks.
@@ -107,6 +107,6 @@ def _ballot(page: Page) -> list[tuple[str, bytes, float]]:
     ]
 
 
-def _main_text(page: Page, winners: list[str]) -> str:
+def _main_text(page: Page, winners: list[str] | None) -> str:
     own_best = [container.path for container in page.containers[:1]]
-    return next(filter(None, map(page.text_at, winners + own_best)), "")
+    return next(filter(None, map(page.text_at, (winners or []) + own_best)), "")

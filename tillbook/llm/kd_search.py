@@ -8,7 +8,7 @@ import heapq
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import read_table
@@ -21,7 +21,7 @@ _LONG = np.iinfo(np.int64)
 def quantize(rows: DataFrame, scale: int = 256) -> DataFrame:
     """Turn each component ``x`` of ``embedding`` into ``floor(scale * x)``; null if not finite."""
 
-    def level(x):
+    def level(x: Column) -> Column:
         return F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale))
 
     return rows.withColumn("embedding", F.transform("embedding", level))
@@ -30,7 +30,7 @@ def quantize(rows: DataFrame, scale: int = 256) -> DataFrame:
 def exact_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, leaf_rows: int = LEAF_ROWS, **layout: int
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` largest inner products.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` largest inner products.
 
     Both inputs have ``vec_id`` and an ``embedding`` of integers, and a query never finds its own
     id. Ties go to the smaller ``vec_id``, and a score beyond 64 bits counts as the nearest that
@@ -96,7 +96,7 @@ class KdTree:
             (good,) = (scores >= -kth[0]).nonzero()
             if len(good):
                 found = zip((-score for score in scores[good].tolist()), ids[good].tolist())
-                best = sorted([*best, *(hit for hit in found if hit < kth and hit[1] != own_id)])[:k]
+                best = sorted(best + [hit for hit in found if hit < kth and hit[1] != own_id])[:k]
                 kth = best[-1] if len(best) == k else kth
         return [(-negated, vec_id) for negated, vec_id in best]
 

@@ -228,6 +228,7 @@ def _parsing_table(automaton: Automaton) -> tuple[np.ndarray, np.ndarray, int]:
     column[alphabet] = np.arange(1, width)
     restart = np.arange(width, dtype=np.int32) * width
     table = np.tile(restart, (width + automaton.targets.max() + 1, 1))
-    table[width + automaton.sources, column[automaton.symbols]] = (width + automaton.targets) * width
+    edges = width + automaton.sources, column[automaton.symbols]
+    table[edges] = (width + automaton.targets) * width
     table[1:width] = table[table[width, 1:] // width]
     return column, table.ravel(), width

@@ -64,8 +64,8 @@ def write_token_store(
     """Encode every row of ``docs`` into a new store, in ascending order of ``doc_id``.
 
     Null ids come first and equal ids are ordered by text; a null text is stored as an empty one.
-    ``folder`` must not hold a store yet, and PyArrow must reach it from every executor. Unless given,
-    the dictionary is trained on these documents.
+    ``folder`` must not hold a store yet, and PyArrow must reach it from every executor. Unless
+    given, the dictionary is trained on these documents.
     """
     spark = docs.sparkSession
     folder = Folder(spark, folder).uri

@@ -32,8 +32,143 @@ def on_credit(*sales):
     }
 
 
-def test_net_profit_kpi(run):
-    assert_same(run("net_profit_kpi"), [("todo", -86, 3), ("rango", -83, 2)])
+def sold(*lines):
+    """Sheets that have only these lines, each given as (sale, product, quantity)."""
+    current = [(None, *line, None, None, None, JULY) for line in lines]
+    return {"detalle_ventas": current, "detalle_ventas_historicas": []}
+
+
+IN_THE_CORNER_SHOP = {
+    "net_profit_kpi": [("todo", -86, 3), ("rango", -83, 2)],
+    "monthly_income": [("2024-06", 90, 27), ("2024-07", 96, 20), ("2024-08", 4, 4)],
+    "monthly_expenses": [("2024-05", 100), ("2024-07", 30), (None, 7)],
+    "profit_trend": [
+        ("2024-05", -100, None, None, -100),
+        ("2024-06", 27, 127, None, -73),
+        ("2024-07", -10, -37, None, -83),
+        ("2024-08", 4, 14, None, -79),
+    ],
+    "category_net_profit": [
+        ("2024-06", "1", "Abarrotes", 90, 27, 0, 27),
+        ("2024-07", "1", "Abarrotes", 96, 20, 30, -10),
+        ("2024-07", "2", "Limpieza", 0, 0, 0, 0),
+        ("2024-08", None, None, 4, 4, 0, 4),
+    ],
+    "daily_cash_close": [
+        (date(2024, 5, 1), 0, 0, 0, 0, 0, 0, 100, -100, -100),
+        (date(2024, 6, 10), 1, 0, 0, 90, 0, 0, 0, 0, -100),
+        (date(2024, 6, 11), 1, 0, 0, 0, 10, 0, 0, 0, -100),
+        (date(2024, 7, 3), 1, 96, 0, 0, 0, 0, 0, 96, -4),
+        (date(2024, 7, 5), 0, 0, 0, 0, 0, 0, 30, -30, -34),
+        (date(2024, 7, 6), 0, 0, 0, 0, 0, 0, 0, 0, -34),
+        (date(2024, 7, 15), 1, 0, 0, 0, 25.5, 0, 0, 0, -34),
+        (date(2024, 8, 1), 1, 0, 0, 0, 0, 4, 0, 0, -34),
+    ],
+    "revenue_reconciliation": [
+        ("2024-06", 2, 100, 0, 0, 10, 90),
+        ("2024-07", 7, 167.5, 42, 0, 25.5, 100),
+    ],
+    "expense_breakdown": [
+        ("2024-05", "Fijo", 1, 100, 1, None),
+        ("2024-07", "Fijo", 1, 30, 1, 1.5),
+        ("2024-07", "Variable", 1, 0, 0, 0),
+        (None, "Variable", 1, 7, 1, None),
+    ],
+    "product_abc": [
+        ("P1", 1, 131.5, 131.5 / 225.5, "A"),
+        ("P2", 2, 75, 206.5 / 225.5, "A"),
+        ("P3", 3, 15, 221.5 / 225.5, "B"),
+        ("P9", 4, 4, 1, "C"),
+    ],
+    "below_cost_sales": [("2024-08", "P9", 0, 0, 1, 4)],
+    "price_history": [
+        ("P1", date(2024, 6, 10), date(2024, 7, 3), 7, 10, 2),
+        ("P1", date(2024, 7, 3), None, 8, 10.5, 2),
+        ("P2", date(2024, 7, 3), None, 12, 15, 1),
+        ("P3", date(2024, 7, 3), None, 3, 5, 2),
+    ],
+    "subtotal_audit": [("L1", "V1", "P1", 999, 21, 978)],
+    "stale_price_audit": [
+        ("L1", "P1", datetime(2024, 7, 3, 10), None, 10.5, 11, -1),
+        ("L4", "P1", datetime(2024, 7, 15, 18, 30), None, 10.5, 11, -0.5),
+    ],
+    "late_sales": [
+        ("2024-06", 2, 2, 0, 828_000, 864_000),
+        ("2024-07", 3, 2, 0, 631_500, 1_476_000),
+    ],
+    "close_preview": [("ventas", "2024-07", 5, 1, 0), ("detalle_ventas", "2024-07", 7, 0, 0)],
+    "inventory_valuation": [
+        ("1", "Abarrotes", 2, 0, 48, 404, 548),
+        ("2", "Limpieza", 2, 1, 0, 0, 0),
+    ],
+    "reorder_list": [("P3", -1, 3, 0, 4)],
+    "stock_ledger": [
+        ("P1", JULY, 7, 43, False),
+        ("P2", JULY, 5, 5, False),
+        ("P3", JULY, 3, -1, True),
+    ],
+    "last_closing_stock": [("P1", "2024-06", 50)],
+    "units_sold_since_close": [("P1", 7), ("P2", 5), ("P3", 3), ("P9", 1)],
+    "snapshot_rollforward": [("P1", "2024-06", 60, 10, 50, 0)],
+}
+
+
+@pytest.mark.parametrize("report", IN_THE_CORNER_SHOP)
+def test_the_corner_shop(spark, corner_shop, report):
+    assert_same(JOBS[report](spark, corner_shop), IN_THE_CORNER_SHOP[report])
+
+
+def test_a_month_breaks_even_when_profit_just_equals_its_expenses(run):
+    result = run("break_even_day", gastos=[("G1", "31/7/2024", None, None, "20", JULY)])
+    assert rows(result) == [("2024-07", 20, date(2024, 7, 3), 20)]
+
+
+def test_a_product_added_by_an_edit_prices_its_earlier_lines(run):
+    added = ("P9", "1", "Pan", "1", "9", "0", "0", "alta", 1, JULY)
+    result = rows(run("frozen_price_refresh", cambios_productos=[added]))
+    assert len(result) == 5 and ("2024-08", 4, 3, 3, 4, 4) in result
+
+
+def test_sale_id_gaps_ignore_leading_zeros_and_count_the_lines_left_behind(run):
+    sales = [(number, None, None, None, JULY) for number in ("1", "002", "5", "x", "9000000000")]
+    result = run("sale_id_gaps", ventas=sales, **sold(("03", "P1", "1"), ("4", "P1", "1")))
+    assert_same(result, [(3, 4, 2, 2), (6, 8_999_999_999, 8_999_999_994, 0)])
+
+
+def test_duplicate_products_follow_chains_of_names_and_codes(run):
+    names = {"07": "Té  verde", "7": "Sal", "8": "SAL", "9": "te verde", "10": "Sol"}
+    products = [(code, None, name, *[None] * 4) for code, name in names.items()]
+    expected = [(code, "07", 4) for code in ("07", "7", "8", "9")]
+    assert_same(run("duplicate_products", productos=products), expected)
+
+
+def test_duplicate_expenses_are_at_most_three_days_apart(run):
+    paid = [("9", 1, "Luz", "5"), ("10", 4, "LUZ", "5.0"), ("11", 8, "luz", "5")]
+    expenses = [(key, f"{day}/7/2024", None, what, amount, JULY) for key, day, what, amount in paid]
+    assert rows(run("duplicate_expenses", gastos=expenses * 2)) == [("10", "9", 3, 5)]
+
+
+def test_a_fixed_bill_is_missed_once_it_was_booked_in_six_months(run):
+    bills = {"Luz enero": (1, 2, 3, 4, 5, 7), "Agua": (1, 2, 3, 4, 5)}
+    expenses = [
+        (None, f"1/{month}/2024", "fijo", bill, str(month), JULY)
+        for bill, months in bills.items()
+        for month in months
+    ]
+    missed = run("missing_fixed_expenses", gastos=expenses)
+    assert rows(missed) == [("luz", "2024-06", "2024-05", 5)]
+
+
+def test_basket_pairs_need_three_baskets(run):
+    baskets = {"1": "AAB", "2": "ABC", "3": "ABC", "4": "A", "5": "D", "6": "D"}
+    lines = [(sale, product, "1") for sale, products in baskets.items() for product in products]
+    assert rows(run("basket_pairs", **sold(*lines))) == [("A", "B", 3, 4, 3, 0.75, 1.5)]
+
+
+def test_an_unusual_quantity_is_over_ten_deviations_among_ten_lines(run):
+    quantities = {"A": [1] * 8 + [11, 12], "B": [1] * 8 + [500]}
+    lines = [("1", product, str(units)) for product, each in quantities.items() for units in each]
+    assert rows(run("unusual_quantities", **sold(*lines))) == [(None, "A", 12, 1, 0)]
 
 
 def test_net_profit_kpi_rounds_each_month_and_includes_both_ends_of_its_range(run):

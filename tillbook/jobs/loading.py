@@ -136,10 +136,8 @@ def sheet_changes(stored: DataFrame, exported: DataFrame, sheet: Sheet) -> DataF
     cells, side = list(sheet.cells), F.col("_side")
     # Equal rows line up as: how many are stored, then the exported ones, then the stored ones.
     tally = stored.groupBy(cells).agg(F.count("*").alias("_copies"))
-    queue = union_all(
-        rows.withColumns({"_side": F.lit(number), "_row": F.monotonically_increasing_id()})
-        for number, rows in enumerate((tally, exported, stored))
-    )
+    both = (rows.withColumn("_row", F.monotonically_increasing_id()) for rows in (exported, stored))
+    queue = union_all(rows.withColumn("_side", F.lit(n)) for n, rows in enumerate((tally, *both)))
     sums = {
         "_in_store": or_zero("_copies"),
         "_exported": (side == 1).cast("int"),

@@ -41,7 +41,7 @@ def test_ids_decode_to_the_text_here_and_in_the_library(spark, request, library,
 
 def test_the_fold_finds_the_cheapest_of_all_segmentations(spark):
     dice = random.Random(0)
-    texts = {"".join(dice.choices("abé", k=dice.randint(1, 4))) for _ in range(50)} | {*"abé"}
+    texts = {"".join(dice.choices("abé", k=dice.randint(1, 6))) for _ in range(300)} | {*"abé"}
     pieces = {text: (number, dice.uniform(1, 9)) for number, text in enumerate(sorted(texts))}
     words = {"".join(dice.choices("abé?", [5, 5, 5, 1], k=dice.randint(1, 10))) for _ in range(200)}
 
@@ -58,7 +58,6 @@ def test_the_fold_finds_the_cheapest_of_all_segmentations(spark):
     segmented = segment_words(
         spark.createDataFrame([(word,) for word in words], "word string"),
         spark.createDataFrame(table, "piece string, id int, cost double"),
-        longest=4,
         spell_out=lambda _: F.array(F.lit(-1)),
         unknown_cost=20.0,
     )
@@ -109,4 +108,4 @@ def test_texts_are_shuffled_once_and_edges_never(spark, sample_corpus, capsys):
     encoded.explain()
     plan = capsys.readouterr().out.partition("Initial Plan")[0]
     shuffles = re.findall(r"(?m)- Exchange hashpartitioning\((\w+)", plan)
-    assert sorted(shuffles) == ["block", "block", "word"] and "ReusedExchange" in plan
+    assert sorted(shuffles) == ["block", "block", "tail", "word"] and "ReusedExchange" in plan

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Turns a word's edges, structs of end, start, cost and ids in that order, into the word's ids.
 Fold = Callable[[Column], Column]
 
+_TAIL = 4
+
 
 def viterbi(edges: Column) -> Column:
     """The ids on the cheapest path; at equal cost, the one whose last piece is shorter."""
@@ -61,23 +63,32 @@ def pair_merges(edges: Column) -> Column:
 def segment_words(
     words: DataFrame,
     pieces: DataFrame,
-    longest: int,
     spell_out: Callable[[Column], Column],
     unknown_cost: float,
     fold: Fold = viterbi,
 ) -> DataFrame:
     """Add ``ids`` to distinct rows that have a non-empty ``word``.
 
-    ``pieces`` is a vocabulary of ``piece``, ``id`` and ``cost``, small enough to broadcast, with
-    pieces of up to ``longest`` characters. A character that is no piece costs ``unknown_cost`` and
-    gets the ids that ``spell_out`` gives it. Words that are partitioned by word are not shuffled.
+    ``pieces`` is a vocabulary of ``piece``, ``id`` and ``cost``, and so small enough to broadcast.
+    A character that is no piece costs ``unknown_cost`` and gets the ids that ``spell_out`` gives
+    it. If ``words`` is partitioned by word, its edges are never shuffled.
     """
     start, end = F.col("start"), F.col("end")
+    # A substring is no longer than the longest piece that ends as it does, which spares most.
+    longest = (
+        pieces.filter(F.length("piece") >= _TAIL)
+        .withColumn("tail", F.right("piece", F.lit(_TAIL)))
+        .groupBy("tail")
+        .agg(F.max(F.length("piece")).alias("longest"))
+    )
+    reach = F.coalesce("longest", F.lit(_TAIL - 1))
     ids = F.when(F.isnull("id"), spell_out(F.col("piece"))).otherwise(F.array("id"))
     edge = F.struct(end, start, F.coalesce("cost", F.lit(unknown_cost)).alias("cost"), "ids")
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("tail", F.substring("word", F.greatest(end - _TAIL + 1, F.lit(1)), _TAIL))
+        .join(F.broadcast(longest), "tail", "left")
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - reach, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
         .filter(F.isnotnull("id") | (end - start == 1))

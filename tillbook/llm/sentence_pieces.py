@@ -57,7 +57,6 @@ class PieceModel:
             ranks = 1 + np.unique(costs, return_inverse=True)[1]
             costs = np.log(ranks * (1 / ranks).sum())
         self.pieces = pa.table({"piece": texts, "id": pa.array(ids, pa.int32()), "cost": costs})
-        self.longest = max(map(len, texts))
         self.unknown_cost = float(costs.max()) + _UNKNOWN_PENALTY
 
         self.unknown_id = model.unk_id()
@@ -189,7 +188,7 @@ def _segment_requests(requests: DataFrame, model: PieceModel, fold: Fold, tasks:
         .agg(F.collect_list("block").alias("blocks"))
     )
     pieces = requests.sparkSession.createDataFrame(model.pieces)
-    found = segment_words(words, pieces, model.longest, model.spell_out, model.unknown_cost, fold)
+    found = segment_words(words, pieces, model.spell_out, model.unknown_cost, fold)
     word = F.when(F.array_contains("ids", model.unknown_id), F.col("word")).otherwise("")
     return found.select(F.explode("blocks").alias("block"), word.alias("word"), "ids")
 

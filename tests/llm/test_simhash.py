@@ -87,3 +87,8 @@ def test_an_empty_table_has_no_groups(spark, empty_corpus):
 def test_a_distance_that_guarantees_no_shared_byte_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         simhash.link_fingerprints(spark.range(1).toDF("fingerprint"), max_distance=8)
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, capsys):
+    simhash.drop_near_duplicates(documents(spark, ["a"])).explain()
+    assert len(re.findall(r"hashpartitioning\([^,]*row_key", capsys.readouterr().out)) == 1

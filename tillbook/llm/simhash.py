@@ -65,7 +65,7 @@ def link_fingerprints(
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be from 0 to 7, or a near pair may share no byte")
     distinct = materialize(prints.select("fingerprint").distinct())
-    masks = F.array(*(F.lit(mask).cast("long") for mask in _anchors(8 - max_distance, anchor_bytes)))
+    masks = F.lit(_anchors(8 - max_distance, anchor_bytes)).cast("array<long>")
     filed = distinct.withColumn("mask", F.explode(masks)).withColumn(
         "bucket", F.col("fingerprint").bitwiseAND(F.col("mask"))
     )
@@ -119,14 +119,14 @@ def drop_near_duplicates(
     keepers = (
         _members(docs, shingle_words, max_distance, **index)
         .groupBy("group")
-        .agg(F.min_by(F.struct("doc_id", "text_hash"), rank).alias(kept))
+        .agg(F.min_by(F.concat_ws(":", "doc_id", "text_hash"), rank).alias(kept))
         .select(kept)
     )
     return (
-        docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-        .join(keepers.hint("merge"), F.col(key) == F.col(kept), "left_semi")
+        docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
+        .join(keepers.hint("merge"), F.col(key) == F.col(kept))
         .dropDuplicates([key])
-        .drop(key)
+        .drop(key, kept)
     )
 
 

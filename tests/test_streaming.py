@@ -11,7 +11,7 @@ from tests import shops
 from tests.compare import assert_same, sql
 from tillbook.jobs.month_close import close_month
 from tillbook.sources import tables
-from tillbook.sources.schemas import LINES
+from tillbook.sources.schemas import LINES, SheetError
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Table, Warehouse
 from tillbook.streaming import alerts, catalog, ingest, totals
@@ -132,13 +132,20 @@ def test_lines_that_land_without_a_stamp_get_one_and_are_closed(spark, landing,
     assert Shop(spark, shop).raw(LINES).isEmpty()
 
 
-def test_a_landed_file_without_a_column_is_not_stored(spark, landing, tmp_path):
+def test_one_landed_file_without_a_column_keeps_its_batch_out(spark, landing, tmp_path):
+    landing.deliver(0)
     land_lines(landing, without="cantidad")
     with pytest.raises(StreamingQueryException, match="lacks the column.s. cantidad"):
         ingest.ingest_new_rows(spark, str(landing.folder), str(tmp_path / "shop"))
     assert not Warehouse(spark, str(tmp_path / "shop")).table(LINES.name).exists()
 
 
+def test_live_totals_do_not_start_on_files_without_a_column(spark, landing):
+    land_lines(landing, without="cantidad")
+    with pytest.raises(SheetError, match="cantidad"):
+        totals.stream_daily_profit(spark, str(landing.folder))
+
+
 def test_with_an_interval_a_stream_keeps_taking_files(spark, landing, tmp_path):
     landing.deliver(0)
     feed = Feed(spark, str(landing.folder), interval="1 second")

@@ -32,7 +32,7 @@ def model_table(sheet: Sheet) -> str:
     return f"modelo_{sheet.name}"
 
 
-def judge_rows(raw: DataFrame, sheet: Sheet, parents: dict[str, DataFrame]) -> DataFrame:
+def classify_rows(raw: DataFrame, sheet: Sheet, parents: dict[str, DataFrame]) -> DataFrame:
     """Each raw row typed, with its ``resultado``, its ``origen`` and its verbatim ``celdas``.
 
     ``parents`` has, by key, the tables that the sheet refers to. Fractional quantities are valid.
@@ -43,13 +43,13 @@ def judge_rows(raw: DataFrame, sheet: Sheet, parents: dict[str, DataFrame]) -> D
     rows = raw.withColumns({"origen": source_name(sheet), "celdas": verbatim})
     marked = mark_invalid(rows, sheet, rules)
     contenders = marked.withColumn("_key", F.when(~F.col("invalida"), F.col(sheet.key)))
-    judged = union_all(mark_extra_copies(contenders, "_key", [*sheet.stamps, *sheet.cells]))
+    vetted = union_all(mark_extra_copies(contenders, "_key", [*sheet.stamps, *sheet.cells]))
 
     outcome = F.when(F.col("invalida"), INVALID).when(F.col("sobrante"), REPEATED)
     for key, parent in parents.items():
-        judged = lookup(judged, parent.select(key, F.lit(True).alias(f"_has_{key}")), key)
+        vetted = lookup(vetted, parent.select(key, F.lit(True).alias(f"_has_{key}")), key)
         outcome = outcome.when(F.isnotnull(key) & F.isnull(f"_has_{key}"), ORPHANED)
-    return judged.select(
+    return vetted.select(
         *(F.col(f"{name}_value").alias(name) for name in sheet.cells),
         *sheet.stamps,
         outcome.otherwise(LOADED).alias("resultado"),
@@ -79,25 +79,25 @@ def load_relational_model(
     it. Nothing is published unless the staged tables pass. Returns rows and amounts per outcome.
     """
     shop, warehouse = Shop(spark, location), Warehouse(spark, output)
-    is_loaded, judged = F.col("resultado") == LOADED, {}
+    is_loaded, vetted = F.col("resultado") == LOADED, {}
 
-    def judge(sheet: Sheet) -> DataFrame:
-        parents = {p.key: judged[p].filter(is_loaded) for p in _PARENTS.get(sheet, ())}
-        return materialize(judge_rows(shop.raw_tiers(sheet), sheet, parents))
+    def classify(sheet: Sheet) -> DataFrame:
+        parents = {p.key: vetted[p].filter(is_loaded) for p in _PARENTS.get(sheet, ())}
+        return materialize(classify_rows(shop.raw_tiers(sheet), sheet, parents))
 
     for level in _LEVELS:
-        judged.update(zip(level, run_all(spark, *(partial(judge, sheet) for sheet in level))))
+        vetted.update(zip(level, run_all(spark, *(partial(classify, sheet) for sheet in level))))
 
-    results = {model_table(s): rows.filter(is_loaded)[s.columns] for s, rows in judged.items()}
+    results = {model_table(s): rows.filter(is_loaded)[s.columns] for s, rows in vetted.items()}
     results[MODEL_QUARANTINE] = union_all(
         rows.filter(~is_loaded).drop(*sheet.cells).select(F.lit(sheet.name).alias("tabla"), "*")
-        for sheet, rows in judged.items()
+        for sheet, rows in vetted.items()
     )
     writes = (partial(warehouse.published(name).stage, rows) for name, rows in results.items())
     staged = run_all(spark, *writes)
-    verify_model({sheet: table.rows for sheet, table in zip(judged, staged)})
+    verify_model({sheet: table.rows for sheet, table in zip(vetted, staged)})
     *tables, quarantine = [table.publish() for table in staged]
-    return union_all(_outcomes(sheet, rows, quarantine) for sheet, rows in zip(judged, tables))
+    return union_all(_outcomes(sheet, rows, quarantine) for sheet, rows in zip(vetted, tables))
 
 
 def _fault(rows: DataFrame, message: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Landing folders as streams, and the exactly-once way in which every stream here is stored."""
 
 from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,13 +76,18 @@ class Feed:
         await_all([self.start(rows, table, store, mode)])
 
     def _read(self, sheet: Sheet, folders: str) -> DataFrame:
+        path = f"{self.landing}/{folders}"
+        # One landed file, if there is any yet, shows whether the till sends all the columns.
+        with suppress(AnalysisException):
+            landed = self.spark.read.parquet(path, recursiveFileLookup=True)
+            sheet.require_cells(landed.columns, path)
         return (
             self.spark.readStream.schema(sheet.schema)
             .option("maxFilesPerTrigger", self.files_per_batch)
             .option("recursiveFileLookup", True)
             # By default Spark would skip a file that is a week older than the newest one.
             .option("maxFileAge", "36500d")
-            .parquet(f"{self.landing}/{folders}")
+            .parquet(path)
         )
 
 

@@ -115,7 +115,16 @@ def test_the_host_overrules_a_misleading_page(spark, tmp_path):
 def test_a_long_notice_on_every_page_does_not_win(spark):
     pages = [(f"http://a.test/{n}", unnamed_page(words(n), LONG)) for n in range(30)]
     paths = winning_paths(spark.createDataFrame(pages, "url string, html string"))
-    assert rows(paths) == [("a.test", ["page>div.item-0.k0"])]
+    assert rows(paths) == [("a.test", [{"share": 1, "path": "page>div.item-0.k0"}])]
+
+
+def test_a_host_may_mix_layouts_whose_paths_occur_in_each_other(spark, tmp_path):
+    layouts = ["<p>{}"] * 9 + ["<div>{}</div><div>Small print</div>"] * 7
+    layouts += ["<div>Welcome</div><section>{}</section>"] * 6
+    layouts += ["<div>Welcome</div><div class=k><div class=q><h1>{}</h1></div></div>"]
+    pages = [("http://a.test", layout.format(words(n))) for n, layout in enumerate(layouts)]
+    found = sorted(rows(page_texts(spark, corpora.write_pages(tmp_path, pages))))
+    assert [text for _, _, text, _ in found] == list(map(words, range(len(layouts))))
 
 
 def test_other_columns_stay(spark):

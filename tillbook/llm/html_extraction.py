@@ -17,16 +17,20 @@ PATHS_PER_HOST = 4
 MIN_VOTE_SHARE = 0.25
 # A page's second choice wins only where the first ones are one and the same text.
 _SECOND_VOTE = 0.2
+# Among paths with at least this share of the leader's votes, a page goes by its own scores.
+_CLOSE_VOTE = 0.5
+# A page of a rare layout keeps the container under its headline if that scores this much higher.
+_OVERRULING_SCORE = 4
 
 
 def winning_paths(
     pages: DataFrame, paths_per_host: int = PATHS_PER_HOST, min_vote_share: float = MIN_VOTE_SHARE
 ) -> DataFrame:
-    """Per ``host``, the ``paths`` that hold its articles, best first; a site may have several.
+    """Per ``host``, the ``paths`` to its articles, each with its votes as a ``share`` of the most.
 
     All pages vote, but equal texts only once: neither copies of a page nor a long notice on every
-    page can carry a host. A path needs ``min_vote_share`` of the votes of the host's best, and ties
-    go to the path that sorts first. Pages whose ``url`` is null or names no host do not vote.
+    page can carry a host. A path needs a share of ``min_vote_share``, and ties go to the one that
+    sorts first. Pages whose ``url`` is null or names no host do not vote.
     """
     vote = pa.struct([("path", pa.string()), ("text_hash", pa.binary()), ("votes", pa.float64())])
 
@@ -35,8 +39,7 @@ def winning_paths(
         return pa.array([_ballot(Page(page.as_py())) for page in html], pa.list_(vote))
 
     ranking = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "path", "votes")))
-    winners = F.filter("ranked", lambda path: path["votes"] >= min_vote_share * F.col("most"))
+    share = (F.col("votes") / F.first("votes").over(ranking)).cast("double")
     return (
         pages.filter(F.isnotnull(_host()))
         .select(_host().alias("host"), ballots(whole_text("html")).alias("ballot"))
@@ -48,17 +51,18 @@ def winning_paths(
         .filter(F.isnotnull("votes"))
         .withColumn("rank", F.row_number().over(ranking))
         .filter(F.col("rank") <= paths_per_host)
+        .withColumn("share", share)
+        .filter(F.col("share") >= min_vote_share)
         .groupBy("host")
-        .agg(ranked.alias("ranked"), F.max("votes").alias("most"))
-        .select("host", winners["path"].alias("paths"))
+        .agg(F.sort_array(F.collect_list(F.struct("share", "path")), asc=False).alias("paths"))
     )
 
 
 def extract_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """All rows and columns of ``pages`` with the main ``text``, which replaces a column so named.
 
-    A page follows the first of its host's ``paths`` at which it has text, and otherwise its own
-    best container. By default the paths are voted on by these very pages. Character references are
+    A page follows its host's ``paths``, and its own scores where the vote is close or it has
+    none of those paths. By default these very pages vote. Character references are
     decoded, and each run of white space or break between blocks becomes one space. A page with
     null ``html`` or without an article gets an empty text.
     """
@@ -107,6 +111,13 @@ def _ballot(page: Page) -> list[tuple[str, bytes, float]]:
     ]
 
 
-def _main_text(page: Page, winners: list[str] | None) -> str:
-    own_best = [container.path for container in page.containers[:1]]
-    return next(filter(None, map(page.text_at, (winners or []) + own_best)), "")
+def _main_text(page: Page, winners: list[dict] | None) -> str:
+    if not page.containers:
+        return ""
+    voted = {winner["path"]: winner["share"] for winner in winners or ()}
+    shares = {container: voted.get(container.path, 0.0) for container in page.containers}
+    enough = _CLOSE_VOTE * max(shares.values())
+    chosen = next(container for container, share in shares.items() if share >= enough)
+    own = page.containers[0]
+    overrules = own.has_headline and own.score > _OVERRULING_SCORE * chosen.score
+    return page.text_at((own if overrules else chosen).path)

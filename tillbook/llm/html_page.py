@@ -72,6 +72,7 @@ class Element:
     link_chars: int = 0
     links: int = 0
     prose: float = 0.0
+    score: float = 0.0
 
     @property
     def path(self) -> str:
@@ -218,10 +219,11 @@ class Page:
     def _mark_headline(self, heading: Element, text: str) -> None:
         """An ``h1`` in a header may be the site's name, so there it must also open the title."""
         is_title, holder = self._title.startswith(text), heading.parent
-        if not holder.is_header:
-            holder.has_headline |= is_title or heading.tag == "h1"
-        elif is_title or holder.parent.tag == "article":
-            holder.parent.has_headline = True
+        if holder.is_header:
+            holder, is_main = holder.parent, holder.parent.tag == "article"
+        else:
+            is_main = heading.tag == "h1"
+        holder.has_headline |= (is_title or is_main) and holder.tag != "body"
 
     def _add_up(self) -> None:
         """Give each element its text outside links: in full if its own, halved per container."""
@@ -237,21 +239,22 @@ class Page:
 
     def _ranked_containers(self) -> list[Element]:
         """Inside furniture, such as a form around the whole page, it takes a sign of an article."""
-        scores, in_furniture = {}, set()
+        in_furniture = set()
         for element in self._elements:
-            is_lead = element.has_headline and element.tag != "body"
+            is_lead = element.has_headline
             if element.is_furniture or element.is_header or element.parent in in_furniture:
                 if element.tag != "main" and not (is_lead and element.tag == "article"):
                     in_furniture.add(element)
             if element.tag in _CONTAINERS and element.prose:
                 score = element.prose * element.weight * (_HEADLINE_BONUS if is_lead else 1)
                 if element not in in_furniture:
-                    scores[element] = score
+                    element.score = score
                 elif is_lead:
-                    scores[element] = score * _FURNITURE_SHARE
+                    element.score = score * _FURNITURE_SHARE
                 elif element.tag == "article":
-                    scores[element] = score * _FURNITURE_SHARE**3
-        return sorted(scores, key=scores.get, reverse=True)
+                    element.score = score * _FURNITURE_SHARE**3
+        scored = (element for element in self._elements if element.score)
+        return sorted(scored, key=lambda element: -element.score)
 
 
 def _describe(source: str) -> tuple[tuple[str, ...], frozenset[str], bool]:

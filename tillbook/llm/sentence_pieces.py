@@ -101,8 +101,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Every row of ``docs`` with piece ``ids`` in place of its ``text`` and of a column so named.
 
-    A null or empty text has no ids. :func:`~tillbook.llm.piece_lattice.viterbi` gives a unigram
-    model's own ids, and for a BPE model the likeliest pieces, which spell the same text but are not
+    A null or empty text has no ids. :func:`~tillbook.llm.piece_lattice.viterbi` gives the
+    likeliest pieces, as a unigram model wants. For a BPE model they spell the same text but are not
     always those its merges give; :func:`~tillbook.llm.piece_lattice.pair_merges` gives those. A
     stretch of over ``MAX_WORD_BYTES`` without a safe cut is cut anyway, losing nothing.
     """
@@ -127,7 +127,10 @@ def encode_pieces(
         sent = lexicon["word"].cast(pa.large_string())
         known = pc.if_else(pc.equal(sent, ""), model.spelled(ids), sent)
         for rows, words, offsets in _words_of(block, dictionary, model):
-            encoded = concatenated(ids.take(pc.index_in(words, known)), offsets)
+            places = pc.index_in(words, known)
+            if places.null_count:
+                raise ValueError("the documents changed while they were being encoded")
+            encoded = concatenated(ids.take(places), offsets)
             yield pa.record_batch({"row": rows["row"].combine_chunks(), "ids": encoded})
 
     blocks = docs.select(

@@ -6,7 +6,7 @@ import pyarrow.csv
 import pytest
 
 from tests import shops
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, rows, sql
 from tests.shops import AFTER_CLOSE, JULY, JUNE
 from tillbook.clock import DEFAULT_LOAD_TIME
 from tillbook.jobs import relational
@@ -14,10 +14,20 @@ from tillbook.jobs.archives import archive_by_month, archived_month
 from tillbook.jobs.loading import SYNC_LOG, load_and_close, load_new_sheets, sync_exports
 from tillbook.jobs.month_close import close_month
 from tillbook.jobs.nightly import daily_refresh
-from tillbook.sources.schemas import CATEGORIES, LINES, LINES_ARCHIVE, PRODUCTS, SALES, SheetError
+from tillbook.sources.schemas import (
+    ARCHIVES,
+    CATEGORIES,
+    EXPENSES,
+    LINES,
+    LINES_ARCHIVE,
+    PRODUCTS,
+    SALES,
+    SheetError,
+)
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import Table, Warehouse
 
+AMOUNTS = ("precio_venta", "subtotal", "monto")
 NEW_SHEETS = {
     "ventas_nuevas": [("N1", "5/8/2024", "QR", None), (" ", "?", None, None)],
     "detalle_ventas_nuevas": [
@@ -130,11 +140,46 @@ def test_the_relational_model_rejects_rows_and_then_their_children(spark, tmp_pa
     assert rows(repeats["origen", "celdas.metodo_pago"]) == [("ventas_historicas", "Tarjeta")]
 
 
-def test_every_messy_row_gets_one_outcome(spark, messy_shop, like_a_cluster):
-    outcomes = relational.load_relational_model(spark, messy_shop).groupBy("tabla").sum("filas")
-    sheets = shops.messy_shop(seed=1)
-    for name, count in rows(outcomes):
-        assert count == len(sheets[name]) + len(sheets.get(f"{name}_historicas", []))
+def breaks_a_rule(sheet, texts, values):
+    optional = {"cliente_nota", "stock_inicial", "stock_minimo"}
+    optional |= {"id_categoria"} if sheet is PRODUCTS else set()
+    longest = {"nombre_categoria": 50, "id_producto": 50, "nombre": 100, "descripcion": 150}
+    method = texts.get("metodo_pago") or "QR"
+    return (
+        any(values[n] is None and (text or n not in optional) for n, text in texts.items())
+        or any(len(texts.get(name) or "") > length for name, length in longest.items())
+        or (method not in ("Efectivo", "Tarjeta", "QR") and method.lower() != "fiado")
+        or texts.get("tipo_gasto", "Fijo") not in ("Fijo", "Variable")
+    )
+
+
+@pytest.mark.parametrize("shop", ["messy_shop", "small_shop"])
+def test_outcomes_match_a_load_row_by_row(spark, request, like_a_cluster, shop):
+    location, loaded, expected = request.getfixturevalue(shop), {}, []
+    for sheet in (CATEGORIES, PRODUCTS, SALES, LINES, EXPENSES):
+        entries, seen, keys = [], set(), set()
+        for tier in (sheet, ARCHIVES[sheet]) if sheet in ARCHIVES else (sheet,):
+            both = (sql(location, f"FROM {prefix}{tier.name}") for prefix in ("", "typed_"))
+            for raw, typed in zip(*both):
+                texts = {name: (cell or "").strip() for name, cell in zip(sheet.cells, raw)}
+                entries.append((texts, dict(zip(sheet.columns, typed))))
+        entries.sort(key=lambda row: (row[1].get("recibido", 0), *row[0].values()), reverse=True)
+        amounts = {outcome: [] for outcome in relational.OUTCOMES}
+        for texts, values in entries:
+            if breaks_a_rule(sheet, texts, values):
+                outcome = "invalida"
+            elif texts[sheet.key] in seen:
+                outcome = "repetida"
+            else:
+                seen.add(texts[sheet.key])
+                lost = any(texts.get(key) and texts[key] not in loaded[key] for key in loaded)
+                outcome = "huerfana" if lost else "cargada"
+            if outcome == "cargada":
+                keys.add(texts[sheet.key])
+            amounts[outcome].append(sum(values.get(n) or 0 for n in AMOUNTS))
+        loaded[sheet.key] = keys
+        expected += [(sheet.name, name, len(a), float(sum(a))) for name, a in amounts.items()]
+    assert_same(relational.load_relational_model(spark, location), expected)
 
 
 def test_a_model_with_a_broken_key_or_reference_is_refused(spark, messy_shop):

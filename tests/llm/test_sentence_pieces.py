@@ -12,7 +12,7 @@ from tests.compare import assert_same, rows
 from tests.llm import corpora
 from tests.llm.corpora import ALL_TEXTS, CLASHING, documents, with_clashing_columns
 from tillbook.llm import sentence_pieces
-from tillbook.llm.piece_lattice import pair_merges, segment_words
+from tillbook.llm.piece_lattice import segment_words
 from tillbook.llm.sentence_pieces import PIECE_MODEL, PieceModel, decode_pieces, encode_pieces
 from tillbook.llm.tokens import tokenizer_file
 
@@ -67,22 +67,25 @@ def test_the_fold_finds_the_cheapest_of_all_segmentations(spark):
         assert found[word] in [ids for cost, ids in every_path(word) if cost < cheapest + 1e-9]
 
 
-def test_cutting_texts_into_words_keeps_the_best_path(spark, model, library):
-    cost_of = dict(zip(model.pieces["piece"].to_pylist(), model.pieces["cost"].to_pylist()))
-    texts = SHORT_TEXTS[:20]
-    for doc_id, ids in rows(encode_pieces(documents(spark, texts), model, block_bytes=2000)):
-        text, best = f" {texts[doc_id]}", [0.0]
-        for end in range(1, len(text) + 1):
-            unknown = {text[end - 1]: model.unknown_cost}
-            steps = {n: cost_of.get(text[n:end], unknown.get(text[n:end])) for n in range(end)}
-            best.append(min(best[n] + cost for n, cost in steps.items() if cost))
-        pieces = [library.id_to_piece(number).replace("▁", " ") for number in ids]
-        assert sum(cost_of.get(p, model.unknown_cost) for p in pieces) == pytest.approx(best[-1])
+def test_every_piece_of_the_vocabulary_is_encoded_as_in_the_library(spark, model, library):
+    texts = [piece.removeprefix(" ") for piece in model.pieces["piece"].to_pylist()]
+    encoded = encode_pieces(documents(spark, texts), model)
+    assert [ids for _, ids in sorted(rows(encoded))] == library.encode(texts)
 
 
-def test_pair_merges_give_the_ids_of_the_library(spark, model, library, sample_corpus):
-    texts = [*SHORT_TEXTS, *corpora.column(sample_corpus, "documents", "text")[:100], " " * 37]
-    encoded = encode_pieces(documents(spark, texts), model, pair_merges, block_bytes=50_000)
+def test_the_sample_documents_get_the_ids_of_the_library(spark, library, sample_corpus):
+    texts = corpora.column(sample_corpus, "documents", "text")
+    found = sentence_pieces.piece_round_trip(spark, sample_corpus).select("doc_id", "ids")
+    assert [ids for _, ids in sorted(rows(found))] == library.encode([t or "" for t in texts])
+
+
+def test_overlapping_merges_are_settled_as_in_the_library(spark, model, library):
+    dice, pieces = random.Random(0), model.pieces["piece"].to_pylist()
+    texts = [*SHORT_TEXTS, *(unit * n for unit in (" ", "a", "-", "ab", "= ") for n in range(70))]
+    for parts in (pieces, "ab", "e ", "-=*. ", "etaoinsr", "éñ中🙂a \n"):
+        texts += ["".join(dice.choices(parts, k=dice.randint(1, 60))) for _ in range(200)]
+    texts += ["".join(dice.choices("aeint", k=1000)), " " * 1000]
+    encoded = encode_pieces(documents(spark, texts), model, block_bytes=20_000)
     assert_same(encoded, enumerate(library.encode(text or "") for text in texts))
 
 

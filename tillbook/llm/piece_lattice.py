@@ -1,7 +1,11 @@
 """Segment words into vocabulary pieces with DataFrame functions only.
 
 Every substring of a word that is a piece is an edge of the word's lattice. The edges come from an
-equi-join, are grouped by word, and are folded into a path by a higher-order aggregate.
+equi-join, are grouped by word, and are folded into the cheapest path by a higher-order aggregate.
+
+What is cheapest depends on the model. A unigram model adds up negative log probabilities. Byte-pair
+encoding always makes the earliest merge it can, so of all paths, its own has the sorted list of
+merges that comes first. With that list as the cost, the same Viterbi fold gives a BPE model's ids.
 """
 
 from collections.abc import Callable
@@ -12,62 +16,55 @@ from pyspark.sql import functions as F
 # Turns a word's edges, structs of end, start, cost and ids in that order, into the word's ids.
 Fold = Callable[[Column], Column]
 
+# A merge is numbered ``rank * MAX_WORD_LENGTH + position``: by rank, and then from the left.
+MAX_WORD_LENGTH = 1024
+
+_AFTER_ALL_MERGES = 2**31 - 1
 _TAIL = 4
 
 
-def viterbi(edges: Column) -> Column:
-    """The ids on the cheapest path; at equal cost, the one whose last piece is shorter."""
+def viterbi(edges: Column, no_cost: Column, extend: Callable[[Column, Column], Column]) -> Column:
+    """The ids on the cheapest path; at equal cost, the one whose last piece is longer.
 
-    def cost_through(best: Column, edge: Column) -> Column:
-        return F.get(best, edge["start"]) + edge["cost"]
+    The empty path has ``no_cost``, and ``extend`` gives a path's cost after one more edge.
+    """
 
     def relax(best: Column, edge: Column) -> Column:
-        cost = cost_through(best, edge)
-        improved = F.concat(F.slice(best, 1, edge["end"]), F.array(cost))
-        return F.when(F.get(best, edge["end"]) <= cost, best).otherwise(improved)
-
-    def step_back(path: Column, edge: Column) -> Column:
-        ids = F.concat(edge["ids"], path["ids"])
-        longer = F.struct(edge["start"].alias("at"), ids.alias("ids"))
-        return F.when(edge["end"] == path["at"], longer).otherwise(path)
-
-    def trace(best: Column) -> Column:
-        tight = F.filter(edges, lambda edge: cost_through(best, edge) == F.get(best, edge["end"]))
-        end = F.struct((F.size(best) - 1).alias("at"), F.array().cast("array<int>").alias("ids"))
-        return F.aggregate(F.reverse(tight), end, step_back)["ids"]
+        before = F.get(best, edge["start"])
+        cost = extend(before["cost"], edge)
+        path = F.struct(cost.alias("cost"), F.concat(before["ids"], edge["ids"]).alias("ids"))
+        improved = F.concat(F.slice(best, 1, edge["end"]), F.array(path))
+        return F.when(F.get(best, edge["end"])["cost"] <= cost, best).otherwise(improved)
 
-    # Element n of the state is the least cost of the first n characters.
-    return F.aggregate(edges, F.array(F.lit(0.0)), relax, trace)
+    # Element n of the state is the cheapest path over the first n characters.
+    empty = F.struct(no_cost.alias("cost"), F.array().cast("array<int>").alias("ids"))
+    return F.aggregate(edges, F.array(empty), relax, lambda best: F.element_at(best, -1)["ids"])
 
 
-def pair_merges(edges: Column) -> Column:
-    """The ids that byte-pair encoding gives: the cheapest two neighbours merge until none can."""
+def likeliest_path(edges: Column) -> Column:
+    """A unigram model's ids, where a piece's cost is its negative log probability."""
+    return viterbi(edges, F.lit(0.0), lambda cost, edge: cost + edge["cost"])
 
-    def spans(cuts: Column, edge: Column, pieces: int) -> Column:
-        place = F.array_position(cuts, edge["start"]).cast("int")
-        return (place > 0) & (F.get(cuts, place - 1 + pieces) == edge["end"])
 
-    def merge(cuts: Column, _: Column) -> Column:
-        pairs = F.filter(edges, lambda edge: spans(cuts, edge, 2))
-        ranked = F.transform(pairs, lambda edge: F.struct(edge["cost"], edge["start"].alias("at")))
-        middle = F.get(cuts, F.array_position(cuts, F.array_min(ranked)["at"]).cast("int"))
-        return F.coalesce(F.array_remove(cuts, middle), cuts)
+def earliest_merges(edges: Column) -> Column:
+    """A BPE model's ids, where a piece's cost lists the merges that build it at a word's start."""
 
-    def ids(cuts: Column) -> Column:
-        return F.flatten(F.filter(edges, lambda edge: spans(cuts, edge, 1))["ids"])
+    def extend(merges: Column, edge: Column) -> Column:
+        moved = F.transform(edge["cost"], lambda merge: merge + edge["start"])
+        return F.sort_array(F.concat(moved, merges))
 
-    everywhere = F.sequence(F.lit(0), F.element_at(edges, -1)["end"])
-    return F.aggregate(everywhere, everywhere, merge, ids)
+    # The closing number makes a list lose against one that goes on to make a further merge.
+    return viterbi(edges, F.array(F.lit(_AFTER_ALL_MERGES)), extend)
 
 
 def segment_words(
     words: DataFrame,
     pieces: DataFrame,
     spell_out: Callable[[Column], Column],
-    unknown_cost: float,
-    fold: Fold = viterbi,
+    unknown_cost: float | list[int],
+    fold: Fold = likeliest_path,
 ) -> DataFrame:
-    """Add ``ids`` to distinct rows that have a non-empty ``word``.
+    """Add ``ids`` to distinct rows that have a ``word`` of 1 to ``MAX_WORD_LENGTH`` characters.
 
     ``pieces`` is a vocabulary of ``piece``, ``id`` and ``cost``, and so small enough to broadcast.
     A character that is no piece costs ``unknown_cost`` and gets the ids that ``spell_out`` gives
@@ -83,7 +80,7 @@ def segment_words(
     )
     reach = F.coalesce("longest", F.lit(_TAIL - 1))
     ids = F.when(F.isnull("id"), spell_out(F.col("piece"))).otherwise(F.array("id"))
-    edge = F.struct(end, start, F.coalesce("cost", F.lit(unknown_cost)).alias("cost"), "ids")
+    cost = F.coalesce("cost", F.lit(unknown_cost).cast(pieces.schema["cost"].dataType))
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("tail", F.substring("word", F.greatest(end - _TAIL + 1, F.lit(1)), _TAIL))
@@ -92,8 +89,8 @@ def segment_words(
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
         .filter(F.isnotnull("id") | (end - start == 1))
-        .withColumn("ids", ids)
+        .withColumns({"cost": cost, "ids": ids})
         .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        .agg(F.sort_array(F.collect_list(F.struct(end, start, "cost", "ids"))).alias("edges"))
         .select(*words.columns, fold(F.col("edges")).alias("ids"))
     )

@@ -7,6 +7,7 @@ common word costs one row per block and not one per occurrence.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +22,17 @@ from sentencepiece import SentencePieceProcessor
 from tillbook.llm.batches import SLICE_BYTES, concatenated, cut_words, runs
 from tillbook.llm.compression import dictionary_sample, trained_dictionary
 from tillbook.llm.corpus import dealt, group_count, read_table, whole_text
-from tillbook.llm.piece_lattice import Fold, segment_words, viterbi
+from tillbook.llm.piece_lattice import (
+    MAX_WORD_LENGTH,
+    earliest_merges,
+    likeliest_path,
+    segment_words,
+)
 from tillbook.llm.tokens import tokenizer_file
 from tillbook.operators.joins import shuffle_partitions, spread, union_all
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 32 << 20
-MAX_WORD_BYTES = 256
 
 _SPACE_MARK = "\u2581"
 _UNKNOWN_PENALTY = 10.0
@@ -42,8 +47,8 @@ _ROW_BYTES = 64
 class PieceModel:
     """The vocabulary of a SentencePiece model file; only the machine that makes it reads the file.
 
-    A unigram model's scores are log probabilities. A BPE model has only the order of its merges,
-    which is turned into probabilities by Zipf's law.
+    A unigram model's scores are log probabilities, and a BPE model's are whole numbers that rank
+    its merges. ``pieces`` has the costs that ``fold`` needs for either kind.
     """
 
     def __init__(self, path: str):
@@ -54,10 +59,13 @@ class PieceModel:
         texts = [model.id_to_piece(n).replace(_SPACE_MARK, " ") for n in ids]
         costs = -np.array([model.get_score(n) for n in ids])
         if (costs == costs.round()).all():
-            ranks = 1 + np.unique(costs, return_inverse=True)[1]
-            costs = np.log(ranks * (1 / ranks).sum())
-        self.pieces = pa.table({"piece": texts, "id": pa.array(ids, pa.int32()), "cost": costs})
-        self.unknown_cost = float(costs.max()) + _UNKNOWN_PENALTY
+            ranks = dict(zip(texts, np.unique(costs, return_inverse=True)[1].tolist()))
+            costs = pa.array([_merges_of(text, ranks) for text in texts], pa.list_(pa.int32()))
+            self.fold, self.unknown_cost = earliest_merges, []
+        else:
+            self.fold, self.unknown_cost = likeliest_path, float(costs.max()) + _UNKNOWN_PENALTY
+        pieces = pa.table({"piece": texts, "id": pa.array(ids, pa.int32()), "cost": costs})
+        self.pieces = pieces.drop_null()
 
         self.unknown_id = model.unk_id()
         self._first_byte_id = model.piece_to_id("<0x00>")
@@ -80,7 +88,7 @@ class PieceModel:
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of normalised texts, and the offsets of each text's words."""
-        return cut_words(texts, self._can_cut, MAX_WORD_BYTES)
+        return cut_words(texts, self._can_cut, MAX_WORD_LENGTH)
 
     def spell_out(self, character: Column) -> Column:
         """The ids of a character that is no piece: those of its bytes, if the model has them."""
@@ -96,15 +104,12 @@ class PieceModel:
         return pc.binary_join(pieces, b"").cast(pa.large_string())
 
 
-def encode_pieces(
-    docs: DataFrame, model: PieceModel, fold: Fold = viterbi, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every row of ``docs`` with piece ``ids`` in place of its ``text`` and of a column so named.
 
-    A null or empty text has no ids. :func:`~tillbook.llm.piece_lattice.viterbi` gives the
-    likeliest pieces, as a unigram model wants. For a BPE model they spell the same text but are not
-    always those its merges give; :func:`~tillbook.llm.piece_lattice.pair_merges` gives those. A
-    stretch of over ``MAX_WORD_BYTES`` without a safe cut is cut anyway, losing nothing.
+    The ids are those that SentencePiece gives, and a null or empty text has none. A stretch of over
+    ``MAX_WORD_LENGTH`` bytes without a safe cut is cut anyway: its ids still spell it exactly, but
+    may differ from SentencePiece's.
     """
     size = docs.agg(F.sum(F.octet_length(whole_text()) + F.lit(_ROW_BYTES))).first()[0] or 0
     sample = model.normalised(dictionary_sample(docs).toArrow()["text"])
@@ -140,7 +145,7 @@ def encode_pieces(
     ).transform(spread, "block")
     schema = StructType([blocks.schema["row"]]).add("ids", ArrayType(IntegerType()))
     requests = blocks.groupBy("block").applyInArrow(request, "block int, word string")
-    lexicon = _segment_requests(requests, model, fold, group_count(size, _TEXT_PER_LATTICE_TASK))
+    lexicon = _segment_requests(requests, model, group_count(size, _TEXT_PER_LATTICE_TASK))
     return (
         union_all([blocks, spread(lexicon, "block")])
         .groupBy("block")
@@ -182,7 +187,22 @@ def piece_round_trip(
     )
 
 
-def _segment_requests(requests: DataFrame, model: PieceModel, fold: Fold, tasks: int) -> DataFrame:
+def _merges_of(piece: str, ranks: dict[str, int]) -> list[int] | None:
+    """The numbered merges that build a piece from its characters; None if BPE never builds it."""
+    cuts, merges = list(range(len(piece) + 1)), []
+    while len(cuts) > 2:
+        pairs = ((piece[start:end], cut) for start, cut, end in zip(cuts, cuts[1:], cuts[2:]))
+        possible = [(ranks[pair], cut) for pair, cut in pairs if pair in ranks]
+        if not possible:
+            return None
+        rank, cut = min(possible)
+        cuts.remove(cut)
+        merges.append(rank * MAX_WORD_LENGTH + cut)
+    # A merge that outranks one of its own parts still has to wait for it.
+    return list(accumulate(merges, max))
+
+
+def _segment_requests(requests: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
     """The ``ids`` for each row of ``block`` and ``word``; the word is empty if they spell it."""
     words = (
         requests.withColumn("batch", (F.col("block") / _BLOCKS_PER_REQUEST).cast("int"))
@@ -191,7 +211,7 @@ def _segment_requests(requests: DataFrame, model: PieceModel, fold: Fold, tasks:
         .agg(F.collect_list("block").alias("blocks"))
     )
     pieces = requests.sparkSession.createDataFrame(model.pieces)
-    found = segment_words(words, pieces, model.spell_out, model.unknown_cost, fold)
+    found = segment_words(words, pieces, model.spell_out, model.unknown_cost, model.fold)
     word = F.when(F.array_contains("ids", model.unknown_id), F.col("word")).otherwise("")
     return found.select(F.explode("blocks").alias("block"), word.alias("word"), "ids")
 

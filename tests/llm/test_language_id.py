@@ -26,18 +26,17 @@ def letters(text):
 
 def plain_bits(text, reference):
     """Greedy cross-parsing by substring search."""
-    text, reference, phrases = letters(text), letters(reference), 0
-    for start in range(0, len(text), language_id.LANE_BYTES):
-        phrase = None
-        for byte in text[start : start + language_id.LANE_BYTES]:
-            if phrase is None or phrase + bytes([byte]) not in reference:
-                phrase, phrases = b"", phrases + 1
-            phrase += bytes([byte])
+    reference, phrase, phrases = letters(reference), None, 0
+    for byte in letters(text):
+        if phrase is None or phrase + bytes([byte]) not in reference:
+            phrase, phrases = b"", phrases + 1
+        phrase += bytes([byte])
     return phrases * math.log2(len(reference))
 
 
 def test_predictions_match_a_parse_by_substring_search(spark, model):
     texts = [prose(5), prose(6, 900), prose(7)[::-1].replace("e", "É"), "Zq", "中文 the 中"]
+    texts += [*REFERENCES.values(), *(prose(n, n % 3 + 1) * 400 for n in range(40))]
     found = documents(spark, texts).select("doc_id", predict_language(F.col("text"), model))
     assert [automaton.lang for automaton in model] == ["en", "xx"]
     for doc_id, predicted in rows(found):

@@ -19,8 +19,9 @@ from tillbook.llm.corpus import draw, read_table
 
 UNDETERMINED = "und"
 
-# Texts are parsed in lanes of this many bytes, all in step, so no phrase is longer.
-LANE_BYTES = 256
+# Texts are parsed in lanes of this many bytes, all in step. Neither number changes a result.
+_LANE_BYTES = 256
+_RUN_UP_BYTES = 64
 _PADDING = 0
 _SPACE = ord(" ")
 _FOLDED = bytes(byte if byte > 127 or chr(byte).islower() else _SPACE for byte in range(256))
@@ -188,12 +189,14 @@ class _Lanes:
 
     def __init__(self, texts: pa.Array):
         data, self.sizes = _letters(texts)
-        self.offsets = offsets_of(-(-self.sizes // LANE_BYTES))
-        self.padding = -self.sizes % LANE_BYTES
+        self.offsets = offsets_of(-(-self.sizes // _LANE_BYTES))
+        self.padding = -self.sizes % _LANE_BYTES
+        self.continues_text = np.ones(self.offsets[-1] + 1, bool)
+        self.continues_text[self.offsets] = False
         stretches = np.column_stack([self.sizes, self.padding]).ravel()
-        padded = np.full(self.offsets[-1] * LANE_BYTES, _PADDING, np.uint8)
+        padded = np.full(self.offsets[-1] * _LANE_BYTES, _PADDING, np.uint8)
         padded[np.repeat(np.tile([True, False], len(texts)), stretches)] = data
-        self.steps = np.ascontiguousarray(padded.reshape(-1, LANE_BYTES).T)
+        self.steps = np.ascontiguousarray(padded.reshape(-1, _LANE_BYTES).T)
 
 
 def _phrase_bits(automaton: Automaton) -> float:
@@ -202,33 +205,58 @@ def _phrase_bits(automaton: Automaton) -> float:
 
 def _bits_per_byte(batch: list[_Lanes], automaton: Automaton) -> np.ndarray:
     """Each text's phrases per byte in one language, weighted by the bits that a phrase costs."""
-    column, table, width = _parsing_table(automaton)
-    rates = []
-    for lanes in batch:
-        row = np.zeros(lanes.steps.shape[1], np.int32)
-        phrases = np.zeros(len(row), np.int16)
-        for step in lanes.steps:
-            row = table.take(row + column.take(step))
-            phrases += row < width * width
-        per_text = np.diff(offsets_of(phrases)[lanes.offsets]) - lanes.padding
-        rates.append(per_text / np.maximum(lanes.sizes, 1))
+    parser = _Parser(automaton)
+    rates = [parser.phrases(lanes) / np.maximum(lanes.sizes, 1) for lanes in batch]
     return np.concatenate(rates) * _phrase_bits(automaton)
 
 
-def _parsing_table(automaton: Automaton) -> tuple[np.ndarray, np.ndarray, int]:
-    """The automaton as a flat table that restarts on a mismatch: byte columns, cells and width.
+class _Parser:
+    """An automaton as a flat table that restarts on a mismatch.
 
     A cell holds the offset of the next row. The first ``width`` rows mean "a phrase has just begun
     with this column's byte", and the automaton's states follow. Column 0 stands for the bytes that
     the reference lacks, padding included, each of which is a phrase of its own.
     """
-    alphabet = np.flatnonzero(np.bincount(automaton.symbols))
-    width = len(alphabet) + 1
-    column = np.zeros(256, np.int32)
-    column[alphabet] = np.arange(1, width)
-    restart = np.arange(width, dtype=np.int32) * width
-    table = np.tile(restart, (width + automaton.targets.max() + 1, 1))
-    edges = width + automaton.sources, column[automaton.symbols]
-    table[edges] = (width + automaton.targets) * width
-    table[1:width] = table[table[width, 1:] // width]
-    return column, table.ravel(), width
+
+    def __init__(self, automaton: Automaton):
+        alphabet = np.flatnonzero(np.bincount(automaton.symbols))
+        width = len(alphabet) + 1
+        self._column = np.zeros(256, np.int32)
+        self._column[alphabet] = np.arange(1, width)
+        restart = np.arange(width, dtype=np.int32) * width
+        table = np.tile(restart, (width + automaton.targets.max() + 1, 1))
+        edges = width + automaton.sources, self._column[automaton.symbols]
+        table[edges] = (width + automaton.targets) * width
+        table[1:width] = table[table[width, 1:] // width]
+        self._table, self._first_state = table.ravel(), width * width
+
+    def phrases(self, lanes: _Lanes) -> np.ndarray:
+        """The number of phrases in each text, as one pass from its start to its end counts them.
+
+        Two greedy parses soon fall into step, so a short run-up nearly always tells in which row
+        the lane before will end. The lanes where it did not are parsed again, one after another.
+        """
+        follows = lanes.continues_text
+        guessed, _ = self._in_step(lanes.steps[-_RUN_UP_BYTES:], np.zeros(1, np.int32))
+        starts = np.roll(guessed, 1) * follows[:-1]
+        ends, phrases = self._in_step(lanes.steps, starts)
+        for lane in np.flatnonzero(starts != np.roll(ends, 1) * follows[:-1]).tolist():
+            while follows[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = self._alone(lanes.steps[:, lane], int(starts[lane]))
+                lane += 1
+        return np.diff(offsets_of(phrases)[lanes.offsets]) - lanes.padding
+
+    def _in_step(self, steps: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(steps.shape[1], np.int16)
+        for step in steps:
+            row = self._table.take(row + self._column.take(step))
+            phrases += row < self._first_state
+        return row, phrases
+
+    def _alone(self, lane: np.ndarray, row: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for column in self._column.take(lane).tolist():
+            row = table[row + column]
+            phrases += row < self._first_state
+        return row, phrases

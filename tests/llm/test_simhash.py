@@ -10,6 +10,7 @@ from tests.compare import assert_same, rows
 from tests.llm import corpora
 from tests.llm.corpora import ALL_TEXTS, CLASHING, documents, prose, with_clashing_columns
 from tillbook.llm import simhash
+from tillbook.operators.components import connected_components
 
 
 def plain_fingerprint(text):
@@ -71,6 +72,23 @@ def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     assert simhash.link_fingerprints(frame).count() < 20 * len(prints)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    crowd = [sum(1 << bit for bit in bits) for bits in combinations(range(48), 3)]
+    # The first is four bits from the crowd and the second five; they are nine bits apart.
+    linked, apart = crowd[0] | 0b1111 << 48, crowd[0] | 0b11111 << 56
+    frame = spark.createDataFrame([(v,) for v in (*crowd, linked, apart)], "fingerprint long")
+    link_cells, compared = simhash._link_cells, []
+
+    def counting(cells, max_distance):
+        compared.append(cells.count())
+        return link_cells(cells, max_distance)
+
+    monkeypatch.setattr(simhash, "_link_cells", counting)
+    roots = connected_components(simhash.link_fingerprints(frame, tile_rows=128))
+    assert dict(rows(roots)) == dict.fromkeys([*crowd[1:], linked], crowd[0])
+    assert sum(compared) < 7 * len(crowd)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     a, b, c = prose(1), prose(2), prose(3)
     docs = documents(spark, [a, a.upper(), a, b, b, c, None, " "], [5, 3, None, 7, 7, None, 8, 9])

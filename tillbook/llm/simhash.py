@@ -5,6 +5,9 @@ fingerprints for each position and byte value; a pair that is on enough lists to
 by its bit distance. One index over everything would pair each fingerprint with a 32nd of the
 corpus, so it is partitioned by *anchors*: small sets of positions, chosen such that every pair
 that can reach the count agrees on a whole anchor. Tasks return spanning trees, never all pairs.
+
+A large group of near copies crowds a few buckets. Its members are first linked to their neighbours
+in sorted order, and those that this connects are never compared with each other again.
 """
 
 from collections.abc import Iterator
@@ -17,20 +20,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import ranges, slices
-from tillbook.llm.corpus import dealt, read_table, unused_name
+from tillbook.llm.corpus import dealt, group_count, read_table, unused_name
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup, spread
+from tillbook.operators.joins import lookup, shuffle_partitions, spread, union_all
 from tillbook.session import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-ANCHOR_BYTES = 2
 TILE_ROWS = 512
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 # Buckets of one tile share an index, to spare a call each; this many tiles' worth of them.
 _SHARED_TILES = 8
+_BUCKET = ["mask", "bucket"]
+_LINKS = "node long, parent long"
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -52,49 +56,40 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def link_fingerprints(
     prints: DataFrame,
     max_distance: int = MAX_DISTANCE,
-    anchor_bytes: int = ANCHOR_BYTES,
+    anchor_bytes: int | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Links from a ``node`` to a lesser ``parent`` that connect what the near pairs connect.
 
     ``prints`` has a ``fingerprint`` column. Neither of the last two parameters changes the groups.
     Buckets hold about ``1 / 256 ** anchor_bytes`` of all fingerprints: 2 files each fingerprint 7
-    times, and 3, which suits billions of them, 35 times. A bucket of more than ``tile_rows`` is
-    cut into tiles, and each two tiles meet in a task of their own.
+    times, and 3 does so 35 times. By default it is 2 while an ordinary bucket fills half a tile at
+    most. A bucket of more than ``tile_rows`` is cut into tiles, which meet two at a time.
     """
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be from 0 to 7, or a near pair may share no byte")
     distinct = materialize(prints.select("fingerprint").distinct())
+    count = distinct.count()
+    if anchor_bytes is None:
+        anchor_bytes = 2 if count / 256**2 <= tile_rows / 2 else 3
     masks = F.lit(_anchors(8 - max_distance, anchor_bytes)).cast("array<long>")
     filed = distinct.withColumn("mask", F.explode(masks)).withColumn(
         "bucket", F.col("fingerprint").bitwiseAND(F.col("mask"))
     )
-    large = (
-        filed.groupBy("mask", "bucket")
-        .agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-        .filter(F.col("tiles") > 1)
-    )
-    tiles = F.coalesce("tiles", F.lit(1))
-    shared = dealt(distinct.count(), _SHARED_TILES * tile_rows, "bucket")
-    cells = (
-        filed.join(materialize(large), ["mask", "bucket"], "left")
-        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(
-            "fingerprint",
-            "mask",
-            F.when(tiles == 1, shared)
-            .otherwise(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
-            .alias("cell"),
-            F.signum(F.col("own") - F.col("other")).cast("byte").alias("side"),
-        )
+    large = materialize(filed.groupBy(*_BUCKET).count().filter(F.col("count") > tile_rows))
+    ordinary = filed.join(large, _BUCKET, "left_anti").select(
+        "fingerprint",
+        "mask",
+        dealt(count, _SHARED_TILES * tile_rows, "bucket").alias("cell"),
+        F.lit(0).alias("side"),
     )
-
-    def link(cell: pa.Table) -> pa.Table:
-        return _spanning_links(cell, max_distance)
-
-    by_cell = spread(cells, "mask", "cell").groupBy("mask", "cell")
-    return by_cell.applyInArrow(link, "node long, parent long")
+    links = _link_cells(ordinary, max_distance)
+    if large.isEmpty():
+        return links
+    crowded = materialize(filed.join(large, _BUCKET, "left_semi"))
+    settled = connected_components(_link_neighbours(crowded, max_distance, tile_rows))
+    unsettled = _unsettled_cells(_with_groups(crowded, settled), tile_rows)
+    return union_all([links, settled, _link_cells(unsettled, max_distance)])
 
 
 def near_duplicate_groups(
@@ -146,8 +141,76 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, **index) ->
         )
     )
     roots = connected_components(link_fingerprints(prints, max_distance, **index))
+    return _with_groups(prints, roots)
+
+
+def _with_groups(prints: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return rooted.withColumn("group", F.coalesce("parent", "fingerprint"))
+    return rooted.withColumn("group", F.coalesce("parent", "fingerprint")).drop("parent")
+
+
+def _link_cells(cells: DataFrame, max_distance: int) -> DataFrame:
+    """Links within each ``cell`` of a ``mask``; :func:`_posting_pairs` explains ``side``."""
+
+    def link(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("side")
+        prints, side = cell["fingerprint"].to_numpy(), cell["side"].to_numpy()
+        return _spanning_links(prints, side, cell["mask"][0].as_py(), max_distance)
+
+    return spread(cells, "mask", "cell").groupBy("mask", "cell").applyInArrow(link, _LINKS)
+
+
+def _link_neighbours(crowded: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Some of the links, at linear cost: those within tiles of consecutive fingerprints.
+
+    Each mask sorts from another bit on, so that a fingerprint meets other neighbours under each.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            masks, prints = batch["mask"].to_numpy(), batch["fingerprint"].to_numpy()
+            for mask in np.unique(masks).tolist():
+                filed = prints[masks == mask]
+                for tile in np.array_split(filed, group_count(len(filed), tile_rows)):
+                    links = _spanning_links(tile, np.zeros(len(tile)), mask, max_distance)
+                    yield from links.to_batches()
+
+    value, turn = F.col("fingerprint"), F.pmod(F.hash("mask"), F.lit(64))
+    high = F.call_function("shiftleft", value, turn)
+    order = [*_BUCKET, high.bitwiseOR(F.call_function("shiftrightunsigned", value, 64 - turn))]
+    in_order = crowded.repartitionByRange(shuffle_partitions(crowded), *order)
+    return in_order.sortWithinPartitions(*order).mapInArrow(link, _LINKS)
+
+
+def _unsettled_cells(members: DataFrame, tile_rows: int) -> DataFrame:
+    """A cell for each two tiles of a bucket, unless both are of the bucket's largest ``group``."""
+    members = materialize(members)
+    buckets = (
+        members.groupBy(*_BUCKET, "group")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(
+            F.max(F.struct("count", "group"))["group"].alias("largest"),
+            F.ceil(F.max("count") / tile_rows).alias("settled_tiles"),
+            F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("open_tiles"),
+        )
+        .filter(F.col("open_tiles") > 0)
+    )
+    is_settled, lot = F.col("group") == F.col("largest"), F.xxhash64("fingerprint")
+    open_tiles, settled_tiles = F.col("open_tiles"), F.col("settled_tiles")
+    own = F.when(is_settled, open_tiles + F.pmod(lot, settled_tiles))
+    partners = open_tiles + F.when(is_settled, 0).otherwise(settled_tiles)
+    return (
+        spread(members.join(materialize(buckets), _BUCKET), "fingerprint")
+        .withColumn("own", own.otherwise(F.pmod(lot, open_tiles)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(
+            "fingerprint",
+            "mask",
+            F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+            F.signum(F.col("own") - F.col("other")).cast("byte").alias("side"),
+        )
+    )
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -182,12 +245,10 @@ def _anchors(min_shared: int, anchor_bytes: int) -> list[int]:
     ]
 
 
-def _spanning_links(cell: pa.Table, max_distance: int) -> pa.Table:
+def _spanning_links(prints: np.ndarray, side: np.ndarray, mask: int, max_distance: int) -> pa.Table:
     """Tally shared bytes per pair, verify the pairs with enough, and link each to its least."""
-    cell = cell.sort_by("side")
-    prints, mask = cell["fingerprint"].to_numpy(), cell["mask"][0].as_py()
     others = [shift for shift in range(0, 64, 8) if not mask >> shift & 255]
-    meetings = list(_posting_pairs(prints, cell["side"].to_numpy(), mask, others))
+    meetings = list(_posting_pairs(prints, side, mask, others))
     pairs, tally = np.unique(np.concatenate(meetings), return_counts=True)
     first, second = np.divmod(pairs[tally >= len(others) - max_distance], len(prints))
     near = np.bitwise_count((prints[first] ^ prints[second]).view(np.uint64)) <= max_distance

@@ -12,9 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-# Turns a word's edges, structs of end, start, cost and ids in that order, into the word's ids.
-Fold = Callable[[Column], Column]
+from pyspark.sql.types import ArrayType
 
 # A merge is numbered ``rank * MAX_WORD_LENGTH + position``: by rank, and then from the left.
 MAX_WORD_LENGTH = 1024
@@ -26,17 +24,19 @@ _TAIL = 4
 def viterbi(edges: Column, no_cost: Column, extend: Callable[[Column, Column], Column]) -> Column:
     """The ids on the cheapest path; at equal cost, the one whose last piece is longer.
 
-    The empty path has ``no_cost``, and ``extend`` gives a path's cost after one more edge.
+    ``edges`` are sorted structs of ``end``, ``start``, ``cost`` and ``ids``. The empty path has
+    ``no_cost``, and ``extend`` gives a path's cost after one more edge.
     """
 
     def relax(best: Column, edge: Column) -> Column:
         before = F.get(best, edge["start"])
         cost = extend(before["cost"], edge)
-        path = F.struct(cost.alias("cost"), F.concat(before["ids"], edge["ids"]).alias("ids"))
-        improved = F.concat(F.slice(best, 1, edge["end"]), F.array(path))
-        return F.when(F.get(best, edge["end"])["cost"] <= cost, best).otherwise(improved)
+        path = F.struct(cost.alias("cost"), _chained(before["ids"], edge["ids"]).alias("ids"))
+        improved = F.array_insert(F.slice(best, 1, edge["end"]), edge["end"] + 1, path)
+        no_better = F.isnull(before) | (F.get(best, edge["end"])["cost"] <= cost)
+        return F.when(no_better, best).otherwise(improved)
 
-    # Element n of the state is the cheapest path over the first n characters.
+    # Element n of the state is the cheapest path over the first n characters, if there is one.
     empty = F.struct(no_cost.alias("cost"), F.array().cast("array<int>").alias("ids"))
     return F.aggregate(edges, F.array(empty), relax, lambda best: F.element_at(best, -1)["ids"])
 
@@ -51,7 +51,8 @@ def earliest_merges(edges: Column) -> Column:
 
     def extend(merges: Column, edge: Column) -> Column:
         moved = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-        return F.sort_array(F.concat(moved, merges))
+        is_character = F.size(edge["cost"]) == 0
+        return F.when(is_character, merges).otherwise(F.sort_array(_chained(moved, merges)))
 
     # The closing number makes a list lose against one that goes on to make a further merge.
     return viterbi(edges, F.array(F.lit(_AFTER_ALL_MERGES)), extend)
@@ -62,13 +63,13 @@ def segment_words(
     pieces: DataFrame,
     spell_out: Callable[[Column], Column],
     unknown_cost: float | list[int],
-    fold: Fold = likeliest_path,
 ) -> DataFrame:
     """Add ``ids`` to distinct rows that have a ``word`` of 1 to ``MAX_WORD_LENGTH`` characters.
 
     ``pieces`` is a vocabulary of ``piece``, ``id`` and ``cost``, and so small enough to broadcast.
-    A character that is no piece costs ``unknown_cost`` and gets the ids that ``spell_out`` gives
-    it. If ``words`` is partitioned by word, its edges are never shuffled.
+    Costs are numbers for :func:`likeliest_path` or lists for :func:`earliest_merges`. A character
+    that is no piece costs ``unknown_cost`` and gets the ids that ``spell_out`` gives it. If
+    ``words`` is partitioned by word, its edges are never shuffled.
     """
     start, end = F.col("start"), F.col("end")
     # A substring is no longer than the longest piece that ends as it does, which spares most.
@@ -80,10 +81,14 @@ def segment_words(
     )
     reach = F.coalesce("longest", F.lit(_TAIL - 1))
     ids = F.when(F.isnull("id"), spell_out(F.col("piece"))).otherwise(F.array("id"))
-    cost = F.coalesce("cost", F.lit(unknown_cost).cast(pieces.schema["cost"].dataType))
+    cost_type = pieces.schema["cost"].dataType
+    cost = F.coalesce("cost", F.lit(unknown_cost).cast(cost_type))
+    ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    fold = likeliest_path
+    if isinstance(cost_type, ArrayType):
+        ends, fold = _without_sure_merges(ends, pieces), earliest_merges
     return (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("tail", F.substring("word", F.greatest(end - _TAIL + 1, F.lit(1)), _TAIL))
+        ends.withColumn("tail", F.substring("word", F.greatest(end - _TAIL + 1, F.lit(1)), _TAIL))
         .join(F.broadcast(longest), "tail", "left")
         .withColumn("start", F.explode(F.sequence(F.greatest(end - reach, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
@@ -94,3 +99,28 @@ def segment_words(
         .agg(F.sort_array(F.collect_list(F.struct(end, start, "cost", "ids"))).alias("edges"))
         .select(*words.columns, fold(F.col("edges")).alias("ids"))
     )
+
+
+def _without_sure_merges(ends: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Drop each ``end`` between two characters that merge before any piece could take either.
+
+    No piece of the cheapest path ends there. In prose, that rules out about a third of all ends.
+    """
+    rank = F.floor(F.array_max("cost") / MAX_WORD_LENGTH)
+    pairs = (
+        pieces.withColumn("pair", F.explode(F.regexp_extract_all("piece", F.lit("(?s)(?=(..))"))))
+        .groupBy("pair")
+        .agg(F.min(rank).alias("first"), F.min(F.when(F.length("piece") == 2, rank)).alias("own"))
+    )
+    near = ends
+    for side, shift in {"left": -1, "middle": 0, "right": 1}.items():
+        first = F.col("end") + shift
+        same = F.when(first > 0, F.substring("word", first, 2)) == F.col(side)["pair"]
+        near = near.join(F.broadcast(pairs.select(F.struct("*").alias(side))), same, "left")
+    rival = F.least("left.first", "right.first", F.lit(_AFTER_ALL_MERGES))
+    return near.filter(F.coalesce(F.col("middle.own") >= rival, F.lit(True))).select(ends.columns)
+
+
+def _chained(*arrays: Column) -> Column:
+    """``concat``, which is markedly slower than this inside a higher-order function."""
+    return F.flatten(F.array(*arrays))

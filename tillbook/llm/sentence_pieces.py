@@ -22,12 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from tillbook.llm.batches import SLICE_BYTES, concatenated, cut_words, runs
 from tillbook.llm.compression import dictionary_sample, trained_dictionary
 from tillbook.llm.corpus import dealt, group_count, read_table, whole_text
-from tillbook.llm.piece_lattice import (
-    MAX_WORD_LENGTH,
-    earliest_merges,
-    likeliest_path,
-    segment_words,
-)
+from tillbook.llm.piece_lattice import MAX_WORD_LENGTH, segment_words
 from tillbook.llm.tokens import tokenizer_file
 from tillbook.operators.joins import shuffle_partitions, spread, union_all
 
@@ -48,7 +43,7 @@ class PieceModel:
     """The vocabulary of a SentencePiece model file; only the machine that makes it reads the file.
 
     A unigram model's scores are log probabilities, and a BPE model's are whole numbers that rank
-    its merges. ``pieces`` has the costs that ``fold`` needs for either kind.
+    its merges. ``pieces`` has the costs that the lattice needs for either kind.
     """
 
     def __init__(self, path: str):
@@ -61,9 +56,9 @@ class PieceModel:
         if (costs == costs.round()).all():
             ranks = dict(zip(texts, np.unique(costs, return_inverse=True)[1].tolist()))
             costs = pa.array([_merges_of(text, ranks) for text in texts], pa.list_(pa.int32()))
-            self.fold, self.unknown_cost = earliest_merges, []
+            self.unknown_cost = []
         else:
-            self.fold, self.unknown_cost = likeliest_path, float(costs.max()) + _UNKNOWN_PENALTY
+            self.unknown_cost = float(costs.max()) + _UNKNOWN_PENALTY
         pieces = pa.table({"piece": texts, "id": pa.array(ids, pa.int32()), "cost": costs})
         self.pieces = pieces.drop_null()
 
@@ -211,7 +206,7 @@ def _segment_requests(requests: DataFrame, model: PieceModel, tasks: int) -> Dat
         .agg(F.collect_list("block").alias("blocks"))
     )
     pieces = requests.sparkSession.createDataFrame(model.pieces)
-    found = segment_words(words, pieces, model.spell_out, model.unknown_cost, model.fold)
+    found = segment_words(words, pieces, model.spell_out, model.unknown_cost)
     word = F.when(F.array_contains("ids", model.unknown_id), F.col("word")).otherwise("")
     return found.select(F.explode("blocks").alias("block"), word.alias("word"), "ids")
 

@@ -15,6 +15,7 @@ from tillbook.plans.quality.profile import column_profile
 from tillbook.plans.sales.model import shop_sales
 from tillbook.plans.sales.products import top_products
 from tillbook.plans.stock.model import shop_inventory
+from tillbook.session import materialize
 from tillbook.sources.shop import Shop
 
 # The JVM interprets any method longer than this many bytes, about ten times slower.
@@ -131,3 +132,20 @@ def test_a_placeholder_id_does_not_repeat_each_of_its_lines_on_each_day(spark):
     lines = lines_with_a_hot_sale(spark, 900_000).withColumn("id_producto", F.lit("A"))
     sold = sold_lines(sales, lines, "day")
     assert rows(sold.agg(F.count("*"), F.sum("copias"))) == [(20_000, 20_000 * 300_000)]
+
+
+def test_any_number_of_placeholder_ids_have_their_lines_added_up(spark, like_a_cluster):
+    sale = (F.monotonically_increasing_id() % 300).cast("string")
+    sales = spark.range(3000, numPartitions=1).toDF("day").withColumn("id_venta", sale)
+    lines = lines_with_a_hot_sale(spark, 6000).coalesce(1)
+    lines = materialize(lines.withColumns({"id_venta": sale, "id_producto": F.lit("A")}))
+    sold = sold_lines(materialize(sales), lines, "day")
+    assert rows(sold.agg(F.count("*"), F.sum("copias"))) == [(3000, 3000 * 20)]
+
+
+def test_the_products_of_a_placeholder_id_are_spread_over_tasks(spark, like_a_cluster):
+    sales = spark.range(50).select(F.lit("0").alias("id_venta"), F.col("id").alias("day"))
+    sold = sold_lines(sales, lines_with_a_hot_sale(spark, 60_000), "day")
+    per_task = dict(rows(sold.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 50 * 20_000
+    assert max(per_task.values()) < 50 * 20_000 / 3

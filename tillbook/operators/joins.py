@@ -14,7 +14,6 @@ HEAVY_KEY_SAMPLE = 1 / 16
 
 HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.005
-MAX_HOT_KEYS = 100
 
 MAX_KEY_RANGES = 64
 
@@ -58,15 +57,14 @@ def around_keys(wanted: DataFrame, key: str) -> Column:
     return reduce(lambda a, b: a | b, passes, F.lit(False))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest keys that are on about ``HOT_KEY_ROWS`` rows or more, judged by a sample.
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """A stored table of all keys that are on about ``HOT_KEY_ROWS`` rows or more, by a sample.
 
     Use this only to choose a route for rows, where both routes give the same result.
     """
     sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy(key).agg((F.count(key) / HOT_KEY_SAMPLE).alias("rows"))
-    hot = counts.filter(F.col("rows") >= HOT_KEY_ROWS)
-    return [row[key] for row in hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)]
+    return materialize(counts.filter(F.col("rows") >= HOT_KEY_ROWS).select(key))
 
 
 def tiled_join(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import UNITS, times, total
-from tillbook.operators.joins import balanced_left_join, hot_keys, lookup, spread
+from tillbook.operators.joins import balanced_left_join, hot_keys, lookup, tiled_join
+from tillbook.session import materialize
 
 SALE_AMOUNTS = ("ingresos", "ganancia_bruta")
 
@@ -78,30 +79,39 @@ def sold_lines(sales: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
     ``ingresos``, ``costo`` and ``ganancia_bruta`` all count. ``by`` are calendar periods.
 
     An id that many sales and many lines share, such as a placeholder, repeats all those lines in
-    every period. Its lines are therefore added up first and dealt out to all tasks.
+    every period. The lines of such ids, however many, are added up first and joined in tiles.
     """
     headers, columns = sale_copies(sales, *by), [*by, *_PRICED_PRODUCT, "unidades", "copias"]
     copies, quantity = F.col("copias"), F.col("cantidad")
     units = F.when(copies == 1, quantity.cast(UNITS)).otherwise((quantity * copies).cast(UNITS))
-    hot = hot_keys(lines, "id_venta") if by else []
-    is_hot = F.col("id_venta").isin(hot) if hot else F.lit(False)
-
-    ordinary = lookup(lines.filter(~is_hot), headers, "id_venta", "inner")
-    sold = ordinary.withColumn("unidades", units).select(columns)
-    if hot:
-        added_up = (
-            lines.filter(is_hot)
-            .groupBy("id_venta", *_PRICED_PRODUCT)
-            .agg(F.sum(quantity).cast(UNITS).alias("cantidad"), F.count("*").alias("lines"))
-            .transform(spread, *_PRICED_PRODUCT)
-        )
-        # The broadcast has at most MAX_HOT_KEYS rows for each period of the calendar.
-        shared = added_up.join(F.broadcast(headers.filter(is_hot)), "id_venta")
-        counted = shared.withColumns({"unidades": units, "copias": copies * F.col("lines")})
-        sold = sold.unionByName(counted.select(columns))
+    hot = hot_keys(lines, "id_venta") if by else None
+
+    def one_by_one(ordinary: DataFrame) -> DataFrame:
+        paired = lookup(ordinary, headers, "id_venta", "inner")
+        return paired.withColumn("unidades", units).select(columns)
+
+    if hot is None or hot.isEmpty():
+        return line_amounts(one_by_one(lines), "unidades")
+    shared = _join_added_up(headers, lines.join(hot, "id_venta", "left_semi"))
+    counted = shared.withColumns({"unidades": units, "copias": copies * F.col("lines")})
+    sold = one_by_one(lines.join(hot, "id_venta", "left_anti")).unionByName(counted.select(columns))
     return line_amounts(sold, "unidades")
 
 
 def product_lines(lines: DataFrame) -> DataFrame:
     """The lines that name a product, whether or not the catalogue lists it."""
     return lines.filter(F.isnotnull("id_producto"))
+
+
+def _join_added_up(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each header with the ``cantidad`` and number of ``lines`` of its sale's priced products."""
+    added_up = materialize(
+        lines.groupBy("id_venta", *_PRICED_PRODUCT).agg(
+            F.sum("cantidad").cast(UNITS).alias("cantidad"), F.count("*").alias("lines")
+        )
+    )
+    # The calendar bounds an id's headers, so only its products are divided among the tiles.
+    sizes = F.count("*").alias("products"), F.lit(1).alias("undivided")
+    ids = materialize(added_up.groupBy("id_venta").agg(*sizes))
+    sides = (rows.join(ids, "id_venta") for rows in (added_up, headers))
+    return tiled_join(*sides, ["id_venta"], "products", "undivided")

@@ -29,7 +29,7 @@ _CLASS_OF = np.array([next(n for n, kind in enumerate(_CLASSES) if c in kind) fo
 
 
 class Rule(NamedTuple):
-    """A pattern whose ``group`` is a secret if it has ``min_length`` characters or more."""
+    """A pattern whose match counts if its value, ``group``, has at least ``min_length``."""
 
     pattern: str
     group: int
@@ -123,12 +123,14 @@ def find_secrets(text: Column, model: SecretModel) -> Column:
 
     Offsets count code points from 0, the end excluded. Spans are ordered by start, then as in
     ``KINDS``. Spans of different kinds may overlap, but no ``random`` one lies within another.
+    An ``assign`` span is the whole assignment, from its keyword to the end of its value.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(texts: pa.Array) -> pa.Array:
-        found = [spans for part in slices(texts) for spans in _spans(part, model)]
+        parts = (_spans(part, model, whole_matches=True) for part in slices(texts))
+        found = [spans for part in parts for spans in part]
         return pa.array(found, pa.list_(span))
 
     return scan(text)
@@ -137,7 +139,7 @@ def find_secrets(text: Column, model: SecretModel) -> Column:
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") -> DataFrame:
     """All rows and columns of ``docs``, with ``mask`` for each run of overlapping secrets.
 
-    A text without secrets stays as it is, null included.
+    An assignment loses only its value. A text without secrets stays as it is, null included.
     """
 
     @F.arrow_udf("string")
@@ -237,11 +239,13 @@ def _matches(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, re.Match]]:
                 yield row, match
 
 
-def _spans(texts: pa.Array, model: SecretModel) -> list[list[tuple[str, int, int]]]:
+def _spans(
+    texts: pa.Array, model: SecretModel, whole_matches: bool = False
+) -> list[list[tuple[str, int, int]]]:
     found = [[] for _ in range(len(texts))]
     for kind, rule in RULES.items():
         for row, match in _matches(texts, rule):
-            found[row].append((kind, *match.span(rule.group)))
+            found[row].append((kind, *match.span(0 if whole_matches else rule.group)))
     candidates = list(_matches(texts, _CANDIDATE))
     verdicts = model.is_random([match[0] for _, match in candidates])
     for row, match in (candidates[place] for place in np.flatnonzero(verdicts)):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tillbook.jobs.nightly import DASHBOARD
+from tillbook.jobs.relational import classify_rows
 from tillbook.operators.joins import lookup
 from tillbook.operators.pairing import join_sale_lines, paired_sales, sold_lines, tickets
 from tillbook.plans.finance.model import shop_finance
@@ -16,6 +17,7 @@ from tillbook.plans.sales.model import shop_sales
 from tillbook.plans.sales.products import top_products
 from tillbook.plans.stock.model import shop_inventory
 from tillbook.session import materialize
+from tillbook.sources.schemas import LINES, PRODUCTS, SALES
 from tillbook.sources.shop import Shop
 
 # The JVM interprets any method longer than this many bytes, about ten times slower.
@@ -149,3 +151,15 @@ def test_the_products_of_a_placeholder_id_are_spread_over_tasks(spark, like_a_cl
     per_task = dict(rows(sold.groupBy(F.spark_partition_id()).count()))
     assert sum(per_task.values()) == 50 * 20_000
     assert max(per_task.values()) < 50 * 20_000 / 3
+
+
+def test_the_relational_load_parses_a_line_once(spark, corner_shop, configure, plan):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    shop = Shop(spark, corner_shop)
+    parents = {sheet.key: shop.raw(sheet) for sheet in (SALES, PRODUCTS)}
+    lines = classify_rows(shop.raw_tiers(LINES), LINES, parents)
+    parses = [step for step in plan(lines).splitlines() if "RLIKE(cantidad" in step]
+    # The choice among repeats reads only the stored rows whose key repeats.
+    assert sum(step.count("RLIKE(cantidad") for step in parses if "max_by" not in step) == 1
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(lines, "codegen"))
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

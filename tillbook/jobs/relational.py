@@ -10,7 +10,7 @@ from tillbook.functions.money import total
 from tillbook.operators.cleaning import source_name
 from tillbook.operators.copies import mark_extra_copies, repeated_keys
 from tillbook.operators.joins import lookup, union_all, unmatched
-from tillbook.plans.quality.constraints import RULES, mark_invalid
+from tillbook.plans.quality.constraints import RULES, keeps_rules, mark_invalid
 from tillbook.session import materialize, run_all
 from tillbook.sources.schemas import CATEGORIES, EXPENSES, LINES, PRODUCTS, SALES, Sheet, SheetError
 from tillbook.sources.shop import Shop
@@ -38,23 +38,27 @@ def classify_rows(raw: DataFrame, sheet: Sheet, parents: dict[str, DataFrame]) -
     ``parents`` has, by key, the tables that the sheet refers to. Fractional quantities are valid.
     Of valid rows with one key, the last received wins, then the one with the greatest cells.
     """
-    verbatim = F.map_from_arrays(F.lit(list(sheet.cells)), F.array(*sheet.cells))
     rules = [rule for rule in RULES[sheet] if rule.name != "entero"]
-    rows = raw.withColumns({"origen": source_name(sheet), "celdas": verbatim})
-    marked = mark_invalid(rows, sheet, rules)
-    contenders = marked.withColumn("_key", F.when(~F.col("invalida"), F.col(sheet.key)))
-    vetted = union_all(mark_extra_copies(contenders, "_key", [*sheet.stamps, *sheet.cells]))
+    # Rows stay raw through the joins, with only their ids trimmed. A join key that depended on the
+    # rules would have every cell parsed again in each scan and filter that Spark derives from it.
+    rank = [keeps_rules(sheet, rules), *sheet.stamps, *map(cells.text, sheet.cells)]
+    keyed = raw.withColumn("_key", cells.text(sheet.key))
+    rows = union_all(mark_extra_copies(keyed, "_key", rank)).drop("_key")
 
     outcome = F.when(F.col("invalida"), INVALID).when(F.col("sobrante"), REPEATED)
     for key, parent in parents.items():
-        vetted = lookup(vetted, parent.select(key, F.lit(True).alias(f"_has_{key}")), key)
+        known = parent.select(F.col(key).alias("_key"), F.lit(True).alias(f"_has_{key}"))
+        rows = lookup(rows.withColumn("_key", cells.text(key)), known, "_key").drop("_key")
         outcome = outcome.when(F.isnotnull(key) & F.isnull(f"_has_{key}"), ORPHANED)
-    return vetted.select(
+
+    untrimmed = {f"_raw_{name}": F.col(name) for name in sheet.cells}
+    verbatim = F.map_from_arrays(F.lit(list(sheet.cells)), F.array(*untrimmed))
+    return mark_invalid(rows.withColumns(untrimmed), sheet, rules).select(
         *(F.col(f"{name}_value").alias(name) for name in sheet.cells),
         *sheet.stamps,
         outcome.otherwise(LOADED).alias("resultado"),
-        "origen",
-        F.when(outcome.isNotNull(), F.col("celdas")).alias("celdas"),
+        source_name(sheet).alias("origen"),
+        F.when(outcome.isNotNull(), verbatim).alias("celdas"),
     )
 
 
@@ -64,7 +68,8 @@ def verify_model(tables: dict[Sheet, DataFrame]) -> None:
     for sheet, rows in tables.items():
         faults.append(_fault(repeated_keys(rows, sheet.key), f"{sheet.name} repeats a key"))
         for parent in _PARENTS.get(sheet, ()):
-            orphans = unmatched(rows.dropna(subset=parent.key), tables[parent], parent.key)
+            named = rows.select(parent.key).dropna().distinct()
+            orphans = unmatched(named, tables[parent], parent.key)
             faults.append(_fault(orphans, f"{sheet.name} refers to missing {parent.name}"))
     if found := union_all(faults).distinct().collect():
         raise SheetError("; ".join(sorted(row.fault for row in found)))

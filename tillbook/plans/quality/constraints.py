@@ -184,10 +184,31 @@ def cells_to_fix(spark: SparkSession, location: str) -> DataFrame:
 
 def mark_invalid(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
     """Raw rows with trimmed cells, a typed ``<cell>_value`` for each, and ``invalida``."""
-    broken = F.greatest(F.lit(False), *map(_breaks, rules))
+    broken = F.greatest(F.lit(False), *map(_breaks, _cell_checks(rules)))
     return _texts_and_values(rows, sheet).withColumn("invalida", broken)
 
 
+def keeps_rules(sheet: Sheet, rules: Sequence[Rule]) -> Column:
+    """Whether a raw row breaks no rule on single cells.
+
+    Each rule reads its cell anew, so :func:`mark_invalid` is the better choice for a whole sheet.
+    """
+    broken = [
+        rule.broken(cells.text(rule.column), sheet.cells[rule.column](rule.column))
+        for rule in _cell_checks(rules)
+    ]
+    return ~F.greatest(F.lit(False), *broken)
+
+
+def _cell_checks(rules: Sequence[Rule]) -> list[Rule]:
+    """Fewer rules that the same rows break: a required, readable cell just has to have a value."""
+    merged = ("nulo", "tipo")
+    blank, malformed = ({r.column for r in rules if r.name == name} for name in merged)
+    both = sorted(blank & malformed)
+    others = [r for r in rules if r.broken and not (r.column in both and r.name in merged)]
+    return [*(Rule(column, "valor", lambda _, value: value.isNull()) for column in both), *others]
+
+
 def _check_sheets(shop: Shop, *sheets: Sheet) -> DataFrame:
     return union_all(check_constraints(shop.raw_tiers(s), s, RULES[s]) for s in sheets)
 

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows
+from tests.compare import assert_same, rows
 from tillbook.jobs.nightly import DASHBOARD
 from tillbook.jobs.relational import classify_rows
+from tillbook.operators import sizing
 from tillbook.operators.joins import lookup
 from tillbook.operators.pairing import join_sale_lines, paired_sales, sold_lines, tickets
 from tillbook.plans.finance.model import shop_finance
@@ -17,6 +18,7 @@ from tillbook.plans.sales.model import shop_sales
 from tillbook.plans.sales.products import top_products
 from tillbook.plans.stock.model import shop_inventory
 from tillbook.session import materialize
+from tillbook.sources import publishing, tables
 from tillbook.sources.schemas import LINES, PRODUCTS, SALES
 from tillbook.sources.shop import Shop
 
@@ -33,6 +35,20 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that a test's jobs store or publish, by the path that each goes to."""
+    frames, write = {}, publishing.write_folder
+
+    def recording(frame, path, *how):
+        frames[path] = frame
+        write(frame, path, *how)
+
+    for module in (publishing, tables):
+        monkeypatch.setattr(module, "write_folder", recording)
+    return frames
+
+
 def lines_with_a_hot_sale(spark, count):
     """Typed lines of which a third belong to sale 0."""
     one = F.lit(1).cast("decimal(14,4)")
@@ -163,3 +179,15 @@ def test_the_relational_load_parses_a_line_once(spark, corner_shop, configure, p
     assert sum(step.count("RLIKE(cantidad") for step in parses if "max_by" not in step) == 1
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(lines, "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_a_large_sales_table_is_not_shuffled_by_month(
+    spark, corner_shop, monkeypatch, written, plan
+):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 5)
+    shop = Shop(spark, corner_shop)
+    pairs = paired_sales(shop.sales(), shop.lines())
+    staged = DASHBOARD[0].stage(shop, pairs, tables.Warehouse(spark))
+    assert "hashpartitioning(mes" not in plan(written[staged.path])
+    assert all("/mes=" in file for file in staged.rows.inputFiles())
+    assert_same(staged.rows, shop_sales(shop))

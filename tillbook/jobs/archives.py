@@ -28,7 +28,8 @@ def divide_by_month(shop: Shop, archive: Sheet) -> None:
     if not pending:
         return
     table, rows = shop.warehouse.table(archive.name), shop.verbatim(archive, pending)
-    path = table.stage(rows.withColumn("mes", _closed_month()), partition_by=["mes"])
+    months = rows.withColumn("mes", _closed_month()).hint("rebalance", "mes")
+    path = table.stage(months, partition_by=["mes"])
     copies = count_copies(rows, table.load([path], rows.schema))
     if not copies.filter(F.col("en_origen") != F.col("en_copia")).isEmpty():
         raise SheetError(f"the copy of {archive.name} in {path} differs from the archive")

@@ -1,11 +1,14 @@
 """Properties of the physical plans that small data would never show by being slow."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shops
 from tests.compare import assert_same, rows
+from tillbook.jobs.incremental import incremental_finance_refresh
 from tillbook.jobs.nightly import DASHBOARD
 from tillbook.jobs.relational import classify_rows
 from tillbook.operators import sizing
@@ -49,6 +52,10 @@ def written(monkeypatch):
     return frames
 
 
+def most_rows_in_a_task(frame):
+    return max(Counter(row[-1] for row in rows(frame.select("*", F.spark_partition_id()))).values())
+
+
 def lines_with_a_hot_sale(spark, count):
     """Typed lines of which a third belong to sale 0."""
     one = F.lit(1).cast("decimal(14,4)")
@@ -191,3 +198,28 @@ def test_a_large_sales_table_is_not_shuffled_by_month(
     assert "hashpartitioning(mes" not in plan(written[staged.path])
     assert all("/mes=" in file for file in staged.rows.inputFiles())
     assert_same(staged.rows, shop_sales(shop))
+
+
+def test_the_tasks_of_a_finance_load_hold_few_sales(spark, tmp_path, monkeypatch, written):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    sales = [(str(n), "5/6/2024", "QR", None, shops.JUNE) for n in range(2000)]
+    lines = [(str(n), str(n), "P1", "1", "3", "2", "3", shops.JUNE) for n in range(2000)]
+    shop = shops.write(tmp_path, shops.empty_shop(ventas=sales, detalle_ventas=lines))
+    totals = incremental_finance_refresh(spark, shop)
+    assert rows(totals) == [("2024-06", 6000, 2000, 0, 2000, 0.3333, 2000)]
+    digest = next(frame for path, frame in written.items() if "_por_venta/" in path)
+    assert most_rows_in_a_task(digest) <= 3 * sizing.TASK_ROWS
+
+
+@pytest.mark.parametrize("hot", ["0", None])
+def test_a_hot_key_is_aggregated_where_its_rows_lie(spark, monkeypatch, hot):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    key = F.when(F.col("id") % 2 == 1, F.col("id").cast("string")).otherwise(hot)
+
+    def counted(frame):
+        placed = frame.withColumn("task", F.spark_partition_id())
+        return placed.groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+
+    keyed = spark.range(2000, numPartitions=4).select(key.alias("key"))
+    expected = [(hot, 1000, 4), *((str(n), 1, 1) for n in range(1, 2000, 2))]
+    assert_same(sizing.aggregate_in_tasks(keyed, ["key"], counted), expected)

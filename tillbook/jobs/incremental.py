@@ -1,6 +1,7 @@
 """Profit totals that are kept up to date from new rows alone, however late those arrive."""
 
 import hashlib
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from tillbook.jobs.month_close import in_batch
 from tillbook.operators.cleaning import paid_sales, prepare_expenses, prepare_lines, prepare_sales
 from tillbook.operators.joins import around_keys, union_all
 from tillbook.operators.pairing import SALE_AMOUNTS, line_totals, sale_copies, weigh_by_copies
+from tillbook.operators.sizing import aggregate_in_tasks
 from tillbook.plans.finance.model import PERIOD_AMOUNTS, expenses_by, profit_metrics
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.schemas import EXPENSES, LINES, LINES_ARCHIVE, SALES, SALES_ARCHIVE, Sheet
@@ -91,8 +93,8 @@ class ProfitTotals:
             return
         digest = union_all(
             [
-                sale_copies(paid_sales(sales), self.period),
-                line_totals(lines.filter(F.isnotnull("id_venta"))),
+                _per_sale(paid_sales(sales), lambda rows: sale_copies(rows, self.period)),
+                _per_sale(lines.filter(F.isnotnull("id_venta")), line_totals),
                 expenses_by(self.period, expenses),
             ]
         ).to(self._schema)
@@ -114,9 +116,13 @@ class ProfitTotals:
 
     def _merged(self, parts: list[Part]) -> DataFrame:
         digests, copies = self._counted(parts), F.sum("copias").alias("copias")
-        sales = self._sales_in(digests).groupBy("id_venta", self.period).agg(copies)
+        sales = _per_sale(
+            self._sales_in(digests), lambda rows: rows.groupBy("id_venta", self.period).agg(copies)
+        )
         amounts = [total(amount).alias(amount) for amount in SALE_AMOUNTS]
-        lines = self._lines_in(digests).groupBy("id_venta").agg(*amounts)
+        lines = _per_sale(
+            self._lines_in(digests), lambda rows: rows.groupBy("id_venta").agg(*amounts)
+        )
         return union_all([sales, lines]).to(self._schema).orderBy("id_venta")
 
     def _sales_in(self, digests: DataFrame) -> DataFrame:
@@ -154,6 +160,10 @@ class ProfitTotals:
         self._totals.upsert(totals.filter(~untouched | start_over), label, delete=untouched)
 
 
+def _per_sale(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return aggregate_in_tasks(rows, ["id_venta"], aggregate)
+
+
 def _exact_profit() -> Column:
     return F.col("ganancia_bruta") - F.col("gastos")
 

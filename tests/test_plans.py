@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.compare import assert_same, rows
+from tillbook.jobs.archives import archive_by_month
 from tillbook.jobs.incremental import incremental_finance_refresh
 from tillbook.jobs.nightly import DASHBOARD
 from tillbook.jobs.relational import classify_rows
 from tillbook.operators import sizing
+from tillbook.operators.copies import count_copies
 from tillbook.operators.joins import lookup
 from tillbook.operators.pairing import join_sale_lines, paired_sales, sold_lines, tickets
 from tillbook.plans.finance.model import shop_finance
@@ -223,3 +225,18 @@ def test_a_hot_key_is_aggregated_where_its_rows_lie(spark, monkeypatch, hot):
     keyed = spark.range(2000, numPartitions=4).select(key.alias("key"))
     expected = [(hot, 1000, 4), *((str(n), 1, 1) for n in range(1, 2000, 2))]
     assert_same(sizing.aggregate_in_tasks(keyed, ["key"], counted), expected)
+
+
+def test_a_large_month_is_stored_and_verified_in_small_tasks(
+    spark, tmp_path, like_a_cluster, monkeypatch, written
+):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    sales = [(str(n), None, "QR", None, shops.JUNE) for n in range(1500)]
+    sales += [(None, None, None, None, shops.JUNE)] * 500
+    shop = shops.write(tmp_path, shops.empty_shop(ventas_historicas=sales))
+    totals = archive_by_month(spark, shop, shop)
+    assert rows(totals) == [("ventas_historicas", "2024-06", 2000, 1501, shops.JUNE, shops.JUNE)]
+    [month] = (frame for path, frame in written.items() if "/ventas_historicas/" in path)
+    assert most_rows_in_a_task(month) < len(sales) / 2
+    stored = Shop(spark, shop).raw_tiers(SALES)
+    assert most_rows_in_a_task(count_copies(stored, stored)) <= sizing.TASK_ROWS

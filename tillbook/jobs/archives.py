@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.files import Folder
 from tillbook.functions import periods
+from tillbook.operators import sizing
 from tillbook.operators.copies import count_copies
 from tillbook.operators.joins import union_all
 from tillbook.session import run_all
@@ -28,8 +29,7 @@ def divide_by_month(shop: Shop, archive: Sheet) -> None:
     if not pending:
         return
     table, rows = shop.warehouse.table(archive.name), shop.verbatim(archive, pending)
-    months = rows.withColumn("mes", _closed_month()).hint("rebalance", "mes")
-    path = table.stage(months, partition_by=["mes"])
+    path = table.stage(_gathered_by_month(rows), partition_by=["mes"])
     copies = count_copies(rows, table.load([path], rows.schema))
     if not copies.filter(F.col("en_origen") != F.col("en_copia")).isEmpty():
         raise SheetError(f"the copy of {archive.name} in {path} differs from the archive")
@@ -51,9 +51,7 @@ def archive_by_month(spark: SparkSession, location: str, output: str | None = No
     run_all(spark, *(partial(divide_by_month, shop, archive) for archive in ARCHIVES.values()))
     stored = Shop(spark, shop.warehouse)
     return union_all(
-        stored.raw(archive)
-        .groupBy(archive.columns)
-        .count()
+        _distinct_rows(stored.raw(archive))
         .groupBy(F.lit(archive.name).alias("tabla"), _closed_month().alias("mes"))
         .agg(
             F.sum("count").alias("filas"),
@@ -65,6 +63,23 @@ def archive_by_month(spark: SparkSession, location: str, output: str | None = No
     )
 
 
+def _gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Add ``mes`` and bring each month's rows together, those of a large month in several tasks.
+
+    Adaptive execution never splits what one task read of a month, so that is cut into runs here.
+    """
+    place_in_task = F.monotonically_increasing_id() % (1 << 33)
+    run = F.floor(place_in_task / sizing.TASK_ROWS)
+    dated = rows.withColumns({"mes": _closed_month(), "_run": run})
+    return dated.hint("rebalance", "mes", "_run").drop("_run")
+
+
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its ``count``."""
+    columns = rows.columns
+    return sizing.aggregate_in_tasks(rows, columns, lambda dealt: dealt.groupBy(columns).count())
+
+
 def _closed_month() -> Column:
     return F.when(F.isnotnull("recibido"), periods.month_name(periods.closing_month("recibido")))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.operators.sizing import aggregate_in_tasks
 from tillbook.session import materialize
 
 
@@ -17,9 +18,9 @@ def count_copies(original: DataFrame, copy: DataFrame) -> DataFrame:
     both = original.withColumn("_copy", F.lit(False)).unionByName(
         copy.withColumn("_copy", F.lit(True))
     )
-    return both.groupBy([f"`{name}`" for name in original.columns]).agg(
-        F.count_if(~F.col("_copy")).alias("en_origen"), F.count_if("_copy").alias("en_copia")
-    )
+    columns = [f"`{name}`" for name in original.columns]
+    counts = F.count_if(~F.col("_copy")).alias("en_origen"), F.count_if("_copy").alias("en_copia")
+    return aggregate_in_tasks(both, columns, lambda rows: rows.groupBy(columns).agg(*counts))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tillbook.plans.finance.model import shop_finance
 from tillbook.plans.quality.constraints import cells_to_fix, check_sales_constraints
 from tillbook.plans.quality.profile import column_profile
 from tillbook.plans.sales.model import shop_sales
+from tillbook.plans.sales.prices import margin_erosion
 from tillbook.plans.sales.products import top_products
 from tillbook.plans.stock.model import shop_inventory
 from tillbook.session import materialize
@@ -240,3 +241,9 @@ def test_a_large_month_is_stored_and_verified_in_small_tasks(
     assert most_rows_in_a_task(month) < len(sales) / 2
     stored = Shop(spark, shop).raw_tiers(SALES)
     assert most_rows_in_a_task(count_copies(stored, stored)) <= sizing.TASK_ROWS
+
+
+def test_prices_are_parsed_once_and_voted_on_in_one_shuffle(spark, corner_shop, plan):
+    steps = plan(margin_erosion(spark, corner_shop))
+    assert not re.findall(r"Condition : .*RLIKE\(precio", steps)
+    assert steps.count("hashpartitioning(id_producto") == 2

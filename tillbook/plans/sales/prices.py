@@ -7,6 +7,7 @@ from tillbook.functions import periods
 from tillbook.functions.money import as_doubles, rounded_share, share, total, without_noise
 from tillbook.operators.cleaning import dated_sales
 from tillbook.operators.pairing import product_lines, sold_lines
+from tillbook.operators.sizing import task_count
 from tillbook.sources.schemas import LINES
 from tillbook.sources.shop import Shop
 
@@ -22,18 +23,23 @@ _COEFFICIENT_NOISE = 1e-9
 
 def price_ranges(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Each product's runs of equal cost and price, from parsed lines."""
-    priced = lines.dropna(subset=["id_producto", "precio_compra_aplicado", "precio_venta_aplicado"])
-    prices = F.struct("precio_venta_aplicado", "precio_compra_aplicado").alias("prices")
+    cost, price = F.col("precio_compra_aplicado"), F.col("precio_venta_aplicado")
+    # Unpriced lines get no vote. A filter would move into every scan and parse their cells again.
+    priced = F.isnotnull("id_producto") & cost.isNotNull() & price.isNotNull()
+    tasks = task_count(lines.sparkSession, lines.count())
     days = (
-        sold_lines(dated_sales(sales), priced, "dia")
-        .groupBy("id_producto", "dia", "precio_venta_aplicado", "precio_compra_aplicado")
-        .agg(F.sum("copias").alias("votes"))
+        sold_lines(dated_sales(sales), lines, "dia")
+        .repartition(tasks, "id_producto", "dia")
+        .groupBy("id_producto", "dia", price, cost)
+        .agg(F.sum(F.when(priced, F.col("copias"))).alias("votes"))
+        .filter(F.isnotnull("votes"))
         .groupBy("id_producto", "dia")
-        .agg(F.max(F.struct("votes", prices))["prices"].alias("prices"))
+        .agg(F.max(F.struct("votes", price, cost)).dropFields("votes").alias("prices"))
+        .repartition(tasks, "id_producto")
     )
     # From here on even the best seller has one row per day.
-    product = Window.partitionBy("id_producto")
-    in_order = product.orderBy("dia")
+    in_order = Window.partitionBy("id_producto").orderBy("dia")
+    product = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     changes = days.select(
         "*",
         F.row_number().over(in_order).alias("day_number"),
